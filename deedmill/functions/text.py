@@ -36,12 +36,16 @@ def name_key(name: Column | str) -> Column:
     )
 
 
+def spell_out_street(address: Column) -> Column:
+    """An address in capitals, with an abbreviated last word written in full."""
+    for short, full in STREET_SUFFIXES.items():
+        address = F.regexp_replace(address, rf"{short}\z(?<![^ ]{short})", full)
+    return address
+
+
 def address_key(address: Column | str) -> Column:
     """A street address without differences of case, spacing and abbreviation."""
-    key = squeeze_spaces(ascii_upper(address))
-    for short, full in STREET_SUFFIXES.items():
-        key = F.regexp_replace(key, rf"(?<![^ ]){short}\z", full)
-    return key
+    return spell_out_street(squeeze_spaces(ascii_upper(address)))
 
 
 def trigrams(text: Column | str) -> Column:

@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.functions.text import address_key, is_filled, squeeze_spaces
+from deedmill.functions.text import is_filled, spell_out_street
 from deedmill.jobs import job
 from deedmill.operators.components import with_component
 from deedmill.operators.frames import computed_once, first_per_group, union_all
@@ -43,18 +43,22 @@ _ACCENTED = "".join(
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 
-def plain_name(name: Column | str) -> Column:
+def plain_name(name: str) -> Column:
     """A name in capitals, without accents, punctuation and extra spaces."""
-    bare = F.regexp_replace(F.translate(F.upper(name), _ACCENTED, _UNACCENTED), r"[\p{M}.']", "")
-    return squeeze_spaces(F.regexp_replace(bare, r"[^\p{L}\p{N}]", " "))
+    unaccented = F.regexp_replace(F.translate(name, _ACCENTED, _UNACCENTED), r"\p{M}", "")
+    is_ascii = F.octet_length(name) == F.length(name)
+    capitals = F.upper(F.when(is_ascii, F.col(name)).otherwise(unaccented))
+    joined = F.replace(F.replace(capitals, F.lit(".")), F.lit("'"))
+    return F.trim(F.regexp_replace(joined, r"[\s\p{Punct}]+", " "))
 
 
 def resolve_identities(groups: Mapping[str, Records]) -> DataFrame:
     """Give each distinct named party record of the current versions a ``party_id``."""
     mentions = materialize(union_all(_mentions(*entry) for entry in groups.items()))
     clues = materialize(_clues(mentions))
-    firsts = clues.groupBy("clue").agg(F.min("profile").alias("first"), F.count("*").alias("profiles"))
-    links = lookup(clues, firsts.where("profiles > 1"), ["clue"]).select("profile", "first")
+    clue = ["form", "place"]
+    firsts = clues.groupBy(clue).agg(F.min("profile").alias("first"), F.count("*").alias("profiles"))
+    links = lookup(clues, firsts.where("profiles > 1"), clue).select("profile", "first")
     resolved = with_component(mentions, "profile", links)
     return resolved.select(*MENTION, F.lower(F.hex("component")).alias("party_id"))
 
@@ -91,7 +95,7 @@ def _mentions(group: str, records: Records) -> DataFrame:
     parties = current_rows(records.parties).withColumn("doc_group", F.lit(group)).select(MENTION)
     named = computed_once(spread(parties, DOCUMENT, "name").distinct(), "plain", plain_name("name"))
     described = (
-        computed_once(named.where(is_filled("plain")), "address", address_key(plain_name("address_1")))
+        computed_once(named.where(is_filled("plain")), "address", spell_out_street(plain_name("address_1")))
         .withColumn("address", F.nullif("address", F.lit("")))
         .join(summarise_current(records.legals, first_lot), DOCUMENT, "left")
     )
@@ -101,29 +105,30 @@ def _mentions(group: str, records: Records) -> DataFrame:
 
 
 def _clues(mentions: DataFrame) -> DataFrame:
-    """Each ``profile`` with a ``clue`` for every form of its name at every place it is tied to."""
+    """Each ``profile`` with every ``form`` of its name at every ``place`` it is tied to, hashed."""
     places = mentions.select(
         "profile", "plain", F.explode(F.array("address", "property")).alias("place")
     )
-    forms = _name_forms(mentions.select("plain").distinct())
+    forms = _name_forms(materialize(mentions.select("plain").distinct()))
     stated = lookup(places.dropna().distinct(), forms, ["plain"], "left")
-    clue = F.concat_ws("|", F.coalesce("form", "plain"), "place").alias("clue")
-    return stated.select("profile", clue)
+    return stated.selectExpr(
+        "profile", "coalesce(form, xxhash64(plain)) AS form", "xxhash64(place) AS place"
+    )
 
 
 def _name_forms(names: DataFrame) -> DataFrame:
-    """The forms that a name has in common with another: itself, or itself less one letter.
+    """The hashed forms that a name has in common with another: itself, or itself less one letter.
 
     A wrong, missing, doubled or swapped letter always leaves two spellings such a form.
     """
-    cuts = spread(names, "plain").withColumn("at", F.explode(F.sequence(F.lit(0), F.length("plain"))))
-    head, tail = F.expr("left(plain, at - 1)"), F.expr("substring(plain, at + 1)")
-    letter = F.expr("substring(plain, at, 1)")
-    word = F.concat(F.substring_index(head, " ", -1), letter, F.substring_index(tail, " ", 1))
-    may_be_mistyped = (letter >= "A") & (F.length(word) >= MIN_WORD_WITH_TYPO)
-    forms = cuts.where((F.col("at") == 0) | may_be_mistyped).select(
-        "plain", F.concat(head, tail).alias("form")
+    words = spread(names, "plain").select("plain", F.posexplode(F.split("plain", " ")).alias("at", "word"))
+    long_words = words.where(F.col("word").rlike(rf"^\p{{L}}{{{MIN_WORD_WITH_TYPO},}}$")).selectExpr(
+        "plain", "word", "length(substring_index(plain, ' ', at)) + least(at, 1) AS start"
     )
+    cuts = long_words.selectExpr("plain", "explode(sequence(start + 1, start + length(word))) AS cut")
+    forms = cuts.selectExpr(
+        "plain", "xxhash64(left(plain, cut - 1) || substring(plain, cut + 1)) AS form"
+    ).union(names.selectExpr("plain", "xxhash64(plain)"))
     spelling = F.xxhash64("plain")
     shared = forms.groupBy("form").agg((F.min(spelling) != F.max(spelling)).alias("is_shared"))
     return forms.join(materialize(shared.where("is_shared")), "form", "left_semi").distinct()

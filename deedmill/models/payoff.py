@@ -1,6 +1,6 @@
 """The chance that a mortgage is paid off early."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from deedmill.operators.versions import summarise_current
 from deedmill.plans.lending.citations import summarise_citers
 from deedmill.sources.records import GRANTEE, GRANTOR, MORTGAGE, SATISFACTION, Records
 from deedmill.sources.schemas import DOCUMENT
-from deedmill.sources.scratch import materialize_measured
+from deedmill.sources.scratch import materialize_measured, scratch_path
 from deedmill.sources.tables import read_records
 
 EARLY_DAYS = 1825
@@ -62,7 +62,11 @@ def predict_payoff(outcomes: DataFrame, from_year: int, to_year: int) -> DataFra
     tokens = F.array(category("borough"), category("lender", name_key("lender")))
     examples = with_features(outcomes, [log_size("doc_amount"), F.col("is_joint")], tokens, 4096)
     learner = LogisticRegression(regParam=_RIDGE, tol=1e-4)
-    model = learner.fit(examples.where(year < from_year).withColumn("label", label))
+    # A fitted model holds on to the session through its training summary, and cannot be sent to
+    # executors with it. A saved one does not.
+    path = scratch_path(outcomes.sparkSession)
+    learner.fit(examples.where(year < from_year).withColumn("label", label)).save(path)
+    model = LogisticRegressionModel.load(path)
     probability = vector_to_array("probability")[1].alias("probability")
     return model.transform(examples.where(year >= from_year)).select(DOCUMENT, "paid_early", probability)
 

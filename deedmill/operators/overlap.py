@@ -1,23 +1,36 @@
-"""Testing pairs of sets for a common member, without gathering either set."""
+"""Testing pairs of sets for a common member."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedmill.operators.skew import lookup
+from deedmill.operators.skew import hot_keys, lookup
 from deedmill.sources.scratch import materialize
 
 
-def with_overlap(rows: DataFrame, first: Column, second: Column, members: DataFrame) -> DataFrame:
+def with_overlap(
+    rows: DataFrame, first: Column, second: Column, members: DataFrame, array_limit: int = 1_000
+) -> DataFrame:
     """Add ``overlap``: whether the two sets that a row names share a member; null if one is empty.
 
-    ``members`` has two columns, a set's name and one of its members. The members of the smaller
-    set are looked up in the larger, so one huge set adds no work to the rows that name it.
+    ``members`` has two columns, a set's name and one of its members. Sets are compared as arrays
+    as long as none has about ``array_limit`` members or more, and by joins otherwise.
     """
     pair = ["_first", "_second"]
-    rows = materialize(rows.withColumns(dict(zip(pair, (first, second)))))
-    members = materialize(members.toDF("set", "member").distinct())
-    sizes = members.groupBy("set").count()
+    rows = rows.withColumns(dict(zip(pair, (first, second))))
+    members = materialize(members.toDF("set", "member"))
+    if hot_keys(members, ["set"], array_limit) is not None:
+        return _overlap_by_joins(materialize(rows), pair, materialize(members.distinct()))
+
+    arrays = members.groupBy("set").agg(F.collect_set("member"))
+    listed = [f"{side}_members" for side in pair]
+    for side, name in zip(pair, listed):
+        rows = lookup(rows, arrays.toDF(side, name), [side], "left")
+    return rows.withColumn("overlap", F.arrays_overlap(*listed)).drop(*pair, *listed)
 
+
+def _overlap_by_joins(rows: DataFrame, pair: list[str], members: DataFrame) -> DataFrame:
+    """Look up the members of the smaller set in the larger, so that a huge set adds no work."""
+    sizes = members.groupBy("set").count()
     pairs = rows.select(pair).distinct()
     for side in pair:
         pairs = lookup(pairs, sizes.toDF(side, f"{side}_size"), [side])

@@ -1,14 +1,23 @@
-"""Weighted PageRank, iterated until its error is provably small."""
+"""Weighted PageRank, iterated until its error is provably small.
 
+What all nodes receive evenly only scales the result, so every node is simply given 1 per step and
+the scores are normalised at the end. Plain iteration can need over a hundred steps, each a join of
+the edges. Anderson acceleration (Walker and Ni, 2011) starts each step from the best blend of the
+last few results instead, and needs about twenty.
+"""
+
+from itertools import count
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedmill.operators.skew import lookup
-from deedmill.sources.scratch import materialize, materialize_measured
+from deedmill.sources.scratch import materialize, materialize_counted, materialize_measured
 
 DAMPING = 0.85
-TOLERANCE = 1e-9
-STEPS_PER_PASS = 6
+TOLERANCE = 1e-8
+
+_MEMORY = 10
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -17,50 +26,58 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     Returns ``node``, ``incoming`` and ``outgoing`` weight, and ``score``. A node without outgoing
     edges passes its score evenly to all. The errors of all scores together stay below
     ``tolerance``.
-
-    What every node receives evenly only scales the fixed point. It is therefore held constant for
-    the several steps of a pass, which then need no global sum, and the scores are rescaled after.
     """
     edges = materialize(edges)
     ends = edges.selectExpr("node", "0 AS incoming", "weight AS outgoing").union(
         edges.selectExpr("target", "weight", "0")
     )
-    nodes, size = materialize_measured(
-        ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("incoming", "outgoing"))),
-        nodes=F.count("*"),
-        giving=F.count_if(F.col("outgoing") > 0),
+    nodes, size = materialize_counted(
+        ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("incoming", "outgoing")))
     )
-    if not size["nodes"]:
+    if not size:
         return nodes.withColumn("score", F.lit(0.0))
-    shares = materialize(
-        lookup(edges, nodes, ["node"]).select(
-            "node", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
-        )
-    )
 
-    scores = nodes.withColumn("score", F.lit(1 / size["nodes"]))
-    passed_on = size["giving"] / size["nodes"]
-    while True:
-        even = nodes.withColumn("score", F.lit((1 - damping * passed_on) / size["nodes"]))
-        scores, sums = materialize_measured(
-            _advance(scores, shares, even),
-            total=F.sum("score"),
-            giving=F.sum(F.when(F.col("outgoing") > 0, F.col("score"))),
-            moved=F.sum(F.abs(F.col("score") - F.col("before"))),
+    products = ", ".join(f"sum(changes[0] * get(changes, {age}))" for age in range(_MEMORY))
+    state = nodes.selectExpr("*", "array(1d) AS results", "array(0d) AS changes")
+    blend, gram = [1.0], np.zeros((_MEMORY, _MEMORY))
+    for step in count(1):
+        state, measured = materialize_measured(
+            _step(state, blend, edges, damping),
+            total=F.expr("sum(results[0])"),
+            change=F.expr("sum(abs(changes[0]))"),
+            products=F.expr(f"array({products})"),
         )
-        scores = scores.drop("before").withColumn("score", F.col("score") / sums["total"])
-        passed_on = sums["giving"] / sums["total"]
-        # A pass contracts distances by this factor; rescaling can at most double what is left.
-        contraction = damping**STEPS_PER_PASS
-        if 2 * sums["moved"] * contraction / (1 - contraction) <= tolerance * sums["total"]:
-            return scores
+        # A step contracts distances by the damping; normalising at most doubles what is left.
+        if 2 * measured["change"] * damping / (1 - damping) <= tolerance * measured["total"]:
+            score = F.col("results")[0] / measured["total"]
+            return state.select(*nodes.columns, score.alias("score"))
+        gram = np.roll(gram, 1, axis=(0, 1))
+        gram[0] = gram[:, 0] = [product or 0.0 for product in measured["products"]]
+        # Blending stops if it falls behind what plain steps guarantee, so the loop always ends.
+        keeps_up = measured["change"] <= 10 * size * damping**step
+        blend = _best_blend(gram[:step, :step]) if keeps_up else [1.0]
+
+
+def _step(state: DataFrame, blend: list[float], edges: DataFrame, damping: float) -> DataFrame:
+    """Pass a blend of the last ``results`` along the edges, and remember result and change."""
+    start = " + ".join(f"results[{age}] * ({weight!r}d)" for age, weight in enumerate(blend))
+    started = state.selectExpr("*", f"{start} AS start")
+    inflows = (
+        edges.join(started, "node")
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.expr("sum(start * weight / outgoing) AS inflow"))
+    )
+    result = f"1 + {damping!r}d * coalesce(inflow, 0)"
+    return started.join(inflows, "node", "left").selectExpr(
+        *("node", "incoming", "outgoing"),
+        f"slice(array_prepend(results, {result}), 1, {_MEMORY}) AS results",
+        f"slice(array_prepend(changes, {result} - start), 1, {_MEMORY}) AS changes",
+    )
 
 
-def _advance(scores: DataFrame, shares: DataFrame, even: DataFrame) -> DataFrame:
-    """The scores some steps later, next to their values ``before``."""
-    current = scores
-    for _ in range(STEPS_PER_PASS):
-        passed = shares.join(current, "node").select("target", F.col("score") * F.col("share"))
-        received = even.select("node", "score").union(passed)
-        current = received.groupBy("node").agg(F.sum("score").alias("score"))
-    return scores.withColumnRenamed("score", "before").join(current, "node")
+def _best_blend(gram: np.ndarray) -> list[float]:
+    """Weights that add up to 1 and best cancel the changes with these inner products."""
+    scale = 1 / np.sqrt(gram.diagonal())
+    steadied = gram * np.outer(scale, scale) + 1e-12 * np.eye(len(gram))
+    weights = scale * np.linalg.solve(steadied, scale)
+    return (weights / weights.sum()).tolist()

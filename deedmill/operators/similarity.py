@@ -10,19 +10,21 @@ Three filters, none of which loses a pair, keep it from comparing everything wit
   sets differ in, which rejects nearly all remaining candidates inside the join itself.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.operators.frames import computed_once, union_all
-from deedmill.operators.skew import lookup, spread
+from deedmill.operators.skew import spread
 from deedmill.sources.scratch import materialize, materialize_counted
 
-BUCKET_SIZE = 1_000
+BUCKET_SIZE = 500
 MAX_SHARED_TOKENS = 5
 
 _BITMAP_WORDS = ("bits_0", "bits_1")
+_HISTOGRAM_SLOTS = 16_384
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -40,7 +42,7 @@ def similar_pairs(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    entries = materialize(_ordered_sets(values.toDF("value"), tokens_of)).withColumns(
+    entries = _ordered_sets(values.toDF("value"), tokens_of).withColumns(
         {"bucket": F.lit(0), "skipped": F.lit(0)}
     )
     settled = []
@@ -56,27 +58,40 @@ def similar_pairs(
     else:
         settled.append(entries)
 
-    candidates = _candidates(union_all(settled), threshold)
-    a, b = tokens_of(F.col("a")), tokens_of(F.col("b"))
-    similarity = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    return computed_once(candidates, "similarity", similarity).where(F.col("similarity") >= threshold)
+    pairs = spread(_candidates(union_all(settled), threshold), "a", "b").distinct()
+    for side in ("a", "b"):
+        pairs = computed_once(pairs, f"tokens_{side}", tokens_of(F.col(side)))
+    pairs = computed_once(pairs, "common", F.size(F.array_intersect("tokens_a", "tokens_b")))
+    similarity = F.col("common") / (F.size("tokens_a") + F.size("tokens_b") - F.col("common"))
+    return pairs.where(similarity >= threshold).select("a", "b", similarity.alias("similarity"))
 
 
 def _ordered_sets(values: DataFrame, tokens_of: Callable[[Column], Column]) -> DataFrame:
-    """Each value with its hashed tokens from rarest to commonest, their number and their bitmap."""
-    uses = spread(values, "value").distinct()
-    uses = uses.select("value", F.explode(tokens_of(F.col("value"))).alias("token"))
-    frequencies = uses.groupBy("token").agg(F.count("*").alias("frequency"))
+    """Each value with its hashed tokens from rare to common, their number and their bitmap.
+
+    Any one order of the tokens gives the same pairs, so rarity need only be roughly right. It is
+    looked up in a histogram of fixed size, which saves joining and regrouping every token.
+    """
+    tokens = F.transform(tokens_of(F.col("value")), lambda token: F.xxhash64(token))
+    hashed = materialize(spread(values.distinct(), "value").select("value", tokens.alias("tokens")))
+    slots = hashed.select(F.explode("tokens").alias("token")).groupBy(
+        F.pmod("token", F.lit(_HISTOGRAM_SLOTS))
+    )
+    counts = dict(slots.count().collect())
+    grades = ",".join(str(int(3 * math.log1p(counts.get(n, 0)))) for n in range(_HISTOGRAM_SLOTS))
+    grade = f"cast(split('{grades}', ',') AS array<bigint>)[int(pmod(token, {_HISTOGRAM_SLOTS}))]"
+
+    bit = f"int(pmod(token, {64 * len(_BITMAP_WORDS)}))"
     bitmaps = (
-        F.expr(f"bit_xor(shiftleft(1L, pmod(hash({seed}, token), 64))) AS {word}")
-        for seed, word in enumerate(_BITMAP_WORDS)
+        f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(bigint({bit} div 64 = {index}), "
+        f"{bit} % 64)) AS {word}"
+        for index, word in enumerate(_BITMAP_WORDS)
     )
-    ranked = F.struct("frequency", F.xxhash64("token").alias("hashed"))
-    return (
-        lookup(uses, frequencies, ["token"])
-        .groupBy("value")
-        .agg(F.sort_array(F.collect_list(ranked))["hashed"].alias("tokens"), *bitmaps)
-        .withColumn("size", F.size("tokens"))
+    graded = f"transform(tokens, token -> shiftleft({grade}, 56) | shiftrightunsigned(token, 8))"
+    return materialize(
+        hashed.where("size(tokens) > 0").selectExpr(
+            "value", f"sort_array({graded}) AS tokens", "size(tokens) AS size", *bitmaps
+        )
     )
 
 
@@ -99,22 +114,22 @@ def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
     """The pairs that share a bucket and that neither size nor bitmap rules out."""
     # Similar sets differ in at most this share of their two sizes together.
     differing = (1 - threshold) / (1 + threshold)
-    entries = entries.drop("tokens")
-    smaller = entries.where(F.col("skipped") <= _at_most(differing, F.col("size")))
+    entries = entries.drop("tokens").withColumn("leeway", differing * F.col("size") + _ROUNDING_MARGIN)
+    smaller = entries.where("skipped <= leeway")
     smaller = smaller.withColumn("salt", F.pmod(F.xxhash64("value"), F.col("ways")))
     larger = entries.withColumn("salt", F.explode(F.expr("sequence(0L, ways - 1)")))
 
     a, b = F.col("smaller.value"), F.col("larger.value")
-    size_a, size_b = F.col("smaller.size"), F.col("larger.size")
     flipped = sum(F.expr(f"bit_count(smaller.{word} ^ larger.{word})") for word in _BITMAP_WORDS)
+    leeway = F.col("smaller.leeway") + F.col("larger.leeway")
+    surplus = F.col("larger.size") - F.col("smaller.size")
+    # Nested, so that the cheap test that rejects the most is sure to run first.
+    may_match = F.when(flipped <= leeway, surplus.between(1, leeway) | ((surplus == 0) & (a < b)))
     meeting = ["bucket", "salt"]
     return (
         spread(smaller, *meeting)
         .alias("smaller")
         .join(spread(larger, *meeting).alias("larger"), meeting)
-        .where(flipped <= _at_most(differing, size_a + size_b))
-        .where((size_a < size_b) | ((size_a == size_b) & (a < b)))
-        .where(size_b - size_a <= _at_most(1 - threshold, size_b))
+        .where(may_match)
         .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-        .distinct()
     )

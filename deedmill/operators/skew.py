@@ -15,13 +15,14 @@ MAX_HOT_KEYS = 1_000
 _PROBE_HITS = 100
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> Column | None:
     """A condition that picks the keys with too many rows for one task; None if there are none.
 
-    Sizes are estimated from a sample of the key columns. The answer only decides how work is
-    spread: operators give the same result whichever keys it names.
+    ``limit`` is that number of rows, by default the session's setting. Sizes are estimated from a
+    sample of the key columns. The answer only decides how work is spread: operators give the same
+    result whichever keys it names.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    limit = limit or int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _PROBE_HITS / limit)
     fingerprint = F.xxhash64(*keys)
     sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(fingerprint.alias("key")).count()

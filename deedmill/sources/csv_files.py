@@ -6,7 +6,8 @@ Null is an empty field and empty text is a pair of quotes. Quotes inside a value
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from deedmill.sources.locations import Location
 from deedmill.sources.store import Output
@@ -24,8 +25,11 @@ _DIALECT = {
 def write_csv(rows: DataFrame, output: Output, *, compression: str = "none") -> Location:
     """Publish ``rows`` as CSV parts with a header each, and return the folder that holds them.
 
-    If the rows are sorted, reading the parts in name order gives them in that order.
+    If the rows are sorted, reading the parts in name order gives them in that order. Lists are
+    written as JSON.
     """
+    lists = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
+    rows = rows.withColumns({name: F.to_json(name) for name in lists})
     with output.new_edition() as folder:
         rows.write.options(**_DIALECT).csv(folder.path, compression=compression)
     return folder

@@ -43,15 +43,19 @@ def _scratch_folder(spark: SparkSession) -> Location:
     return folder
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for something that lasts as long as the application."""
+    return (_scratch_folder(spark) / uuid.uuid4().hex).path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a scratch table and read them from there.
 
     This cuts lineage, lets several branches of a plan share one computation, and tells the
-    planner the true size of the rows, so that it broadcasts them only if they are small. The
-    table lasts as long as the application.
+    planner the true size of the rows, so that it broadcasts them only if they are small.
     """
     spark = rows.sparkSession
-    path = (_scratch_folder(spark) / uuid.uuid4().hex).path
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
