@@ -22,7 +22,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input")
         _add_job_options(command, job)
@@ -59,7 +61,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, type=_reader(parameter.annotation), required=True)
         else:
             kind = _reader(parameter.annotation)
-            command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+            command.add_argument(
+                flag, type=kind, default=parameter.default, help="default: %(default)s"
+            )
 
 
 def _reader(annotation: type) -> Callable[[str], object]:

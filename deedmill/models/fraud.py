@@ -65,7 +65,9 @@ def _title_signals(records: Records) -> DataFrame:
 
     Unknown lots and lots sold in parts are passed over: their deeds form no single chain.
     """
-    shared_lots = records.current().legals.where("partial_lot = 'P'").select(DOCUMENT, *LOT).distinct()
+    shared_lots = records.current().legals.where("partial_lot = 'P'").select(
+        DOCUMENT, *LOT
+    ).distinct()
     chain = trace_deeds(records).where("block > 0 AND lot > 0")
     for deed in (DOCUMENT, "previous_id"):
         chain = chain.join(shared_lots.withColumnRenamed(DOCUMENT, deed), [deed, *LOT], "left_anti")
@@ -88,7 +90,9 @@ def _price_signal(records: Records, tax_lots: DataFrame) -> DataFrame:
         )
     )
     peers = ["landuse", "year"]
-    usual = ratios.groupBy(peers).agg(F.percentile_approx("ratio", [0.25, 0.5, 0.75]).alias("quartiles"))
+    usual = ratios.groupBy(peers).agg(
+        F.percentile_approx("ratio", [0.25, 0.5, 0.75]).alias("quartiles")
+    )
     low, middle, high = (F.col("quartiles")[index] for index in range(3))
     spread = F.greatest((high - low) / _QUARTILES_PER_DEVIATION, F.lit(_MIN_PRICE_SPREAD))
     onset, full = ODD_PRICE_DEVIATIONS
@@ -113,5 +117,5 @@ def _network_signal(buyers: DataFrame, networks: DataFrame, titles: DataFrame) -
 
 @job
 def unusual_deed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score deeds as possible title fraud, from prices, chains of title, haste and buyer networks."""
+    """Score deeds as possible title fraud, by price, chain of title, haste and buyer network."""
     return score_deeds(read_records(spark, data_dir), read_table(spark, data_dir, "tax_lots"))

@@ -15,12 +15,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.functions.text import is_filled, spell_out_street
+from deedmill.functions.text import blank_as_null, is_filled, spell_out_street
 from deedmill.jobs import job
 from deedmill.operators.components import with_component
 from deedmill.operators.frames import computed_once, first_per_group, union_all
 from deedmill.operators.skew import lookup, spread
-from deedmill.operators.versions import current_rows, summarise_current
+from deedmill.operators.versions import summarise_current
 from deedmill.sources.records import Records
 from deedmill.sources.schemas import DOCUMENT, LOT, RECORD_GROUPS
 from deedmill.sources.scratch import materialize, output_folder
@@ -38,7 +38,9 @@ MIN_WORD_WITH_TYPO = 5
 MENTION = ["doc_group", DOCUMENT, "party_type", "name", "address_1"]
 
 _ACCENTED = "".join(
-    letter for letter in map(chr, range(0xC0, 0x180)) if unicodedata.normalize("NFD", letter) != letter
+    letter for letter in map(chr, range(0xC0, 0x180)) if unicodedata.normalize(
+        "NFD", letter
+    ) != letter
 )
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
@@ -57,7 +59,9 @@ def resolve_identities(groups: Mapping[str, Records]) -> DataFrame:
     mentions = materialize(union_all(_mentions(*entry) for entry in groups.items()))
     clues = materialize(_clues(mentions))
     clue = ["form", "place"]
-    firsts = clues.groupBy(clue).agg(F.min("profile").alias("first"), F.count("*").alias("profiles"))
+    firsts = clues.groupBy(clue).agg(
+        F.min("profile").alias("first"), F.count("*").alias("profiles")
+    )
     links = lookup(clues, firsts.where("profiles > 1"), clue).select("profile", "first")
     resolved = with_component(mentions, "profile", links)
     return resolved.select(*MENTION, F.lower(F.hex("component")).alias("party_id"))
@@ -92,12 +96,14 @@ def _mentions(group: str, records: Records) -> DataFrame:
     """
     is_real_lot = (F.col("block") > 0) & (F.col("lot") > 0)
     first_lot = F.min(F.when(is_real_lot, F.struct(*LOT))).cast("string").alias("property")
-    parties = current_rows(records.parties).withColumn("doc_group", F.lit(group)).select(MENTION)
+    parties = records.current().parties.withColumn("doc_group", F.lit(group)).select(MENTION)
     named = computed_once(spread(parties, DOCUMENT, "name").distinct(), "plain", plain_name("name"))
-    described = (
-        computed_once(named.where(is_filled("plain")), "address", spell_out_street(plain_name("address_1")))
-        .withColumn("address", F.nullif("address", F.lit("")))
-        .join(summarise_current(records.legals, first_lot), DOCUMENT, "left")
+    addressed = computed_once(
+        named.where(is_filled("plain")), "address", spell_out_street(plain_name("address_1"))
+    )
+    properties = summarise_current(records.legals, first_lot)
+    described = lookup(
+        addressed.withColumn("address", blank_as_null("address")), properties, [DOCUMENT], "left"
     )
     is_firm = F.col("plain").rlike(rf"\b({'|'.join(FIRM_WORDS)})\b")
     scope = F.when(~is_firm, F.coalesce("address", F.concat("doc_group", DOCUMENT)))
@@ -121,11 +127,17 @@ def _name_forms(names: DataFrame) -> DataFrame:
 
     A wrong, missing, doubled or swapped letter always leaves two spellings such a form.
     """
-    words = spread(names, "plain").select("plain", F.posexplode(F.split("plain", " ")).alias("at", "word"))
-    long_words = words.where(F.col("word").rlike(rf"^\p{{L}}{{{MIN_WORD_WITH_TYPO},}}$")).selectExpr(
+    words = spread(names, "plain").select(
+        "plain", F.posexplode(F.split("plain", " ")).alias("at", "word")
+    )
+    long_words = words.where(
+        F.col("word").rlike(rf"^\p{{L}}{{{MIN_WORD_WITH_TYPO},}}$")
+    ).selectExpr(
         "plain", "word", "length(substring_index(plain, ' ', at)) + least(at, 1) AS start"
     )
-    cuts = long_words.selectExpr("plain", "explode(sequence(start + 1, start + length(word))) AS cut")
+    cuts = long_words.selectExpr(
+        "plain", "explode(sequence(start + 1, start + length(word))) AS cut"
+    )
     forms = cuts.selectExpr(
         "plain", "xxhash64(left(plain, cut - 1) || substring(plain, cut + 1)) AS form"
     ).union(names.selectExpr("plain", "xxhash64(plain)"))

@@ -1,6 +1,6 @@
 """Telling kinds of lots apart by their tax-roll attributes."""
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from deedmill.jobs import job
 from deedmill.models.features import log_size, with_features
 from deedmill.operators.frames import first_per_group
-from deedmill.operators.versions import current_rows
 from deedmill.session import concurrently
 from deedmill.sources.schemas import DOCUMENT, LOT, TAX_LOT
 from deedmill.sources.scratch import materialize, materialize_measured
-from deedmill.sources.tables import code_list, read_code_lists, read_table
+from deedmill.sources.tables import code_list, read_code_lists, read_records, read_table
 
 HELD_OUT_BLOCK_DIVISOR = 5
 SEGMENT_MEASURES = ("lotarea", "bldgarea", "unitsres", "assesstot")
@@ -28,8 +27,7 @@ def label_lots(legals: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Each lot's ``label``: the listed property type that most of its documents give."""
     listed = code_list(code_lists, "property_types", code="property_type")
     votes = (
-        current_rows(legals)
-        .join(listed, "property_type", "left_semi")
+        legals.join(listed, "property_type", "left_semi")
         .groupBy(*LOT, "property_type")
         .agg(F.count_distinct(DOCUMENT).alias("documents"))
     )
@@ -38,7 +36,7 @@ def label_lots(legals: DataFrame, code_lists: DataFrame) -> DataFrame:
 
 
 def predict_types(tax_lots: DataFrame, labels: DataFrame) -> DataFrame:
-    """Predict every tax lot's property type with a random forest.
+    """Predict every tax lot's property type with a decision tree.
 
     Whole blocks are held out of training, since neighbouring lots are too alike to test on.
     """
@@ -56,14 +54,16 @@ def predict_types(tax_lots: DataFrame, labels: DataFrame) -> DataFrame:
         training = examples.where(~held_out & F.col("label").isNotNull()).withColumn(
             "type_index", F.array_position(known_types, F.col("label")) - 1
         )
-        forest = RandomForestClassifier(
-            labelCol="type_index", numTrees=12, maxDepth=8, featureSubsetStrategy="0.5", seed=0
+        tree = DecisionTreeClassifier(
+            labelCol="type_index", maxDepth=10, minInstancesPerNode=3, seed=0
         )
-        lots = forest.fit(training).transform(examples)
+        lots = tree.fit(training).transform(examples)
     else:
         lots = lots.withColumn("prediction", F.lit(0))
     predicted = F.get(known_types, F.col("prediction").cast("int"))
-    return lots.select(*TAX_LOT, "label", held_out.alias("held_out"), predicted.alias("predicted_type"))
+    return lots.select(
+        *TAX_LOT, "label", held_out.alias("held_out"), predicted.alias("predicted_type")
+    )
 
 
 def segment_lots(tax_lots: DataFrame, segments: int) -> DataFrame:
@@ -84,7 +84,10 @@ def segment_lots(tax_lots: DataFrame, segments: int) -> DataFrame:
         return logs.select(*TAX_LOT, F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     scaled = logs.withColumns(
-        {name: (F.col(name) - moments[f"mean_{name}"]) / moments[f"spread_{name}"] for name in varying}
+        {
+            name: (F.col(name) - moments[f"mean_{name}"]) / moments[f"spread_{name}"]
+            for name in varying
+        }
     )
     points = with_features(scaled, [F.col(name) for name in varying])
     models = concurrently(
@@ -98,13 +101,16 @@ def segment_lots(tax_lots: DataFrame, segments: int) -> DataFrame:
         assigned.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in varying))
     )
     squared = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in varying)
-    return assigned.join(means, "segment").select(*TAX_LOT, "segment", F.sqrt(squared).alias("distance"))
+    return assigned.join(means, "segment").select(
+        *TAX_LOT, "segment", F.sqrt(squared).alias("distance")
+    )
 
 
 @job
 def property_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a lot's property type from the tax roll, to fill in missing and check doubtful ones."""
-    labels = label_lots(read_table(spark, data_dir, "real_legals"), read_code_lists(spark, data_dir))
+    legals = read_records(spark, data_dir).current().legals
+    labels = label_lots(legals, read_code_lists(spark, data_dir))
     return predict_types(read_table(spark, data_dir, "tax_lots"), labels)
 
 

@@ -10,8 +10,8 @@ from deedmill.functions.text import blank_as_null, name_key
 from deedmill.jobs import job
 from deedmill.models.features import category, log_size, with_features
 from deedmill.operators.versions import summarise_current
-from deedmill.plans.lending.citations import summarise_citers
-from deedmill.sources.records import GRANTEE, GRANTOR, MORTGAGE, SATISFACTION, Records
+from deedmill.plans.lending.mortgages import with_satisfaction
+from deedmill.sources.records import GRANTEE, GRANTOR, Records
 from deedmill.sources.schemas import DOCUMENT
 from deedmill.sources.scratch import materialize_measured, scratch_path
 from deedmill.sources.tables import read_records
@@ -23,12 +23,7 @@ _RIDGE = 0.1
 
 def mortgage_outcomes(records: Records) -> DataFrame:
     """Each mortgage that has an amount, with its lender, its borrowers and ``paid_early``."""
-    satisfied = summarise_citers(
-        records,
-        records.documents(MORTGAGE).where("doc_amount > 0"),
-        records.documents(SATISFACTION).select(DOCUMENT, "recorded_filed"),
-        satisfied_on=(F.min, F.col("recorded_filed")),
-    )
+    satisfied = with_satisfaction(records).where("doc_amount > 0")
     role = F.col("party_type")
     parties = summarise_current(
         records.parties,
@@ -45,7 +40,7 @@ def mortgage_outcomes(records: Records) -> DataFrame:
 
 
 def predict_payoff(outcomes: DataFrame, from_year: int, to_year: int) -> DataFrame:
-    """The ``probability`` of early payoff for the mortgages of some years, learnt from earlier ones.
+    """The ``probability`` of early payoff for some years' mortgages, learnt from earlier ones.
 
     A logistic regression sees only what was known at recording: amount, borough, lender, and
     whether the loan is joint.
@@ -68,7 +63,9 @@ def predict_payoff(outcomes: DataFrame, from_year: int, to_year: int) -> DataFra
     learner.fit(examples.where(year < from_year).withColumn("label", label)).save(path)
     model = LogisticRegressionModel.load(path)
     probability = vector_to_array("probability")[1].alias("probability")
-    return model.transform(examples.where(year >= from_year)).select(DOCUMENT, "paid_early", probability)
+    return model.transform(examples.where(year >= from_year)).select(
+        DOCUMENT, "paid_early", probability
+    )
 
 
 @job

@@ -47,7 +47,9 @@ def predict_prices(sold: DataFrame, tax_lots: DataFrame, from_year: int) -> Data
     examples = with_features(described, numbers, tokens, slots=1024)
     training = examples.where(is_past).withColumn("label", F.log("price"))
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
-    bounded = F.least(F.greatest(F.exp("prediction"), F.lit(seen["lowest"])), F.lit(seen["highest"]))
+    bounded = F.least(
+        F.greatest(F.exp("prediction"), F.lit(seen["lowest"])), F.lit(seen["highest"])
+    )
     predicted = model.transform(examples.where(~is_past))
     return predicted.select(DOCUMENT, "price", bounded.alias("predicted_price"))
 
@@ -61,7 +63,9 @@ def fit_price_index(pairs: DataFrame) -> DataFrame:
     """
     spans = (
         pairs.groupBy(
-            F.year("purchase.recorded_filed").alias("bought"), F.year("recorded_filed").alias("sold")
+            F.year("purchase.recorded_filed").alias("bought"), F.year(
+                "recorded_filed"
+            ).alias("sold")
         )
         .agg(
             F.count("*").alias("pairs"),

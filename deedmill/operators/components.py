@@ -56,5 +56,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
         for end in ("a", "b")
     )
-    offers = edges.select(F.least(*ranked).alias("best"), F.explode(F.array("a", "b")).alias("node"))
+    offers = edges.select(
+        F.least(*ranked).alias("best"), F.explode(F.array("a", "b")).alias("node")
+    )
     return offers.groupBy("node").agg(F.min("best")["leader"].alias("leader"))

@@ -34,6 +34,17 @@ def first_per_group(
     return top_per_group(rows, keys, order, 1, "_position").drop("_position")
 
 
+def with_subtotals(rows: DataFrame, dimensions: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Roll up by dimensions that are never null; ``level`` counts those a row is broken down by.
+
+    Unlike a plain rollup, this gives the grand total even if there are no rows.
+    """
+    level = (len(dimensions) - F.bit_count(F.grouping_id())).alias("level")
+    blank_row = rows.sparkSession.range(1, numPartitions=1).drop("id")
+    totals = union_all([rows, blank_row]).rollup(*dimensions).agg(level, *aggregates)
+    return totals.where((F.col("level") == 0) | F.col(dimensions[0]).isNotNull())
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters read instead of computing it again.
 
@@ -47,7 +58,9 @@ def report(spark: SparkSession, lines: Iterable[Sequence], columns: str) -> Data
     """A job's account of what it did, one line per file or table, as a DataFrame."""
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, line, strict=True)) for line in lines]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(
+        pyarrow.Table.from_pylist(records, to_arrow_schema(schema)), schema
+    )
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

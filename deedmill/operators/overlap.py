@@ -34,7 +34,9 @@ def _overlap_by_joins(rows: DataFrame, pair: list[str], members: DataFrame) -> D
     pairs = rows.select(pair).distinct()
     for side in pair:
         pairs = lookup(pairs, sizes.toDF(side, f"{side}_size"), [side])
-    by_size = [F.struct(F.col(f"{side}_size").alias("size"), F.col(side).alias("set")) for side in pair]
+    by_size = [
+        F.struct(F.col(f"{side}_size").alias("size"), F.col(side).alias("set")) for side in pair
+    ]
     probes = pairs.select(
         *pair, F.least(*by_size)["set"].alias("set"), F.greatest(*by_size)["set"].alias("larger")
     ).join(members, "set")

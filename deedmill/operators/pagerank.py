@@ -3,7 +3,7 @@
 What all nodes receive evenly only scales the result, so every node is simply given 1 per step and
 the scores are normalised at the end. Plain iteration can need over a hundred steps, each a join of
 the edges. Anderson acceleration (Walker and Ni, 2011) starts each step from the best blend of the
-last few results instead, and needs about twenty.
+last few results instead, and needs twenty to thirty.
 """
 
 from itertools import count
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deedmill.sources.scratch import materialize, materialize_counted, materialize_measured
 
 DAMPING = 0.85
-TOLERANCE = 1e-8
+TOLERANCE = 1e-10
 
 _MEMORY = 10
 

@@ -57,7 +57,9 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
             return reached.drop("improved")
         offers = reached.where("improved").join(edges, "node")
         reached = reached.withColumn("improved", F.lit(False)).unionByName(
-            offers.selectExpr("target AS node", "distance + steps AS distance", "source", "improved")
+            offers.selectExpr(
+                "target AS node", "distance + steps AS distance", "source", "improved"
+            )
         )
 
 
@@ -89,6 +91,8 @@ def nearest_ends(edges: DataFrame) -> DataFrame:
     reached = shortest_paths(backwards, ends).toDF("stop", "rest", "end")
 
     heads = choices.join(stretches, F.col("node") == F.col("start"), "left").select(
-        "node", F.coalesce("stop", "node").alias("stop"), F.coalesce("length", F.lit(0)).alias("head")
+        "node", F.coalesce("stop", "node").alias("stop"), F.coalesce(
+            "length", F.lit(0)
+        ).alias("head")
     )
     return heads.join(reached, "stop", "left").selectExpr("node", "end", "head + rest AS distance")

@@ -107,14 +107,18 @@ def _split(entries: DataFrame, shared: int, threshold: float) -> DataFrame:
     """
     spare = _at_most(1 - threshold, F.col("size"))
     moved = entries.withColumn("skipped", F.explode(F.sequence("skipped", spare)))
-    return moved.withColumn("bucket", F.xxhash64("bucket", F.get("tokens", F.col("skipped") + shared)))
+    return moved.withColumn(
+        "bucket", F.xxhash64("bucket", F.get("tokens", F.col("skipped") + shared))
+    )
 
 
 def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
     """The pairs that share a bucket and that neither size nor bitmap rules out."""
     # Similar sets differ in at most this share of their two sizes together.
     differing = (1 - threshold) / (1 + threshold)
-    entries = entries.drop("tokens").withColumn("leeway", differing * F.col("size") + _ROUNDING_MARGIN)
+    entries = entries.drop("tokens").withColumn(
+        "leeway", differing * F.col("size") + _ROUNDING_MARGIN
+    )
     smaller = entries.where("skipped <= leeway")
     smaller = smaller.withColumn("salt", F.pmod(F.xxhash64("value"), F.col("ways")))
     larger = entries.withColumn("salt", F.explode(F.expr("sequence(0L, ways - 1)")))

@@ -41,8 +41,11 @@ def read_releases(lines: DataFrame) -> DataFrame:
     column that a file lacks is null there. Lines that do not fit their header are left out.
     """
     names = split_fields(F.lower("line_text"))
-    headers = dict(lines.where(is_header() & names.isNotNull()).select("file_name", names).collect())
-    unknown = sorted({name for header in headers.values() for name in header} - {*_COLUMN_TYPES, ""})
+    headers = dict(
+        lines.where(is_header() & names.isNotNull()).select("file_name", names).collect()
+    )
+    origin = ["release", "file_name", "line_no"]
+    unknown = sorted(set().union(*headers.values()) - {*_COLUMN_TYPES, ""})
     types = _COLUMN_TYPES | dict.fromkeys(unknown, StringType())
 
     def layout(file_name: str, header: list[str]) -> tuple:
@@ -56,11 +59,11 @@ def read_releases(lines: DataFrame) -> DataFrame:
     )
     split = computed_once(lines.where(~is_header()), FIELDS, split_fields(F.col("line_text")))
     values = [
-        typed_field(f"positions[{index}]", kind).alias(name)
+        typed_field(f"positions[{index}]", kind).alias(f"own_{name}" if name in origin else name)
         for index, (name, kind) in enumerate(types.items())
     ]
     fitting = split.join(layouts, "file_name").where(F.size(FIELDS) == F.col("width"))
-    return fitting.select("release", "file_name", "line_no", *values)
+    return fitting.select(*origin, *values)
 
 
 def compare_releases(lots: DataFrame, releases: list[str]) -> DataFrame:
@@ -81,7 +84,9 @@ def compare_releases(lots: DataFrame, releases: list[str]) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     values = [
-        F.col(age)[name].alias(f"{age}_{name}") for name in TRACKED_COLUMNS for age in ("old", "new")
+        F.col(age)[name].alias(f"{age}_{name}")
+        for name in TRACKED_COLUMNS
+        for age in ("old", "new")
     ]
     paired = side("old").join(side("new"), [*steps.columns, *TAX_LOT], "full")
     differing = paired.where(~old.eqNullSafe(new))

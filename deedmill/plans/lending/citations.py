@@ -14,7 +14,7 @@ from deedmill.jobs import job
 from deedmill.operators.components import with_component
 from deedmill.operators.paths import nearest_ends
 from deedmill.operators.skew import lookup
-from deedmill.operators.versions import current_rows, current_rows_of
+from deedmill.operators.versions import current_rows
 from deedmill.sources.records import Records
 from deedmill.sources.schemas import DOCUMENT, VERSION
 from deedmill.sources.scratch import materialize
@@ -45,14 +45,14 @@ def keys_held(records: Records, documents: DataFrame) -> DataFrame:
 
 def keys_cited(records: Records, documents: DataFrame) -> DataFrame:
     """Each row of ``documents`` once for every distinct ``key`` that it currently cites."""
-    references = current_rows_of(records.references, documents)
+    references = records.references_of(documents)
     cited = references.select(*documents.columns, F.explode(_reference_keys(records)).alias("key"))
     return cited.dropna(subset=["key"]).distinct()
 
 
 def resolve(records: Records) -> DataFrame:
     """Each distinct reference with the best method that finds anything, and what it finds."""
-    references = current_rows(records.references).drop("record_type", VERSION)
+    references = records.current().references.drop("record_type", VERSION)
     tries = references.select("*", F.posexplode(_reference_keys(records)).alias("rank", "key"))
     # The first try of each reference is kept even without a key, so that no reference is lost.
     # It then gets one of its own that matches nothing, or all such rows would meet in one task.
@@ -60,7 +60,9 @@ def resolve(records: Records) -> DataFrame:
         "key", F.coalesce("key", F.concat(F.lit("none:"), DOCUMENT))
     )
     found = lookup(tries, _holders(keys_held(records, records.documents())), ["key"], "left")
-    outcome = F.struct("rank", F.substring_index("key", ":", 1).alias("method"), "holders", "holder")
+    outcome = F.struct(
+        "rank", F.substring_index("key", ":", 1).alias("method"), "holders", "holder"
+    )
     best = found.groupBy(references.columns).agg(
         F.min(F.when(F.col("holders").isNotNull(), outcome)).alias("best")
     )
@@ -85,7 +87,9 @@ def summarise_citers(
     thousands hold and thousands cite is added up once.
     """
     citations = materialize(keys_cited(records, citers))
-    held = materialize(lookup(keys_held(records, cited), citations.select("key").distinct(), ["key"]))
+    held = materialize(
+        lookup(keys_held(records, cited), citations.select("key").distinct(), ["key"])
+    )
     widest_first = Window.partitionBy(DOCUMENT).orderBy(F.desc("holders"), "key")
     higher = {
         f"higher_{step}": F.lag("key", step, "").over(widest_first)
@@ -160,7 +164,7 @@ def citations_in_remarks(remarks: DataFrame, records: Records) -> DataFrame:
         F.when(F.count("*") == 1, F.min(DOCUMENT)).alias("target_id"),
     )
     checked = lookup(mentions, targets, ["crfn"], "left")
-    references = current_rows(records.references)
+    references = records.current().references
     for column, given in (("crfn", "reference_by_crfn"), ("target_id", "reference_by_doc_id")):
         recorded = references.select(DOCUMENT, F.col(given).alias(column), given).distinct()
         checked = checked.join(recorded, [DOCUMENT, column], "left")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from deedmill.functions.text import blank_as_null
 from deedmill.jobs import job
-from deedmill.operators.versions import current_rows_of
 from deedmill.plans.lending.citations import summarise_citers
 from deedmill.sources.records import (
     AMENDMENT,
@@ -54,7 +53,7 @@ def summarise_collateral(records: Records, code_lists: DataFrame) -> DataFrame:
     totals = filings.groupBy(kind).agg(
         F.count("*").alias("filings"), F.sum("doc_amount").alias("amount")
     )
-    lots = current_rows_of(records.legals, filings).groupBy(kind)
+    lots = records.legals_of(filings).groupBy(kind)
     debtors = records.parties_of(filings, GRANTOR).groupBy(kind)
     descriptions = code_list(
         code_lists, "ucc_collateral", code="collateral", description="collateral_description"

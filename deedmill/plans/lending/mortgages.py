@@ -11,7 +11,8 @@ from deedmill.operators.skew import lookup
 from deedmill.operators.versions import summarise_current
 from deedmill.plans.lending.citations import summarise_citers
 from deedmill.sources.records import ASSIGNMENT, GRANTEE, GRANTOR, MORTGAGE, SATISFACTION, Records
-from deedmill.sources.schemas import DOCUMENT
+from deedmill.sources.schemas import DOCUMENT, LOT
+from deedmill.sources.scratch import materialize
 from deedmill.sources.tables import read_records
 
 
@@ -38,6 +39,34 @@ def follow_mortgages(records: Records) -> DataFrame:
     )
 
 
+def with_satisfaction(records: Records) -> DataFrame:
+    """The master row of each mortgage, with ``satisfied_on`` if a satisfaction cites it."""
+    return summarise_citers(
+        records,
+        records.documents(MORTGAGE),
+        records.documents(SATISFACTION).select(DOCUMENT, "recorded_filed"),
+        satisfied_on=(F.min, F.col("recorded_filed")),
+    )
+
+
+def total_open_mortgages(records: Records) -> DataFrame:
+    """Per lot, the mortgages that no satisfaction cites.
+
+    ``secured`` counts a mortgage whole on each of its lots, as a buyer must. ``apportioned`` shares
+    it evenly among them, so that it can be summed over lots.
+    """
+    still_open = with_satisfaction(records).where(F.col("satisfied_on").isNull())
+    amount = F.greatest("doc_amount", F.lit(0.0)).alias("amount")
+    charges = materialize(records.lots_of(still_open.select(DOCUMENT, "recorded_filed", amount)))
+    shared = lookup(charges, charges.groupBy(DOCUMENT).count(), [DOCUMENT])
+    return shared.groupBy(LOT).agg(
+        F.count("*").alias("open_mortgages"),
+        F.sum("amount").alias("secured"),
+        F.sum(F.col("amount") / F.col("count")).alias("apportioned"),
+        F.min("recorded_filed").alias("oldest_recorded"),
+    )
+
+
 def rank_lenders(records: Records, top: int) -> DataFrame:
     """The ``top`` lenders of each borough and year. Joint lenders each get the whole mortgage."""
     market = ["borough", "year"]
@@ -80,6 +109,12 @@ def mortgage_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_mortgages(read_records(spark, data_dir))
 
 
+@job
+def lot_encumbrances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the unsatisfied mortgages on each lot, which a title search has to clear."""
+    return total_open_mortgages(read_records(spark, data_dir))
+
+
 @job
 def lender_rankings(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Rank the busiest mortgage lenders per borough and year, with their market share."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmill.jobs import job
+from deedmill.operators.frames import with_subtotals
 from deedmill.sources.records import Records
 from deedmill.sources.schemas import DOCUMENT
 from deedmill.sources.scratch import materialize
@@ -30,11 +31,8 @@ def total_by_class(documents: DataFrame, code_lists: DataFrame) -> DataFrame:
         .groupBy("doc_class", "borough", F.year("recorded_filed").alias("year"))
         .agg(F.count("*").alias("documents"), F.sum(amount).alias("amount"))
     )
-    totals = finest.rollup(dimensions).agg(
-        (len(dimensions) - F.bit_count(F.grouping_id())).alias("level"),
-        F.sum("documents").alias("documents"),
-        F.sum("amount").alias("amount"),
-    )
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("documents", "amount"))
+    totals = with_subtotals(finest, dimensions, *sums)
     return totals.select("level", *dimensions, "documents", "amount")
 
 

@@ -16,7 +16,7 @@ from deedmill.plans.search.lookups import EXAMPLE_BOROUGH, EXAMPLE_NUMBER, EXAMP
 from deedmill.sources.records import Records
 from deedmill.sources.schemas import DOCUMENT
 from deedmill.sources.scratch import materialize
-from deedmill.sources.tables import read_records
+from deedmill.sources.tables import read_history, read_records
 
 
 def named_buyers(records: Records) -> DataFrame:
@@ -41,7 +41,9 @@ def addresses_in_common(buyers: DataFrame) -> DataFrame:
         F.max("recorded_filed").alias("last_recorded"),
     )
     shared = names.where("names > 1").join(deeds, "address_1")
-    return shared.select("address_1", "names", "deeds", "top_name", "first_recorded", "last_recorded")
+    return shared.select(
+        "address_1", "names", "deeds", "top_name", "first_recorded", "last_recorded"
+    )
 
 
 def group_into_networks(buyers: DataFrame) -> DataFrame:
@@ -98,8 +100,8 @@ def ownership_hops(
     borough: int = EXAMPLE_BOROUGH,
 ) -> DataFrame:
     """Follow shared mailing addresses outward from the newest buyers at a street address."""
-    records = read_records(spark, data_dir)
-    local = buyers_at(records, street_pattern, street_number, borough).where(is_filled("name"))
+    history = read_history(spark, data_dir)
+    local = buyers_at(history, street_pattern, street_number, borough).where(is_filled("name"))
     newest_deed = local.orderBy(F.desc("recorded_filed"), DOCUMENT).limit(1)
-    buyers = named_buyers(records)
+    buyers = named_buyers(read_records(spark, data_dir))
     return hops_from(buyers, buyers.join(newest_deed, DOCUMENT, "left_semi"))

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.functions.text import blank_as_null
+from deedmill.functions.text import blank_as_null, is_filled, name_key
 from deedmill.jobs import job
 from deedmill.operators.frames import first_per_group, union_all
 from deedmill.operators.sequences import look_back
@@ -42,9 +42,11 @@ def list_owners(records: Records) -> DataFrame:
 
 def total_holdings(owned: DataFrame, tax_lots: DataFrame) -> DataFrame:
     """The lots, homes and assessed value per owner. Joint owners each count the whole lot."""
-    valued = owned.join(lot_attributes(tax_lots, "unitsres", "assesstot"), LOT, "left")
+    valued = lookup(owned, lot_attributes(tax_lots, "unitsres", "assesstot"), LOT, "left")
     totals = valued.groupBy("name", "borough").agg(
-        F.count("*").alias("lots"), F.sum("unitsres").alias("homes"), F.sum("assesstot").alias("value")
+        F.count("*").alias("lots"),
+        F.sum("unitsres").alias("homes"),
+        F.sum("assesstot").alias("value"),
     )
     return (
         totals.groupBy("name")
@@ -58,6 +60,20 @@ def total_holdings(owned: DataFrame, tax_lots: DataFrame) -> DataFrame:
     )
 
 
+def disagreeing_with_roll(owned: DataFrame, tax_lots: DataFrame) -> DataFrame:
+    """The lots whose owner in the tax roll is none of their owners by deed, spelling aside."""
+    billed = lot_attributes(tax_lots.where(is_filled("ownername")), "ownername")
+    compared = (
+        lookup(owned, billed, LOT)
+        .groupBy(*LOT, F.col("ownername").alias("roll_owner"), DOCUMENT, "recorded_filed")
+        .agg(
+            F.min("name").alias("deed_owner"),
+            F.bool_or(name_key("name") == name_key("ownername")).alias("agrees"),
+        )
+    )
+    return compared.where(~F.col("agrees")).drop("agrees")
+
+
 def liens_on_owners(owned: DataFrame, personal: Records) -> DataFrame:
     """Per lot and owner, the tax liens that name the owner as debtor.
 
@@ -111,7 +127,10 @@ def count_linked_purchases(records: Records) -> DataFrame:
         lookup(patterns, totals, ["links", "values"])
         .groupBy("buyer")
         .agg(
-            *(F.sum(F.when(F.col("links") == name, sharing)).alias(f"by_{name}") for name in OWNER_LINKS),
+            *(
+                F.sum(F.when(F.col("links") == name, sharing)).alias(f"by_{name}")
+                for name in OWNER_LINKS
+            ),
             F.sum(F.when(F.size("values") == 2, -sharing).otherwise(sharing)).alias("linked"),
         )
     )
@@ -138,6 +157,13 @@ def owner_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_holdings(owned, read_table(spark, data_dir, "tax_lots"))
 
 
+@job
+def stale_tax_roll_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lots that the tax roll bills to someone other than their owner by deed."""
+    owned = holdings(read_records(spark, data_dir))
+    return disagreeing_with_roll(owned, read_table(spark, data_dir, "tax_lots"))
+
+
 @job
 def owners_with_tax_liens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the lots whose present owner is named as debtor in a tax lien."""

@@ -15,7 +15,6 @@ from deedmill.jobs import job
 from deedmill.operators.frames import union_all
 from deedmill.operators.overlap import with_overlap
 from deedmill.operators.sequences import look_back
-from deedmill.operators.versions import current_rows_of
 from deedmill.sources.records import DEEDS, GRANTEE, GRANTOR, MORTGAGE, Records
 from deedmill.sources.schemas import DOCUMENT, LOT, RECORD_GROUPS
 from deedmill.sources.tables import code_list, read_code_lists, read_records
@@ -94,10 +93,13 @@ def merge_timelines(groups: Mapping[str, Records], code_lists: DataFrame) -> Dat
     )
 
 
-def _grantor_took_by(rows: DataFrame, deed: str, records: Records, documents: DataFrame) -> DataFrame:
+def _grantor_took_by(
+    rows: DataFrame, deed: str, records: Records, documents: DataFrame
+) -> DataFrame:
     """Add ``overlap``: whether a grantor of the row's document is a grantee of its ``deed``."""
-    parties = current_rows_of(records.parties, documents.select(DOCUMENT))
-    named = parties.where(is_filled("name") & F.col("party_type").isin(GRANTOR, GRANTEE))
+    named = records.parties_of(documents.select(DOCUMENT), GRANTOR, GRANTEE).where(
+        is_filled("name")
+    )
     sides = named.select(F.concat("party_type", DOCUMENT), "name")
     return with_overlap(
         rows, F.concat(F.lit(GRANTOR), DOCUMENT), F.concat(F.lit(GRANTEE), deed), sides

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedmill.jobs import job
-from deedmill.operators.versions import current_rows
 from deedmill.sources.csv_files import read_csv, write_csv
 from deedmill.sources.schemas import PARTIES
 from deedmill.sources.scratch import output_folder
 from deedmill.sources.store import Output
-from deedmill.sources.tables import read_table
+from deedmill.sources.tables import read_records
 
 
 @job
@@ -16,6 +15,6 @@ def export_latest_parties(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the latest real-property parties as gzip CSV, and return them as they read back."""
-    latest = current_rows(read_table(spark, data_dir, "real_parties"))
+    latest = read_records(spark, data_dir).current().parties
     export = Output(output_folder(spark, output_dir) / "latest_real_parties.csv")
     return read_csv(write_csv(latest, export, compression="gzip"), PARTIES)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from deedmill.functions.text import ascii_upper, is_filled, name_key, trigrams
 from deedmill.jobs import job
-from deedmill.operators.frames import computed_once, union_all
+from deedmill.operators.frames import computed_once, union_all, with_subtotals
 from deedmill.operators.similarity import similar_pairs
-from deedmill.operators.versions import current_rows, current_rows_of
 from deedmill.sources.records import Records
 from deedmill.sources.schemas import DOCUMENT, RECORD_GROUPS
 from deedmill.sources.scratch import materialize, output_folder
@@ -21,9 +20,9 @@ _SKETCH_BITS = 14
 
 
 def index_names(parties: Mapping[str, DataFrame]) -> DataFrame:
-    """Per folded name, its spellings and its documents in each record group."""
+    """Per folded name, its spellings and its documents in each group's current party rows."""
     mentions = union_all(
-        current_rows(rows).select(F.lit(group).alias("doc_group"), DOCUMENT, "name")
+        rows.select(F.lit(group).alias("doc_group"), DOCUMENT, "name")
         for group, rows in parties.items()
     )
     keyed = materialize(
@@ -34,9 +33,13 @@ def index_names(parties: Mapping[str, DataFrame]) -> DataFrame:
         keyed.groupBy("name_key", "name")
         .count()
         .groupBy("name_key")
-        .agg(F.count("*").alias("spellings"), F.min(commonest_first)["name"].alias("usual_spelling"))
+        .agg(
+            F.count("*").alias("spellings"), F.min(commonest_first)["name"].alias("usual_spelling")
+        )
+    )
+    counts = (
+        F.count_if(F.col("doc_group") == group).alias(f"{group}_documents") for group in parties
     )
-    counts = (F.count_if(F.col("doc_group") == group).alias(f"{group}_documents") for group in parties)
     documents = keyed.drop("name").distinct().groupBy("name_key").agg(*counts)
     return spellings.join(documents, "name_key")
 
@@ -58,41 +61,42 @@ def estimate_distinct_names(records: Records) -> DataFrame:
         DOCUMENT, "borough", F.year("recorded_filed").alias("year")
     )
     sketches = (
-        current_rows_of(records.parties, documents)
+        records.parties_of(documents)
         .where(is_filled("name"))
         .groupBy("borough", "year")
         .agg(F.hll_sketch_agg("name", _SKETCH_BITS).alias("sketch"))
     )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return sketches.rollup("borough", "year").agg(estimate.alias("names"))
+    return with_subtotals(sketches, ["borough", "year"], estimate.alias("names")).drop("level")
 
 
 def pair_similar_names(parties: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of current names whose sets of three-letter runs are at least this similar."""
-    names = current_rows(parties).select("name")
-    pairs = similar_pairs(names, lambda name: trigrams(ascii_upper(name)), threshold)
+    """Every pair of names whose sets of three-letter runs are at least this similar."""
+    pairs = similar_pairs(
+        parties.select("name"), lambda name: trigrams(ascii_upper(name)), threshold
+    )
     return pairs.toDF("name_a", "name_b", "similarity")
 
 
-def _read_parties(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {group: read_table(spark, data_dir, f"{group}_parties") for group in RECORD_GROUPS}
-
-
 @job
 def party_name_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store one index of the party names of both groups, folding trivial spelling differences."""
     table = StoredTable(output_folder(spark, output_dir) / "party_name_index")
-    return table.replace(index_names(_read_parties(spark, data_dir)))
+    parties = {
+        group: read_records(spark, data_dir, group).current().parties for group in RECORD_GROUPS
+    }
+    return table.replace(index_names(parties))
 
 
 @job
 def frequent_party_names(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
-    """Find the institutions that dominate the party records, which searches must treat with care."""
+    """Find the institutions that dominate the party records and would swamp a search by name."""
+    parties = {group: read_table(spark, data_dir, f"{group}_parties") for group in RECORD_GROUPS}
     return union_all(
-        dominant_names(parties, min_share).select(F.lit(group).alias("doc_group"), "*")
-        for group, parties in _read_parties(spark, data_dir).items()
+        dominant_names(rows, min_share).select(F.lit(group).alias("doc_group"), "*")
+        for group, rows in parties.items()
     )
 
 
@@ -105,4 +109,4 @@ def approx_distinct_parties(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def similar_party_names(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Find the pairs of nearly equal party names that exact matching misses."""
-    return pair_similar_names(read_table(spark, data_dir, "real_parties"), threshold)
+    return pair_similar_names(read_records(spark, data_dir).current().parties, threshold)

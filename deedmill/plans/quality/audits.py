@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deedmill.functions.text import is_filled
 from deedmill.jobs import job
 from deedmill.operators.frames import union_all
-from deedmill.operators.versions import current_rows, newest_versions
+from deedmill.operators.versions import newest_versions
 from deedmill.sources.records import Records
 from deedmill.sources.schemas import DOCUMENT, RECORD_GROUPS, VERSION
 from deedmill.sources.scratch import output_folder
@@ -97,12 +97,11 @@ def unlisted_codes(rows: DataFrame, code_lists: DataFrame) -> DataFrame:
 
 
 def broken_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Per document and rule, how many current rows break it. A null breaks no rule."""
+    """Per document and rule, how many of the rows break it. A null breaks no rule."""
     breaks_any = " OR ".join(f"({condition})" for condition in rules.values())
     broken = F.array(*(F.when(F.expr(condition), rule) for rule, condition in rules.items()))
     return (
-        current_rows(rows)
-        .where(breaks_any)
+        rows.where(breaks_any)
         .select(DOCUMENT, F.explode(broken).alias("rule"))
         .where(F.col("rule").isNotNull())
         .groupBy(DOCUMENT, "rule")
@@ -135,6 +134,6 @@ def value_rule_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the real-property documents that break a value rule, such as a negative amount."""
-    tables = read_records(spark, data_dir).tables
+    tables = read_records(spark, data_dir).current().tables
     findings = union_all(broken_rules(tables[base], rules) for base, rules in VALUE_RULES.items())
     return StoredTable(output_folder(spark, output_dir) / "value_rule_findings").replace(findings)

@@ -10,18 +10,19 @@ from deedmill.jobs import job
 from deedmill.operators.frames import union_all
 from deedmill.operators.paths import follow_to_end
 from deedmill.operators.skew import lookup
-from deedmill.operators.versions import current_rows
 from deedmill.sources.schemas import DOCUMENT, LOT, RECORD_GROUPS
-from deedmill.sources.tables import lot_attributes, read_table
+from deedmill.sources.tables import lot_attributes, read_records, read_table
 
 
 def unmappable_lots(legals: Mapping[str, DataFrame], tax_lots: DataFrame) -> DataFrame:
     """The lots that have no tax lot or no coordinates, with their documents in each group."""
     mentions = union_all(
-        current_rows(rows).select(*LOT, DOCUMENT, F.lit(group).alias("doc_group"))
+        rows.select(*LOT, DOCUMENT, F.lit(group).alias("doc_group"))
         for group, rows in legals.items()
     )
-    counts = [F.count_if(F.col("doc_group") == group).alias(f"{group}_documents") for group in legals]
+    counts = [
+        F.count_if(F.col("doc_group") == group).alias(f"{group}_documents") for group in legals
+    ]
     recorded = mentions.distinct().groupBy(LOT).agg(*counts)
     has_place = F.col("xcoord").isNotNull() & F.col("ycoord").isNotNull()
     known = lot_attributes(tax_lots.withColumn("placed", has_place), "placed")
@@ -40,7 +41,7 @@ def match_by_address(legals: DataFrame, tax_lots: DataFrame) -> DataFrame:
     A lot is proposed only where there is exactly one.
     """
     known = lot_attributes(tax_lots, "address")
-    addressed = current_rows(legals).where(is_filled("street_number") & is_filled("street_name"))
+    addressed = legals.where(is_filled("street_number") & is_filled("street_name"))
     typed_address = address_key(F.concat_ws(" ", "street_number", "street_name"))
     strays = lookup(addressed, known.select(LOT), LOT, "left_anti").select(
         DOCUMENT, *LOT, typed_address.alias("address_key")
@@ -58,12 +59,14 @@ def match_by_address(legals: DataFrame, tax_lots: DataFrame) -> DataFrame:
 
 
 def trace_splits(tax_lots: DataFrame) -> DataFrame:
-    """Each split lot's parent, and the lot it first came from; null if its parents go in a circle."""
+    """Each split lot's parent, and the lot it first came from; null if parents form a circle."""
     numbered = tax_lots.where("bbl >= 1 AND appbbl >= 1").select(
         F.floor("bbl").alias("bbl"), F.floor("appbbl").alias("parent_bbl")
     )
     parents = (
-        numbered.where("bbl <> parent_bbl").groupBy("bbl").agg(F.min("parent_bbl").alias("parent_bbl"))
+        numbered.where("bbl <> parent_bbl").groupBy("bbl").agg(
+            F.min("parent_bbl").alias("parent_bbl")
+        )
     )
     origins = follow_to_end(parents.selectExpr("bbl AS node", "parent_bbl AS target", "1 AS steps"))
     return parents.join(origins.toDF("bbl", "origin_bbl", "generations"), "bbl")
@@ -72,14 +75,16 @@ def trace_splits(tax_lots: DataFrame) -> DataFrame:
 @job
 def unmatched_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lots whose documents never reach the map, and why."""
-    legals = {group: read_table(spark, data_dir, f"{group}_legals") for group in RECORD_GROUPS}
+    legals = {
+        group: read_records(spark, data_dir, group).current().legals for group in RECORD_GROUPS
+    }
     return unmappable_lots(legals, read_table(spark, data_dir, "tax_lots"))
 
 
 @job
 def repair_lots_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a tax lot, by street address, for recorded lots whose key matches none."""
-    legals = read_table(spark, data_dir, "real_legals")
+    legals = read_records(spark, data_dir).current().legals
     return match_by_address(legals, read_table(spark, data_dir, "tax_lots"))
 
 

@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 from deedmill.functions.dates import midnight, timestamp_text
 from deedmill.functions.text import is_filled
 from deedmill.jobs import job
-from deedmill.operators.versions import current_rows_of
 from deedmill.plans.warehouse.flat import flatten
 from deedmill.sources.csv_files import write_csv
 from deedmill.sources.records import DEEDS, GRANTEE, MORTGAGE, Records
 from deedmill.sources.schemas import DOCUMENT, LOT
 from deedmill.sources.scratch import materialize, output_folder
 from deedmill.sources.store import Output
-from deedmill.sources.tables import has_table, read_code_lists, read_records, read_table
+from deedmill.sources.tables import (
+    has_table,
+    read_code_lists,
+    read_history,
+    read_records,
+    read_table,
+)
 
 # The address and the name that the searches ask about unless they are told otherwise.
 EXAMPLE_STREET = "VAN BUREN%"
@@ -45,7 +50,7 @@ class FlatSource:
 
     @cached_property
     def records(self) -> Records:
-        return read_records(self.spark, self.data_dir)
+        return read_history(self.spark, self.data_dir)
 
     def covering(self, documents: DataFrame) -> DataFrame:
         """Flat rows among which are all rows of the documents whose ids occur in ``documents``."""
@@ -116,7 +121,7 @@ def linked_to(owner: Row | None, *, ignore_blank: bool = False) -> Column:
 def list_addresses(records: Records) -> DataFrame:
     """Each street address as typed, with its numbers of lots and documents and its newest one."""
     documents = records.documents().select(DOCUMENT, "doc_type", "recorded_filed")
-    addressed = current_rows_of(records.legals, documents).where(
+    addressed = records.legals_of(documents).where(
         is_filled("street_number") & is_filled("street_name")
     )
     address = ["borough", "street_name", "street_number"]

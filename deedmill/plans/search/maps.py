@@ -19,6 +19,7 @@ from deedmill.plans.search.lookups import (
 )
 from deedmill.sources.records import DEEDS, MORTGAGE, Records
 from deedmill.sources.schemas import DOCUMENT, LOT, TAX_LOT
+from deedmill.sources.scratch import materialize
 from deedmill.sources.tables import lot_attributes, read_records, read_table
 
 CELL_SIZES_FEET = (1000, 4000, 16000)
@@ -27,7 +28,7 @@ CELL_SIZES_FEET = (1000, 4000, 16000)
 def as_points(
     rows: DataFrame, x: str = "x", y: str = "y", plane: ConicPlane = STATE_PLANE
 ) -> DataFrame:
-    """Put ``lon`` and ``lat`` in front of any rows; those without numeric coordinates are dropped."""
+    """Put ``lon`` and ``lat`` in front of any rows, dropping those without coordinates."""
     east, north = F.col(x).try_cast("double"), F.col(y).try_cast("double")
     placed = rows.where(east.isNotNull() & north.isNotNull() & ~F.isnan(east) & ~F.isnan(north))
     lon, lat = plane.lon_lat(east, north)
@@ -37,26 +38,26 @@ def as_points(
 def count_per_cell(
     records: Records, tax_lots: DataFrame, cell_sizes: Sequence[int] = CELL_SIZES_FEET
 ) -> DataFrame:
-    """The lots, deeds and mortgages in each grid cell. A document counts in each that it touches."""
+    """The lots, deeds and mortgages per grid cell. A document counts in each it touches."""
     documents = records.documents(*DEEDS, MORTGAGE).select(
         DOCUMENT, (F.col("doc_type") == MORTGAGE).alias("is_mortgage")
     )
     places = lot_attributes(tax_lots.dropna(subset=["xcoord", "ycoord"]), "xcoord", "ycoord")
-    placed = lookup(records.lots_of(documents), places, LOT)
+    recorded = materialize(records.lots_of(documents))
     cell = ["cell_size", "cell_x", "cell_y"]
 
-    def in_cells(*columns: str) -> DataFrame:
-        points = placed.select("xcoord", "ycoord", *columns).distinct()
-        return points.withColumn("cell_size", F.explode(F.lit(list(cell_sizes)))).select(
-            "cell_size",
-            F.floor(F.col("xcoord") / F.col("cell_size")).alias("cell_x"),
-            F.floor(F.col("ycoord") / F.col("cell_size")).alias("cell_y"),
-            *columns,
+    def in_cells(rows: DataFrame) -> DataFrame:
+        sized = lookup(rows, places, LOT).withColumn(
+            "cell_size", F.explode(F.lit(list(cell_sizes)))
+        )
+        return sized.withColumns(
+            {f"cell_{axis}": F.floor(F.col(f"{axis}coord") / F.col("cell_size")) for axis in "xy"}
         )
 
-    lots = in_cells(*LOT).groupBy(cell).agg(F.count("*").alias("lots"))
+    lots = in_cells(recorded.select(LOT).distinct()).groupBy(cell).agg(F.count("*").alias("lots"))
     recordings = (
-        in_cells(DOCUMENT, "is_mortgage")
+        in_cells(recorded)
+        .select(*cell, DOCUMENT, "is_mortgage")
         .distinct()
         .groupBy(cell)
         .agg(

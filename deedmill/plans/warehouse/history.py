@@ -14,10 +14,10 @@ from deedmill.jobs import job
 from deedmill.operators.frames import union_all
 from deedmill.operators.versions import summarise_current
 from deedmill.sources.records import Records
-from deedmill.sources.schemas import DOCUMENT, LOT, VERSION
+from deedmill.sources.schemas import DOCUMENT, LOT, RECORD_GROUPS, VERSION
 from deedmill.sources.scratch import output_folder
 from deedmill.sources.store import StoredTable
-from deedmill.sources.tables import read_records, read_table
+from deedmill.sources.tables import read_history, read_table
 
 CORRECTABLE_FIELDS = (
     "borough",
@@ -108,6 +108,18 @@ def summarise_as_of(records: Records, day: date) -> DataFrame:
     )
 
 
+def count_per_delivery(rows: DataFrame) -> DataFrame:
+    """Per ``table_name`` and delivery, its rows and its new and redelivered documents."""
+    versions = rows.groupBy("table_name", DOCUMENT, VERSION).count()
+    first = F.min(VERSION).over(Window.partitionBy("table_name", DOCUMENT))
+    marked = versions.withColumn("is_new", F.col(VERSION) == first)
+    return marked.groupBy("table_name", VERSION).agg(
+        F.sum("count").alias("row_count"),
+        F.count_if("is_new").alias("new_documents"),
+        F.count_if(~F.col("is_new")).alias("redelivered_documents"),
+    )
+
+
 def _deliveries() -> WindowSpec:
     return Window.partitionBy(DOCUMENT).orderBy(VERSION)
 
@@ -136,7 +148,18 @@ def party_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrected_parties(read_table(spark, data_dir, "real_parties"))
 
 
+@job
+def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size up each delivery of each table, so that a short or wholly repeated one stands out."""
+    rows = union_all(
+        table.select(F.lit(f"{group}_{base}").alias("table_name"), DOCUMENT, VERSION)
+        for group in RECORD_GROUPS
+        for base, table in read_history(spark, data_dir, group).tables.items()
+    )
+    return count_per_delivery(rows)
+
+
 @job
 def documents_as_of(spark: SparkSession, data_dir: str, day: date = date(2013, 6, 30)) -> DataFrame:
     """Show every document as it was known on an earlier day, to reproduce a past answer."""
-    return summarise_as_of(read_records(spark, data_dir), day)
+    return summarise_as_of(read_history(spark, data_dir), day)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -40,13 +41,22 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def create_temporary(self) -> None:
-        """Create a new folder here that is removed again when the application ends."""
+    def create_temporary(self) -> Callable[[], None]:
+        """Create a new folder here that is removed when the application ends.
+
+        Returns a function that removes it sooner. This class can remove nothing else.
+        """
         if self.exists():
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)
 
+        def remove() -> None:
+            self._file_system.delete(self._hadoop_path, True)
+            self._file_system.cancelDeleteOnExit(self._hadoop_path)
+
+        return remove
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.functions.text import is_filled
+from deedmill.operators.skew import lookup
 from deedmill.operators.versions import current_rows, current_rows_of, newest_row
 from deedmill.sources.schemas import DOCUMENT, LOT, VERSION
 from deedmill.sources.scratch import materialize
@@ -73,16 +74,28 @@ class Records:
 
     def documents(self, *doc_types: str) -> DataFrame:
         """One master row per document, its newest; only of ``doc_types`` if any are given."""
-        newest = newest_row(self.master)
-        return newest.where(F.col("doc_type").isin(*doc_types)) if doc_types else newest
+        wanted = F.col("doc_type").isin(*doc_types) if doc_types else F.lit(True)
+        if self.is_current:
+            return newest_row(self.master.where(wanted))
+        # A correction can change the type, so the version has to be chosen first.
+        return newest_row(self.master).where(wanted)
+
+    def legals_of(self, documents: DataFrame) -> DataFrame:
+        """The current lot rows of ``documents``, with the documents' columns."""
+        return self._rows_of(self.legals, documents)
+
+    def references_of(self, documents: DataFrame) -> DataFrame:
+        """The current reference rows of ``documents``, with the documents' columns."""
+        return self._rows_of(self.references, documents)
+
+    def parties_of(self, documents: DataFrame, *roles: int) -> DataFrame:
+        """The current party rows of ``documents``, with their columns; in ``roles`` if given."""
+        parties = self._rows_of(self.parties, documents)
+        return parties.where(F.col("party_type").isin(*roles)) if roles else parties
 
     def lots_of(self, documents: DataFrame) -> DataFrame:
         """Each row of ``documents`` once for every distinct lot that it currently covers."""
-        return current_rows_of(self.legals.select(DOCUMENT, VERSION, *LOT), documents).distinct()
-
-    def parties_of(self, documents: DataFrame, role: int) -> DataFrame:
-        """The current party rows of ``documents`` in one role, with the documents' columns."""
-        return current_rows_of(self.parties, documents).where(F.col("party_type") == role)
+        return self.legals_of(documents).select(*documents.columns, *LOT).distinct()
 
     def names_of(self, documents: DataFrame, role: int) -> DataFrame:
         """Each row of ``documents`` once for every distinct non-empty name it has in one role."""
@@ -92,3 +105,8 @@ class Records:
     def buyers(self) -> DataFrame:
         """The current grantee rows of all deeds, with the day of recording."""
         return self.parties_of(self.documents(*DEEDS).select(DOCUMENT, "recorded_filed"), GRANTEE)
+
+    def _rows_of(self, rows: DataFrame, documents: DataFrame) -> DataFrame:
+        if self.is_current:
+            return lookup(rows.drop(VERSION), documents, [DOCUMENT])
+        return current_rows_of(rows, documents)

@@ -3,6 +3,9 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -15,6 +18,8 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_folder: ContextVar[Location | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -36,16 +41,37 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return folder
 
 
-@cache
-def _scratch_folder(spark: SparkSession) -> Location:
-    folder = shared_folder(spark) / f"deedmill-scratch-{uuid.uuid4().hex}"
-    folder.create_temporary()
-    return folder
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that this thread writes inside the block when it ends.
+
+    Outside such a block they last as long as the application, since a returned DataFrame may still
+    read them. Streams and other long-running programs put each unit of work in one.
+    """
+    folder = _new_scratch_folder(spark)
+    remove = folder.create_temporary()
+    outer = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        remove()
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for something that lasts as long as the application."""
-    return (_scratch_folder(spark) / uuid.uuid4().hex).path
+    """An unused path in the shared folder, for an intermediate result."""
+    return ((_scoped_folder.get() or _session_folder(spark)) / uuid.uuid4().hex).path
+
+
+def _new_scratch_folder(spark: SparkSession) -> Location:
+    return shared_folder(spark) / f"deedmill-scratch-{uuid.uuid4().hex}"
+
+
+@cache
+def _session_folder(spark: SparkSession) -> Location:
+    folder = _new_scratch_folder(spark)
+    folder.create_temporary()
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

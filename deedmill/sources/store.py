@@ -2,7 +2,8 @@
 
 Overwriting a folder in place leaves nothing readable if the job stops half way. Every write here
 goes to a new numbered subfolder instead, an *edition*, which counts only once its marker file
-exists. Nothing is deleted; expiring old editions is left to the storage's retention rules.
+exists. Nothing is deleted, since a running job may still read an old edition; ``obsolete`` lists
+those that no new reader will.
 """
 
 import re
@@ -44,7 +45,7 @@ class Output:
 
     def editions(self) -> Iterator[Edition]:
         """The finished editions, newest first."""
-        for name in sorted(self._attempts(), key=lambda name: -int(name["number"])):
+        for name in self._attempts():
             folder = self.folder / name.string
             if (folder / FINISHED_MARKER).exists():
                 yield Edition(folder, unquote(name["label"] or ""), name["kind"] == "patch")
@@ -60,6 +61,12 @@ class Output:
         newest = self.newest()
         return newest.label if newest else None
 
+    def obsolete(self) -> list[Location]:
+        """The editions, finished or not, that are older than the newest full one."""
+        base = next((edition for edition in self.editions() if not edition.is_patch), None)
+        folders = [self.folder / name.string for name in self._attempts()]
+        return folders[folders.index(base.folder) + 1 :] if base else []
+
     @contextmanager
     def new_edition(self, label: str = "", *, is_patch: bool = False) -> Iterator[Location]:
         """Give an unused folder to write to, and publish it if the block ends without error."""
@@ -70,7 +77,9 @@ class Output:
         (folder / FINISHED_MARKER).touch()
 
     def _attempts(self) -> list[re.Match]:
-        return list(filter(None, map(_EDITION_NAME.fullmatch, self.folder.names())))
+        """The names of all editions that were begun, newest first."""
+        names = filter(None, map(_EDITION_NAME.fullmatch, self.folder.names()))
+        return sorted(names, key=lambda name: -int(name["number"]))
 
 
 @dataclass(frozen=True)

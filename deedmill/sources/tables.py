@@ -38,15 +38,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.load(plain.path, format="parquet", schema=schema)
 
 
-def read_records(spark: SparkSession, data_dir: str, group: str = "real") -> Records:
+def read_history(spark: SparkSession, data_dir: str, group: str = "real") -> Records:
     """Every version of the documents of one group, ``real`` or ``personal``."""
     return Records(*(read_table(spark, data_dir, f"{group}_{base}") for base in _RECORD_TABLES))
 
 
-def read_latest_records(spark: SparkSession, data_dir: str, group: str = "real") -> Records:
-    """The stored latest tables of one group."""
-    tables = (read_table(spark, data_dir, f"latest_{group}_{base}") for base in _RECORD_TABLES)
-    return Records(*tables, is_current=True)
+def read_records(spark: SparkSession, data_dir: str, group: str = "real") -> Records:
+    """The documents of one group, for work that needs only their current versions.
+
+    These are the latest tables if the folder has them, which saves choosing versions again.
+    """
+    names = [f"latest_{group}_{base}" for base in _RECORD_TABLES]
+    if not all(has_table(spark, data_dir, name) for name in names):
+        return read_history(spark, data_dir, group)
+    return Records(*(read_table(spark, data_dir, name) for name in names), is_current=True)
 
 
 def read_remarks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from deedmill.sources.schemas import DOCUMENT, LOT, VERSION
 from deedmill.sources.scratch import materialize, output_folder
 from deedmill.sources.store import StoredTable
 from deedmill.sources.tables import read_table
-from deedmill.streaming.runner import catch_up, read_stream, with_checkpoint
+from deedmill.streaming.runner import catch_up, merging_into, read_stream
 
 _BURST_COLUMNS = (
     "borough bigint, block bigint, lot bigint, "
@@ -35,8 +35,8 @@ def merge_bursts(bursts: DataFrame, gap_days: int) -> DataFrame:
     return merged.drop("burst")
 
 
-def add_events(table: StoredTable, events: DataFrame, batch_id: int, gap_days: int) -> None:
-    """Merge new events into the stored bursts of their lots, once per batch id.
+def extend_bursts(table: StoredTable, events: DataFrame, gap_days: int) -> DataFrame:
+    """All bursts of the lots that have new ``events``, from those and the bursts in ``table``.
 
     Events are counted per lot and day first, so the calendar bounds what even the busiest lot
     brings to the merge.
@@ -47,10 +47,8 @@ def add_events(table: StoredTable, events: DataFrame, batch_id: int, gap_days: i
             F.count("*").alias("documents")
         )
     )
-    # A repeated batch is still read to its end above, because that is what saves the stream's state.
-    if table.label() != str(batch_id):
-        held = table.read_or_empty(daily.schema).join(daily, LOT, "left_semi")
-        table.upsert(merge_bursts(daily.unionByName(held), gap_days), label=str(batch_id))
+    held = table.read_or_empty(daily.schema).join(daily, LOT, "left_semi")
+    return merge_bursts(daily.unionByName(held), gap_days)
 
 
 def burst_writer(
@@ -64,12 +62,14 @@ def burst_writer(
     recorded = materialize(
         master.groupBy(DOCUMENT).agg(F.max_by("recorded_filed", VERSION).alias("recorded_filed"))
     )
-    unseen = legals.select(*LOT, DOCUMENT).distinct()
-    return with_checkpoint(unseen, table.folder).foreachBatch(
-        lambda batch, batch_id: add_events(
-            table, materialize(batch).join(recorded, DOCUMENT), batch_id, gap_days
-        )
-    )
+
+    def merge(unseen: DataFrame, batch_id: int) -> None:
+        # Even a repeated batch is read to its end, because that is what saves the stream's state.
+        events = materialize(unseen).join(recorded, DOCUMENT)
+        if table.label() != str(batch_id):
+            table.upsert(extend_bursts(table, events, gap_days), label=str(batch_id))
+
+    return merging_into(legals.select(*LOT, DOCUMENT).distinct(), table.folder, merge)
 
 
 @job

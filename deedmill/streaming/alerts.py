@@ -11,7 +11,9 @@ from deedmill.sources.scratch import output_folder
 from deedmill.streaming.runner import appending_to, catch_up, read_stream
 
 
-def match_watched_name(master: DataFrame, parties: DataFrame, name: str, doc_type: str) -> DataFrame:
+def match_watched_name(
+    master: DataFrame, parties: DataFrame, name: str, doc_type: str
+) -> DataFrame:
     """One row per version of a document of this type and party whose name contains ``name``.
 
     Both sides are filtered and freed of repeats first, so the join's state holds nothing twice and

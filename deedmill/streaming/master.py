@@ -15,7 +15,7 @@ from deedmill.sources.locations import Location
 from deedmill.sources.schemas import DOCUMENT, VERSION
 from deedmill.sources.scratch import materialize, output_folder
 from deedmill.sources.store import StoredTable
-from deedmill.streaming.runner import catch_up, read_stream, with_checkpoint
+from deedmill.streaming.runner import catch_up, merging_into, read_stream
 
 # Amounts are added as decimals, so that taking one back leaves no rounding error behind.
 _MONEY = DecimalType(38, 10)
@@ -35,8 +35,10 @@ def latest_writer(versions: DataFrame, table: StoredTable) -> DataStreamWriter:
     reading the table. Writing a batch twice does no harm.
     """
     newest = versions.groupBy(DOCUMENT).agg(F.max_by(F.struct("*"), VERSION).alias("newest"))
-    writer = with_checkpoint(newest.select("newest.*"), table.folder).outputMode("update")
-    return writer.foreachBatch(lambda batch, _: table.upsert(batch))
+    writer = merging_into(
+        newest.select("newest.*"), table.folder, lambda batch, _: table.upsert(batch)
+    )
+    return writer.outputMode("update")
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class MonthlyTotals:
 
     def writer(self, versions: DataFrame) -> DataStreamWriter:
         """Keep the totals current from a stream of master rows."""
-        return with_checkpoint(versions, self.folder).foreachBatch(self.apply)
+        return merging_into(versions, self.folder, self.apply)
 
     def apply(self, versions: DataFrame, batch_id: int) -> None:
         """Add a batch's newer versions, and take back the versions that they replace.
@@ -66,7 +68,9 @@ class MonthlyTotals:
         amount = F.when(F.col("doc_amount") > 0, F.col("doc_amount")).otherwise(0).cast(_MONEY)
         month = month_text("recorded_filed").alias("month")
         offered = materialize(
-            newest_row(versions.select(DOCUMENT, VERSION, month, "doc_type", amount.alias("amount")))
+            newest_row(
+                versions.select(DOCUMENT, VERSION, month, "doc_type", amount.alias("amount"))
+            )
         )
         held = self.counted.read_or_empty(offered.schema).join(offered, DOCUMENT, "left_semi")
         if self.counted.exists():

@@ -1,12 +1,13 @@
 """Reading tables as streams, and running streams until they have caught up."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from deedmill.sources.locations import Location
+from deedmill.sources.scratch import scratch_scope
 from deedmill.sources.tables import DECLARED_SCHEMAS
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -24,14 +25,26 @@ def read_stream(
     return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}}}.parquet")
 
 
-def with_checkpoint(rows: DataFrame, target: Location) -> DataStreamWriter:
+def _with_checkpoint(rows: DataFrame, target: Location) -> DataStreamWriter:
     """A writer whose checkpoint lies beside the output that it belongs to."""
     return rows.writeStream.option("checkpointLocation", f"{target.path}.checkpoint")
 
 
 def appending_to(rows: DataFrame, target: Location) -> DataStreamWriter:
     """A writer that appends each row to a Parquet folder exactly once."""
-    return with_checkpoint(rows, target).format("parquet").option("path", target.path)
+    return _with_checkpoint(rows, target).format("parquet").option("path", target.path)
+
+
+def merging_into(
+    rows: DataFrame, target: Location, merge: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A writer that hands each batch and its id to ``merge``, which must cope with repeats."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            merge(batch, batch_id)
+
+    return _with_checkpoint(rows, target).foreachBatch(process)
 
 
 def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:

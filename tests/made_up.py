@@ -92,7 +92,7 @@ def export(file_name: str, day: date, rows: list[dict], extra: Iterable[str] = (
 
 
 def awkward_tables(seed: int, documents: int = 160) -> dict[str, list[dict]]:
-    """All tables, drawn from so few values that ties, repeats, blanks and circles are everywhere."""
+    """All tables, drawn from so few values that ties, repeats, blanks and circles abound."""
     draw = _Awkward(seed, documents)
     tables = {
         "real_master": draw.versions(draw.real_master, 1),
@@ -149,7 +149,9 @@ class _Awkward(random.Random):
             document_id,
             crfn=self.number(),
             borough=self.any(0, 1, 1, 2),
-            doc_type=self.any(*["DEED"] * 4, "DEEDO", *["MTGE", "ASST"] * 3, "SATF", "MTGE ", "ZZZ"),
+            doc_type=self.any(
+                *["DEED"] * 4, "DEEDO", *["MTGE", "ASST"] * 3, "SATF", "MTGE ", "ZZZ"
+            ),
             doc_date=self.any(None, datetime(2005, 3, 1), datetime(2013, 1, 31)),
             doc_amount=self.any(None, 0.0, -5.0, 9999.99, 10000.0, *[250000.1] * 4, 731000.25),
             recorded_filed=self.day(),
@@ -267,7 +269,9 @@ class _Awkward(random.Random):
             lines += catalog(day, str(day - timedelta(1)))
             for name in self.sample(list(EXPORT_FILES), 14):
                 rows = tables[table_name(name)]
-                lines += export(name, day, self.sample(rows, len(rows) * 3 // 4), self.dirt(name, rows))
+                lines += export(
+                    name, day, self.sample(rows, len(rows) * 3 // 4), self.dirt(name, rows)
+                )
         for release in ("09v1", "12v2", "13v1"):
             older = [*self.sample(TAX_LOTS.names, 82), "maxallwfar", "ct2000", "novel"]
             names = TAX_LOTS.names if release == "13v1" else older
@@ -282,7 +286,14 @@ class _Awkward(random.Random):
         """Lines that cleaning drops, and up to two that only the load rejects."""
         line = csv_line(map(rows[0].get, EXPORT_FILES[file_name].names))
         front = line.rpartition(",")[0]
-        dropped = ["", f" {line}", f"\ufeff{line}", line.lower(), f"{front},02/29/0200", f'{front},""']
+        dropped = [
+            "",
+            f" {line}",
+            f"\ufeff{line}",
+            line.lower(),
+            f"{front},02/29/0200",
+            f'{front},""',
+        ]
         endings = ("", "02/30/2013", "13/01/2013", "01/01/0000", "soon", 'a"b', '"open', "1,2")
         bad = [f"{front},{ending}" for ending in self.sample(endings, self.any(0, 1, 1, 1, 1, 2))]
         return dropped + bad

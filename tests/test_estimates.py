@@ -31,16 +31,25 @@ def exact(sql: str, data_dir: str):
 
 def test_distinct_names_are_within_five_percent(spark, sample_dir):
     counts = """SELECT borough, year(recorded_filed) AS year, count(DISTINCT name) AS names
-                FROM real_documents JOIN document_names USING (document_id) GROUP BY ROLLUP (1, 2)"""
-    true = {(row["borough"], row["year"]): row["names"] for row in exact(counts, sample_dir).to_pylist()}
-    found = {(row.borough, row.year): row.names for row in approx_distinct_parties(spark, sample_dir).collect()}
+                FROM real_documents JOIN document_names USING (document_id)
+                GROUP BY ROLLUP (1, 2)"""
+    true = {
+        (row["borough"], row["year"]): row["names"] for row in exact(counts, sample_dir).to_pylist()
+    }
+    found = {
+        (row.borough, row.year): row.names
+        for row in approx_distinct_parties(spark, sample_dir).collect()
+    }
     assert found == pytest.approx(true, rel=0.05, abs=2)
 
 
 def test_amount_quantiles_stand_near_their_true_rank(spark, sample_dir):
     amounts = """SELECT doc_type, borough, list_sort(list(doc_amount)) AS amounts
                  FROM real_documents WHERE doc_amount > 0 GROUP BY ALL"""
-    groups = {(row["doc_type"], row["borough"]): row["amounts"] for row in exact(amounts, sample_dir).to_pylist()}
+    groups = {
+        (row["doc_type"], row["borough"]): row["amounts"]
+        for row in exact(amounts, sample_dir).to_pylist()
+    }
     for row in approx_amount_quantiles(spark, sample_dir).collect():
         values = groups.pop((row.doc_type, row.borough))
         assert row.documents == len(values)
@@ -80,9 +89,11 @@ def test_later_prices_do_not_affect_predictions(spark, tmp_path):
 def test_property_types_are_right_on_held_out_blocks(spark, sample_dir):
     labels = """
         WITH votes AS (
-            SELECT borough, block, lot, code, count(DISTINCT document_id) AS n FROM latest_real_legals
+            SELECT borough, block, lot, code, count(DISTINCT document_id) AS n
+            FROM latest_real_legals
             JOIN code_lists ON list_name = 'property_types' AND code = property_type GROUP BY ALL)
-        SELECT borocode, block, lot, first(code ORDER BY n DESC, code) AS label, block % 5 = 0 AS held_out
+        SELECT borocode, block, lot, first(code ORDER BY n DESC, code) AS label,
+               block % 5 = 0 AS held_out
         FROM distinct_tax_lots LEFT JOIN votes USING (borough, block, lot) GROUP BY ALL"""
     result = property_type_model(spark, sample_dir)
     assert_same_rows(result.drop("predicted_type"), exact(labels, sample_dir))
@@ -110,8 +121,14 @@ def test_payoff_probabilities_rank_later_mortgages(spark, sample_dir):
 
 
 def test_payoff_without_both_outcomes_to_learn_from_predicts_the_one_seen(spark):
-    outcomes = report(spark, [("A", "2001-01-01", False), ("B", "2007-01-01", True)], "id string, day string, paid boolean")
-    outcomes = outcomes.selectExpr("id AS document_id", "to_timestamp_ntz(day) AS recorded_filed", "paid AS paid_early")
+    outcomes = report(
+        spark,
+        [("A", "2001-01-01", False), ("B", "2007-01-01", True)],
+        "id string, day string, paid boolean",
+    )
+    outcomes = outcomes.selectExpr(
+        "id AS document_id", "to_timestamp_ntz(day) AS recorded_filed", "paid AS paid_early"
+    )
     assert predict_payoff(outcomes, 2007, 2008).collect() == [("B", True, 0.0)]
 
 
@@ -132,7 +149,10 @@ def test_segments_are_tight_and_stable(spark, sample_root, scale):
 
 @pytest.mark.parametrize("areas", [[], [5, 5], [5, 5, 90]])
 def test_too_few_lots_for_eight_segments(spark, tmp_path, areas):
-    lots = [tax_lot(n, lotarea=area, bldgarea=7, unitsres=1, assesstot=0.1) for n, area in enumerate(areas)]
+    lots = [
+        tax_lot(n, lotarea=area, bldgarea=7, unitsres=1, assesstot=0.1)
+        for n, area in enumerate(areas)
+    ]
     rows = lot_segments(spark, write_tables(tmp_path, tax_lots=lots)).collect()
     assert len({row.segment for row in rows}) == len(set(areas))
     assert [row.distance for row in rows] == pytest.approx([0] * len(areas))
@@ -161,7 +181,12 @@ def test_the_price_index_is_the_least_squares_fit_over_all_pairs(spark, tmp_path
 
 
 def test_influence_flows_from_assignor_to_assignee(spark, tmp_path):
-    parties = [party("A", 1, "GIVER"), party("A", 2, "TAKER"), party("A", 2, "GIVER"), party("A", 2, "")]
+    parties = [
+        party("A", 1, "GIVER"),
+        party("A", 2, "TAKER"),
+        party("A", 2, "GIVER"),
+        party("A", 2, ""),
+    ]
     data_dir = write_tables(tmp_path, real_master=[master("A", "ASST")], real_parties=parties * 2)
     giver, taker = sorted(lender_influence(spark, data_dir).collect())
     assert giver == ("GIVER", 0, 1, pytest.approx(1 / 2.85))
@@ -169,7 +194,13 @@ def test_influence_flows_from_assignor_to_assignee(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [sale_price_model, property_type_model, mortgage_payoff_model, repeat_sales_index, lender_influence]
+    "job", [
+        sale_price_model,
+        property_type_model,
+        mortgage_payoff_model,
+        repeat_sales_index,
+        lender_influence,
+    ]
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, tmp_path, job):
     assert not job(spark, write_tables(tmp_path)).collect()

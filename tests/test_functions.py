@@ -69,7 +69,9 @@ def test_each_line_gets_its_first_defect(spark):
 
 def test_fields_are_read_as_a_csv_parser_reads_them(spark):
     draw = random.Random(1)
-    rows = [["".join(draw.choices('a ,"\\é', k=draw.randrange(5))) for _ in "abc"] for _ in range(500)]
+    rows = [
+        ["".join(draw.choices('a ,"\\é', k=draw.randrange(5))) for _ in "abc"] for _ in range(500)
+    ]
     rows.append(['long, "quoted" text ' * 5000, "", " "])
     schema = StructType().add("a", "string").add("b", "string").add("c", "string")
     lines = [csv_line(row) for row in rows]
@@ -104,7 +106,11 @@ def test_timestamp_text_keeps_an_hour_that_the_session_zone_skips(spark):
         "0200-01-02 03:04:05.000060",
         None,
     ]
-    assert evaluate(spark, month_text("value"), times, "timestamp_ntz") == ["2013-03", "0200-01", None]
+    assert evaluate(spark, month_text("value"), times, "timestamp_ntz") == [
+        "2013-03",
+        "0200-01",
+        None,
+    ]
 
 
 def plane_feet(lon: float, lat: float) -> tuple[float, float]:
@@ -112,7 +118,9 @@ def plane_feet(lon: float, lat: float) -> tuple[float, float]:
     e = math.sqrt(1 - (1 - 1 / 298.257222101) ** 2)
 
     def m(degrees):
-        return math.cos(math.radians(degrees)) / math.sqrt(1 - (e * math.sin(math.radians(degrees))) ** 2)
+        return math.cos(math.radians(degrees)) / math.sqrt(
+            1 - (e * math.sin(math.radians(degrees))) ** 2
+        )
 
     def t(degrees):
         sine = e * math.sin(math.radians(degrees))

@@ -13,7 +13,9 @@ from tests.made_up import legal, master, party, tax_lot, write_part, write_table
 def mentions(entries: dict[str, tuple]) -> dict[str, list[dict]]:
     """Tables with one document for each entry of name, mailing address and lot."""
     return {
-        "real_parties": [party(key, 2, name, address_1=address) for key, (name, address, _) in entries.items()],
+        "real_parties": [
+            party(key, 2, name, address_1=address) for key, (name, address, _) in entries.items()
+        ],
         "real_legals": [legal(key, lot) for key, (_, _, lot) in entries.items()],
     }
 
@@ -44,7 +46,9 @@ def test_typos_and_moves_are_joined_and_namesakes_kept_apart(spark, tmp_path, fo
         "firm branch": ("Tarnwick 12 Realty LLC", "6 ASH ST", 7),
         "other 1": ("TARNWICK 13 REALTY LLC", "5 FIR ST", 6),
     }
-    data_dir = write_tables(tmp_path, **mentions(entries | {"blank 1": ("", None, 1), "null 1": (None, "", 1)}))
+    data_dir = write_tables(
+        tmp_path, **mentions(entries | {"blank 1": ("", None, 1), "null 1": (None, "", 1)})
+    )
     before = ids(resolve_party_identities(spark, data_dir, folder.path))
     assert before.keys() == entries.keys()
     assert same_party_pairs(before) == same_party_pairs({key: key.split()[0] for key in entries})
@@ -76,10 +80,15 @@ def test_identities_of_a_noisy_population_are_recovered(spark, tmp_path):
 
 
 def test_after_a_split_only_the_larger_part_keeps_the_id(spark):
-    columns = "doc_group string, document_id string, party_type long, name string, address_1 string, party_id string"
+    columns = (
+        "doc_group string, document_id string, party_type long, name string, address_1 string, "
+        "party_id string"
+    )
 
     def run(*party_ids: str):
-        return report(spark, [("real", key, 1, "N", None, n) for key, n in zip("abcd", party_ids)], columns)
+        return report(
+            spark, [("real", key, 1, "N", None, n) for key, n in zip("abcd", party_ids)], columns
+        )
 
     kept = ids(keep_known_ids(run("y", "y", "x", "y"), earlier=run("x", "x", "x", "z")))
     assert kept["a"] == kept["b"] == kept["d"] == "x"
@@ -99,7 +108,9 @@ def test_planted_frauds_score_highest_and_say_why(spark, tmp_path):
         tables["tax_lots"].append(tax_lot(lot, assesstot=50_000.0))
         deed(f"first {lot}", lot, "2004-03-01", "BUILDER", f"OWNER {lot}", draw.uniform(4e5, 6e5))
         if lot <= 3:
-            deed(f"theft {lot}", lot, "2010-03-01", "IMPOSTOR", f"SHELL {lot} LLC", 2e4, "1 DROP BOX")
+            deed(
+                f"theft {lot}", lot, "2010-03-01", "IMPOSTOR", f"SHELL {lot} LLC", 2e4, "1 DROP BOX"
+            )
         else:
             seller = "AN HEIR" if lot == 4 else f"OWNER {lot}"
             deed(f"sale {lot}", lot, "2010-03-01", seller, f"BUYER {lot}", draw.uniform(4e5, 6e5))
@@ -112,4 +123,8 @@ def test_planted_frauds_score_highest_and_say_why(spark, tmp_path):
     assert len(scored) == len(reasons) == 82 and all(0 <= row.score <= 1 for row in scored)
     assert {row.document_id for row in ranked[:3]} == {"theft 1", "theft 2", "theft 3"}
     assert reasons["theft 1"] == ["broken_chain", "odd_price", "buyer_network"]
-    assert (reasons["sale 4"], reasons["flip"], reasons["bare"]) == (["broken_chain"], ["quick_resale"], [])
+    assert (reasons["sale 4"], reasons["flip"], reasons["bare"]) == (
+        ["broken_chain"],
+        ["quick_resale"],
+        [],
+    )

@@ -6,10 +6,22 @@ from pathlib import Path
 
 import pytest
 
-from deedmill.plans.ingest.cleaning import cleaned_file, fetch_folder, resume_cleaning, store_cleaned_files
+from deedmill.plans.ingest.cleaning import (
+    cleaned_file,
+    fetch_folder,
+    resume_cleaning,
+    store_cleaned_files,
+)
 from deedmill.plans.ingest.gate import UndatedOutputError, data_dates, refresh_gate
 from deedmill.plans.ingest.loading import load_all_tables, load_real_master
-from deedmill.plans.ingest.refresh import STAGES, Warehouse, full_refresh
+from deedmill.plans.ingest.refresh import (
+    STAGES,
+    Warehouse,
+    apply_delivery,
+    full_refresh,
+    land_files,
+    obsolete_editions,
+)
 from deedmill.plans.ingest.snapshots import rotate_snapshots
 from deedmill.plans.ingest.tax_roll import load_tax_lots, union_tax_lot_releases
 from deedmill.plans.ownership.owners import current_owners
@@ -52,7 +64,9 @@ def file_times(path: str) -> dict[Path, int]:
 
 def gzipped_lines(path: str) -> list[str]:
     parts = sorted(Path(path).rglob("part-*.gz"))
-    return [line for part in parts for line in gzip.decompress(part.read_bytes()).decode().splitlines()]
+    return [
+        line for part in parts for line in gzip.decompress(part.read_bytes()).decode().splitlines()
+    ]
 
 
 def test_only_a_whole_json_array_gives_a_data_date(spark, tmp_path):
@@ -94,7 +108,11 @@ def test_the_gate_remembers_its_date_between_runs(spark, tmp_path, folder):
 
 @pytest.mark.parametrize(
     ("job", "output"),
-    [(full_refresh, "real_flat"), (rotate_snapshots, "archive/exports"), (refresh_gate, "gate/decisions")],
+    [
+        (full_refresh, "real_flat"),
+        (rotate_snapshots, "archive/exports"),
+        (refresh_gate, "gate/decisions"),
+    ],
 )
 def test_output_without_a_stored_date_is_refused(spark, tmp_path, folder, job, output):
     data_dir = write_tables(tmp_path, landed_lines=full_export(MAY, "ANA"))
@@ -107,7 +125,8 @@ def test_resuming_skips_finished_files_and_redoes_half_written_ones(spark, tmp_p
     landing = read_landing(spark, write_tables(tmp_path, landed_lines=full_export(MAY, "ANA")))
     root = fetch_folder(folder, MAY)
     store_cleaned_files(landing, MAY, ["real/parties.csv"], root, str(MAY))
-    with pytest.raises(InterruptedError), cleaned_file(root, "real/master.csv").new_edition(str(MAY)) as torn:
+    unlucky = cleaned_file(root, "real/master.csv")
+    with pytest.raises(InterruptedError), unlucky.new_edition(str(MAY)) as torn:
         (torn / "section=rows/part-0.txt.gz").touch()
         raise InterruptedError
     before = file_times(root.path)
@@ -118,7 +137,10 @@ def test_resuming_skips_finished_files_and_redoes_half_written_ones(spark, tmp_p
     assert before.items() <= file_times(root.path).items()
     header, *rows = gzipped_lines(f"{root.path}/real/parties.csv")
     assert header.startswith("DOCUMENT_ID,")
-    assert rows == ["D1,A,1,SELLER,,,,,,,2012-07-31 00:00:00", "D1,A,2,ANA,,,,,,,2012-07-31 00:00:00"]
+    assert rows == [
+        "D1,A,1,SELLER,,,,,,,2012-07-31 00:00:00",
+        "D1,A,2,ANA,,,,,,,2012-07-31 00:00:00",
+    ]
 
 
 def test_a_file_over_budget_leaves_its_table_and_does_not_stop_the_others(spark, tmp_path, folder):
@@ -182,6 +204,30 @@ def test_a_refresh_is_idempotent_restartable_and_feeds_other_jobs(spark, tmp_pat
     assert sorted(roles) == [("BUYER", "BEN"), ("SELLER", "SELLER")]
 
 
+def test_fetched_files_are_refreshed_and_then_corrected_by_a_delivery(spark, tmp_path, folder):
+    for line in full_export(MAY, "ANA"):
+        file = tmp_path / "fetched" / str(MAY) / line["file_name"]
+        file.parent.mkdir(parents=True, exist_ok=True)
+        with file.open("a") as text:
+            print(line["line_text"], file=text)
+    land_files(spark, str(tmp_path / "fetched"), folder.path)
+    write_part(Path(folder.path), "tax_lots", [tax_lot(1)])
+    full_refresh(spark, folder.path, folder.path)
+
+    delivery = write_tables(
+        tmp_path / "delivery", real_parties=[party("D1", 2, "ANNA", version=SECOND)]
+    )
+    assert apply_delivery(spark, delivery, folder.path).collect() == [
+        ("real", "D1", "replaced", 2, 1)
+    ]
+    assert apply_delivery(spark, delivery, folder.path).collect() == [
+        ("real", "D1", "replaced", 1, 1)
+    ]
+    assert [row.name for row in street_lookup(spark, folder.path).collect()] == ["ANNA"]
+    assert StoredTable(folder / "real_parties").read().count() == 3
+    assert obsolete_editions(spark, folder.path).isEmpty()
+
+
 def test_the_stages_of_a_refresh_run_alone(spark, tmp_path, folder):
     data_dir = write_tables(tmp_path, landed_lines=full_export(MAY, "ANA"))
     tables = [full_refresh(spark, data_dir, folder.path, stage).count() for stage in STAGES]
@@ -195,7 +241,9 @@ def test_one_bad_line_fails_the_tax_roll_and_keeps_the_stored_one(spark, tmp_pat
     files = landed("tax_lots/13v1_av.csv", MAY, [header, lots[0]])
     files += landed("tax_lots/13v1_br.csv", MAY, [header, lots[1]])
     data_dir = write_tables(tmp_path, landed_lines=files)
-    assert [row.ownername for row in load_tax_lots(spark, data_dir, folder.path).collect()] == ['A "B"'] * 2
+    assert [
+        row.ownername for row in load_tax_lots(spark, data_dir, folder.path).collect()
+    ] == ['A "B"'] * 2
     assert sorted(gzipped_lines(f"{folder.path}/tax_lots.csv")) == sorted([header, *lots])
 
     write_part(tmp_path, "landed_lines", landed("tax_lots/13v1_br.csv", JUNE, [header, "TORN"]))

@@ -29,7 +29,14 @@ def counted(rows) -> Counter:
 
 
 def test_current_rows_keeps_ties_and_drops_null_keys_and_versions(spark):
-    rows = [("a", 1, "old"), ("a", 2, "x"), ("a", 2, "x"), ("a", 2, "y"), (None, 3, ""), ("b", None, "")]
+    rows = [
+        ("a", 1, "old"),
+        ("a", 2, "x"),
+        ("a", 2, "x"),
+        ("a", 2, "y"),
+        (None, 3, ""),
+        ("b", None, ""),
+    ]
     current = current_rows(report(spark, rows, "id string, v int, text string"), ["id"], "v")
     assert counted(current) == {("a", 2, "x"): 2, ("a", 2, "y"): 1}
 
@@ -51,7 +58,9 @@ def test_spark_can_split_the_hot_key_of_a_join_to_an_aggregate(spark, operator):
         "adaptive.advisoryPartitionSizeInBytes": "1k",
     }.items():
         session.conf.set(f"spark.sql.{name}", value)
-    rows = session.range(0, 60_000, 1, 8).selectExpr("if(id % 2 = 0, -1, id % 99) AS key", "id % 1 AS v", "id")
+    rows = session.range(0, 60_000, 1, 8).selectExpr(
+        "if(id % 2 = 0, -1, id % 99) AS key", "id % 1 AS v", "id"
+    )
     if operator == "lookup":
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
     else:
@@ -61,8 +70,12 @@ def test_spark_can_split_the_hot_key_of_a_join_to_an_aggregate(spark, operator):
 
 
 def test_fan_out_equals_a_left_join_whichever_keys_are_called_hot(spark):
-    parents = report(spark, [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, "d"), (None, "e")], "key int, p string")
-    children = report(spark, [(1, "x")] * 40 + [(2, "y"), (2, None), (5, "z"), (None, "n")], "key int, c string")
+    parents = report(
+        spark, [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, "d"), (None, "e")], "key int, p string"
+    )
+    children = report(
+        spark, [(1, "x")] * 40 + [(2, "y"), (2, None), (5, "z"), (None, "n")], "key int, c string"
+    )
     hot = F.coalesce(F.col("key").isin(1, 3, 5), F.lit(True))
     expected = counted(parents.join(children, "key", "left"))
     assert counted(fan_out(parents, children, ["key"], hot)) == expected
@@ -85,10 +98,14 @@ def test_look_back_carries_values_across_the_slices_of_hot_groups(spark, tiny_ho
 
 def test_exact_median_of_hot_and_ordinary_groups(spark, tiny_hot_keys):
     draw = random.Random(3)
-    groups = {size: [float(draw.randrange(40)) for _ in range(size)] for size in (1, 2, 3, 4, 50, 301)}
+    groups = {
+        size: [float(draw.randrange(40)) for _ in range(size)] for size in (1, 2, 3, 4, 50, 301)
+    }
     rows = [(size, value) for size, values in groups.items() for value in (*values, None)]
     medians = exact_median(report(spark, rows, "size int, value double"), ["size"], "value")
-    assert set(counted(medians)) == {(n, n, statistics.median(values)) for n, values in groups.items()}
+    assert set(counted(medians)) == {
+        (n, n, statistics.median(values)) for n, values in groups.items()
+    }
 
 
 @pytest.mark.parametrize("array_limit", [2, 1000])
@@ -120,7 +137,14 @@ def test_components_of_a_long_chain_a_star_a_circle_and_loners(spark):
     members = defaultdict(set)
     for node, component in labelled.collect():
         members[component].add(node)
-    assert sorted(members.values(), key=min) == [set(chain), set(star), set(circle), {505}, {506}, {507}]
+    assert sorted(members.values(), key=min) == [
+        set(chain),
+        set(star),
+        set(circle),
+        {505},
+        {506},
+        {507},
+    ]
 
 
 def test_walks_end_however_long_they_are_unless_they_enter_a_circle(spark):
@@ -160,7 +184,9 @@ def test_pagerank_matches_the_solved_linear_system(spark):
     exact = np.linalg.solve(np.eye(32) - 0.85 * moves, np.full(32, 0.15 / 32))
 
     ranked = sorted(pagerank(report(spark, edges, "node int, target int, weight long")).collect())
-    assert [(row.incoming, row.outgoing) for row in ranked] == list(zip(weights.sum(axis=1), outgoing))
+    assert [(row.incoming, row.outgoing) for row in ranked] == list(
+        zip(weights.sum(axis=1), outgoing)
+    )
     assert np.abs(exact - [row.score for row in ranked]).sum() < TOLERANCE
 
 
@@ -171,10 +197,16 @@ def test_similar_pairs_misses_nothing_however_buckets_are_split(spark, threshold
     names = {None, "", "AB", "AAA", "AAAA", "AAAAA", "AAAAAA"}
     for stem in stems * 25:
         at = draw.randrange(len(stem) + 1)
-        names.add(stem[:at] + draw.choice(["", "A", "É", "\U0001f3e0"]) + stem[at + draw.randrange(2) :])
-    runs = {name: {name[n : n + 3] for n in range(len(name) - 2)} for name in names if name and name[2:]}
+        names.add(
+            stem[:at] + draw.choice(["", "A", "É", "\U0001f3e0"]) + stem[at + draw.randrange(2) :]
+        )
+    runs = {
+        name: {name[n : n + 3] for n in range(len(name) - 2)} for name in names if name and name[2:]
+    }
     scored = (
-        (a, b, len(runs[a] & runs[b]) / len(runs[a] | runs[b])) for a, b in combinations(sorted(runs), 2)
+        (a, b, len(runs[a] & runs[b]) / len(runs[a] | runs[b])) for a, b in combinations(
+            sorted(runs), 2
+        )
     )
     expected = Counter(pair for pair in scored if pair[2] >= threshold)
 
@@ -186,7 +218,9 @@ def test_similar_pairs_misses_nothing_however_buckets_are_split(spark, threshold
 @pytest.mark.parametrize("events_per_cell", [1, 1000])
 def test_nearest_earlier_matches_comparing_all_pairs(spark, events_per_cell):
     draw = random.Random(7)
-    spots = [(0, 0)] * 8 + [(draw.randint(-12, 12) * 5, draw.randint(-12, 12) * 5) for _ in range(40)]
+    spots = [(0, 0)] * 8 + [
+        (draw.randint(-12, 12) * 5, draw.randint(-12, 12) * 5) for _ in range(40)
+    ]
     sites = draw.choices(range(len(spots)), [20] + [1] * (len(spots) - 1), k=400)
     events = [(n, site, *spots[site], draw.randint(-3, 12), -n) for n, site in enumerate(sites)]
     expected = Counter()

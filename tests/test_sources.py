@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from deedmill.operators.frames import report
 from deedmill.sources import store
 from deedmill.sources.csv_files import read_csv, write_csv
 from deedmill.sources.landing import read_fetched_files
-from deedmill.sources.scratch import materialize, shared_folder
+from deedmill.sources.scratch import materialize, scratch_scope, shared_folder
 from deedmill.sources.store import Output, StoredTable
 
 KEYED = "document_id string, value int"
@@ -26,6 +27,7 @@ def test_a_failed_write_leaves_the_previous_table_readable(spark, folder):
     assert table.read().count() == 3
     table.replace(spark.range(5))
     assert table.read().count() == 5
+    assert [Path(old.path).name for old in table.obsolete()] == ["000002-full", "000001-full"]
 
 
 def test_reading_a_table_that_was_never_written_is_an_error(folder):
@@ -39,7 +41,9 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(spark, folder, m
     for change in ({"a": [1, 1], "b": [2]}, {"a": [3]}, {"a": [4, 5], "c": [6]}, {"b": [7, 7]}):
         table.upsert(report(spark, [(key, n) for key in change for n in change[key]], KEYED))
         expected |= change
-        assert sorted(table.read().collect()) == [(key, n) for key in expected for n in expected[key]]
+        assert sorted(table.read().collect()) == [
+            (key, n) for key in expected for n in expected[key]
+        ]
     assert not table.newest().is_patch
 
 
@@ -87,6 +91,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_results_only(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope(spark):
+        files = [Path(urlparse(file).path) for file in materialize(lasting).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

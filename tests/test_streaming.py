@@ -85,7 +85,9 @@ def test_a_late_document_joins_two_bursts(spark, tmp_path, folder):
     write_part(tmp_path, "real_legals", [legal(key) for key in "ACD"])
     assert stream_lot_activity(spark, str(tmp_path), folder.path).count() == 3
     write_part(tmp_path, "real_legals", [legal("B"), legal("A", version=SECOND), legal("UNKNOWN")])
-    bursts = sorted(row[3:] for row in stream_lot_activity(spark, str(tmp_path), folder.path).collect())
+    bursts = sorted(
+        row[3:] for row in stream_lot_activity(spark, str(tmp_path), folder.path).collect()
+    )
     assert bursts == [
         (datetime(2010, 1, 1), datetime(2010, 3, 2), 3),
         (datetime(2010, 4, 2), datetime(2010, 4, 2), 1),

@@ -18,13 +18,26 @@ from tests.made_up import SECOND, legal, master, party, write_tables
 
 
 @pytest.mark.parametrize("group", RECORD_GROUPS)
-def test_a_flat_table_has_126_distinct_columns(spark, awkward_dir, group):
+def test_a_flat_table_has_126_columns_with_their_source_values(spark, awkward_dir, group):
     records = read_records(spark, awkward_dir, group)
     tax_lots = read_table(spark, awkward_dir, "tax_lots")
     flat = flatten(group, records, tax_lots, read_code_lists(spark, awkward_dir))
     assert len(set(flat.columns)) == len(flat.columns) == 126
     assert flat.dtypes[41:] == [(f"pl_{name}", kind) for name, kind in tax_lots.dtypes]
 
+    copied = [name for name in flat.columns if not name.endswith(("_description", "_string"))]
+    own = "EXCLUDE (document_id, record_type, good_through_date)"
+    joined = f"""
+        SELECT {", ".join(copied)} FROM (
+            SELECT m.* RENAME (borough AS recorded_borough), l.* {own}, p.* {own}, r.* {own}, t.*
+            FROM latest_{group}_master m
+            LEFT JOIN latest_{group}_legals l ON l.document_id = m.document_id
+            LEFT JOIN latest_{group}_parties p ON p.document_id = m.document_id
+            LEFT JOIN latest_{group}_references r ON r.document_id = m.document_id
+            LEFT JOIN (SELECT COLUMNS('(.*)') AS "pl_\\1" FROM tax_lots) t
+                   ON pl_borocode = l.borough AND pl_block = block AND pl_lot = lot)"""
+    assert_same_rows(flat.select(copied), run_sql(with_views(joined), awkward_dir))
+
 
 def test_late_and_repeated_deliveries_merge_into_the_latest_table(spark, awkward_dir, folder):
     legals = read_table(spark, awkward_dir, "real_legals")
@@ -70,7 +83,9 @@ def landlord_dir(tmp_path_factory) -> str:
     address = {"street_number": "7", "street_name": "O'HARA ROAD"}
     return write_tables(
         tmp_path_factory.mktemp("landlord"),
-        real_master=[master(key, day="2001-01-01" if key == "OLD" else "2010-01-01") for key in buyers],
+        real_master=[
+            master(key, day="2001-01-01" if key == "OLD" else "2010-01-01") for key in buyers
+        ],
         real_legals=[legal("OLD", **address), legal("OLD", version=SECOND), legal("NEW")],
         real_parties=[
             party(key, 2, name, address_1=first, address_2=second)
@@ -92,7 +107,9 @@ def test_search_terms_are_values_and_not_sql(spark, awkward_dir):
 def test_the_command_line_types_options_by_the_job_signature():
     options = build_parser().parse_args(["documents_as_of", "data", "--day", "2013-06-30"])
     assert options.day == SECOND.date()
-    options = build_parser().parse_args(["deep_ownership", "data", "--borough", "3", "--ignore-blank"])
+    options = build_parser().parse_args(
+        ["deep_ownership", "data", "--borough", "3", "--ignore-blank"]
+    )
     assert (options.borough, options.ignore_blank, options.street_number) == (3, True, "60")
     assert "full_refresh" in build_parser().format_help()
 
