@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deedmill.functions.csv_fields import FIELDS, line_defect, split_fields, typed_fields
+from deedmill.functions.csv_fields import line_defect
 from deedmill.jobs import job
 from deedmill.operators.frames import computed_once
 from deedmill.plans.ingest.cleaning import DOUBLED_QUOTE, SOUND_START, corruption, repair_dates
+from deedmill.plans.ingest.loading import typed_rows
 from deedmill.sources.landing import EXPORT_GROUPS, in_groups, is_header, read_landing
 from deedmill.sources.schemas import EXPORT_FILES, PARTIES
 from deedmill.sources.scratch import output_folder
@@ -19,28 +20,29 @@ QUARANTINE_COLUMNS = ["fetched_on", "file_name", "line_no", "reason", "line_text
 
 
 def inspect_lines(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
-    """Give each raw data line its ``fields`` and the first ``reason`` to refuse it, if any.
+    """Give each raw data line its ``repaired`` text and the first ``reason`` to refuse it, if any.
 
     ``schemas`` holds the declared schema of each file name. Works on streams too.
     """
     repaired = computed_once(lines.where(~is_header()), "repaired", repair_dates("line_text"))
-    split = computed_once(repaired, FIELDS, split_fields(F.col("repaired")))
     defects = (
-        F.when(F.col("file_name") == name, line_defect(schema)) for name, schema in schemas.items()
+        F.when(F.col("file_name") == name, line_defect("repaired", schema))
+        for name, schema in schemas.items()
     )
     reason = F.coalesce(corruption(F.col("repaired")), *defects)
-    return computed_once(split, "reason", reason).drop("repaired")
+    return computed_once(repaired, "reason", reason)
 
 
 def recover_quoted_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Typed rows for the lines whose only fault is a doubled quote, which is valid CSV."""
     quoted = lines.where(~is_header() & F.col("line_text").contains(DOUBLED_QUOTE))
-    repaired = repair_dates("line_text")
-    dropped = quoted.where((corruption(repaired) == "doubled_quote") & repaired.rlike(SOUND_START))
-    sound = computed_once(dropped, FIELDS, split_fields(repaired)).where(
-        line_defect(schema).isNull()
+    repaired = F.col("repaired")
+    sound = computed_once(quoted, "repaired", repair_dates("line_text")).where(
+        (corruption(repaired) == "doubled_quote")
+        & repaired.rlike(SOUND_START)
+        & line_defect("repaired", schema).isNull()
     )
-    return sound.select("file_name", "line_no", *typed_fields(schema))
+    return typed_rows(sound, "repaired", schema, "file_name", "line_no")
 
 
 @job

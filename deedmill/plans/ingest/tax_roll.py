@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from deedmill.functions.csv_fields import FIELDS, split_fields, typed_field
+from deedmill.functions.csv_fields import FIELDS, checked_field, split_fields
 from deedmill.jobs import job
 from deedmill.operators.frames import computed_once, first_per_group, no_rows, report
 from deedmill.plans.ingest.cleaning import CsvLines
@@ -40,9 +40,9 @@ def read_releases(lines: DataFrame) -> DataFrame:
     The result has every known column and any other that a header names, the latter as text. A
     column that a file lacks is null there. Lines that do not fit their header are left out.
     """
-    names = split_fields(F.lower("line_text"))
+    named = lines.where(is_header()).withColumn("line_text", F.lower("line_text"))
     headers = dict(
-        lines.where(is_header() & names.isNotNull()).select("file_name", names).collect()
+        named.select("file_name", split_fields("line_text").alias("names")).dropna().collect()
     )
     origin = ["release", "file_name", "line_no"]
     unknown = sorted(set().union(*headers.values()) - {*_COLUMN_TYPES, ""})
@@ -59,7 +59,7 @@ def read_releases(lines: DataFrame) -> DataFrame:
     )
     split = computed_once(lines.where(~is_header()), FIELDS, split_fields(F.col("line_text")))
     values = [
-        typed_field(f"positions[{index}]", kind).alias(f"own_{name}" if name in origin else name)
+        checked_field(f"positions[{index}]", kind).alias(f"own_{name}" if name in origin else name)
         for index, (name, kind) in enumerate(types.items())
     ]
     fitting = split.join(layouts, "file_name").where(F.size(FIELDS) == F.col("width"))

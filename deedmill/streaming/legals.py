@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.functions.csv_fields import typed_fields
 from deedmill.jobs import job
+from deedmill.plans.ingest.loading import typed_rows
 from deedmill.plans.ingest.quarantine import QUARANTINE_COLUMNS, inspect_lines
 from deedmill.sources.schemas import EXPORT_FILES
 from deedmill.sources.scratch import output_folder
@@ -19,7 +19,7 @@ def sort_lines(lines: DataFrame, file_name: str) -> tuple[DataFrame, DataFrame]:
     schema = EXPORT_FILES[file_name]
     inspected = inspect_lines(lines.where(F.col("file_name") == file_name), {file_name: schema})
     is_good = F.col("reason").isNull()
-    typed = inspected.where(is_good).select("fetched_on", "line_no", *typed_fields(schema))
+    typed = typed_rows(inspected.where(is_good), "repaired", schema, "fetched_on", "line_no")
     return typed, inspected.where(~is_good).select(QUARANTINE_COLUMNS)
 
 

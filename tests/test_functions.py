@@ -1,10 +1,9 @@
 import csv
 import math
 import random
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampNTZType
 
 from deedmill.functions.csv_fields import FIELDS, line_defect, split_fields, typed_fields
@@ -60,11 +59,22 @@ def evaluate(spark, expression, values, kind="string") -> list:
 
 def split(spark, lines):
     rows = spark.createDataFrame([(line,) for line in lines], "line string")
-    return rows.withColumn(FIELDS, split_fields(F.col("line")))
+    return rows.withColumn(FIELDS, split_fields("line"))
 
 
 def test_each_line_gets_its_first_defect(spark):
-    assert dict(split(spark, DEFECTS).select("line", line_defect(SCHEMA)).collect()) == DEFECTS
+    assert dict(
+        split(spark, DEFECTS).select("line", line_defect("line", SCHEMA)).collect()
+    ) == DEFECTS
+
+
+def test_exactly_the_days_of_the_calendar_are_valid(spark):
+    years = (200, 1900, 2000, 2012, 2013)
+    written = [f"{y:04}-{m:02}-{d:02}" for y in years for m in range(14) for d in range(33)]
+    real = {str(date(year, 1, 1) + timedelta(n)) for year in years for n in range(366)}
+    lines = split(spark, [f"A,1,,{day} 00:00:00" for day in written])
+    valid = lines.where(line_defect("line", SCHEMA).isNull()).select(typed_fields(SCHEMA))
+    assert {str(row.day.date()) for row in valid.collect()} == real.intersection(written)
 
 
 def test_fields_are_read_as_a_csv_parser_reads_them(spark):
