@@ -1,6 +1,7 @@
 """Names and addresses as clerks type them."""
 
 import string
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 # Abbreviated last words of street names, and what they stand for.
 STREET_SUFFIXES = {"ST": "STREET", "AVE": "AVENUE"}
 
+_LATIN_LETTERS = "".join(map(chr, range(0xC0, 0x180)))
+_WITHOUT_ACCENTS = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _LATIN_LETTERS)
+
 
 def is_filled(name: str) -> Column:
     """True where a text column is neither null nor empty. Null stays null, which filters drop."""
@@ -36,6 +40,20 @@ def name_key(name: Column | str) -> Column:
     )
 
 
+def plain_text(name: str) -> Column:
+    """A text column in capitals, without accents, punctuation and extra spaces."""
+    unaccented = F.regexp_replace(F.translate(name, _LATIN_LETTERS, _WITHOUT_ACCENTS), r"\p{M}", "")
+    is_ascii = F.octet_length(name) == F.length(name)
+    capitals = F.upper(F.when(is_ascii, F.col(name)).otherwise(unaccented))
+    joined = F.replace(F.replace(capitals, F.lit(".")), F.lit("'"))
+    return F.trim(F.regexp_replace(joined, r"[\s\p{Punct}]+", " "))
+
+
+def name_skeleton(name: str) -> Column:
+    """A name column without vowels, spaces and doubled letters, where most slips happen."""
+    return F.regexp_replace(plain_text(name), r"[AEIOU ]|([A-Z])(?=\1)", "")
+
+
 def spell_out_street(address: Column) -> Column:
     """An address in capitals, with an abbreviated last word written in full."""
     for short, full in STREET_SUFFIXES.items():

@@ -4,9 +4,12 @@ Recorded deeds carry no fraud label to learn from, so the score combines stated
 between 0 and 1, and names the ones behind it. It orders a work queue; it is not a probability.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedmill.functions.text import name_skeleton
 from deedmill.jobs import job
 from deedmill.operators.skew import lookup
 from deedmill.plans.market.sales import sales
@@ -63,12 +66,13 @@ def score_deeds(records: Records, tax_lots: DataFrame) -> DataFrame:
 def _title_signals(records: Records) -> DataFrame:
     """Whether the seller was a stranger to the title, and how soon the lot changed hands.
 
-    Unknown lots and lots sold in parts are passed over: their deeds form no single chain.
+    Names are compared loosely, or most broken chains would be typing errors. Unknown lots and lots
+    sold in parts are passed over: their deeds form no single chain.
     """
-    shared_lots = records.current().legals.where("partial_lot = 'P'").select(
-        DOCUMENT, *LOT
-    ).distinct()
-    chain = trace_deeds(records).where("block > 0 AND lot > 0")
+    parts = records.current().legals.where("partial_lot = 'P'")
+    shared_lots = parts.select(DOCUMENT, *LOT).distinct()
+    loosely = replace(records, parties=records.parties.withColumn("name", name_skeleton("name")))
+    chain = trace_deeds(loosely).where("block > 0 AND lot > 0")
     for deed in (DOCUMENT, "previous_id"):
         chain = chain.join(shared_lots.withColumnRenamed(DOCUMENT, deed), [deed, *LOT], "left_anti")
     haste = F.greatest(1 - F.col("days_held") / QUICK_RESALE_DAYS, F.lit(0.0))

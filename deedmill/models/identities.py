@@ -3,19 +3,19 @@
 Two records are one party if their names agree, exactly or but for a typing error, and they also
 share a mailing address or a property. The property carries a person across a move; asking for
 either keeps namesakes apart. Firms register their names, so for them the exact name is enough.
+Records without any address join the party of their name if only one such party has an address.
 
 Records are never compared in pairs. Each states its *clues*, a form of its name joined to an
 address or a lot, and is linked to the first record that states the same clue. The parties are the
 connected components of those links.
 """
 
-import unicodedata
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.functions.text import blank_as_null, is_filled, spell_out_street
+from deedmill.functions.text import blank_as_null, is_filled, plain_text, spell_out_street
 from deedmill.jobs import job
 from deedmill.operators.components import with_component
 from deedmill.operators.frames import computed_once, first_per_group, union_all
@@ -37,33 +37,18 @@ MIN_WORD_WITH_TYPO = 5
 
 MENTION = ["doc_group", DOCUMENT, "party_type", "name", "address_1"]
 
-_ACCENTED = "".join(
-    letter for letter in map(chr, range(0xC0, 0x180)) if unicodedata.normalize(
-        "NFD", letter
-    ) != letter
-)
-_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
-
-
-def plain_name(name: str) -> Column:
-    """A name in capitals, without accents, punctuation and extra spaces."""
-    unaccented = F.regexp_replace(F.translate(name, _ACCENTED, _UNACCENTED), r"\p{M}", "")
-    is_ascii = F.octet_length(name) == F.length(name)
-    capitals = F.upper(F.when(is_ascii, F.col(name)).otherwise(unaccented))
-    joined = F.replace(F.replace(capitals, F.lit(".")), F.lit("'"))
-    return F.trim(F.regexp_replace(joined, r"[\s\p{Punct}]+", " "))
-
 
 def resolve_identities(groups: Mapping[str, Records]) -> DataFrame:
     """Give each distinct named party record of the current versions a ``party_id``."""
     mentions = materialize(union_all(_mentions(*entry) for entry in groups.items()))
     clues = materialize(_clues(mentions))
     clue = ["form", "place"]
-    firsts = clues.groupBy(clue).agg(
-        F.min("profile").alias("first"), F.count("*").alias("profiles")
-    )
-    links = lookup(clues, firsts.where("profiles > 1"), clue).select("profile", "first")
-    resolved = with_component(mentions, "profile", links)
+    firsts = clues.groupBy(clue).agg(F.min("profile").alias("first"), F.count("*").alias("uses"))
+    links = lookup(clues, firsts.where("uses > 1"), clue).select("profile", "first")
+
+    profiles = mentions.groupBy("profile", "plain").agg((F.count("address") > 0).alias("located"))
+    parties = _adopt_unlocated(materialize(with_component(profiles, "profile", links)))
+    resolved = lookup(mentions, parties, ["profile"])
     return resolved.select(*MENTION, F.lower(F.hex("component")).alias("party_id"))
 
 
@@ -97,14 +82,10 @@ def _mentions(group: str, records: Records) -> DataFrame:
     is_real_lot = (F.col("block") > 0) & (F.col("lot") > 0)
     first_lot = F.min(F.when(is_real_lot, F.struct(*LOT))).cast("string").alias("property")
     parties = records.current().parties.withColumn("doc_group", F.lit(group)).select(MENTION)
-    named = computed_once(spread(parties, DOCUMENT, "name").distinct(), "plain", plain_name("name"))
-    addressed = computed_once(
-        named.where(is_filled("plain")), "address", spell_out_street(plain_name("address_1"))
-    )
-    properties = summarise_current(records.legals, first_lot)
-    described = lookup(
-        addressed.withColumn("address", blank_as_null("address")), properties, [DOCUMENT], "left"
-    )
+    named = computed_once(spread(parties.distinct(), *MENTION), "plain", plain_text("name"))
+    addressed = computed_once(named, "address", spell_out_street(plain_text("address_1")))
+    usable = addressed.where(is_filled("plain")).withColumn("address", blank_as_null("address"))
+    described = lookup(usable, summarise_current(records.legals, first_lot), [DOCUMENT], "left")
     is_firm = F.col("plain").rlike(rf"\b({'|'.join(FIRM_WORDS)})\b")
     scope = F.when(~is_firm, F.coalesce("address", F.concat("doc_group", DOCUMENT)))
     return described.withColumn("profile", F.unhex(F.md5(F.concat_ws("|", "plain", scope))))
@@ -127,25 +108,36 @@ def _name_forms(names: DataFrame) -> DataFrame:
 
     A wrong, missing, doubled or swapped letter always leaves two spellings such a form.
     """
-    words = spread(names, "plain").select(
-        "plain", F.posexplode(F.split("plain", " ")).alias("at", "word")
-    )
-    long_words = words.where(
-        F.col("word").rlike(rf"^\p{{L}}{{{MIN_WORD_WITH_TYPO},}}$")
-    ).selectExpr(
-        "plain", "word", "length(substring_index(plain, ' ', at)) + least(at, 1) AS start"
+    forms = (
+        spread(names, "plain")
+        .select("plain", F.posexplode(F.split("plain", " ")).alias("at", "word"))
+        .where(F.col("word").rlike(rf"^\p{{L}}{{{MIN_WORD_WITH_TYPO},}}$"))
+        .selectExpr("*", "length(substring_index(plain, ' ', at)) + least(at, 1) AS start")
+        .selectExpr("plain", "explode(sequence(start + 1, start + length(word))) AS cut")
+        .selectExpr("plain", "xxhash64(left(plain, cut - 1) || substring(plain, cut + 1)) AS form")
+        .union(names.selectExpr("plain", "xxhash64(plain)"))
     )
-    cuts = long_words.selectExpr(
-        "plain", "explode(sequence(start + 1, start + length(word))) AS cut"
-    )
-    forms = cuts.selectExpr(
-        "plain", "xxhash64(left(plain, cut - 1) || substring(plain, cut + 1)) AS form"
-    ).union(names.selectExpr("plain", "xxhash64(plain)"))
     spelling = F.xxhash64("plain")
     shared = forms.groupBy("form").agg((F.min(spelling) != F.max(spelling)).alias("is_shared"))
     return forms.join(materialize(shared.where("is_shared")), "form", "left_semi").distinct()
 
 
+def _adopt_unlocated(profiles: DataFrame) -> DataFrame:
+    """Merge each component without an address into the only located one that shares its name."""
+    located = profiles.where("located")
+    bearers = located.groupBy("plain").agg(
+        F.min("component").alias("lowest"), F.max("component").alias("highest")
+    )
+    adrift = lookup(profiles, located.select("component").distinct(), ["component"], "left_anti")
+    adoptions = (
+        lookup(adrift, bearers, ["plain"])
+        .groupBy("component")
+        .agg(F.when(F.min("lowest") == F.max("highest"), F.min("lowest")).alias("adopter"))
+    )
+    adopted = lookup(profiles, adoptions, ["component"], "left")
+    return adopted.select("profile", F.coalesce("adopter", "component").alias("component"))
+
+
 @job
 def resolve_party_identities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -18,7 +18,8 @@ from deedmill.sources.tables import read_records
 
 EARLY_DAYS = 1825
 
-_RIDGE = 0.1
+# A lender's own record outweighs the general one from a few dozen mortgages on.
+_RIDGE = 5.0
 
 
 def mortgage_outcomes(records: Records) -> DataFrame:
@@ -48,7 +49,9 @@ def predict_payoff(outcomes: DataFrame, from_year: int, to_year: int) -> DataFra
     year = F.year("recorded_filed")
     label = F.col("paid_early").cast("double")
     outcomes, seen = materialize_measured(
-        outcomes.where(year <= to_year), rate=F.avg(F.when(year < from_year, label))
+        outcomes.where(year <= to_year),
+        rate=F.avg(F.when(year < from_year, label)),
+        examples=F.count_if(year < from_year),
     )
     if seen["rate"] in (None, 0, 1):
         rate = F.lit(0.5 if seen["rate"] is None else seen["rate"]).alias("probability")
@@ -56,7 +59,9 @@ def predict_payoff(outcomes: DataFrame, from_year: int, to_year: int) -> DataFra
 
     tokens = F.array(category("borough"), category("lender", name_key("lender")))
     examples = with_features(outcomes, [log_size("doc_amount"), F.col("is_joint")], tokens, 4096)
-    learner = LogisticRegression(regParam=_RIDGE, tol=1e-4)
+    learner = LogisticRegression(
+        regParam=_RIDGE / seen["examples"], standardization=False, tol=1e-5
+    )
     # A fitted model holds on to the session through its training summary, and cannot be sent to
     # executors with it. A saved one does not.
     path = scratch_path(outcomes.sparkSession)

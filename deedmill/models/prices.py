@@ -63,9 +63,8 @@ def fit_price_index(pairs: DataFrame) -> DataFrame:
     """
     spans = (
         pairs.groupBy(
-            F.year("purchase.recorded_filed").alias("bought"), F.year(
-                "recorded_filed"
-            ).alias("sold")
+            F.year("purchase.recorded_filed").alias("bought"),
+            F.year("recorded_filed").alias("sold"),
         )
         .agg(
             F.count("*").alias("pairs"),

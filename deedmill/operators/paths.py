@@ -7,6 +7,7 @@ pass of a search is written to the shared folder, so losing an executor repeats
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedmill.operators.frames import union_all
 from deedmill.sources.scratch import materialize, materialize_counted
 
 
@@ -16,23 +17,26 @@ def follow_to_end(edges: DataFrame) -> DataFrame:
     Both are null if the walk enters a circle. Each pass doubles the length covered, and the search
     is over when a pass completes no walk: only circles are left then.
     """
-    walks = materialize(edges.select("node", "target", "steps", F.lit(False).alias("ended")))
+    edges = materialize(edges.select("node", "target", "steps"))
+    leads_on = edges.selectExpr("node AS target", "false AS ended")
+    walks = edges.join(leads_on, "target", "left").fillna({"ended": True})
     ended = F.col("ended")
-    open_before = None
+    complete, open_before = [], None
     while True:
-        onward = walks.toDF("target", "next_target", "next_steps", "next_ended")
-        extended = walks.where(~ended).join(onward, "target", "left")
-        extended = extended.select(
-            "node",
-            F.coalesce("next_target", "target").alias("target"),
-            (F.col("steps") + F.coalesce("next_steps", F.lit(0))).alias("steps"),
-            F.coalesce("next_ended", F.lit(True)).alias("ended"),
-        )
-        walks, still_open = materialize_counted(walks.where(ended).unionByName(extended), ~ended)
+        walks, still_open = materialize_counted(walks, ~ended)
+        known = union_all([*complete, walks])
         if still_open in (0, open_before):
             break
         open_before = still_open
-    return walks.select(
+        complete.append(walks.where(ended))
+        onward = known.selectExpr("node AS via", "target", "steps AS further", "ended")
+        walks = (
+            walks.where(~ended)
+            .selectExpr("node", "target AS via", "steps")
+            .join(onward, "via")
+            .selectExpr("node", "target", "steps + further AS steps", "ended")
+        )
+    return known.select(
         "node",
         F.when(ended, F.col("target")).alias("end"),
         F.when(ended, F.col("steps")).alias("distance"),
@@ -90,9 +94,7 @@ def nearest_ends(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.col("target").alias("node")).distinct().join(choices, "node", "left_anti")
     reached = shortest_paths(backwards, ends).toDF("stop", "rest", "end")
 
-    heads = choices.join(stretches, F.col("node") == F.col("start"), "left").select(
-        "node", F.coalesce("stop", "node").alias("stop"), F.coalesce(
-            "length", F.lit(0)
-        ).alias("head")
+    heads = choices.join(stretches, F.col("node") == F.col("start"), "left").selectExpr(
+        "node", "coalesce(stop, node) AS stop", "coalesce(length, 0) AS head"
     )
     return heads.join(reached, "stop", "left").selectExpr("node", "end", "head + rest AS distance")

@@ -74,12 +74,7 @@ def _ordered_sets(values: DataFrame, tokens_of: Callable[[Column], Column]) -> D
     """
     tokens = F.transform(tokens_of(F.col("value")), lambda token: F.xxhash64(token))
     hashed = materialize(spread(values.distinct(), "value").select("value", tokens.alias("tokens")))
-    slots = hashed.select(F.explode("tokens").alias("token")).groupBy(
-        F.pmod("token", F.lit(_HISTOGRAM_SLOTS))
-    )
-    counts = dict(slots.count().collect())
-    grades = ",".join(str(int(3 * math.log1p(counts.get(n, 0)))) for n in range(_HISTOGRAM_SLOTS))
-    grade = f"cast(split('{grades}', ',') AS array<bigint>)[int(pmod(token, {_HISTOGRAM_SLOTS}))]"
+    grade = _frequency_grade(hashed)
 
     bit = f"int(pmod(token, {64 * len(_BITMAP_WORDS)}))"
     bitmaps = (
@@ -95,8 +90,13 @@ def _ordered_sets(values: DataFrame, tokens_of: Callable[[Column], Column]) -> D
     )
 
 
-def _at_most(share: float, size: Column) -> Column:
-    return F.floor(share * size + _ROUNDING_MARGIN).cast("int")
+def _frequency_grade(hashed: DataFrame) -> str:
+    """SQL for how common a hashed ``token`` is, on a logarithmic scale that stays below 128."""
+    slot = f"int(pmod(token, {_HISTOGRAM_SLOTS}))"
+    histogram = hashed.selectExpr("explode(tokens) AS token").groupBy(F.expr(slot)).count()
+    counts = dict(histogram.collect())
+    grades = ",".join(str(int(3 * math.log1p(counts.get(n, 0)))) for n in range(_HISTOGRAM_SLOTS))
+    return f"cast(split('{grades}', ',') AS array<bigint>)[{slot}]"
 
 
 def _split(entries: DataFrame, shared: int, threshold: float) -> DataFrame:
@@ -105,20 +105,17 @@ def _split(entries: DataFrame, shared: int, threshold: float) -> DataFrame:
     ``skipped`` counts the tokens passed over so far, which the partner must lack. A set that runs
     out of tokens stays in its bucket, together with any other that does.
     """
-    spare = _at_most(1 - threshold, F.col("size"))
+    spare = F.floor((1 - threshold) * F.col("size") + _ROUNDING_MARGIN).cast("int")
     moved = entries.withColumn("skipped", F.explode(F.sequence("skipped", spare)))
-    return moved.withColumn(
-        "bucket", F.xxhash64("bucket", F.get("tokens", F.col("skipped") + shared))
-    )
+    token = F.get("tokens", F.col("skipped") + shared)
+    return moved.withColumn("bucket", F.xxhash64("bucket", token))
 
 
 def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
     """The pairs that share a bucket and that neither size nor bitmap rules out."""
     # Similar sets differ in at most this share of their two sizes together.
     differing = (1 - threshold) / (1 + threshold)
-    entries = entries.drop("tokens").withColumn(
-        "leeway", differing * F.col("size") + _ROUNDING_MARGIN
-    )
+    entries = entries.withColumn("leeway", differing * F.col("size") + _ROUNDING_MARGIN)
     smaller = entries.where("skipped <= leeway")
     smaller = smaller.withColumn("salt", F.pmod(F.xxhash64("value"), F.col("ways")))
     larger = entries.withColumn("salt", F.explode(F.expr("sequence(0L, ways - 1)")))

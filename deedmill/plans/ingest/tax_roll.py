@@ -57,7 +57,7 @@ def read_releases(lines: DataFrame) -> DataFrame:
         [layout(*entry) for entry in headers.items()],
         "file_name string, release string, width int, positions array<int>",
     )
-    split = computed_once(lines.where(~is_header()), FIELDS, split_fields(F.col("line_text")))
+    split = computed_once(lines.where(~is_header()), FIELDS, split_fields("line_text"))
     values = [
         checked_field(f"positions[{index}]", kind).alias(f"own_{name}" if name in origin else name)
         for index, (name, kind) in enumerate(types.items())

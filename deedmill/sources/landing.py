@@ -4,6 +4,7 @@ Cleaning and quarantine judge lines before any CSV parsing, so all ingest starts
 ``file_name``, ``fetched_on``, ``line_no`` and ``line_text``.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -13,12 +14,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedmill.sources.locations import Location
 from deedmill.sources.schemas import RECORD_GROUPS
 from deedmill.sources.tables import read_table
 
 EXPORT_GROUPS = (*RECORD_GROUPS, "code")
 HEADER_LINE = 1
 
+_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
 
 def in_groups(groups: Iterable[str]) -> Column:
     """Whether a line's file lies in one of the given top folders."""
@@ -68,14 +72,18 @@ def read_landing(spark: SparkSession, data_dir: str) -> Landing:
     return Landing(read_table(spark, data_dir, "landed_lines"))
 
 
-def read_fetched_files(spark: SparkSession, fetch_dir: str) -> DataFrame:
-    """Read ``fetch_dir/YYYY-MM-DD/<file_name>``, plain or gzipped, as landed lines.
+def read_fetched_files(spark: SparkSession, fetch_dir: str, since: date = date.min) -> DataFrame:
+    """Read ``fetch_dir/YYYY-MM-DD/<file_name>``, plain or gzipped, from the day ``since`` on.
 
     Plain files are read in parallel splits. A split cannot know how many lines precede it, so it
     numbers its own from a base that grows with its byte offset: the numbers have gaps, but they
     start at 1 and keep the file's order.
     """
-    files = spark.read.text(f"{fetch_dir.rstrip('/')}/????-??-??", recursiveFileLookup=True)
+    root = Location(spark, fetch_dir)
+    days = [name for name in root.names() if re.fullmatch(_DAY, name) and name >= str(since)]
+    if not days:
+        raise FileNotFoundError(f"{fetch_dir} has no folder of fetched files to read")
+    files = spark.read.text([(root / day).path for day in days], recursiveFileLookup=True)
     split = ["file_path", "file_block_start"]
     lines = files.select(
         *(F.col("_metadata")[name].alias(name) for name in split),
@@ -83,7 +91,7 @@ def read_fetched_files(spark: SparkSession, fetch_dir: str) -> DataFrame:
         "value",
     )
     starts = lines.groupBy(*split).agg(F.min("serial").alias("first_serial"))
-    path = r".*/([0-9]{4}-[0-9]{2}-[0-9]{2})/(.+?)(?:\.gz)?$"
+    path = rf".*/({_DAY})/(.+?)(?:\.gz)?$"
     # A split of n bytes starts at most n + 1 lines, so twice the offset is a safe base.
     line_no = 2 * F.col("file_block_start") + F.col("serial") - F.col("first_serial") + HEADER_LINE
     return lines.join(starts, split).select(

@@ -38,6 +38,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.load(plain.path, format="parquet", schema=schema)
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make the folder's loaded, latest and flat tables available to Spark SQL by their names."""
+    derived = [f"{group}_flat" for group in RECORD_GROUPS]
+    known = {*DECLARED_SCHEMAS, *derived, "code_lists", "doc_remarks"}
+    for entry in Location(spark, data_dir).names():
+        name = entry.removesuffix(".parquet")
+        if name.removeprefix("latest_") in known and has_table(spark, data_dir, name):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def read_history(spark: SparkSession, data_dir: str, group: str = "real") -> Records:
     """Every version of the documents of one group, ``real`` or ``personal``."""
     return Records(*(read_table(spark, data_dir, f"{group}_{base}") for base in _RECORD_TABLES))

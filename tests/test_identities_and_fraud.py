@@ -40,6 +40,7 @@ def test_typos_and_moves_are_joined_and_namesakes_kept_apart(spark, tmp_path, fo
         "ana moved": ("MORVELL, ANNIKA B", "9 ELM ROAD", 1),
         "ana swapped": ("MROVELL, ANNIKA B", "9 ELM ROAD", 4),
         "sister 1": ("MORVELL, ANNIKA C", "1 OAK ST", 1),
+        "sister without address": ("MORVELL, ANNIKA C", None, 9),
         "namesake 1": ("MORVELL, ANNIKA B", "77 FAR AVE", 0),
         "homeless 1": ("MORVELL, ANNIKA B", "", 0),
         "firm 1": ("TARNWICK 12 REALTY, L.L.C.", "5 FIR ST", 6),
@@ -114,7 +115,7 @@ def test_planted_frauds_score_highest_and_say_why(spark, tmp_path):
         else:
             seller = "AN HEIR" if lot == 4 else f"OWNER {lot}"
             deed(f"sale {lot}", lot, "2010-03-01", seller, f"BUYER {lot}", draw.uniform(4e5, 6e5))
-    deed("flip", 5, "2010-04-01", "BUYER 5", "NEXT BUYER", 5e5)
+    deed("flip", 5, "2010-04-01", "Buyerr 5.", "NEXT BUYER", 5e5)
     tables["real_master"].append(master("bare"))
 
     scored = unusual_deed_scores(spark, write_tables(tmp_path, **tables)).collect()

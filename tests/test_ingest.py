@@ -25,6 +25,7 @@ from deedmill.plans.ingest.refresh import (
 from deedmill.plans.ingest.snapshots import rotate_snapshots
 from deedmill.plans.ingest.tax_roll import load_tax_lots, union_tax_lot_releases
 from deedmill.plans.ownership.owners import current_owners
+from deedmill.plans.search.adhoc import sql_query
 from deedmill.plans.search.lookups import street_lookup
 from deedmill.sources.landing import read_landing
 from deedmill.sources.schemas import TAX_LOTS
@@ -225,6 +226,8 @@ def test_fetched_files_are_refreshed_and_then_corrected_by_a_delivery(spark, tmp
     ]
     assert [row.name for row in street_lookup(spark, folder.path).collect()] == ["ANNA"]
     assert StoredTable(folder / "real_parties").read().count() == 3
+    both = "SELECT name FROM real_flat UNION ALL SELECT name FROM latest_real_parties"
+    assert sql_query(spark, folder.path, both).collect() == [("ANNA",)] * 2
     assert obsolete_editions(spark, folder.path).isEmpty()
 
 
