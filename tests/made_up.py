@@ -91,7 +91,7 @@ def export(file_name: str, day: date, rows: list[dict], extra: Iterable[str] = (
     return landed(file_name, day, lines)
 
 
-def awkward_tables(seed: int, documents: int = 160) -> dict[str, list[dict]]:
+def awkward_tables(seed: int, documents: int = 400) -> dict[str, list[dict]]:
     """All tables, drawn from so few values that ties, repeats, blanks and circles abound."""
     draw = _Awkward(seed, documents)
     tables = {
@@ -101,7 +101,7 @@ def awkward_tables(seed: int, documents: int = 160) -> dict[str, list[dict]]:
     }
     for group in ("real", "personal"):
         tables[f"{group}_legals"] = draw.versions(draw.legal, 2)
-        tables[f"{group}_parties"] = draw.versions(draw.party, 5)
+        tables[f"{group}_parties"] = draw.versions(draw.party, 6)
         tables[f"{group}_references"] = draw.versions(draw.reference, 2)
         tables[f"{group}_remarks"] = draw.versions(draw.remark, 4, doc_group=group)
     tables["code_lists"] = draw.code_lists()
@@ -138,7 +138,7 @@ class _Awkward(random.Random):
             make(document_id) | fixed | {"good_through_date": version}
             for document_id in self.ids
             for version in self.sample((FIRST, SECOND, THIRD), self.any(0, 1, 1, 1, 1, 1, 2, 3))
-            for _ in range(self.randint(1, most_rows))
+            for _ in range(self.any(1, *range(1, most_rows + 1)))
         ]
         rows += self.choices(rows, k=len(rows) // 8)
         self.shuffle(rows)
@@ -186,6 +186,7 @@ class _Awkward(random.Random):
         neighbour = self.randrange(60)
         name, address = self.any(
             (self.choice(self.NAMES), self.any(None, "", "1 OAK ST", "1 oak st", " ")),
+            (self.choice(self.NAMES[4:9]), self.any(None, "2 ELM ST")),
             (f"OWNER {neighbour}", f"{(neighbour + self.randrange(3)) // 3} OAK ST"),
         )
         return party(
