@@ -12,6 +12,7 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 
 # A key outside the thousand largest holds under a thousandth of its table.
 MAX_HOT_KEYS = 1_000
+MAX_SALTS = 1_000
 _PROBE_HITS = 100
 
 
@@ -51,27 +52,23 @@ def fan_out(
     """Left-join ``parents`` to their ``children``, salting the keys that ``hot`` picks.
 
     Spark cannot split the right side of a left join by itself. The children of hot keys are dealt
-    over all shuffle partitions and their parents copied to each; other keys are joined plainly.
+    over many salts, and a parent is copied to each salt that holds a child of its own, so there are
+    never more copies than result rows. Other keys are joined plainly.
     """
     keys = list(keys)
     if hot is None:
         return parents.join(children, keys, "left")
-    ways = _shuffle_partitions(parents)
+    ways = min(_shuffle_partitions(parents), MAX_SALTS)
     # Dealing by position parts even exact copies. A retried task could deal differently, so the
     # outcome is fixed on disk before anything is shuffled by it.
     position = F.monotonically_increasing_id()
     dealt = materialize(children.where(hot).withColumn("_salt", (position % ways).cast("int")))
     salted = children.where(~hot).withColumn("_salt", F.lit(0)).unionByName(dealt)
 
-    # At most MAX_HOT_KEYS rows are broadcast.
-    dealt_keys = F.broadcast(dealt.select(*keys, F.lit(True).alias("_dealt")).distinct())
-    last_salt = F.when(F.col("_dealt"), ways - 1).otherwise(0)
-    copied = parents.join(dealt_keys, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), last_salt))
-    )
-    joined = copied.join(salted.withColumn("_matched", F.lit(True)), [*keys, "_salt"], "left")
-    needed = F.col("_dealt").isNull() | F.col("_matched")
-    return joined.where(needed).drop("_salt", "_dealt", "_matched")
+    # At most MAX_HOT_KEYS times MAX_SALTS rows are broadcast.
+    occupied = F.broadcast(dealt.select(*keys, "_salt").distinct())
+    copied = parents.join(occupied, keys, "left").fillna({"_salt": 0})
+    return copied.join(salted, [*keys, "_salt"], "left").drop("_salt")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -22,14 +22,23 @@ def newest_versions(
 
 
 def current_rows(
-    rows: DataFrame, keys: Sequence[str] = (DOCUMENT,), version: str = VERSION
+    rows: DataFrame,
+    keys: Sequence[str] = (DOCUMENT,),
+    version: str = VERSION,
+    hot: Column | None = None,
 ) -> DataFrame:
     """All rows at their key's greatest version, ties and repeats included.
 
-    Rows with a null key or version belong to no version and are left out.
+    Rows with a null key or version belong to no version and are left out. A caller that has asked
+    ``hot_keys`` can pass its answer, which names a bounded number of keys. Their versions are then
+    broadcast, and their rows not shuffled at all.
     """
+    on = [*keys, version]
     newest = newest_versions(rows, keys, version)
-    return rows.join(newest, [*keys, version], "left_semi").select(*rows.columns)
+    if hot is None:
+        return rows.join(newest, on, "left_semi").select(*rows.columns)
+    in_place = rows.where(hot).join(F.broadcast(newest.where(hot)), on, "left_semi")
+    return current_rows(rows.where(~hot), keys, version).unionByName(in_place)
 
 
 def current_rows_of(rows: DataFrame, documents: DataFrame) -> DataFrame:

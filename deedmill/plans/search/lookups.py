@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from deedmill.functions.dates import midnight, timestamp_text
 from deedmill.functions.text import is_filled
 from deedmill.jobs import job
+from deedmill.operators.versions import newest_versions
 from deedmill.plans.warehouse.flat import flatten
 from deedmill.sources.csv_files import write_csv
 from deedmill.sources.records import DEEDS, GRANTEE, MORTGAGE, Records
-from deedmill.sources.schemas import DOCUMENT, LOT
+from deedmill.sources.schemas import DOCUMENT, LOT, VERSION
 from deedmill.sources.scratch import materialize, output_folder
 from deedmill.sources.store import Output
 from deedmill.sources.tables import (
@@ -96,9 +97,13 @@ def buyers_at(records: Records, street_pattern: str, street_number: str, borough
         at_address(street_pattern, street_number) & (F.col("borough") == borough)
     )
     lots = materialize(addressed.select(LOT).distinct())
-    nearby = records.only(records.legals.join(lots, LOT, "left_semi"))
-    on_lots = nearby.current().legals.join(lots, LOT, "left_semi").select(DOCUMENT).distinct()
-    return nearby.buyers().join(on_lots, DOCUMENT, "left_semi")
+    on_lots = records.legals.join(lots, LOT, "left_semi").select(DOCUMENT, VERSION).distinct()
+    nearby = records.only(on_lots)
+    still_on_lots = newest_versions(nearby.legals).join(on_lots, [DOCUMENT, VERSION]).drop(VERSION)
+    deeds = nearby.documents(*DEEDS).select(DOCUMENT, "recorded_filed")
+    party_versions = newest_versions(nearby.parties)
+    wanted = materialize(deeds.join(still_on_lots, DOCUMENT).join(party_versions, DOCUMENT))
+    return records.parties.where(F.col("party_type") == GRANTEE).join(wanted, [DOCUMENT, VERSION])
 
 
 def newest_buyer_first() -> list[Column]:

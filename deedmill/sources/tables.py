@@ -1,7 +1,8 @@
 """Reading typed tables from a data folder.
 
 A data folder holds each table either as Parquet under ``NAME.parquet`` or, when the folder is the
-output of a refresh, as a stored table under ``NAME``. Every batch job accepts both.
+output of a refresh, as a stored table under ``NAME``. Every batch job accepts both, and takes the
+stored table if there is one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,10 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema if it has one."""
     folder = Location(spark, data_dir)
-    plain = folder / f"{name}.parquet"
+    stored, plain = StoredTable(folder / name), folder / f"{name}.parquet"
     schema = DECLARED_SCHEMAS.get(name.removeprefix("latest_"))
-    if not plain.exists():
-        return StoredTable(folder / name).read(schema)
+    if stored.exists():
+        return stored.read(schema)
     return spark.read.load(plain.path, format="parquet", schema=schema)
 
 
