@@ -1,5 +1,5 @@
 WITH kept AS (
-    SELECT *, replace(replace(file_name, '.csv', ''), '/', '_') AS source FROM judged_lines
+    SELECT *, replace(replace(file_name, '.csv', ''), '/', '_') AS source FROM checked_lines
     WHERE fetched_on = (SELECT max(fetched_on) FROM export_lines) AND dropped IS NULL
     QUALIFY count(defect) OVER (PARTITION BY file_name) <= 1
 ), loaded AS (

@@ -1,5 +1,5 @@
 WITH newest AS (
-    SELECT *, [nullif(f, '') FOR f IN fields] AS given FROM judged_lines
+    SELECT *, [nullif(f, '') FOR f IN fields] AS given FROM checked_lines
     WHERE file_name = 'real/master.csv' AND dropped IS NULL AND fetched_on = (
         SELECT max(fetched_on) FROM landed_lines WHERE file_name = 'real/master.csv')
 )

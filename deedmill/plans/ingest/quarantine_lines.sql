@@ -1 +1 @@
-SELECT fetched_on, file_name, line_no, reason, line_text FROM judged_lines WHERE reason IS NOT NULL
+SELECT fetched_on, file_name, line_no, reason, line_text FROM checked_lines WHERE reason IS NOT NULL

@@ -1,6 +1,6 @@
 """Fetched files as a table of physical lines.
 
-Cleaning and quarantine judge lines before any CSV parsing, so all ingest starts from rows of
+Cleaning and quarantine look at lines before any CSV parsing, so all ingest starts from rows of
 ``file_name``, ``fetched_on``, ``line_no`` and ``line_text``.
 """
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from deedmill.plans.parties.names import approx_distinct_parties
 from deedmill.sources.schemas import TAX_LOT
 from deedmill.sources.tables import read_table
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import legal, master, party, tax_lot, write_tables
+from tests.made_up import SECOND, legal, master, party, record, tax_lot, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -25,32 +26,62 @@ def sample_dir(sample_root) -> str:
     return str(sample_root / "sf0.1")
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def ruled_dir(tmp_path_factory) -> str:
+    """A made-up town whose prices, types and payoffs follow rules, under repeats and blanks."""
+    draw, tables = random.Random(2), defaultdict(list)
+    for block in range(400):
+        value, is_office = draw.uniform(2e4, 9e5), draw.random() < 0.4
+        sizes = {"assesstot": value, "officearea": 900 * is_office} if block % 41 else {}
+        tables["tax_lots"] += [tax_lot(1, block=block, **sizes)] * draw.randint(1, 2)
+
+        deed, day = f"D{block}", f"{draw.randint(2009, 2013)}-06-01"
+        tables["real_master"].append(master(deed, day=day, doc_amount=1e9))
+        tables["real_master"] += [master(deed, day=day, doc_amount=8 * value, version=SECOND)] * 2
+        kind = "OB" if is_office else "H1"
+        tables["real_legals"] += [legal(deed, block=block, property_type=t) for t in (kind, "")]
+
+        loan, year, lender = f"M{block}", draw.randint(2003, 2008), draw.choice(["QUICK", "SLOW"])
+        tables["real_master"].append(master(loan, "MTGE", f"{year}-06-01", doc_amount=value))
+        tables["real_parties"] += [party(loan, 2, name) for name in (lender, "", None)]
+        paid_in = year + (2 if lender == "QUICK" else 6)
+        tables["real_master"].append(master(f"S{block}", "SATF", f"{paid_in}-06-01"))
+        tables["real_references"].append(record(f"S{block}", reference_by_doc_id=loan))
+    tables["code_lists"] = [{"list_name": "property_types", "code": code} for code in ("H1", "OB")]
+    return write_tables(tmp_path_factory.mktemp("ruled"), **tables)
+
+
 def exact(sql: str, data_dir: str):
     return run_sql(with_views(sql), data_dir)
 
 
-def test_distinct_names_are_within_five_percent(spark, sample_dir):
+def test_distinct_names_are_within_five_percent(spark, any_dir):
     counts = """SELECT borough, year(recorded_filed) AS year, count(DISTINCT name) AS names
                 FROM real_documents JOIN document_names USING (document_id)
                 GROUP BY ROLLUP (1, 2)"""
     true = {
-        (row["borough"], row["year"]): row["names"] for row in exact(counts, sample_dir).to_pylist()
+        (row["borough"], row["year"]): row["names"] for row in exact(counts, any_dir).to_pylist()
     }
     found = {
         (row.borough, row.year): row.names
-        for row in approx_distinct_parties(spark, sample_dir).collect()
+        for row in approx_distinct_parties(spark, any_dir).collect()
     }
     assert found == pytest.approx(true, rel=0.05, abs=2)
 
 
-def test_amount_quantiles_stand_near_their_true_rank(spark, sample_dir):
+def test_amount_quantiles_stand_near_their_true_rank(spark, any_dir):
     amounts = """SELECT doc_type, borough, list_sort(list(doc_amount)) AS amounts
                  FROM real_documents WHERE doc_amount > 0 GROUP BY ALL"""
     groups = {
         (row["doc_type"], row["borough"]): row["amounts"]
-        for row in exact(amounts, sample_dir).to_pylist()
+        for row in exact(amounts, any_dir).to_pylist()
     }
-    for row in approx_amount_quantiles(spark, sample_dir).collect():
+    for row in approx_amount_quantiles(spark, any_dir).collect():
         values = groups.pop((row.doc_type, row.borough))
         assert row.documents == len(values)
         for name, share in QUANTILES.items():
@@ -69,6 +100,21 @@ def test_predicted_prices_beat_the_median_by_far(spark, sample_dir):
     assert error <= 0.4 * np.abs(np.log(predicted.price / sales.price[is_past].median())).mean()
 
 
+def test_the_price_rule_of_a_made_up_town_is_learnt(spark, ruled_dir):
+    later = sale_price_model(spark, ruled_dir).toPandas()
+    assert np.abs(np.log(later.predicted_price / later.price)).median() < 0.05
+
+
+def test_the_type_rule_of_a_made_up_town_is_learnt(spark, ruled_dir):
+    unseen = property_type_model(spark, ruled_dir).where("held_out").toPandas()
+    assert len(unseen) == 80 and (unseen.label == unseen.predicted_type).mean() > 0.95
+
+
+def test_the_payoff_rule_of_a_made_up_town_is_learnt(spark, ruled_dir):
+    later = mortgage_payoff_model(spark, ruled_dir).toPandas()
+    assert len(later) > 100 and ((later.probability > 0.5) == later.paid_early).all()
+
+
 def test_later_prices_do_not_affect_predictions(spark, tmp_path):
     lots = [tax_lot(n, assesstot=1000.0 * n if n % 4 else None) for n in range(1, 30)]
     tax_lots = read_table(spark, write_tables(tmp_path, tax_lots=lots), "tax_lots")

@@ -55,7 +55,7 @@ def test_a_restart_that_repeats_a_batch_loses_and_doubles_nothing(spark, tmp_pat
 
 def test_streamed_lines_that_are_refused_go_to_the_quarantine(spark, awkward_dir, folder):
     stream_load_legals(spark, awkward_dir, folder.path)
-    refused = """SELECT fetched_on, file_name, line_no, reason, line_text FROM judged_lines
+    refused = """SELECT fetched_on, file_name, line_no, reason, line_text FROM checked_lines
                  WHERE file_name = 'real/legals.csv' AND reason IS NOT NULL"""
     stored = spark.read.parquet(f"{folder.path}/streamed_legals_quarantine")
     assert_same_rows(stored, run_sql(with_views(refused), awkward_dir))
