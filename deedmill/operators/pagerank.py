@@ -2,8 +2,8 @@
 
 What all nodes receive evenly only scales the result, so every node is simply given 1 per step and
 the scores are normalised at the end. Plain iteration can need over a hundred steps, each a join of
-the edges. Anderson acceleration (Walker and Ni, 2011) starts each step from the best blend of the
-last few results instead, and needs twenty to thirty.
+the edges. Anderson acceleration (Walker and Ni, 2011) starts each pass of a few steps from the
+best blend of the last passes' results instead, and needs about ten passes.
 """
 
 from itertools import count
@@ -12,12 +12,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedmill.operators.skew import lookup
 from deedmill.sources.scratch import materialize, materialize_counted, materialize_measured
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
 
-_MEMORY = 10
+_STEPS_PER_PASS = 3
+_MEMORY = 6
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -37,37 +39,39 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     if not size:
         return nodes.withColumn("score", F.lit(0.0))
 
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = materialize(edges.join(nodes, "node").select("node", "target", share))
+    contraction = damping**_STEPS_PER_PASS
     products = ", ".join(f"sum(changes[0] * get(changes, {age}))" for age in range(_MEMORY))
     state = nodes.selectExpr("*", "array(1d) AS results", "array(0d) AS changes")
     blend, gram = [1.0], np.zeros((_MEMORY, _MEMORY))
-    for step in count(1):
+    for passes in count(1):
         state, measured = materialize_measured(
-            _step(state, blend, edges, damping),
+            _advance(state, blend, shares),
             total=F.expr("sum(results[0])"),
             change=F.expr("sum(abs(changes[0]))"),
             products=F.expr(f"array({products})"),
         )
-        # A step contracts distances by the damping; normalising at most doubles what is left.
-        if 2 * measured["change"] * damping / (1 - damping) <= tolerance * measured["total"]:
+        # A pass contracts every distance; normalising at most doubles what is left.
+        error = 2 * measured["change"] / measured["total"] * contraction / (1 - contraction)
+        if abs(error) <= tolerance:
             score = F.col("results")[0] / measured["total"]
             return state.select(*nodes.columns, score.alias("score"))
         gram = np.roll(gram, 1, axis=(0, 1))
         gram[0] = gram[:, 0] = [product or 0.0 for product in measured["products"]]
         # Blending stops if it falls behind what plain steps guarantee, so the loop always ends.
-        keeps_up = measured["change"] <= 10 * size * damping**step
-        blend = _best_blend(gram[:step, :step]) if keeps_up else [1.0]
+        keeps_up = measured["change"] <= 10 * size * contraction**passes
+        blend = _best_blend(gram[:passes, :passes]) if keeps_up else [1.0]
 
 
-def _step(state: DataFrame, blend: list[float], edges: DataFrame, damping: float) -> DataFrame:
-    """Pass a blend of the last ``results`` along the edges, and remember result and change."""
+def _advance(state: DataFrame, blend: list[float], shares: DataFrame) -> DataFrame:
+    """Send a blend of the last ``results`` along the edges, and remember result and change."""
     start = " + ".join(f"results[{age}] * ({weight!r}d)" for age, weight in enumerate(blend))
     started = state.selectExpr("*", f"{start} AS start")
-    inflows = (
-        edges.join(started, "node")
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.expr("sum(start * weight / outgoing) AS inflow"))
-    )
-    result = f"1 + {damping!r}d * coalesce(inflow, 0)"
+    result = "1 + coalesce(inflow, 0)"
+    inflows = _inflows(shares.join(started, "node"), "start")
+    for _ in range(_STEPS_PER_PASS - 1):
+        inflows = _inflows(lookup(shares, inflows, ["node"], "left"), result)
     return started.join(inflows, "node", "left").selectExpr(
         *("node", "incoming", "outgoing"),
         f"slice(array_prepend(results, {result}), 1, {_MEMORY}) AS results",
@@ -75,6 +79,11 @@ def _step(state: DataFrame, blend: list[float], edges: DataFrame, damping: float
     )
 
 
+def _inflows(scored_shares: DataFrame, score: str) -> DataFrame:
+    by_target = scored_shares.groupBy(F.col("target").alias("node"))
+    return by_target.agg(F.sum(F.expr(score) * F.col("share")).alias("inflow"))
+
+
 def _best_blend(gram: np.ndarray) -> list[float]:
     """Weights that add up to 1 and best cancel the changes with these inner products."""
     scale = 1 / np.sqrt(gram.diagonal())
