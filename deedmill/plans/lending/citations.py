@@ -86,10 +86,7 @@ def summarise_citers(
     one that it uses. Documents that agree on those keys share one total, so a filing number that
     thousands hold and thousands cite is added up once.
     """
-    citations = materialize(keys_cited(records, citers))
-    held = materialize(
-        lookup(keys_held(records, cited), citations.select("key").distinct(), ["key"])
-    )
+    citations, held = _keys_in_use(records, citers, cited)
     widest_first = Window.partitionBy(DOCUMENT).orderBy(F.desc("holders"), "key")
     higher = {
         f"higher_{step}": F.lag("key", step, "").over(widest_first)
@@ -118,9 +115,7 @@ def summarise_citers(
 def group_into_families(records: Records) -> DataFrame:
     """Each document with the family that citations in either direction put it in."""
     documents, cited, held = _citation_graph(records)
-    first_holders = _holders(held)
-    in_use = lookup(held, cited.select("key").distinct(), ["key"], "left_semi")
-    spokes = lookup(cited.unionByName(in_use), first_holders, ["key"]).select(DOCUMENT, "holder")
+    spokes = lookup(cited.unionByName(held), _holders(held), ["key"]).select(DOCUMENT, "holder")
     members = materialize(
         with_component(documents.select(DOCUMENT, "recorded_filed"), DOCUMENT, spokes)
     )
@@ -204,11 +199,20 @@ def _holders(held: DataFrame) -> DataFrame:
     return held.groupBy("key").agg(F.count("*").alias("holders"), F.min(DOCUMENT).alias("holder"))
 
 
+def _keys_in_use(
+    records: Records, citers: DataFrame, cited: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The keys that ``citers`` cite, and those of them that the master rows ``cited`` hold."""
+    citations = materialize(keys_cited(records, citers))
+    in_use = citations.select("key").distinct()
+    return citations, materialize(lookup(keys_held(records, cited), in_use, ["key"], "left_semi"))
+
+
 def _citation_graph(records: Records) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All documents, the keys they cite and the keys they hold."""
+    """All documents, the keys they cite, and who holds those keys."""
     identifying = {name for columns in _methods(records).values() for name in columns}
     documents = materialize(records.documents().select(*sorted(identifying), "recorded_filed"))
-    return documents, keys_cited(records, documents.select(DOCUMENT)), keys_held(records, documents)
+    return documents, *_keys_in_use(records, documents.select(DOCUMENT), documents)
 
 
 @job
