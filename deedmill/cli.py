@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args
 
@@ -16,11 +16,11 @@ from deedmill.sources.locations import Location
 from deedmill.sources.store import Output, StoredTable
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser whose subcommands and options follow from the jobs' signatures."""
-    parser = argparse.ArgumentParser(prog="deedmill", description="Land-record jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="deedmill", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -33,9 +33,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one job, and show the start of its result or store all of it."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Job] | None = None,
+) -> None:
+    """Run one of ``jobs``, by default the land-record ones, and show or store its result."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, destination, file_format = (options.pop(name) for name in ("job", "save", "format"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("deedmill").setLevel(logging.INFO)

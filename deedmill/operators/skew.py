@@ -58,7 +58,7 @@ def fan_out(
     keys = list(keys)
     if hot is None:
         return parents.join(children, keys, "left")
-    ways = min(_shuffle_partitions(parents), MAX_SALTS)
+    ways = min(shuffle_partitions(parents), MAX_SALTS)
     # Dealing by position parts even exact copies. A retried task could deal differently, so the
     # outcome is fixed on disk before anything is shuffled by it.
     position = F.monotonically_increasing_id()
@@ -77,8 +77,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution merges partitions by their bytes, which misjudges such work; it leaves an
     explicit number of partitions alone.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session has been told suits its data."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
