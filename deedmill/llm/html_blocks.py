@@ -17,7 +17,7 @@ def _names(names: str) -> frozenset[str]:
 
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 RUNNING_TEXT = _names("p li dt dd pre blockquote figcaption caption td th address")
-_CONTAINERS = _names("html body div section article main center details fieldset")
+_CONTAINERS = _names("html body div section article main center details fieldset td th")
 _FURNITURE_TAGS = _names("nav header footer aside form menu dialog")
 _GROUPING_TAGS = _names("ul ol dl table tr figure summary hr")
 _BLOCK_TAGS = HEADINGS | RUNNING_TEXT | _CONTAINERS | _FURNITURE_TAGS | _GROUPING_TAGS
