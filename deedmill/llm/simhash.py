@@ -102,10 +102,13 @@ def close_pairs(
     if not 0 <= max_distance < BITS:
         raise ValueError(f"the distance must be from 0 to {BITS - 1} bits")
     segments, width = max_distance // 2 + 1, BITS
-    rows = (
-        fingerprints.select("fingerprint")
-        .distinct()
-        .select("fingerprint", F.lit(0).alias("bucket"), F.col("fingerprint").alias("rest"))
+    rows = fingerprints.select("fingerprint").distinct().withColumns(
+        {
+            "bucket": F.lit(0),
+            "rest": F.col("fingerprint"),
+            "budget": F.lit(max_distance),
+            "side": F.lit(None).cast("byte"),
+        }
     )
     pairs = []
     while True:
@@ -119,7 +122,7 @@ def close_pairs(
         pairs.append(_verified(members.where(~crowded), max_distance))
         if not in_crowds:
             return union_all(pairs)
-        rows = members.where(crowded).select("fingerprint", "bucket", "rest")
+        rows = members.where(crowded).select(rows.columns)
 
 
 def _groups(
@@ -141,18 +144,31 @@ def _identity(key: str, text: str) -> Column:
     return F.struct(F.col(key).alias("id"), digest.alias("digest")).alias("identity")
 
 
-def _variants(rows: DataFrame, width: int, segments: int) -> DataFrame:
-    """Enter each row in one new bucket per bit of ``rest``, the ``width`` bits not yet matched."""
-    wildcards = F.array(*_wildcards(width, segments))
+def _variants(rows: DataFrame, width: int, most_segments: int) -> DataFrame:
+    """Enter each row in one new bucket per bit of ``rest``, the ``width`` bits not yet matched.
+
+    Rows with an equal segment would share all its variants, so they meet in the first only. Any
+    other variant is for rows that do differ in the wildcard bit: that uses up one bit of their
+    ``budget``, and puts them on opposite ``side``s of the bucket and of all that are cut from it.
+    """
+    wildcards = F.array(*_wildcards(width, most_segments))
+    for segments in range(most_segments - 1, 0, -1) if width < BITS else ():
+        fewer = F.array(*_wildcards(width, segments))
+        wildcards = F.when(F.col("budget") < 2 * segments, fewer).otherwise(wildcards)
+
     rest = F.col("rest")
+    differing_bit = F.when(~F.col("is_first"), F.getbit(rest, F.col("position")))
+    side = F.coalesce("side", differing_bit)
+    signature = ["position", rest.bitwiseAND(F.col("fixed")), differing_bit.bitwiseXOR(side)]
     closed_up = F.call_function("shiftrightunsigned", rest.bitwiseAND(F.col("above")), "length")
-    return rows.select("*", F.inline(wildcards)).select(
+    variants = rows.select("*", F.inline(wildcards)).select(
         "fingerprint",
-        F.xxhash64("bucket", "position", rest.bitwiseAND(F.col("fixed"))).alias("bucket"),
+        F.xxhash64("bucket", *signature).alias("bucket"),
         rest.bitwiseAND(F.col("below")).bitwiseOR(closed_up).alias("rest"),
-        F.getbit(rest, F.col("position")).alias("wild_bit"),
-        "is_first",
+        (F.col("budget") - differing_bit.isNotNull().cast("int")).alias("budget"),
+        side.alias("side"),
     )
+    return variants.where(F.col("budget") >= 0)
 
 
 def _wildcards(width: int, segments: int) -> Iterator[Column]:
@@ -175,17 +191,14 @@ def _mask(bits: int) -> Column:
 
 def _promising_buckets(variants: DataFrame) -> DataFrame:
     """The buckets that have a pair to verify, and their sizes."""
-    sizes = variants.groupBy("bucket").agg(
-        F.count("*").alias("members"),
-        (F.max("is_first") | (F.min("wild_bit") != F.max("wild_bit"))).alias("has_pairs"),
-    )
-    return sizes.where((F.col("members") > 1) & F.col("has_pairs")).drop("has_pairs")
+    has_pairs = F.bool_or(F.col("side").isNull()) | (F.min("side") != F.max("side"))
+    sizes = variants.groupBy("bucket").agg(F.count("*").alias("members"), has_pairs.alias("pairs"))
+    return sizes.where((F.col("members") > 1) & F.col("pairs")).drop("pairs")
 
 
 def _verified(members: DataFrame, max_distance: int) -> DataFrame:
     a, b = F.col("a.fingerprint"), F.col("b.fingerprint")
-    # Fingerprints with an equal segment share all its variants, and are paired in the first only.
-    meet_here = F.col("a.is_first") | (F.col("a.wild_bit") != F.col("b.wild_bit"))
+    meet_here = F.col("a.side").isNull() | (F.col("a.side") != F.col("b.side"))
     close = (a < b) & meet_here & (F.bit_count(a.bitwiseXOR(b)) <= max_distance)
     pairs = members.alias("a").join(members.alias("b"), "bucket").where(close)
     return pairs.select(a.alias("a"), b.alias("b"))
