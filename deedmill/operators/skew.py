@@ -1,18 +1,25 @@
 """Finding hot keys, and joins that stay parallel in spite of them."""
 
+import logging
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedmill.operators.frames import first_per_group, union_all
 from deedmill.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 HOT_KEY_SETTING = "spark.deedmill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 # A key outside the thousand largest holds under a thousandth of its table.
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 1_000
+_SALTS_PER_PARTITION = 8
 _PROBE_HITS = 100
 
 
@@ -23,13 +30,44 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) ->
     sample of the key columns. The answer only decides how work is spread: operators give the same
     result whichever keys it names.
     """
-    limit = limit or int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    limit = limit or hot_key_rows(rows)
     fraction = min(1.0, _PROBE_HITS / limit)
-    fingerprint = F.xxhash64(*keys)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(fingerprint.alias("key")).count()
-    hot = sizes.where(F.col("count") >= limit * fraction).orderBy(F.desc("count"))
-    found = [row.key for row in hot.take(MAX_HOT_KEYS)]
-    return fingerprint.isin(found) if found else None
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    sizes = sample.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("size"))
+    return _among_largest(sizes, keys, limit * fraction)
+
+
+def multiplying_keys(
+    tables: Sequence[DataFrame], keys: Sequence[str], limit: int | None = None
+) -> Column | None:
+    """Like ``hot_keys``, for a join of ``tables``: a key is judged by the rows it would yield.
+
+    That is the product of its rows in each table. A few hundred in each are enough, which neither a
+    sample nor adaptive execution would notice, so the keys are counted exactly.
+    """
+    tagged = union_all(
+        rows.select(F.xxhash64(*keys).alias("key"), F.lit(number).alias("table"))
+        for number, rows in enumerate(tables)
+    )
+    product = math.prod(
+        F.greatest(F.count_if(F.col("table") == number).cast("double"), F.lit(1.0))
+        for number in range(len(tables))
+    )
+    sizes = tagged.groupBy("key").agg(product.alias("size"))
+    return _among_largest(sizes, keys, limit or hot_key_rows(tagged))
+
+
+def hot_key_rows(rows: DataFrame) -> int:
+    """The number of rows from which the session wants a key split."""
+    return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def _among_largest(sizes: DataFrame, keys: Sequence[str], limit: float) -> Column | None:
+    hot = sizes.where(F.col("size") >= limit).orderBy(F.desc("size"))
+    found = [row.key for row in hot.take(MAX_HOT_KEYS + 1)]
+    if len(found) > MAX_HOT_KEYS:
+        log.warning("over %d values of %s are hot; only the largest are split", MAX_HOT_KEYS, keys)
+    return F.xxhash64(*keys).isin(found[:MAX_HOT_KEYS]) if found else None
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -47,31 +85,65 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def fan_out(
-    parents: DataFrame, children: DataFrame, keys: Sequence[str], hot: Column | None
+    parents: DataFrame,
+    children: Sequence[DataFrame],
+    keys: Sequence[str],
+    hot: Column | None,
+    how: str = "left",
 ) -> DataFrame:
-    """Left-join ``parents`` to their ``children``, salting the keys that ``hot`` picks.
+    """Join ``parents`` to each table of ``children``, salting the keys that ``hot`` picks.
 
-    Spark cannot split the right side of a left join by itself. The children of hot keys are dealt
-    over many salts, and a parent is copied to each salt that holds a child of its own, so there are
-    never more copies than result rows. Other keys are joined plainly.
+    ``how`` is ``left`` or ``inner``. Other keys are joined plainly, with one shuffle per table.
     """
-    keys = list(keys)
+    tables = [parents, *children]
     if hot is None:
-        return parents.join(children, keys, "left")
-    ways = min(shuffle_partitions(parents), MAX_SALTS)
+        return join_all(tables, keys, how)
+    ordinary = join_all([rows.where(~hot) for rows in tables], keys, how)
+    return ordinary.unionByName(join_salted([rows.where(hot) for rows in tables], keys, how))
+
+
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Each side is read twice."""
+    return fan_out(left, [right], keys, multiplying_keys([left, right], keys), "inner")
+
+
+def join_all(tables: Sequence[DataFrame], keys: Sequence[str], how: str) -> DataFrame:
+    """Join the first table to each of the others in turn."""
+    return reduce(lambda joined, rows: joined.join(rows, list(keys), how), tables)
+
+
+def join_salted(tables: Sequence[DataFrame], keys: Sequence[str], how: str) -> DataFrame:
+    """``join_all`` for tables that hold hot keys only, with each key's result spread over tasks.
+
+    For each key, the rows of the table that has most are dealt over many salts. Those of the other
+    tables are copied to each salt in use, so there are never more copies than result rows.
+    """
+    ways = min(_SALTS_PER_PARTITION * shuffle_partitions(tables[0]), MAX_SALTS)
     # Dealing by position parts even exact copies. A retried task could deal differently, so the
     # outcome is fixed on disk before anything is shuffled by it.
-    position = F.monotonically_increasing_id()
-    dealt = materialize(children.where(hot).withColumn("_salt", (position % ways).cast("int")))
-    salted = children.where(~hot).withColumn("_salt", F.lit(0)).unionByName(dealt)
+    salt = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(ways))
+    dealt = [
+        materialize(rows.withColumns({"_key": F.struct(*keys), "_salt": salt})) for rows in tables
+    ]
+    shares = union_all(
+        rows.groupBy("_key")
+        .agg(F.count("*").alias("_rows"), F.collect_set("_salt").alias("_salts"))
+        .withColumn("_largest", F.lit(number))
+        for number, rows in enumerate(dealt)
+    )
+    # At most MAX_HOT_KEYS rows of MAX_SALTS numbers are broadcast.
+    largest = materialize(first_per_group(shares, ["_key"], [F.desc("_rows"), "_largest"]))
+
+    def placed(number: int, rows: DataFrame) -> DataFrame:
+        salts = F.when(F.col("_largest") == number, F.array("_salt")).otherwise(F.col("_salts"))
+        copied = rows.join(F.broadcast(largest), "_key").withColumn("_salt", F.explode(salts))
+        return spread(copied.drop(*largest.columns), *keys, "_salt")
 
-    # At most MAX_HOT_KEYS times MAX_SALTS rows are broadcast.
-    occupied = F.broadcast(dealt.select(*keys, "_salt").distinct())
-    copied = parents.join(occupied, keys, "left").fillna({"_salt": 0})
-    return copied.join(salted, [*keys, "_salt"], "left").drop("_salt")
+    salted = [placed(number, rows) for number, rows in enumerate(dealt)]
+    return join_all(salted, [*keys, "_salt"], how).drop("_salt")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Partition rows by key over all shuffle partitions, ahead of work that is heavy per row.
 
     Adaptive execution merges partitions by their bytes, which misjudges such work; it leaves an

@@ -1,13 +1,13 @@
 """Choosing the newest version of each document.
 
 A corrected document is delivered again under a later ``good_through_date`` and its old rows stay.
-None of these functions gathers a document's rows in one task: versions are found by aggregation,
-and rows are matched to them by a join that Spark can split.
+A huge document's rows are never gathered in one task: versions are found by aggregation, and rows
+are matched to them by a join that Spark can split.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedmill.operators.frames import first_per_group
@@ -22,23 +22,24 @@ def newest_versions(
 
 
 def current_rows(
-    rows: DataFrame,
-    keys: Sequence[str] = (DOCUMENT,),
-    version: str = VERSION,
-    hot: Column | None = None,
+    rows: DataFrame, keys: Sequence[str] = (DOCUMENT,), version: str = VERSION
 ) -> DataFrame:
     """All rows at their key's greatest version, ties and repeats included.
 
-    Rows with a null key or version belong to no version and are left out. A caller that has asked
-    ``hot_keys`` can pass its answer, which names a bounded number of keys. Their versions are then
-    broadcast, and their rows not shuffled at all.
+    Rows with a null key or version belong to no version and are left out.
     """
-    on = [*keys, version]
     newest = newest_versions(rows, keys, version)
-    if hot is None:
-        return rows.join(newest, on, "left_semi").select(*rows.columns)
-    in_place = rows.where(hot).join(F.broadcast(newest.where(hot)), on, "left_semi")
-    return current_rows(rows.where(~hot), keys, version).unionByName(in_place)
+    return rows.join(newest, [*keys, version], "left_semi").select(*rows.columns)
+
+
+def current_rows_of_small(rows: DataFrame) -> DataFrame:
+    """``current_rows`` for documents that are known to be small, in one scan.
+
+    Its one shuffle is by document id, so a join on the id that follows needs no other.
+    """
+    newest = F.max(VERSION).over(Window.partitionBy(DOCUMENT))
+    marked = rows.where(F.col(DOCUMENT).isNotNull()).withColumn("_newest", newest)
+    return marked.where(F.col(VERSION) == F.col("_newest")).drop("_newest")
 
 
 def current_rows_of(rows: DataFrame, documents: DataFrame) -> DataFrame:

@@ -38,4 +38,6 @@ WITH kept AS (
 SELECT table_name, layer, count(source) AS row_count,
        if(starts_with(table_name, 'code_'), NULL, count(DISTINCT document_id)) AS documents
 FROM expected LEFT JOIN stored ON source = table_name
+WHERE EXISTS (FROM catalog_dates WHERE catalog_modified IS NOT NULL
+                                   AND fetched_on = (SELECT max(fetched_on) FROM export_lines))
 GROUP BY table_name, layer

@@ -59,5 +59,5 @@ def quarantine_lines(
 @job
 def recover_quoted_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the parties of the newest exports that cleaning drops for a quote in a field."""
-    lines = read_landing(spark, data_dir).newest("real/parties.csv", "personal/parties.csv")
+    lines = read_landing(spark, data_dir).newest(r"(real|personal)/parties\.csv")
     return recover_quoted_lines(lines, PARTIES)

@@ -4,7 +4,8 @@ WITH lots AS (
         PARTITION BY release, borocode, block, lot ORDER BY file_name, line_no) = 1
 ), steps AS (
     SELECT release AS old_release, lead(release) OVER (ORDER BY release) AS new_release
-    FROM (SELECT DISTINCT release FROM tax_roll_lines) QUALIFY new_release IS NOT NULL
+    FROM (SELECT DISTINCT release FROM tax_roll_lines WHERE release <> '')
+    QUALIFY new_release IS NOT NULL
 )
 SELECT old_release, new_release, borocode, block, lot,
        CASE WHEN a.release IS NULL THEN 'added' WHEN b.release IS NULL THEN 'removed'

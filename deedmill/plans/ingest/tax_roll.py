@@ -3,6 +3,8 @@
 Its files are sound CSV and are not cleaned. Their columns change from release to release.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -15,9 +17,10 @@ from deedmill.plans.ingest.loading import load_table
 from deedmill.sources.landing import is_header, read_landing
 from deedmill.sources.schemas import RETIRED_TAX_LOT_COLUMNS, TAX_LOT, TAX_LOTS
 from deedmill.sources.scratch import output_folder
-from deedmill.sources.store import StoredTable
+from deedmill.sources.store import Layout, StoredTable
 
 FOLDER = "tax_lots"
+RELEASE_FILES = rf"{FOLDER}/[^_/]+_[^/]+\.csv"
 TRACKED_COLUMNS = ("ownername", "unitsres", "assesstot")
 
 _COLUMN_TYPES = {field.name: field.dataType for field in [*TAX_LOTS, *RETIRED_TAX_LOT_COLUMNS]}
@@ -102,7 +105,7 @@ def load_tax_lots(
     No bad line is tolerated. Returns the main columns of the stored rows, or no rows on failure.
     """
     output = output_folder(spark, output_dir)
-    lines = read_landing(spark, data_dir).newest(f"{FOLDER}/{release}_")
+    lines = read_landing(spark, data_dir).newest(f"{FOLDER}/{re.escape(release)}_.*")
     table = StoredTable(output / "tax_lots")
     loaded = no_rows(spark, TAX_LOTS)
     if not lines.isEmpty():
@@ -123,9 +126,9 @@ def union_tax_lot_releases(
 
     Returns each lot's origin, its main figures and the columns that differ most between releases.
     """
-    releases = read_releases(read_landing(spark, data_dir).newest(f"{FOLDER}/"))
+    releases = read_releases(read_landing(spark, data_dir).newest(RELEASE_FILES))
     table = StoredTable(output_folder(spark, output_dir) / "tax_lot_releases")
-    return table.replace(releases, partition_by=["release"]).select(
+    return table.replace(releases, layout=Layout({"release": "release"})).select(
         *("release", "file_name", "line_no", *TAX_LOT, "ownername", "zonedist3", "unitsres"),
         *("assesstot", "ct2000", "ct2010", "maxallwfar", "residfar"),
     )
@@ -135,5 +138,5 @@ def union_tax_lot_releases(
 def tax_lot_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track lots that appear, vanish, or change owner, homes or value between releases."""
     landing = read_landing(spark, data_dir)
-    releases = {release_of(name) for names in landing.fetches([FOLDER]).values() for name in names}
-    return compare_releases(read_releases(landing.newest(f"{FOLDER}/")), sorted(releases))
+    releases = {release_of(name) for name in landing.file_names(RELEASE_FILES)}
+    return compare_releases(read_releases(landing.newest(RELEASE_FILES)), sorted(releases))

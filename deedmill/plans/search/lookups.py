@@ -14,15 +14,23 @@ from pyspark.sql import functions as F
 from deedmill.functions.dates import midnight, timestamp_text
 from deedmill.functions.text import is_filled
 from deedmill.jobs import job
+from deedmill.operators.frames import report
 from deedmill.operators.versions import newest_versions
-from deedmill.plans.warehouse.flat import flatten
+from deedmill.plans.warehouse.flat import (
+    ADDRESS_INDEX,
+    SEARCH_LAYOUT,
+    flatten,
+    role_name,
+    with_type_names,
+)
 from deedmill.sources.csv_files import write_csv
+from deedmill.sources.locations import Location
 from deedmill.sources.records import DEEDS, GRANTEE, MORTGAGE, Records
 from deedmill.sources.schemas import DOCUMENT, LOT, VERSION
 from deedmill.sources.scratch import materialize, output_folder
-from deedmill.sources.store import Output
+from deedmill.sources.store import Output, StoredTable
 from deedmill.sources.tables import (
-    has_table,
+    is_up_to_date,
     read_code_lists,
     read_history,
     read_records,
@@ -37,29 +45,98 @@ EXAMPLE_NAME = "VELMORRA"
 
 OWNER_LINKS = ("name", "address_1", "address_2")
 
+_SEPARATOR = "|"
+# An address with documents on more days than this is sought by type and decade alone.
+_MAX_DAYS_LISTED = 1_000
+
 
 @dataclass(frozen=True)
 class FlatSource:
     """The real flat rows of a data folder.
 
-    A folder that a refresh maintains has them stored, and a search is one filtered scan. In any
-    other folder a search first finds the documents that could match, and flattens only those.
+    A folder that a refresh maintains has them stored by type and period, and a search reads only
+    the parts that could match. Where they are not stored, or are out of date, a search first finds
+    the documents that could match, and flattens only those.
     """
 
     spark: SparkSession
     data_dir: str
 
+    def at_address(self, here: Column) -> DataFrame:
+        """The rows that meet a condition on ``street_name`` and ``street_number``."""
+        if not self._is_stored:
+            return self._flattened(self._records.legals.where(here)).where(here)
+        if not is_up_to_date(self.spark, self.data_dir, ADDRESS_INDEX):
+            return self._stored().where(here)
+        entries = read_table(self.spark, self.data_dir, ADDRESS_INDEX).where(here)
+        times = entries.select(F.col("recorded_filed").cast("string")).distinct()
+        days = [F.lit(time).cast("timestamp_ntz") for (time,) in times.take(_MAX_DAYS_LISTED)]
+        if len(days) < _MAX_DAYS_LISTED:
+            here &= F.col("recorded_filed").isin(days)
+        return self._stored(like=entries).where(here)
+
+    def naming(self, doc_type: str, first_day: date, last_day: date, name: str) -> DataFrame:
+        """All rows of those documents of a type and period whose parties could include ``name``.
+
+        A term may span several entries of a list of parties, but each of its parts lies within one.
+        """
+        wanted = recorded_as(doc_type, first_day, last_day)
+        could_match = _party_entry().contains(max(name.split(_SEPARATOR), key=len))
+        if self._is_stored:
+            years = range(first_day.year, last_day.year + 1)
+            examples = [(doc_type, date(year, 1, 1)) for year in years]
+            like = report(self.spark, examples, "doc_type string, recorded_filed date")
+            flat = self._stored(like).where(wanted)
+            return flat.join(flat.where(could_match).select(DOCUMENT), DOCUMENT, "left_semi")
+        documents = self._records.master.where(wanted).select(DOCUMENT, "doc_type").distinct()
+        typed = with_type_names(documents, read_code_lists(self.spark, self.data_dir))
+        parties = self._records.parties.join(typed, DOCUMENT)
+        candidates = parties.withColumn("party_type_string", role_name()).where(could_match)
+        return self._flattened(candidates).where(wanted)
+
+    def buyers_at(self, street_pattern: str, street_number: str, borough: int) -> DataFrame:
+        """What the function ``buyers_at`` finds, possibly with repeats."""
+        if not self._is_stored:
+            return buyers_at(self._records, street_pattern, street_number, borough)
+        lots = lots_at(self._records, street_pattern, street_number, borough)
+        return self.deeds(F.col("party_type") == GRANTEE).join(lots, LOT, "left_semi")
+
+    def deeds(self, party: Column) -> DataFrame:
+        """The rows of deeds that meet a condition on the party's columns."""
+        if self._is_stored:
+            flat = self._table.read(folders=F.col("type_class") == "deed")
+        else:
+            flat = self._flattened(self._records.parties.where(party))
+        return flat.where(party & F.col("doc_type").isin(*DEEDS))
+
     @cached_property
-    def records(self) -> Records:
+    def _records(self) -> Records:
         return read_history(self.spark, self.data_dir)
 
-    def covering(self, documents: DataFrame) -> DataFrame:
-        """Flat rows among which are all rows of the documents whose ids occur in ``documents``."""
-        if has_table(self.spark, self.data_dir, "real_flat"):
-            return read_table(self.spark, self.data_dir, "real_flat")
+    @cached_property
+    def _table(self) -> StoredTable:
+        return StoredTable(Location(self.spark, self.data_dir) / "real_flat")
+
+    @cached_property
+    def _is_stored(self) -> bool:
+        return self._table.exists() and is_up_to_date(self.spark, self.data_dir, "real_flat")
+
+    def _stored(self, like: DataFrame | None = None) -> DataFrame:
+        """The stored rows; only from the folders that rows ``like`` the given ones would be in."""
+        if like is None:
+            return self._table.read()
+        levels = SEARCH_LAYOUT.folders
+        paths = like.select(F.concat_ws("/", *map(F.expr, levels.values()))).distinct().collect()
+        return self._table.read(folders=F.concat_ws("/", *levels).isin([path for (path,) in paths]))
+
+    def _flattened(self, documents: DataFrame) -> DataFrame:
         tax_lots = read_table(self.spark, self.data_dir, "tax_lots")
         code_lists = read_code_lists(self.spark, self.data_dir)
-        return flatten("real", self.records.only(documents), tax_lots, code_lists)
+        return flatten("real", self._records.only(documents), tax_lots, code_lists)
+
+
+def _party_entry() -> Column:
+    return F.concat("party_type_string", F.lit(":"), "name")
 
 
 def at_address(street_pattern: str, street_number: str) -> Column:
@@ -75,11 +152,10 @@ def recorded_as(doc_type: str, first_day: date, last_day: date) -> Column:
 
 def documents_naming(flat: DataFrame, name: str) -> DataFrame:
     """One row per document and map point whose list of ``role:name`` entries contains ``name``."""
-    party = F.concat("party_type_string", F.lit(":"), "name")
     points = flat.groupBy(F.col("pl_xcoord").alias("x"), F.col("pl_ycoord").alias("y"), DOCUMENT)
     listed = points.agg(
         F.min("doc_amount").alias("doc_amount"),
-        F.array_join(F.sort_array(F.collect_list(party)), "|").alias("name_concat"),
+        F.array_join(F.sort_array(F.collect_list(_party_entry())), _SEPARATOR).alias("name_concat"),
         F.min("doc_date").alias("time"),
         F.min("pl_unitsres").alias("res_units"),
     )
@@ -87,16 +163,21 @@ def documents_naming(flat: DataFrame, name: str) -> DataFrame:
     return named.withColumn("time", timestamp_text("time"))
 
 
-def buyers_at(records: Records, street_pattern: str, street_number: str, borough: int) -> DataFrame:
-    """The buyer rows of all deeds on the lots of an address.
+def lots_at(records: Records, street_pattern: str, street_number: str, borough: int) -> DataFrame:
+    """The lots of an address.
 
-    Every version of every document helps to find those lots, since an address that was corrected
-    away still names the lot it stood with.
+    Every version of every document helps to find them, since an address that was corrected away
+    still names the lot it stood with.
     """
     addressed = records.legals.where(
         at_address(street_pattern, street_number) & (F.col("borough") == borough)
     )
-    lots = materialize(addressed.select(LOT).distinct())
+    return materialize(addressed.select(LOT).distinct())
+
+
+def buyers_at(records: Records, street_pattern: str, street_number: str, borough: int) -> DataFrame:
+    """The buyer rows of all deeds on the lots of an address."""
+    lots = lots_at(records, street_pattern, street_number, borough)
     on_lots = records.legals.join(lots, LOT, "left_semi").select(DOCUMENT, VERSION).distinct()
     nearby = records.only(on_lots)
     still_on_lots = newest_versions(nearby.legals).join(on_lots, [DOCUMENT, VERSION]).drop(VERSION)
@@ -157,9 +238,8 @@ def street_lookup(
 
     All columns of the flat table are written as CSV; the main ones are returned.
     """
-    source = FlatSource(spark, data_dir)
     here = at_address(street_pattern, street_number)
-    found = materialize(source.covering(source.records.legals.where(here)).where(here))
+    found = materialize(FlatSource(spark, data_dir).at_address(here))
     ordered = found.orderBy(F.desc_nulls_last("doc_date"))
     write_csv(ordered, Output(output_folder(spark, output_dir) / "street_lookup.csv"))
     return ordered.select(
@@ -179,10 +259,8 @@ def document_search(
     name: str = EXAMPLE_NAME,
 ) -> DataFrame:
     """Find the documents of one type and period whose parties include a name."""
-    source = FlatSource(spark, data_dir)
-    wanted = recorded_as(doc_type, first_day, last_day)
-    flat = source.covering(source.records.master.where(wanted))
-    return documents_naming(flat.where(wanted), name)
+    flat = FlatSource(spark, data_dir).naming(doc_type, first_day, last_day, name)
+    return documents_naming(flat, name)
 
 
 @job
@@ -200,10 +278,9 @@ def deep_ownership(
     those firms together. The owner is one row, so its values become filters on the scan.
     """
     source = FlatSource(spark, data_dir)
-    buyers = buyers_at(source.records, street_pattern, street_number, borough)
+    buyers = source.buyers_at(street_pattern, street_number, borough)
     linked = linked_to(buyers.orderBy(newest_buyer_first()).first(), ignore_blank=ignore_blank)
-    flat = source.covering(source.records.parties.where(linked))
-    return flat.where(linked & F.col("doc_type").isin(*DEEDS)).select(
+    return source.deeds(linked).select(
         F.col("pl_xcoord").alias("x"),
         F.col("pl_ycoord").alias("y"),
         *(*LOT, "street_name", "street_number"),

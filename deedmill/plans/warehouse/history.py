@@ -3,6 +3,7 @@
 Copies are removed before any window, so a window holds one row per delivery of its document.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
@@ -13,8 +14,9 @@ from deedmill.functions.text import blank_as_null, is_filled
 from deedmill.jobs import job
 from deedmill.operators.frames import union_all
 from deedmill.operators.versions import summarise_current
+from deedmill.plans.warehouse.latest import VERSIONED_TABLES, read_versioned_table
 from deedmill.sources.records import Records
-from deedmill.sources.schemas import DOCUMENT, LOT, RECORD_GROUPS, VERSION
+from deedmill.sources.schemas import DOCUMENT, LOT, VERSION
 from deedmill.sources.scratch import output_folder
 from deedmill.sources.store import StoredTable
 from deedmill.sources.tables import read_history, read_table
@@ -108,16 +110,32 @@ def summarise_as_of(records: Records, day: date) -> DataFrame:
     )
 
 
-def count_per_delivery(rows: DataFrame) -> DataFrame:
-    """Per ``table_name`` and delivery, its rows and its new and redelivered documents."""
+def count_per_delivery(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and delivery, its rows and its new and redelivered documents.
+
+    A delivery that reached only other tables stands with zeros.
+    """
+    rows = union_all(
+        table.select(F.lit(name).alias("table_name"), DOCUMENT, VERSION)
+        for name, table in tables.items()
+    )
     versions = rows.groupBy("table_name", DOCUMENT, VERSION).count()
     first = F.min(VERSION).over(Window.partitionBy("table_name", DOCUMENT))
     marked = versions.withColumn("is_new", F.col(VERSION) == first)
-    return marked.groupBy("table_name", VERSION).agg(
+    figures = F.struct(
         F.sum("count").alias("row_count"),
         F.count_if("is_new").alias("new_documents"),
         F.count_if(~F.col("is_new")).alias("redelivered_documents"),
     )
+    deliveries = (
+        marked.groupBy("table_name", VERSION)
+        .agg(figures.alias("figures"))
+        .groupBy(VERSION)
+        .agg(F.map_from_entries(F.collect_list(F.struct("table_name", "figures"))).alias("seen"))
+    )
+    complete = deliveries.withColumn("table_name", F.explode(F.lit(list(tables))))
+    found = complete.withColumn("figures", F.try_element_at("seen", "table_name"))
+    return found.select("table_name", VERSION, "figures.*").fillna(0)
 
 
 def _deliveries() -> WindowSpec:
@@ -151,12 +169,8 @@ def party_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size up each delivery of each table, so that a short or wholly repeated one stands out."""
-    rows = union_all(
-        table.select(F.lit(f"{group}_{base}").alias("table_name"), DOCUMENT, VERSION)
-        for group in RECORD_GROUPS
-        for base, table in read_history(spark, data_dir, group).tables.items()
-    )
-    return count_per_delivery(rows)
+    tables = {name: read_versioned_table(spark, data_dir, name) for name in VERSIONED_TABLES}
+    return count_per_delivery(tables)
 
 
 @job

@@ -11,17 +11,20 @@ from datetime import date
 from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deedmill.operators.skew import spread
 from deedmill.sources.locations import Location
 from deedmill.sources.schemas import RECORD_GROUPS
+from deedmill.sources.scratch import materialize
 from deedmill.sources.tables import read_table
 
 EXPORT_GROUPS = (*RECORD_GROUPS, "code")
 HEADER_LINE = 1
 
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_LINES_PER_PART = 100_000
 
 
 def in_groups(groups: Iterable[str]) -> Column:
@@ -57,9 +60,13 @@ class Landing:
         """The lines of one file as fetched on one day."""
         return self.lines.where((F.col("fetched_on") == day) & (F.col("file_name") == file_name))
 
-    def newest(self, *prefixes: str) -> DataFrame:
-        """The lines of the files whose names start as given, each from its own newest fetch."""
-        days = {name: day for day, name in self._listing if name.startswith(prefixes)}
+    def file_names(self, pattern: str) -> dict[str, date]:
+        """The files whose whole name matches a regular expression, and the newest day of each."""
+        return {name: day for day, name in self._listing if re.fullmatch(pattern, name, re.DOTALL)}
+
+    def newest(self, pattern: str) -> DataFrame:
+        """The lines of the files whose whole name matches, each from its own newest fetch."""
+        days = self.file_names(pattern)
         wanted = F.lit(False)
         for day in sorted(set(days.values())):
             names = [name for name in days if days[name] == day]
@@ -72,31 +79,36 @@ def read_landing(spark: SparkSession, data_dir: str) -> Landing:
     return Landing(read_table(spark, data_dir, "landed_lines"))
 
 
-def read_fetched_files(spark: SparkSession, fetch_dir: str, since: date = date.min) -> DataFrame:
-    """Read ``fetch_dir/YYYY-MM-DD/<file_name>``, plain or gzipped, from the day ``since`` on.
+def fetched_days(fetches: Location) -> list[date]:
+    """The days for which a folder of fetched files has a subfolder ``YYYY-MM-DD``."""
+    return [date.fromisoformat(name) for name in fetches.names() if re.fullmatch(_DAY, name)]
+
 
-    Plain files are read in parallel splits. A split cannot know how many lines precede it, so it
-    numbers its own from a base that grows with its byte offset: the numbers have gaps, but they
-    start at 1 and keep the file's order.
+def read_fetched_files(fetches: Location, day: date) -> DataFrame:
+    """The ``file_name``, ``line_no`` and ``line_text`` of one day's files, plain or gzipped.
+
+    Each file is decoded once: a plain one in parallel splits, a gzipped one by the one task that
+    gzip allows. Lines are then numbered from 1 by the lengths of the splits before theirs, and
+    dealt out in runs, so that all later work on a large file is spread.
     """
-    root = Location(spark, fetch_dir)
-    days = [name for name in root.names() if re.fullmatch(_DAY, name) and name >= str(since)]
-    if not days:
-        raise FileNotFoundError(f"{fetch_dir} has no folder of fetched files to read")
-    files = spark.read.text([(root / day).path for day in days], recursiveFileLookup=True)
+    files = fetches.spark.read.text((fetches / str(day)).path, recursiveFileLookup=True)
     split = ["file_path", "file_block_start"]
-    lines = files.select(
-        *(F.col("_metadata")[name].alias(name) for name in split),
-        F.monotonically_increasing_id().alias("serial"),
-        "value",
+    lines = materialize(
+        files.select(
+            *(F.col("_metadata")[name].alias(name) for name in split),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    below_day = F.regexp_extract("file_path", rf".*/{day}/(.+?)(?:\.gz)?$", 1)
+    file_name = F.url_decode(F.replace(below_day, F.lit("+"), F.lit("%2B")))
+    lines_so_far = F.sum("lines").over(Window.partitionBy(file_name).orderBy(split))
+    shifts = (
+        lines.groupBy(split)
+        .agg(F.max("serial").alias("last_serial"), F.count("*").alias("lines"))
+        .withColumns({"file_name": file_name, "shift": lines_so_far - F.col("last_serial")})
     )
-    starts = lines.groupBy(*split).agg(F.min("serial").alias("first_serial"))
-    path = rf".*/({_DAY})/(.+?)(?:\.gz)?$"
-    # A split of n bytes starts at most n + 1 lines, so twice the offset is a safe base.
-    line_no = 2 * F.col("file_block_start") + F.col("serial") - F.col("first_serial") + HEADER_LINE
-    return lines.join(starts, split).select(
-        F.regexp_extract("file_path", path, 2).alias("file_name"),
-        F.regexp_extract("file_path", path, 1).cast("date").alias("fetched_on"),
-        line_no.alias("line_no"),
-        F.col("value").alias("line_text"),
+    numbered = lines.join(materialize(shifts), split).select(
+        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
+    return spread(numbered, "file_name", F.floor(F.col("line_no") / _LINES_PER_PART))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,6 +20,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -33,6 +38,28 @@ class Location:
         """Create an empty file here, and any missing folders above it."""
         self._file_system.create(self._hadoop_path, False).close()
 
+    def qualified(self) -> str:
+        """This path with its file system, as a session with other defaults would need it."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
+    def signature(self) -> str:
+        """A text that changes when this file, or the set of files in this folder, does."""
+        contents = self._file_system.getContentSummary(self._hadoop_path)
+        changed = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+        return f"{contents.getFileCount()} files, {contents.getLength()} bytes, at {changed}"
+
+    def read_text(self) -> str:
+        """The contents of a small file."""
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file here, which no reader sees before it is whole."""
+        draft = Location(self.spark, f"{self.path}.draft")
+        with closing(self._file_system.create(draft._hadoop_path, False)) as stream:
+            stream.write(text.encode())
+        draft.move_to(self)
+
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. An existing target is never replaced."""
         if target.exists():
@@ -41,15 +68,13 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def create_temporary(self) -> Callable[[], None]:
-        """Create a new folder here that is removed when the application ends.
+    def reserve(self) -> Callable[[], None]:
+        """Make sure that nothing is here yet, and return a function that removes what is put here.
 
-        Returns a function that removes it sooner. This class can remove nothing else.
+        This class can remove nothing else.
         """
         if self.exists():
             raise FileExistsError(self.path)
-        self._file_system.mkdirs(self._hadoop_path)
-        self._file_system.deleteOnExit(self._hadoop_path)
 
         def remove() -> None:
             self._file_system.delete(self._hadoop_path, True)
@@ -57,6 +82,16 @@ class Location:
 
         return remove
 
+    def create_temporary(self) -> Callable[[], None]:
+        """Create a new folder here that is removed when the application ends.
+
+        Returns a function that removes it sooner.
+        """
+        remove = self.reserve()
+        self._file_system.mkdirs(self._hadoop_path)
+        self._file_system.deleteOnExit(self._hadoop_path)
+        return remove
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.functions.text import is_filled
@@ -60,11 +60,11 @@ class Records:
         """Apply the same change to all four tables."""
         return replace(self, **{name: change(rows) for name, rows in self.tables.items()})
 
-    def current(self, hot: Column | None = None) -> Records:
+    def current(self) -> Records:
         """The same tables without superseded versions; see ``current_rows``."""
         if self.is_current:
             return self
-        return replace(self.transform(lambda rows: current_rows(rows, hot=hot)), is_current=True)
+        return replace(self.transform(current_rows), is_current=True)
 
     def only(self, documents: DataFrame) -> Records:
         """All versions of the documents whose ids occur in ``documents``.

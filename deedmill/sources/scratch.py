@@ -3,7 +3,7 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -50,12 +50,38 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """
     folder = _new_scratch_folder(spark)
     remove = folder.create_temporary()
+    try:
+        with _writing_to(folder):
+            yield
+    finally:
+        remove()
+
+
+class Passes:
+    """The intermediate results of an iteration in which each pass supersedes the one before."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._remove_previous: Callable[[], None] = lambda: None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Once this block has written its results, those of the block before are removed."""
+        folder = Location(self._spark, scratch_path(self._spark))
+        remove = folder.reserve()
+        with _writing_to(folder):
+            yield
+        self._remove_previous()
+        self._remove_previous = remove
+
+
+@contextmanager
+def _writing_to(folder: Location) -> Iterator[None]:
     outer = _scoped_folder.set(folder)
     try:
         yield
     finally:
         _scoped_folder.reset(outer)
-        remove()
 
 
 def scratch_path(spark: SparkSession) -> str:

@@ -2,18 +2,21 @@
 
 Overwriting a folder in place leaves nothing readable if the job stops half way. Every write here
 goes to a new numbered subfolder instead, an *edition*, which counts only once its marker file
-exists. Nothing is deleted, since a running job may still read an old edition; ``obsolete`` lists
+exists. No finished edition is deleted, since a running job may still read it; ``obsolete`` lists
 those that no new reader will.
 """
 
+import json
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from itertools import takewhile
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
+from dataclasses import asdict, dataclass, field
+from functools import cached_property
+from typing import Any, ClassVar
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,8 +27,13 @@ from deedmill.sources.schemas import DOCUMENT
 
 FINISHED_MARKER = "_FINISHED"
 MAX_PATCHES = 8
+MAX_PATCHED_SHARE = 0.5
 
-_EDITION_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|patch)(?:-(?P<label>.*))?")
+_EDITION_NAME = r"(?P<number>\d+)-(?P<kind>full|patch)(?:-(?P<label>.*))?"
+
+
+class Withdrawn(Exception):
+    """Raised while an edition is being written, to drop it."""
 
 
 @dataclass(frozen=True)
@@ -33,22 +41,41 @@ class Edition:
     """One finished write. ``label`` says what it was made from, such as a data date."""
 
     folder: Location
+    number: int
     label: str
     is_patch: bool
 
+    @cached_property
+    def notes(self) -> dict[str, Any]:
+        """What the writer left in the marker."""
+        return json.loads((self.folder / FINISHED_MARKER).read_text() or "{}")
+
 
 @dataclass(frozen=True)
 class Output:
     """A folder of editions, in any file format."""
 
     folder: Location
+    edition_prefix: ClassVar[str] = ""
 
     def editions(self) -> Iterator[Edition]:
         """The finished editions, newest first."""
         for name in self._attempts():
             folder = self.folder / name.string
             if (folder / FINISHED_MARKER).exists():
-                yield Edition(folder, unquote(name["label"] or ""), name["kind"] == "patch")
+                label = unquote(name["label"] or "")
+                yield Edition(folder, int(name["number"]), label, name["kind"] == "patch")
+
+    def in_use(self) -> list[Edition]:
+        """The newest full edition and the later patches that were not merged, newest first."""
+        found, merged_from = [], None
+        for edition in self.editions():
+            if merged_from is None or edition.number < merged_from:
+                found.append(edition)
+                if not edition.is_patch:
+                    break
+                merged_from = edition.notes.get("merged_from")
+        return found
 
     def newest(self) -> Edition | None:
         return next(self.editions(), None)
@@ -62,77 +89,204 @@ class Output:
         return newest.label if newest else None
 
     def obsolete(self) -> list[Location]:
-        """The editions, finished or not, that are older than the newest full one."""
-        base = next((edition for edition in self.editions() if not edition.is_patch), None)
-        folders = [self.folder / name.string for name in self._attempts()]
-        return folders[folders.index(base.folder) + 1 :] if base else []
+        """The editions, finished or not, that a later one has replaced."""
+        used = [edition.number for edition in self.in_use()]
+        return [
+            self.folder / name.string
+            for name in self._attempts()
+            if int(name["number"]) < max(used, default=0) and int(name["number"]) not in used
+        ]
 
     @contextmanager
-    def new_edition(self, label: str = "", *, is_patch: bool = False) -> Iterator[Location]:
-        """Give an unused folder to write to, and publish it if the block ends without error."""
+    def new_edition(
+        self, label: str = "", *, is_patch: bool = False, notes: Mapping[str, Any] | None = None
+    ) -> Iterator[Location]:
+        """Give an unused folder to write to, and publish it if the block ends without error.
+
+        ``notes`` go into the marker as they stand when the block ends.
+        """
         number = max((int(name["number"]) for name in self._attempts()), default=0) + 1
         parts = [f"{number:06d}", "patch" if is_patch else "full", quote(label, safe="")]
-        folder = self.folder / "-".join(filter(None, parts))
-        yield folder
-        (folder / FINISHED_MARKER).touch()
+        folder = self.folder / (self.edition_prefix + "-".join(filter(None, parts)))
+        remove = folder.reserve()
+        try:
+            yield folder
+        except Withdrawn:
+            remove()
+            raise
+        (folder / FINISHED_MARKER).write_text(json.dumps(notes) if notes else "")
 
     def _attempts(self) -> list[re.Match]:
         """The names of all editions that were begun, newest first."""
-        names = filter(None, map(_EDITION_NAME.fullmatch, self.folder.names()))
+        pattern = re.compile(self.edition_prefix + _EDITION_NAME)
+        names = filter(None, map(pattern.fullmatch, self.folder.names()))
         return sorted(names, key=lambda name: -int(name["number"]))
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How the files of a table are arranged, so that a search can pass over most of them.
+
+    Attributes:
+        folders: The levels of subfolders, each a name and the SQL that gives its value. A level
+            that is no column of the table is text, and readers do not see it.
+        order: The columns by which each file is sorted, for Parquet's page statistics.
+    """
+
+    folders: Mapping[str, str] = field(default_factory=dict)
+    order: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class StoredTable(Output):
     """A Parquet table that can be replaced whole, or key by key. It has one writer at a time."""
 
     keys: Sequence[str] = (DOCUMENT,)
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The newest full edition, with the rows of later patches in place of their keys' own."""
-        reader = self.folder.spark.read
-        if schema:
-            reader = reader.schema(schema)
-        patches = []
-        for edition in self.editions():
-            rows = reader.parquet(edition.folder.path)
-            if not edition.is_patch:
-                return self._patched(rows, patches) if patches else rows
-            patches.append(rows)
-        raise FileNotFoundError(f"no table has been stored in {self.folder.path}")
+    def read(self, schema: StructType | None = None, folders: Column | None = None) -> DataFrame:
+        """The newest full edition, with the rows of later patches in place of their keys' own.
+
+        ``folders`` is a condition on the folders of the layout. It spares reading the others, but
+        is no filter: rows that do not meet it may still be returned.
+        """
+        if not (editions := self.in_use()):
+            raise FileNotFoundError(f"no table has been stored in {self.folder.path}")
+        *patches, full = editions
+        base = _rows_of(full, schema, folders)
+        if not (patches := [patch for patch in patches if patch.notes.get("rows") != 0]):
+            return base
+        changed = self._merged(patches, schema)
+        untouched = base.join(changed.select(*self.keys).distinct(), list(self.keys), "left_anti")
+        return untouched.unionByName(changed).select(*base.columns)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The stored rows, or none if the table was never written."""
         return self.read(schema) if self.exists() else no_rows(self.folder.spark, schema)
 
+    def as_sql(self) -> str:
+        """A query of the files that gives what ``read`` gives now, for use without this library."""
+        columns, keys = (
+            ", ".join(f"`{name}`" for name in names) for names in (self.read().columns, self.keys)
+        )
+        parts, newer = [], []
+        for edition in self.in_use():
+            files = f"parquet.`{edition.folder.qualified().replace('`', '``')}`"
+            unless_newer = f" ANTI JOIN ({' UNION '.join(newer)}) USING ({keys})" if newer else ""
+            parts.append(f"SELECT {columns} FROM {files}{unless_newer}")
+            newer.append(f"SELECT {keys} FROM {files}")
+        return " UNION ALL ".join(parts)
+
+    def revision(self) -> str:
+        """A token that changes whenever the rows do."""
+        newest = self.newest()
+        return newest.notes.get("revision", str(newest.number))
+
+    def sources(self) -> dict[str, str]:
+        """The revisions of the tables that this one was last derived from."""
+        return self.newest().notes.get("sources", {})
+
     def replace(
-        self, rows: DataFrame, *, label: str = "", partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        *,
+        label: str = "",
+        layout: Layout = Layout(),
+        sources: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        with self.new_edition(label) as folder:
-            rows.write.partitionBy(*partition_by).parquet(folder.path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+        self._write(rows, label, _new_revision(sources), layout=layout)
+        return self.read()
+
+    def replace_if(self, rows: DataFrame, is_acceptable: Callable[[], bool]) -> bool:
+        """Write ``rows``, and only if they then prove acceptable make them the whole table."""
+        return self._write(rows, "", _new_revision(None), wanted=lambda _: is_acceptable())
 
-    def upsert(self, rows: DataFrame, *, label: str = "") -> None:
+    def upsert(
+        self, rows: DataFrame, *, label: str = "", sources: Mapping[str, str] | None = None
+    ) -> None:
         """Replace all stored rows of the keys that occur in ``rows``.
 
-        Only ``rows`` are written, as a patch. Beyond ``MAX_PATCHES`` of them the table is written
-        whole again, which keeps reading cheap.
+        Only ``rows`` are written, as a patch, and nothing is kept if there are none. Beyond
+        ``MAX_PATCHES``, the newest patches are merged with each other. The table is written whole
+        again only when its patches amount to ``MAX_PATCHED_SHARE`` of it, so that what is written,
+        and what old editions take up, follows the changes and not the size of the table.
         """
         if not self.exists():
-            self.replace(rows, label=label)
+            self.replace(rows, label=label, sources=sources)
+            return
+        notes = _new_revision(sources)
+        has_new_sources = notes["sources"] != self.sources()
+        if self._write(rows, label, notes, is_patch=True, wanted=lambda n: n or has_new_sources):
+            self._compact(rows.schema, label, notes)
+
+    def _compact(self, schema: StructType, label: str, notes: dict[str, Any]) -> None:
+        *patches, full = self.in_use()
+        if len(patches) <= MAX_PATCHES:
+            return
+        sizes = [patch.notes.get("rows", 0) for patch in patches]
+        if sum(sizes) >= MAX_PATCHED_SHARE * full.notes.get("rows", 0):
+            layout = Layout(**full.notes.get("layout", {}))
+            self._write(self.read(schema), label, notes, layout=layout)
             return
-        with self.new_edition(label, is_patch=True) as folder:
-            rows.write.parquet(folder.path)
-        patches = list(takewhile(lambda edition: edition.is_patch, self.editions()))
-        if len(patches) > MAX_PATCHES:
-            self.replace(self.read(rows.schema), label=label)
+        # An older patch joins in only once the newer ones have grown to its size.
+        count = 2
+        while count < len(sizes) and sizes[count] <= sum(sizes[:count]):
+            count += 1
+        merged_from = {"merged_from": (patches[count:] or [full])[0].number + 1}
+        self._write(self._merged(patches[:count], schema), label, notes | merged_from, is_patch=True)
 
-    def _patched(self, base: DataFrame, newest_first: list[DataFrame]) -> DataFrame:
+    def _write(
+        self,
+        rows: DataFrame,
+        label: str,
+        notes: Mapping[str, Any],
+        *,
+        is_patch: bool = False,
+        layout: Layout = Layout(),
+        wanted: Callable[[int], object] = lambda _: True,
+    ) -> bool:
+        """Write an edition, and publish it if it is ``wanted`` with the number of rows it has."""
+        notes = {**notes, "schema": rows.schema.jsonValue(), "layout": asdict(layout)}
+        written = Observation()
+        arranged = rows.observe(written, F.count("*").alias("rows"))
+        if layout.folders or layout.order:
+            arranged = arranged.withColumns(
+                {name: F.expr(value) for name, value in layout.folders.items()}
+            ).sortWithinPartitions(*layout.folders, *layout.order)
+        with suppress(Withdrawn):
+            with self.new_edition(label, is_patch=is_patch, notes=notes) as folder:
+                arranged.write.partitionBy(*layout.folders).parquet(folder.path)
+                notes["rows"] = written.get["rows"]
+                if not wanted(notes["rows"]):
+                    raise Withdrawn
+                if not notes["rows"] and layout.folders.keys() - set(rows.columns):
+                    # Readers that have no marker to go by need a file to learn the columns from.
+                    no_rows(rows.sparkSession, rows.schema).write.parquet(folder.path, "append")
+            return True
+        return False
+
+    def _merged(self, newest_first: Sequence[Edition], schema: StructType | None) -> DataFrame:
         patches = union_all(
-            patch.withColumn("_recency", F.lit(-age)) for age, patch in enumerate(newest_first)
+            _rows_of(patch, schema).withColumn("_recency", F.lit(-age))
+            for age, patch in enumerate(newest_first)
         )
-        untouched = base.join(patches.select(*self.keys).distinct(), list(self.keys), "left_anti")
         if len(newest_first) > 1:
             patches = current_rows(patches, keys=self.keys, version="_recency")
-        return untouched.unionByName(patches.drop("_recency")).select(*base.columns)
+        return patches.drop("_recency")
+
+
+def _new_revision(sources: Mapping[str, str] | None) -> dict[str, Any]:
+    return {"revision": uuid.uuid4().hex, "sources": dict(sources or {})}
+
+
+def _rows_of(edition: Edition, schema: StructType | None, folders: Column | None = None) -> DataFrame:
+    if schema is None and "schema" in edition.notes:
+        schema = StructType.fromJson(edition.notes["schema"])
+    levels = edition.notes.get("layout", {}).get("folders", {})
+    hidden = [name for name in levels if name not in schema.names]
+    for name in hidden:
+        schema = StructType(list(schema)).add(name, "string")
+    rows = edition.folder.spark.read.load(edition.folder.path, format="parquet", schema=schema)
+    if levels and folders is not None:
+        rows = rows.where(folders)
+    return rows.drop(*hidden) if hidden else rows

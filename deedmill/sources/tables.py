@@ -2,14 +2,18 @@
 
 A data folder holds each table either as Parquet under ``NAME.parquet`` or, when the folder is the
 output of a refresh, as a stored table under ``NAME``. Every batch job accepts both, and takes the
-stored table if there is one.
+stored table if there is one. A derived table notes the revisions of its sources, and is passed over
+once any of them has changed.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedmill.operators.frames import union_all
 from deedmill.sources import schemas
+from deedmill.sources.fetches import StoredFetches
 from deedmill.sources.locations import Location
 from deedmill.sources.records import Records
 from deedmill.sources.schemas import LOT, RECORD_GROUPS
@@ -20,47 +24,77 @@ DECLARED_SCHEMAS = {
     "tax_lots": schemas.TAX_LOTS,
     "landed_lines": schemas.LANDED_LINES,
 }
-_RECORD_TABLES = ("master", "legals", "parties", "references")
+RECORD_TABLES = ("master", "legals", "parties", "references")
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the table, in either form."""
     folder = Location(spark, data_dir)
-    return (folder / f"{name}.parquet").exists() or StoredTable(folder / name).exists()
+    return (
+        (folder / f"{name}.parquet").exists()
+        or StoredTable(folder / name).exists()
+        or bool(StoredFetches(folder / name).days())
+    )
+
+
+def revisions(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, str]:
+    """For those of the named tables that the folder holds, a token that changes with their rows."""
+    folder, found = Location(spark, data_dir), {}
+    for name in names:
+        if (stored := StoredTable(folder / name)).exists():
+            found[name] = stored.revision()
+        elif (plain := folder / f"{name}.parquet").exists():
+            found[name] = plain.signature()
+    return found
+
+
+def is_up_to_date(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds the table, and none of its sources in another state than it saw."""
+    stored = StoredTable(Location(spark, data_dir) / name)
+    if not stored.exists():
+        return has_table(spark, data_dir, name)
+    seen = stored.sources()
+    return revisions(spark, data_dir, seen).items() <= seen.items()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema if it has one."""
     folder = Location(spark, data_dir)
-    stored, plain = StoredTable(folder / name), folder / f"{name}.parquet"
+    if (stored := StoredTable(folder / name)).exists():
+        return stored.read()
+    if (fetches := StoredFetches(folder / name)).days():
+        return fetches.read()
     schema = DECLARED_SCHEMAS.get(name.removeprefix("latest_"))
-    if stored.exists():
-        return stored.read(schema)
-    return spark.read.load(plain.path, format="parquet", schema=schema)
+    return spark.read.load((folder / f"{name}.parquet").path, format="parquet", schema=schema)
 
 
-def register_views(spark: SparkSession, data_dir: str) -> None:
-    """Make the folder's loaded, latest and flat tables available to Spark SQL by their names."""
+def usable_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """The folder's loaded tables, and those of its latest and flat tables that are up to date."""
     derived = [f"{group}_flat" for group in RECORD_GROUPS]
     known = {*DECLARED_SCHEMAS, *derived, "code_lists", "doc_remarks"}
-    for entry in Location(spark, data_dir).names():
-        name = entry.removesuffix(".parquet")
-        if name.removeprefix("latest_") in known and has_table(spark, data_dir, name):
-            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    names = {entry.removesuffix(".parquet") for entry in Location(spark, data_dir).names()}
+    ours = (name for name in sorted(names) if name.removeprefix("latest_") in known)
+    return [name for name in ours if is_up_to_date(spark, data_dir, name)]
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make the folder's usable tables available to this session's SQL by their names."""
+    for name in usable_tables(spark, data_dir):
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
 
 
 def read_history(spark: SparkSession, data_dir: str, group: str = "real") -> Records:
     """Every version of the documents of one group, ``real`` or ``personal``."""
-    return Records(*(read_table(spark, data_dir, f"{group}_{base}") for base in _RECORD_TABLES))
+    return Records(*(read_table(spark, data_dir, f"{group}_{base}") for base in RECORD_TABLES))
 
 
 def read_records(spark: SparkSession, data_dir: str, group: str = "real") -> Records:
     """The documents of one group, for work that needs only their current versions.
 
-    These are the latest tables if the folder has them, which saves choosing versions again.
+    These are the latest tables if they are up to date, which saves choosing versions again.
     """
-    names = [f"latest_{group}_{base}" for base in _RECORD_TABLES]
-    if not all(has_table(spark, data_dir, name) for name in names):
+    names = [f"latest_{group}_{base}" for base in RECORD_TABLES]
+    if not all(is_up_to_date(spark, data_dir, name) for name in names):
         return read_history(spark, data_dir, group)
     return Records(*(read_table(spark, data_dir, name) for name in names), is_current=True)
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DecimalType, LongType, StringType, StructType
@@ -17,12 +17,16 @@ from deedmill.sources.scratch import materialize, output_folder
 from deedmill.sources.store import StoredTable
 from deedmill.streaming.runner import catch_up, merging_into, read_stream
 
-# Amounts are added as decimals, so that taking one back leaves no rounding error behind.
-_MONEY = DecimalType(38, 10)
+# Amounts are added as decimals, so that taking one back leaves no rounding error behind. No decimal
+# holds every double, so they are added apart by magnitude, in units of a power of ten billion.
+_MONEY = DecimalType(38, 15)
+_DIGITS_PER_MAGNITUDE = 10
+_LEAST_MAGNITUDE = -32
 _TOTALS = (
     StructType()
     .add("month", StringType())
     .add("doc_type", StringType())
+    .add("magnitude", LongType())
     .add("documents", LongType())
     .add("amount", _MONEY)
 )
@@ -31,13 +35,17 @@ _TOTALS = (
 def latest_writer(versions: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Keep the newest row of each document in ``table``.
 
-    The stream's state decides which version is newest, so a batch writes its own documents without
-    reading the table. Writing a batch twice does no harm.
+    The stream's state decides which version is newest, and remembers the batch that first brought
+    it. So a batch writes just the documents that it changes, without reading the table, and a late
+    or repeated delivery writes nothing. Writing a batch twice does no harm.
     """
-    newest = versions.groupBy(DOCUMENT).agg(F.max_by(F.struct("*"), VERSION).alias("newest"))
-    writer = merging_into(
-        newest.select("newest.*"), table.folder, lambda batch, _: table.upsert(batch)
-    )
+    # In a stream this is the time of the batch, and stays the same if the batch is repeated.
+    batch_time = F.unix_micros(F.current_timestamp())
+    offers = versions.select(F.struct("*").alias("row"), batch_time.alias("since"))
+    best = F.max_by(F.struct("row", "since"), F.struct(F.col("row")[VERSION], -F.col("since")))
+    newest = offers.groupBy(F.col("row")[DOCUMENT]).agg(best.alias("newest"))
+    changed = newest.where(F.col("newest.since") == batch_time).select("newest.row.*")
+    writer = merging_into(changed, table.folder, lambda batch, _: table.upsert(batch))
     return writer.outputMode("update")
 
 
@@ -65,33 +73,44 @@ class MonthlyTotals:
         The totals are written first and carry the batch's id. If a stop comes between the two
         writes, the repeated batch sees that id and does only the second.
         """
-        amount = F.when(F.col("doc_amount") > 0, F.col("doc_amount")).otherwise(0).cast(_MONEY)
-        month = month_text("recorded_filed").alias("month")
-        offered = materialize(
-            newest_row(
-                versions.select(DOCUMENT, VERSION, month, "doc_type", amount.alias("amount"))
-            )
+        is_positive = F.col("doc_amount") > 0
+        magnitude = F.floor(F.log10("doc_amount") / _DIGITS_PER_MAGNITUDE)
+        magnitude = F.when(is_positive, F.greatest(magnitude, F.lit(_LEAST_MAGNITUDE))).otherwise(0)
+        amount = F.when(is_positive, F.col("doc_amount") / _unit(magnitude)).otherwise(0)
+        contributions = versions.select(
+            *(DOCUMENT, VERSION, month_text("recorded_filed").alias("month"), "doc_type"),
+            *(magnitude.alias("magnitude"), amount.cast(_MONEY).alias("amount")),
         )
+        offered = materialize(newest_row(contributions))
         held = self.counted.read_or_empty(offered.schema).join(offered, DOCUMENT, "left_semi")
         if self.counted.exists():
             held = materialize(held)
-            offered = newest_row(offered.unionByName(held))
+            known = held.select(DOCUMENT, F.col(VERSION).alias("known"))
+            is_newer = F.col("known").isNull() | (F.col(VERSION) > F.col("known"))
+            offered = offered.join(known, DOCUMENT, "left").where(is_newer).drop("known")
+            held = held.join(offered, DOCUMENT, "left_semi")
 
         if self.totals.label() != str(batch_id):
+            keys = ["month", "doc_type", "magnitude"]
             changes = [
                 self.totals.read_or_empty(_TOTALS),
-                offered.selectExpr("month", "doc_type", "1 AS documents", "amount"),
-                held.selectExpr("month", "doc_type", "-1 AS documents", "-amount AS amount"),
+                offered.selectExpr(*keys, "1 AS documents", "amount"),
+                held.selectExpr(*keys, "-1 AS documents", "-amount AS amount"),
             ]
             sums = (F.sum(name).alias(name) for name in ("documents", "amount"))
-            totals = union_all(changes).groupBy("month", "doc_type").agg(*sums)
+            totals = union_all(changes).groupBy(keys).agg(*sums)
             self.totals.replace(totals.where("documents > 0"), label=str(batch_id))
         self.counted.upsert(offered)
 
     def read(self) -> DataFrame:
         """The documents and their positive amounts, per month of recording and type."""
-        totals = self.totals.read_or_empty(_TOTALS)
-        return totals.withColumn("amount", F.col("amount").cast("double"))
+        amount = F.col("amount").cast("double") * _unit(F.col("magnitude"))
+        totals = self.totals.read_or_empty(_TOTALS).groupBy("month", "doc_type")
+        return totals.agg(F.sum("documents").alias("documents"), F.sum(amount).alias("amount"))
+
+
+def _unit(magnitude: Column) -> Column:
+    return F.pow(10.0, magnitude * _DIGITS_PER_MAGNITUDE)
 
 
 @job

@@ -6,8 +6,10 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from deedmill.sources.fetches import WITH_FOLDERS, StoredFetches
 from deedmill.sources.locations import Location
 from deedmill.sources.scratch import scratch_scope
+from deedmill.sources.store import StoredTable
 from deedmill.sources.tables import DECLARED_SCHEMAS
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -17,12 +19,27 @@ _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The table ``NAME.parquet`` with its declared schema, as a stream of the files added to it."""
-    reader = spark.readStream.schema(DECLARED_SCHEMAS[name])
+    """A table with its declared schema, as a stream of the files added to it.
+
+    Of a stored table, the stream has the editions that are finished when it starts, and after a
+    restart those that came since. A new edition repeats rows, which streams of document versions
+    ignore. Landed lines must not repeat, so each day is read as it was first landed.
+    """
+    folder, schema = Location(spark, data_dir), DECLARED_SCHEMAS[name]
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if days := StoredFetches(folder / name).days():
+        reader = reader.schema(WITH_FOLDERS).option("basePath", (folder / name).path)
+        parts = [f"{name}/{day.folder.name}/{[*day.editions()][-1].folder.name}" for day in days]
+    elif editions := StoredTable(folder / name).in_use():
+        parts = [f"{name}/{edition.folder.name}" for edition in editions]
+    elif (folder / f"{name}.parquet").exists():
+        parts = [f"{name}.parquet"]
+    else:
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
     # A plain path has to be a folder; a pattern may match a single file as well.
-    return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}}}.parquet")
+    return reader.parquet((folder / f"{{{','.join(parts)}}}").path).select(schema.names)
 
 
 def _with_checkpoint(rows: DataFrame, target: Location) -> DataStreamWriter:

@@ -19,6 +19,7 @@ SELECT fetched_on, file_name, line_no, line_text, clean_text, fields, dropped,
             WHEN list_bool_or([f <> '' AND NOT CASE lower(layout[n])
                 WHEN 'i' THEN regexp_full_match(f, '-?\d+') AND try_cast(f AS BIGINT) IS NOT NULL
                 WHEN 'd' THEN regexp_full_match(f, '-?\d+(\.\d+)?')
+                              AND isfinite(try_cast(f AS DOUBLE)) IS TRUE
                 WHEN 't' THEN f >= '0001' AND f IS NOT DISTINCT FROM
                               strftime(try_cast(f AS TIMESTAMP), '%Y-%m-%d %H:%M:%S')
                 ELSE true END FOR f, n IN fields]) THEN 'type'

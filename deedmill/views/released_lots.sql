@@ -5,6 +5,7 @@ WITH named AS (
            [try_cast(regexp_extract(f, '^-?\d+(\.\d+)?$') AS DOUBLE) FOR f IN d.fields] AS numbers
     FROM tax_roll_lines d JOIN tax_roll_lines header USING (file_name)
     WHERE header.line_no = 1 AND d.line_no <> 1 AND len(d.fields) = len(header.fields)
+      AND d.release <> ''
 )
 SELECT release, file_name, line_no,
        wholes[list_position(names, 'borocode')] AS borocode,

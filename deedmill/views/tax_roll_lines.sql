@@ -1,4 +1,5 @@
-SELECT file_name, line_no, regexp_extract(file_name, 'tax_lots/([^_]*)', 1) AS release,
+SELECT file_name, line_no,
+       regexp_extract(file_name, '^tax_lots/([^_/]+)_[^/]+\.csv$', 1) AS release,
        if(regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+'),
           [if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f)
            FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)],

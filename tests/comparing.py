@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 TABLES = (
     *("real_master", "real_legals", "real_parties", "real_references"),
@@ -34,6 +35,18 @@ def assert_same_rows(actual: DataFrame, expected: pyarrow.Table) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with the details of every step."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def _sorted_rows(table: pyarrow.Table) -> list[tuple]:
     def exact_values_first(row: tuple) -> tuple:
         numbers = [value for value in row if isinstance(value, float)]

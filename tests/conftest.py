@@ -36,9 +36,19 @@ def tiny_hot_keys(spark) -> Iterator[None]:
     spark.conf.unset(HOT_KEY_SETTING)
 
 
+@pytest.fixture(scope="session")
+def unbroadcast(spark) -> SparkSession:
+    """A session that plans every join as it would for large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

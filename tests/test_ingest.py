@@ -1,11 +1,13 @@
 """What the ingest jobs leave on disk, and how they behave when run again or after a stop."""
 
 import gzip
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from deedmill.cli import main
 from deedmill.plans.ingest.cleaning import (
     cleaned_file,
     fetch_folder,
@@ -23,13 +25,22 @@ from deedmill.plans.ingest.refresh import (
     obsolete_editions,
 )
 from deedmill.plans.ingest.snapshots import rotate_snapshots
-from deedmill.plans.ingest.tax_roll import load_tax_lots, union_tax_lot_releases
+from deedmill.plans.ingest.tax_roll import (
+    load_tax_lots,
+    tax_lot_release_changes,
+    union_tax_lot_releases,
+)
 from deedmill.plans.ownership.owners import current_owners
+from deedmill.plans.quality.profiles import field_coverage
 from deedmill.plans.search.adhoc import sql_query
 from deedmill.plans.search.lookups import street_lookup
 from deedmill.sources.landing import read_landing
 from deedmill.sources.schemas import TAX_LOTS
 from deedmill.sources.store import StoredTable
+from deedmill.sources.tables import usable_tables
+from deedmill.streaming.legals import stream_load_legals
+from deedmill.streaming.master import stream_latest_master
+from tests.comparing import plan_of
 from tests.made_up import (
     SECOND,
     catalog,
@@ -59,6 +70,15 @@ def full_export(day: date, buyer: str) -> list[dict]:
     ]
 
 
+def write_fetched(root: Path, lines: list[dict]) -> str:
+    for line in lines:
+        file = root / str(line["fetched_on"]) / line["file_name"]
+        file.parent.mkdir(parents=True, exist_ok=True)
+        with file.open("a") as text:
+            print(line["line_text"], file=text)
+    return str(root)
+
+
 def file_times(path: str) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(path).rglob("*") if file.is_file()}
 
@@ -185,12 +205,15 @@ def test_a_refresh_is_idempotent_restartable_and_feeds_other_jobs(spark, tmp_pat
     assert len(first) == 27
     assert {("real_master", "loaded", 2, 1), ("real_flat", "flat", 2, 1)} <= set(first)
     before = file_times(path)
-    assert sorted(full_refresh(spark, path, path).collect()) == first
-    assert file_times(path) == before
 
     def stop(*_):
         raise InterruptedError
 
+    with monkeypatch.context() as patched:
+        patched.setattr("deedmill.plans.ingest.refresh.read_table", stop)
+        assert sorted(full_refresh(spark, path, path).collect()) == first
+    assert file_times(path) == before
+
     write_part(tmp_path, "landed_lines", full_export(JUNE, "BEN"))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(Warehouse, "load", stop)
@@ -206,12 +229,7 @@ def test_a_refresh_is_idempotent_restartable_and_feeds_other_jobs(spark, tmp_pat
 
 
 def test_fetched_files_are_refreshed_and_then_corrected_by_a_delivery(spark, tmp_path, folder):
-    for line in full_export(MAY, "ANA"):
-        file = tmp_path / "fetched" / str(MAY) / line["file_name"]
-        file.parent.mkdir(parents=True, exist_ok=True)
-        with file.open("a") as text:
-            print(line["line_text"], file=text)
-    land_files(spark, str(tmp_path / "fetched"), folder.path)
+    land_files(spark, write_fetched(tmp_path / "fetched", full_export(MAY, "ANA")), folder.path)
     write_part(Path(folder.path), "tax_lots", [tax_lot(1)])
     full_refresh(spark, folder.path, folder.path)
 
@@ -230,6 +248,97 @@ def test_fetched_files_are_refreshed_and_then_corrected_by_a_delivery(spark, tmp
     assert sql_query(spark, folder.path, both).collect() == [("ANNA",)] * 2
     assert obsolete_editions(spark, folder.path).isEmpty()
 
+    streamed = str(tmp_path / "streamed")
+    assert stream_latest_master(spark, folder.path, streamed).first().good_through_date == SECOND
+    assert [row[:3] for row in stream_load_legals(spark, folder.path, streamed).collect()] == [
+        (MAY, 2, "D1")
+    ]
+
+
+def test_landing_some_days_leaves_the_others_as_they_are(spark, tmp_path, folder):
+    fetched = write_fetched(tmp_path, full_export(MAY, "ANA") + full_export(JUNE, "BEN"))
+    land_files(spark, fetched, folder.path, until=MAY)
+    before = file_times(folder.path)
+    for _ in range(2):
+        land_files(spark, fetched, folder.path, since=JUNE)
+
+    landing = read_landing(spark, folder.path)
+    assert before.items() <= file_times(folder.path).items()
+    assert list(landing.fetches()) == [MAY, JUNE]
+    assert landing.lines.count() == 2 * len(full_export(MAY, "ANA"))
+    one_file = landing.file(JUNE, "real/master.csv")
+    assert re.search("PartitionFilters: .*file_name.*real/master.csv", plan_of(one_file))
+
+
+def test_a_reused_folder_ends_like_a_new_one_and_keeps_every_export(spark, tmp_path, folder):
+    def fetch(day: date, modified: str, buyer: str) -> list[dict]:
+        files = [line for line in full_export(day, buyer) if line["file_name"] != "data.json"]
+        return files + catalog(day, modified)
+
+    august = date(2014, 8, 9)
+    broken = export("real/master.csv", august, [master("D2")], ["TORN", "TORN"])
+    data_dir = write_tables(tmp_path)
+    for lines in (
+        fetch(MAY, "2014-05-01", "ANA"),
+        fetch(JUNE, "2014-06-01", "BEN"),
+        fetch(JULY, "2014-05-01", "CYD"),
+        broken + export("real/legals.csv", august, [legal("D2")]) + catalog(august, "2014-08-01"),
+    ):
+        write_part(tmp_path, "landed_lines", lines)
+        reused = sorted(full_refresh(spark, data_dir, folder.path).collect())
+
+    assert reused == sorted(full_refresh(spark, data_dir).collect())
+    assert [row.table_name for row in reused if row.row_count] == ["latest_real_legals", "real_legals"]
+    for snapshot, buyer in {"2014-05-01": "ANA", "2014-06-01": "BEN", "2014-05-01_2": "CYD"}.items():
+        assert any(buyer in line for line in gzipped_lines(f"{folder.path}/exports/real_{snapshot}"))
+
+
+def test_an_export_without_a_date_changes_nothing(spark, tmp_path, folder):
+    lines = export("real/master.csv", MAY, [master("D1")]) + landed("data.json", MAY, ["[{"])
+    assert full_refresh(spark, write_tables(tmp_path, landed_lines=lines), folder.path).isEmpty()
+    assert not folder.exists()
+
+
+def test_the_refusal_names_a_command_that_adopts_the_files(spark, tmp_path, folder):
+    data_dir = write_tables(tmp_path, landed_lines=full_export(JUNE, "BEN"))
+    standing = Path(folder.path, "exports/real/master.csv.gz")
+    standing.parent.mkdir(parents=True)
+    standing.write_bytes(content := gzip.compress(b"HEADER\nOLD\n"))
+    with pytest.raises(UndatedOutputError) as refusal:
+        full_refresh(spark, data_dir, folder.path)
+
+    command = str(refusal.value).partition("-m deedmill ")[2].replace("YYYY-MM-DD", "2014-05-01")
+    main(command.split(), spark)
+    assert full_refresh(spark, data_dir, folder.path).count() == 27
+    assert Path(folder.path, "exports/real_2014-05-01/master.csv.gz").read_bytes() == content
+
+
+def test_layers_are_passed_over_once_a_source_has_changed(spark, tmp_path):
+    write_part(tmp_path, "landed_lines", full_export(MAY, "ANA"))
+    write_part(tmp_path, "tax_lots", [tax_lot(1)])
+    path = str(tmp_path)
+    full_refresh(spark, path, path)
+    usable = set(usable_tables(spark, path))
+
+    write_part(tmp_path, "landed_lines", export("real/master.csv", JUNE, [master("D1", "MTGE")]))
+    load_real_master(spark, path, path)
+    assert usable - set(usable_tables(spark, path)) == {"latest_real_master", "real_flat"}
+    assert {row.doc_type for row in field_coverage(spark, path).collect()} - {None} == {"MTGE"}
+    assert {row.doc_type for row in street_lookup(spark, path).collect()} == {"MTGE"}
+
+
+@pytest.mark.parametrize("job", [load_real_master, union_tax_lot_releases, tax_lot_release_changes])
+def test_stray_files_are_no_input(spark, tmp_path, job):
+    roll = ["borocode,block,lot", "1,1,1"]
+    lines = export("real/master.csv", MAY, [master("D1")])
+    lines += landed("tax_lots/12v2_av.csv", MAY, roll[:1]) + landed("tax_lots/13v1_av.csv", MAY, roll)
+    data_dir = write_tables(tmp_path, landed_lines=lines)
+    (before,) = job(spark, data_dir).collect()
+
+    strays = [line | {"file_name": line["file_name"] + ".1"} for line in lines]
+    write_part(tmp_path, "landed_lines", strays + landed("tax_lots/README.txt", MAY, roll))
+    assert job(spark, data_dir).collect() == [before]
+
 
 def test_the_stages_of_a_refresh_run_alone(spark, tmp_path, folder):
     data_dir = write_tables(tmp_path, landed_lines=full_export(MAY, "ANA"))

@@ -13,8 +13,10 @@ from deedmill.operators.frames import report
 from deedmill.sources import store
 from deedmill.sources.csv_files import read_csv, write_csv
 from deedmill.sources.landing import read_fetched_files
-from deedmill.sources.scratch import materialize, scratch_scope, shared_folder
-from deedmill.sources.store import Output, StoredTable
+from deedmill.sources.locations import Location
+from deedmill.sources.scratch import Passes, materialize, scratch_scope, shared_folder
+from deedmill.sources.store import Layout, Output, StoredTable
+from tests.comparing import largest_share
 
 KEYED = "document_id string, value int"
 
@@ -47,6 +49,29 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(spark, folder, m
     assert not table.newest().is_patch
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, folder):
+    table, layout = StoredTable(folder), Layout({"parity": "value % 2"})
+    expected = {str(n): n for n in range(1_000)}
+    table.replace(report(spark, expected.items(), KEYED), layout=layout)
+    for batch in range(30):
+        expected[str(batch % 20)] = -batch
+        table.upsert(report(spark, [(str(batch % 20), -batch)], KEYED))
+
+    assert [edition.number for edition in table.editions() if not edition.is_patch] == [1]
+    assert sum(edition.notes["rows"] for edition in table.editions()) < 1_100
+    assert len(table.in_use()) <= store.MAX_PATCHES + 1
+    assert len(table.in_use()) + len(table.obsolete()) == len(folder.names())
+    for rows in (table.read(), spark.sql(table.as_sql())):
+        assert sorted(rows.collect()) == sorted(expected.items())
+
+
+def test_an_empty_upsert_leaves_no_trace(spark, folder):
+    table = StoredTable(folder)
+    table.replace(report(spark, [("a", 1)], KEYED))
+    table.upsert(report(spark, [], KEYED))
+    assert folder.names() == ["000001-full"]
+
+
 def test_a_label_cannot_lead_out_of_its_folder(folder):
     output = Output(folder)
     with output.new_edition("../../elsewhere") as edition:
@@ -75,15 +100,20 @@ def test_fetched_files_keep_their_line_order_when_read_in_splits(spark, tmp_path
     (day / "real").mkdir(parents=True)
     (day / "real/master.csv").write_text("\n".join(lines))
     (day / "real/legals.csv.gz").write_bytes(gzip.compress("\r\n".join(lines).encode()))
+    (day / "a b+c%.txt").write_text("\ufeff" + "\n".join(lines) + "\n")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
 
-    landed = read_fetched_files(session, str(tmp_path)).collect()
-    assert {row.fetched_on for row in landed} == {date(2014, 7, 9)}
-    for name in ("real/master.csv", "real/legals.csv"):
-        numbered = {row.line_no: row.line_text for row in landed if row.file_name == name}
-        assert [numbered[number] for number in sorted(numbered)] == lines
-        assert numbered[1] == "HEADER"
+    landed = read_fetched_files(Location(session, str(tmp_path)), date(2014, 7, 9)).collect()
+    for name in ("real/master.csv", "real/legals.csv", "a b+c%.txt"):
+        numbered = sorted(row[1:] for row in landed if row.file_name == name)
+        assert numbered == list(enumerate(lines, 1))
+
+
+def test_a_large_gzip_file_is_spread_once_it_is_read(spark, tmp_path):
+    (tmp_path / "2014-07-09").mkdir()
+    (tmp_path / "2014-07-09/big.csv.gz").write_bytes(gzip.compress(b"line\n" * 600_001))
+    assert largest_share(read_fetched_files(Location(spark, str(tmp_path)), date(2014, 7, 9))) < 0.6
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -100,6 +130,15 @@ def test_a_scope_removes_its_own_intermediate_results_only(spark):
     assert lasting.count() == 3
 
 
+def test_a_pass_removes_the_one_it_supersedes(spark):
+    passes, states = Passes(spark), [spark.range(3)]
+    for _ in range(3):
+        with passes.next():
+            states.append(materialize(states[-1].selectExpr("id + 1 AS id")))
+    kept = [Path(urlparse(state.inputFiles()[0]).path).exists() for state in states[1:]]
+    assert kept == [False, False, True] and sorted(states[-1].collect()) == [(3,), (4,), (5,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -79,6 +79,30 @@ def test_totals_survive_a_stop_between_their_two_writes(spark, tmp_path, folder,
     ]
 
 
+def test_extreme_amounts_are_added_and_taken_back(spark, tmp_path, folder):
+    def amounts() -> dict[str, float]:
+        totals = stream_monthly_totals(spark, str(tmp_path), folder.path).collect()
+        return {row.doc_type: row.amount for row in totals}
+
+    given = {"A": ("DEED", 1e29), "B": ("DEED", 0.25), "C": ("MTGE", 1e-12), "D": ("ASST", 1e308)}
+    write_part(tmp_path, "real_master", [master(k, t, doc_amount=a) for k, (t, a) in given.items()])
+    assert amounts() == pytest.approx({"DEED": 1e29, "MTGE": 1e-12, "ASST": 1e308}, rel=1e-12, abs=0)
+    write_part(tmp_path, "real_master", [master("A", version=SECOND, doc_amount=0.5)])
+    assert amounts()["DEED"] == 0.75
+
+
+def test_a_repeated_or_late_delivery_writes_nothing(spark, tmp_path, folder):
+    for delivery in ([master("A", version=SECOND)], [master("A", version=SECOND), master("A")]):
+        write_part(tmp_path, "real_master", delivery)
+        assert stream_latest_master(spark, str(tmp_path), folder.path).count() == 1
+    assert (folder / "streamed_latest_master").names() == ["000001-full"]
+
+
+def test_a_stream_of_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="real_master"):
+        stream_latest_master(spark, str(tmp_path))
+
+
 def test_a_late_document_joins_two_bursts(spark, tmp_path, folder):
     days = {"A": "2010-01-01", "B": "2010-01-31", "C": "2010-03-02", "D": "2010-04-02"}
     write_part(tmp_path, "real_master", [master(key, day=day) for key, day in days.items()])
