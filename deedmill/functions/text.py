@@ -49,9 +49,27 @@ def plain_text(name: str) -> Column:
     return F.trim(F.regexp_replace(joined, r"[\s\p{Punct}]+", " "))
 
 
-def name_skeleton(name: str) -> Column:
-    """A name column without vowels, spaces and doubled letters, where most slips happen."""
-    return F.regexp_replace(plain_text(name), r"[AEIOU ]|([A-Z])(?=\1)", "")
+def sorted_words(text: Column | str) -> Column:
+    """A text with its words in alphabetical order, so that it matters not which came first."""
+    return F.array_join(F.sort_array(F.split(text, " ")), " ")
+
+
+def is_slip(one: Column, other: Column) -> Column:
+    """Whether two plain names differ by no more than a typing error.
+
+    That is one letter, two in a name of twelve or more, or two letters swapped. Digits must agree.
+    """
+    edits = F.levenshtein(one, other, 2)
+    length = F.greatest(F.length(one), F.length(other))
+    same_letters, same_digits = (
+        form(one) == form(other)
+        for form in (
+            lambda name: F.sort_array(F.split(name, "")),
+            lambda name: F.regexp_replace(name, "[^0-9]", ""),
+        )
+    )
+    allowed = F.when((length >= 12) | same_letters, 2).when(length >= 4, 1).otherwise(0)
+    return edits.between(0, allowed) & same_digits
 
 
 def spell_out_street(address: Column) -> Column:

@@ -4,19 +4,17 @@ Recorded deeds carry no fraud label to learn from, so the score combines stated
 between 0 and 1, and names the ones behind it. It orders a work queue; it is not a probability.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.functions.text import name_skeleton
+from deedmill.functions.text import is_slip, plain_text, sorted_words
 from deedmill.jobs import job
-from deedmill.operators.skew import lookup
+from deedmill.operators.skew import lookup, pair_up
 from deedmill.plans.market.sales import sales
 from deedmill.plans.ownership.networks import group_into_networks, named_buyers
 from deedmill.plans.ownership.title import trace_deeds
 from deedmill.session import concurrently
-from deedmill.sources.records import DEEDS, Records
+from deedmill.sources.records import DEEDS, GRANTEE, GRANTOR, Records
 from deedmill.sources.schemas import DOCUMENT, LOT
 from deedmill.sources.scratch import materialize
 from deedmill.sources.tables import lot_attributes, read_records, read_table
@@ -33,6 +31,7 @@ QUICK_RESALE_DAYS = 365
 # Prices count as odd from the first of these many standard deviations, and fully so at the second.
 ODD_PRICE_DEVIATIONS = (2.0, 5.0)
 
+_LINK = [DOCUMENT, "previous_id"]
 _MIN_PRICE_SPREAD = 0.15
 _QUARTILES_PER_DEVIATION = 1.349
 _ASSUMED_SOUND_DEEDS = 2
@@ -66,22 +65,39 @@ def score_deeds(records: Records, tax_lots: DataFrame) -> DataFrame:
 def _title_signals(records: Records) -> DataFrame:
     """Whether the seller was a stranger to the title, and how soon the lot changed hands.
 
-    Names are compared loosely, or most broken chains would be typing errors. Unknown lots and lots
-    sold in parts are passed over: their deeds form no single chain.
+    A link that is broken only by spelling counts as whole. Unknown lots and lots sold in parts are
+    passed over: their deeds form no single chain.
     """
     parts = records.current().legals.where("partial_lot = 'P'")
     shared_lots = parts.select(DOCUMENT, *LOT).distinct()
-    loosely = replace(records, parties=records.parties.withColumn("name", name_skeleton("name")))
-    chain = trace_deeds(loosely).where("block > 0 AND lot > 0")
-    for deed in (DOCUMENT, "previous_id"):
+    chain = trace_deeds(records).where("block > 0 AND lot > 0")
+    for deed in _LINK:
         chain = chain.join(shared_lots.withColumnRenamed(DOCUMENT, deed), [deed, *LOT], "left_anti")
+    chain = materialize(chain.select(*_LINK, "days_held", "link"))
+    is_broken = F.col("link") == "broken"
+    respelt = _respelt_links(chain.where(is_broken).select(_LINK).distinct(), records)
+    checked = lookup(chain, respelt.withColumn("respelt", F.lit(True)), _LINK, "left")
     haste = F.greatest(1 - F.col("days_held") / QUICK_RESALE_DAYS, F.lit(0.0))
-    return chain.groupBy(DOCUMENT).agg(
-        F.avg((F.col("link") == "broken").cast("double")).alias("broken_chain"),
+    return checked.groupBy(DOCUMENT).agg(
+        F.avg((is_broken & F.col("respelt").isNull()).cast("double")).alias("broken_chain"),
         F.avg(haste).alias("quick_resale"),
     )
 
 
+def _respelt_links(links: DataFrame, records: Records) -> DataFrame:
+    """The links in which a seller is a buyer of the deed before, but for a slip or word order."""
+
+    def names(deed: str, role: int, column: str) -> DataFrame:
+        named = records.names_of(links.select(F.col(deed).alias(DOCUMENT)).distinct(), role)
+        plain = named.select(F.col(DOCUMENT).alias(deed), plain_text("name").alias(column))
+        return materialize(links.join(plain, deed))
+
+    pairs = pair_up(names(DOCUMENT, GRANTOR, "seller"), names("previous_id", GRANTEE, "buyer"), _LINK)
+    seller, buyer = F.col("seller"), F.col("buyer")
+    alike = is_slip(seller, buyer) | is_slip(sorted_words(seller), sorted_words(buyer))
+    return pairs.where(alike).select(_LINK).distinct()
+
+
 def _price_signal(records: Records, tax_lots: DataFrame) -> DataFrame:
     """How far price over assessed value lies from that of the year's sales of like lots."""
     assessed = lot_attributes(tax_lots.where("assesstot > 0"), "assesstot", "landuse").fillna(0)

@@ -1,9 +1,10 @@
 """Deciding which party records are the same person or firm.
 
-Two records are one party if their names agree, exactly or but for a typing error, and they also
+Two records are one party if their names agree, but for word order and a typing error, and they also
 share a mailing address or a property. The property carries a person across a move; asking for
-either keeps namesakes apart. Firms register their names, so for them the exact name is enough.
-Records without any address join the party of their name if only one such party has an address.
+either keeps namesakes apart. A street address is shared only within one postal code or town. Firms
+register their names, so for them the exact name is enough. Records without any address join the
+party of their name if only one such party has an address.
 
 Records are never compared in pairs. Each states its *clues*, a form of its name joined to an
 address or a lot, and is linked to the first record that states the same clue. The parties are the
@@ -12,15 +13,14 @@ connected components of those links.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedmill.functions.text import blank_as_null, is_filled, plain_text, spell_out_street
+from deedmill.functions.text import is_filled, plain_text, sorted_words, spell_out_street
 from deedmill.jobs import job
 from deedmill.operators.components import with_component
 from deedmill.operators.frames import computed_once, first_per_group, union_all
-from deedmill.operators.skew import lookup, spread
-from deedmill.operators.versions import summarise_current
+from deedmill.operators.skew import lookup, pair_up, spread
 from deedmill.sources.records import Records
 from deedmill.sources.schemas import DOCUMENT, LOT, RECORD_GROUPS
 from deedmill.sources.scratch import materialize, output_folder
@@ -32,21 +32,32 @@ FIRM_WORDS = (
     *("ASSOCIATES", "ASSOCIATION", "BANK", "COMPANY", "CORP", "CORPORATION", "INC", "LLC", "LLP"),
     *("LP", "LTD", "PARTNERS", "REALTY", "UNION"),
 )
-# Initials, short words and numbers must match exactly: they tell siblings and sister firms apart.
-MIN_WORD_WITH_TYPO = 5
+# Initials, numbers and generations must match exactly: they tell kin and sister firms apart.
+_WORD_WITH_TYPOS = r"^(?!(?:JR|SR|II|III|IV)$)\p{L}{2,}$"
 
-MENTION = ["doc_group", DOCUMENT, "party_type", "name", "address_1"]
+MENTION = ["doc_group", DOCUMENT, "party_type", "name", "address_1", "city", "state", "zip"]
+_RECORDING = ["doc_group", DOCUMENT]
 
 
 def resolve_identities(groups: Mapping[str, Records]) -> DataFrame:
     """Give each distinct named party record of the current versions a ``party_id``."""
-    mentions = materialize(union_all(_mentions(*entry) for entry in groups.items()))
-    clues = materialize(_clues(mentions))
+    parties, legals = (
+        union_all(
+            records.current().tables[name].withColumn("doc_group", F.lit(group))
+            for group, records in groups.items()
+        )
+        for name in ("parties", "legals")
+    )
+    mentions = materialize(_mentions(parties))
+    clues = materialize(_clues(mentions, legals))
     clue = ["form", "place"]
-    firsts = clues.groupBy(clue).agg(F.min("profile").alias("first"), F.count("*").alias("uses"))
-    links = lookup(clues, firsts.where("uses > 1"), clue).select("profile", "first")
+    is_telling = (F.count("*") > 1) & F.min("town").eqNullSafe(F.max("town"))
+    firsts = clues.groupBy(clue).agg(F.min("profile").alias("first"), is_telling.alias("tells"))
+    links = lookup(clues, firsts.where("tells"), clue).select("profile", "first")
 
-    profiles = mentions.groupBy("profile", "plain").agg((F.count("address") > 0).alias("located"))
+    profiles = mentions.groupBy("profile", sorted_words("plain").alias("plain")).agg(
+        (F.count("address") > 0).alias("located")
+    )
     parties = _adopt_unlocated(materialize(with_component(profiles, "profile", links)))
     resolved = lookup(mentions, parties, ["profile"])
     return resolved.select(*MENTION, F.lower(F.hex("component")).alias("party_id"))
@@ -58,7 +69,8 @@ def keep_known_ids(resolved: DataFrame, earlier: DataFrame) -> DataFrame:
     An id passes to the party that has most of its records. If two parties have merged, the larger
     one's id survives; if one has split, the smaller part gets an id that was never used.
     """
-    record = F.struct(*MENTION).alias("record")
+    identifying = earlier.drop("party_id").columns
+    record = F.struct(*identifying).alias("record")
     shared = (
         resolved.select(record, "party_id")
         .join(earlier.select(record, F.col("party_id").alias("known_id")), "record")
@@ -67,55 +79,85 @@ def keep_known_ids(resolved: DataFrame, earlier: DataFrame) -> DataFrame:
     )
     heirs = first_per_group(shared, ["known_id"], [F.desc("count"), "party_id"])
     kept = first_per_group(heirs, ["party_id"], [F.desc("count"), "known_id"])
-    taken = earlier.groupBy("party_id").agg(F.bit_xor(F.xxhash64(*MENTION)).alias("former_records"))
+    digest = F.bit_xor(F.xxhash64(*identifying)).alias("former_records")
+    taken = earlier.groupBy("party_id").agg(digest)
     known = lookup(lookup(resolved, kept, ["party_id"], "left"), taken, ["party_id"], "left")
     unused = F.md5(F.concat("party_id", F.col("former_records").cast("string")))
-    return known.select(*MENTION, F.coalesce("known_id", unused, "party_id").alias("party_id"))
+    lasting = known.withColumn("party_id", F.coalesce("known_id", unused, "party_id"))
+    return lasting.select(resolved.columns)
 
 
-def _mentions(group: str, records: Records) -> DataFrame:
-    """Party records with their plain name, address, lot and ``profile``.
+def _mentions(parties: DataFrame) -> DataFrame:
+    """Party records with their plain name, the parts of their address, and their ``profile``.
 
-    A profile is a name at an address; without an address, the name within its one document. A
-    document that covers several lots is taken to be about the first.
+    A profile is a name at an address; without an address, the name within its one document.
     """
-    is_real_lot = (F.col("block") > 0) & (F.col("lot") > 0)
-    first_lot = F.min(F.when(is_real_lot, F.struct(*LOT))).cast("string").alias("property")
-    parties = records.current().parties.withColumn("doc_group", F.lit(group)).select(MENTION)
-    named = computed_once(spread(parties.distinct(), *MENTION), "plain", plain_text("name"))
-    addressed = computed_once(named, "address", spell_out_street(plain_text("address_1")))
-    usable = addressed.where(is_filled("plain")).withColumn("address", blank_as_null("address"))
-    described = lookup(usable, summarise_current(records.legals, first_lot), [DOCUMENT], "left")
+    rows = spread(parties.select(MENTION).distinct(), *MENTION)
+    for name, value in {
+        "plain": plain_text("name"),
+        "address": spell_out_street(plain_text("address_1")),
+        "postcode": F.left(plain_text("zip"), F.lit(5)),
+        "town": F.when(is_filled("city"), F.concat_ws("|", plain_text("city"), plain_text("state"))),
+    }.items():
+        rows = computed_once(rows, name, value).withColumn(name, F.nullif(name, F.lit("")))
     is_firm = F.col("plain").rlike(rf"\b({'|'.join(FIRM_WORDS)})\b")
-    scope = F.when(~is_firm, F.coalesce("address", F.concat("doc_group", DOCUMENT)))
-    return described.withColumn("profile", F.unhex(F.md5(F.concat_ws("|", "plain", scope))))
+    whole_address = F.concat("address", F.lit("|"), F.concat_ws("|", "postcode", "town"))
+    scope = F.when(~is_firm, F.coalesce(whole_address, F.concat(*_RECORDING)))
+    profile = F.unhex(F.md5(F.concat_ws("|", "plain", scope)))
+    return rows.where(is_filled("plain")).withColumn("profile", profile)
+
+
+def _clues(mentions: DataFrame, legals: DataFrame) -> DataFrame:
+    """Each ``profile`` with every ``form`` of its name at every ``place`` it is tied to, hashed.
+
+    The bare street address is a place too, for records that give no more. It comes with the
+    ``town``, if known, and tells nothing if the name has that address in several.
+    """
 
+    def place(*parts: str, town: Column = F.lit(None).cast("string")) -> Column:
+        clue = F.struct(F.xxhash64(*parts).alias("place"), town.alias("town"))
+        return F.when(F.concat(*parts).isNotNull(), clue)
 
-def _clues(mentions: DataFrame) -> DataFrame:
-    """Each ``profile`` with every ``form`` of its name at every ``place`` it is tied to, hashed."""
-    places = mentions.select(
-        "profile", "plain", F.explode(F.array("address", "property")).alias("place")
+    addresses = F.array(
+        place("address", "postcode"),
+        place("address", "town"),
+        place("address", town=F.coalesce("postcode", "town")),
+    )
+    by_mail = mentions.select("profile", "plain", F.inline(F.array_compact(addresses)))
+    lots = legals.where("block > 0 AND lot > 0").select(*_RECORDING, F.xxhash64(*LOT).alias("place"))
+    by_lot = pair_up(
+        mentions.select(*_RECORDING, "profile", "plain"), materialize(lots.distinct()), _RECORDING
     )
+    places = union_all([by_mail, by_lot.drop(*_RECORDING)]).distinct()
     forms = _name_forms(materialize(mentions.select("plain").distinct()))
-    stated = lookup(places.dropna().distinct(), forms, ["plain"], "left")
-    return stated.selectExpr(
-        "profile", "coalesce(form, xxhash64(plain)) AS form", "xxhash64(place) AS place"
+    return lookup(places, forms, ["plain"], "left").selectExpr(
+        "profile", "coalesce(form, xxhash64(plain)) AS form", "place", "town"
     )
 
 
 def _name_forms(names: DataFrame) -> DataFrame:
     """The hashed forms that a name has in common with another: itself, or itself less one letter.
 
-    A wrong, missing, doubled or swapped letter always leaves two spellings such a form.
+    A wrong, missing, doubled or swapped letter always leaves two spellings such a form. A name is
+    hashed as the sum of its words, so their order does not count.
     """
+
+    def hashed(word: Column) -> Column:
+        return F.xxhash64(word).cast("decimal(37,0)")
+
+    words = F.split("plain", " ")
+    zero = F.lit(0).cast("decimal(38,0)")
+    wholes = spread(names, "plain").withColumn(
+        "whole", F.aggregate(words, zero, lambda total, word: total + hashed(word))
+    )
+    shortened = F.overlay("word", F.lit(""), "cut", 1)
     forms = (
-        spread(names, "plain")
-        .select("plain", F.posexplode(F.split("plain", " ")).alias("at", "word"))
-        .where(F.col("word").rlike(rf"^\p{{L}}{{{MIN_WORD_WITH_TYPO},}}$"))
-        .selectExpr("*", "length(substring_index(plain, ' ', at)) + least(at, 1) AS start")
-        .selectExpr("plain", "explode(sequence(start + 1, start + length(word))) AS cut")
-        .selectExpr("plain", "xxhash64(left(plain, cut - 1) || substring(plain, cut + 1)) AS form")
-        .union(names.selectExpr("plain", "xxhash64(plain)"))
+        wholes.withColumn("word", F.explode(words))
+        .where(F.col("word").rlike(_WORD_WITH_TYPOS))
+        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .select("plain", (F.col("whole") - hashed(F.col("word")) + hashed(shortened)).alias("sum"))
+        .union(wholes)
+        .select("plain", F.xxhash64("sum").alias("form"))
     )
     spelling = F.xxhash64("plain")
     shared = forms.groupBy("form").agg((F.min(spelling) != F.max(spelling)).alias("is_shared"))

@@ -23,8 +23,7 @@ def predict_prices(sold: DataFrame, tax_lots: DataFrame, from_year: int) -> Data
     """Predict the price of each sale from ``from_year`` on, having learnt from the earlier ones.
 
     A ridge regression explains the logarithm of the price by the lot's sizes, its kind and place,
-    and a level for each year. Later sales are valued at the level of the last year learnt, and
-    within the range of prices seen.
+    and a level for each year. Later sales are valued at the level of the last year learnt.
     """
     year = F.year("recorded_filed")
     is_past = year < from_year
@@ -47,11 +46,10 @@ def predict_prices(sold: DataFrame, tax_lots: DataFrame, from_year: int) -> Data
     examples = with_features(described, numbers, tokens, slots=1024)
     training = examples.where(is_past).withColumn("label", F.log("price"))
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
-    bounded = F.least(
-        F.greatest(F.exp("prediction"), F.lit(seen["lowest"])), F.lit(seen["highest"])
-    )
+    # Beyond these powers of e, a double is zero or infinite.
+    price = F.exp(F.least(F.greatest("prediction", F.lit(-700.0)), F.lit(700.0)))
     predicted = model.transform(examples.where(~is_past))
-    return predicted.select(DOCUMENT, "price", bounded.alias("predicted_price"))
+    return predicted.select(DOCUMENT, "price", price.alias("predicted_price"))
 
 
 def fit_price_index(pairs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.operators.skew import lookup
-from deedmill.sources.scratch import materialize, materialize_counted
+from deedmill.sources.scratch import Passes, materialize, materialize_counted
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -25,7 +25,9 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 
 def _components(edges: DataFrame) -> DataFrame:
-    edges, remaining = materialize_counted(_simple(edges.toDF("a", "b")))
+    passes = Passes(edges.sparkSession)
+    with passes.next():
+        edges, remaining = materialize_counted(_simple(edges.toDF("a", "b")))
     merges = []
     while remaining:
         leaders = materialize(_leaders(edges, seed=len(merges)))
@@ -33,7 +35,8 @@ def _components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             led = edges.join(leaders.withColumnRenamed("node", end), end)
             edges = led.withColumn(end, F.col("leader")).drop("leader")
-        edges, remaining = materialize_counted(_simple(edges))
+        with passes.next():
+            edges, remaining = materialize_counted(_simple(edges))
 
     members = edges.toDF("node", "component").limit(0)
     for leaders in reversed(merges):

@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.operators.frames import top_per_group, union_all
-from deedmill.operators.skew import lookup, spread
-from deedmill.sources.scratch import materialize
+from deedmill.operators.skew import fan_out, hot_key_rows, lookup, multiplying_keys, spread
+from deedmill.sources.scratch import materialize, materialize_counted
 
 EVENTS_PER_CELL = 50
 _RADIUS_FACTOR = 3
+_MAX_REFINEMENTS = 10
+# Comparing a pair costs far less than shuffling a row.
+_PAIRS_PER_ROW = 20
 
+_CELL = ["cell_x", "cell_y", "period"]
 _OCCASION = ["site", "x", "y", "day"]
 
 
@@ -22,16 +26,17 @@ def nearest_earlier(
     site are not each other's neighbours. Returns ``id``, ``position``, ``neighbour_id``,
     ``neighbour_value`` and ``distance``, ties going to the smaller id.
 
-    Events meet only within adjoining cells of a grid in space and time. Where cells would hold more
-    than ``events_per_cell``, the search starts with a smaller radius, and widens only for the
-    events that have not yet found enough.
+    Events meet only within adjoining cells of a grid in space and time. In a cell with more than
+    ``events_per_cell``, the search starts with as small a radius as that cell needs, and widens
+    only for the events that have not yet found enough. Cells that stay crowded are salted.
     """
     events = materialize(events)
     offers = materialize(_possible_neighbours(events, count))
     waiting = events.select(_OCCASION).distinct()
     answers = []
-    for reach in _inner_radii(offers, radius, days, events_per_cell):
-        found = materialize(_nearest_within(waiting, offers, count, reach, days))
+    for outer, crowded in reversed(_crowded_cells(offers, radius, days, events_per_cell)):
+        asking = _cells(waiting, outer, days).join(crowded, _CELL, "left_semi").select(_OCCASION)
+        found = materialize(_nearest_within(asking, offers, count, outer / _RADIUS_FACTOR, days))
         served = found.where(F.col("position") == count).select(_OCCASION)
         answers.append(found.join(served, _OCCASION, "left_semi"))
         waiting = materialize(waiting.join(served, _OCCASION, "left_anti"))
@@ -56,26 +61,32 @@ def _possible_neighbours(events: DataFrame, count: int) -> DataFrame:
     return offers.toDF(*(f"neighbour_{name}" for name in offers.columns))
 
 
-def _cells(offers: DataFrame, radius: float, days: int) -> DataFrame:
-    return offers.withColumns(
+def _cells(rows: DataFrame, radius: float, days: int, prefix: str = "") -> DataFrame:
+    return rows.withColumns(
         {
-            "cell_x": F.floor(F.col("neighbour_x") / (2 * radius)),
-            "cell_y": F.floor(F.col("neighbour_y") / (2 * radius)),
-            "period": F.floor(F.col("neighbour_day") / days),
+            "cell_x": F.floor(F.col(f"{prefix}x") / (2 * radius)),
+            "cell_y": F.floor(F.col(f"{prefix}y") / (2 * radius)),
+            "period": F.floor(F.col(f"{prefix}day") / days),
         }
     )
 
 
-def _inner_radii(offers: DataFrame, radius: float, days: int, events_per_cell: int) -> list[float]:
-    """Smaller radii to try first, in rising order, judged by the cell an average event is in."""
-    sizes = _cells(offers, radius, days).groupBy("cell_x", "cell_y", "period").count()
-    crowd = sizes.agg(F.sum(F.pow("count", 2)) / F.sum("count")).first()[0] or 0
-    radii = []
-    while crowd > events_per_cell:
+def _crowded_cells(
+    offers: DataFrame, radius: float, days: int, events_per_cell: int
+) -> list[tuple[float, DataFrame]]:
+    """Ever smaller radii, each with its crowded cells that a still smaller one could thin out."""
+    levels = []
+    spot = F.struct("neighbour_x", "neighbour_y")
+    divisible = (F.count("*") > events_per_cell) & (F.min(spot) != F.max(spot))
+    for _ in range(_MAX_REFINEMENTS):
+        placed = _cells(offers, radius, days, "neighbour_")
+        cells = placed.groupBy(_CELL).agg(divisible.alias("divisible")).where("divisible")
+        crowded, found = materialize_counted(cells.select(_CELL))
+        if not found:
+            break
+        levels.append((radius, crowded))
         radius /= _RADIUS_FACTOR
-        crowd /= _RADIUS_FACTOR**2
-        radii.insert(0, radius)
-    return radii
+    return levels
 
 
 def _nearest_within(
@@ -91,10 +102,10 @@ def _nearest_within(
         .withColumn("period", cells_between(day - days, day - 1, days))
     )
     across, up = x - F.col("neighbour_x"), y - F.col("neighbour_y")
-    cell = ["cell_x", "cell_y", "period"]
+    placed = _cells(offers, radius, days, "neighbour_")
+    hot = multiplying_keys([probes, placed], _CELL, _PAIRS_PER_ROW * hot_key_rows(offers))
     pairs = (
-        spread(probes, *cell)
-        .join(_cells(offers, radius, days), cell)
+        fan_out(spread(probes, *_CELL), [placed], _CELL, hot, "inner")
         .withColumn("squared", across * across + up * up)
         .where((day - F.col("neighbour_day")).between(1, days) & (F.col("squared") <= radius**2))
         .where(F.col("site") != F.col("neighbour_site"))

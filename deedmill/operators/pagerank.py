@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.operators.skew import lookup
-from deedmill.sources.scratch import materialize, materialize_counted, materialize_measured
+from deedmill.sources.scratch import Passes, materialize, materialize_counted, materialize_measured
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
@@ -45,13 +45,15 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     products = ", ".join(f"sum(changes[0] * get(changes, {age}))" for age in range(_MEMORY))
     state = nodes.selectExpr("*", "array(1d) AS results", "array(0d) AS changes")
     blend, gram = [1.0], np.zeros((_MEMORY, _MEMORY))
+    states = Passes(edges.sparkSession)
     for passes in count(1):
-        state, measured = materialize_measured(
-            _advance(state, blend, shares),
-            total=F.expr("sum(results[0])"),
-            change=F.expr("sum(abs(changes[0]))"),
-            products=F.expr(f"array({products})"),
-        )
+        with states.next():
+            state, measured = materialize_measured(
+                _advance(state, blend, shares),
+                total=F.expr("sum(results[0])"),
+                change=F.expr("sum(abs(changes[0]))"),
+                products=F.expr(f"array({products})"),
+            )
         # A pass contracts every distance; normalising at most doubles what is left.
         error = 2 * measured["change"] / measured["total"] * contraction / (1 - contraction)
         if abs(error) <= tolerance:

@@ -4,11 +4,12 @@ Edges are rows of ``node``, ``target`` and a whole number of ``steps`` that is n
 pass of a search is written to the shared folder, so losing an executor repeats part of one pass.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from deedmill.operators.frames import union_all
-from deedmill.sources.scratch import materialize, materialize_counted
+from deedmill.operators.frames import no_rows, union_all
+from deedmill.operators.skew import lookup
+from deedmill.sources.scratch import materialize, materialize_counted, scratch_path
 
 
 def follow_to_end(edges: DataFrame) -> DataFrame:
@@ -46,25 +47,61 @@ def follow_to_end(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` that the one column of ``sources`` reaches, its ``distance`` from them.
 
-    ``source`` is the smallest of the nearest ones. A pass follows only the edges of nodes that
-    improved in the pass before, so ``edges`` should be cheap to scan again.
+    ``source`` is the smallest of the nearest ones. A pass writes only what the nodes that have just
+    improved offer to their targets, so ``edges`` should be cheap to scan again.
     """
-    reached = sources.toDF("node").selectExpr(
-        "node", "0 AS distance", "node AS source", "true AS improved"
-    )
-    while True:
-        best = F.min(F.struct("distance", "source", "improved")).alias("best")
-        reached, improved = materialize_counted(
-            reached.groupBy("node").agg(best).select("node", "best.*"), F.col("improved")
-        )
-        if not improved:
-            return reached.drop("improved")
-        offers = reached.where("improved").join(edges, "node")
-        reached = reached.withColumn("improved", F.lit(False)).unionByName(
-            offers.selectExpr(
-                "target AS node", "distance + steps AS distance", "source", "improved"
-            )
+    trail = _Trail(sources)
+    offers = sources.toDF("node").selectExpr("node", "0L AS distance", "node AS source")
+    way = F.struct("distance", "source")
+
+    def best(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("node").agg(F.min(way).alias("best"))
+
+    while (offers := trail.add(best(offers).select("node", "best.*"))) is not None:
+        known = best(trail.read(stop=-1).join(offers.select("node"), "node", "left_semi"))
+        is_better = F.col("best").isNull() | (way < F.col("best"))
+        improved = offers.join(known, "node", "left").where(is_better)
+        offers = improved.join(edges, "node").selectExpr(
+            "target AS node", "distance + steps AS distance", "source"
         )
+    distance = F.col("best.distance").cast(edges.schema["steps"].dataType)
+    return best(trail.read()).select("node", distance.alias("distance"), "best.source")
+
+
+def hops_through_groups(members: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each ``node`` that the one column of ``sources`` reaches, its ``hops`` from them.
+
+    ``members`` has a node and a group in each row, and one hop leads to all nodes that share a
+    group. A pass makes one hop and writes only the nodes that are new. Links go both ways, so those
+    that are not new were reached in the last two passes, and no older ones are read.
+    """
+    members = materialize(members.toDF("node", "group"))
+    trail = _Trail(sources)
+    found = sources.toDF("node").distinct().withColumn("hops", F.lit(0))
+    while (frontier := trail.add(found)) is not None:
+        groups = members.join(frontier, "node").select("group", "hops").distinct()
+        neighbours = lookup(members, groups, ["group"]).selectExpr("node", "hops + 1 AS hops")
+        found = neighbours.distinct().join(trail.read(start=-2), "node", "left_anti")
+    return trail.read()
+
+
+class _Trail:
+    """The frontiers of a search, each written once, and read together as one table."""
+
+    def __init__(self, sources: DataFrame) -> None:
+        self._spark, self._paths, self._schema = sources.sparkSession, [], None
+
+    def add(self, frontier: DataFrame) -> DataFrame | None:
+        """Store a frontier and return it; None if it is empty."""
+        self._paths.append(scratch_path(self._spark))
+        self._schema, written = frontier.schema, Observation()
+        frontier.observe(written, F.count("*").alias("rows")).write.parquet(self._paths[-1])
+        return self.read(start=-1) if written.get["rows"] else None
+
+    def read(self, start: int | None = None, stop: int | None = None) -> DataFrame:
+        if paths := self._paths[start:stop]:
+            return self._spark.read.schema(self._schema).parquet(*paths)
+        return no_rows(self._spark, self._schema)
 
 
 def nearest_ends(edges: DataFrame) -> DataFrame:

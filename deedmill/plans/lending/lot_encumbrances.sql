@@ -7,5 +7,6 @@ WITH charges AS (
         WHERE doc_type = 'SATF')
 )
 SELECT borough, block, lot, count(*) AS open_mortgages, sum(amount) AS secured,
-       sum(amount / lots) AS apportioned, min(recorded_filed) AS oldest_recorded
+       sum(amount / lots) AS apportioned, min(recorded_filed) AS oldest_recorded,
+       block = 0 OR lot = 0 AS is_unknown_lot
 FROM charges GROUP BY ALL

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deedmill.functions.text import blank_as_null
+from deedmill.functions.text import blank_as_null, is_filled
 from deedmill.jobs import job
 from deedmill.operators.frames import top_per_group
 from deedmill.operators.pagerank import pagerank
-from deedmill.operators.skew import lookup
+from deedmill.operators.skew import lookup, pair_up
 from deedmill.operators.versions import summarise_current
 from deedmill.plans.lending.citations import summarise_citers
 from deedmill.sources.records import ASSIGNMENT, GRANTEE, GRANTOR, MORTGAGE, SATISFACTION, Records
@@ -53,7 +53,8 @@ def total_open_mortgages(records: Records) -> DataFrame:
     """Per lot, the mortgages that no satisfaction cites.
 
     ``secured`` counts a mortgage whole on each of its lots, as a buyer must. ``apportioned`` shares
-    it evenly among them, so that it can be summed over lots.
+    it evenly among them, so that it can be summed over lots. ``is_unknown_lot`` marks the rows with
+    block or lot 0, which pool the mortgages of properties that were not identified.
     """
     still_open = with_satisfaction(records).where(F.col("satisfied_on").isNull())
     amount = F.greatest("doc_amount", F.lit(0.0)).alias("amount")
@@ -64,6 +65,7 @@ def total_open_mortgages(records: Records) -> DataFrame:
         F.sum("amount").alias("secured"),
         F.sum(F.col("amount") / F.col("count")).alias("apportioned"),
         F.min("recorded_filed").alias("oldest_recorded"),
+        ((F.col("block") == 0) | (F.col("lot") == 0)).alias("is_unknown_lot"),
     )
 
 
@@ -89,10 +91,13 @@ def rank_lenders(records: Records, top: int) -> DataFrame:
 def transfers(records: Records) -> DataFrame:
     """How many assignments went from each ``assignor`` to each other ``assignee``, and when."""
     assignments = records.documents(ASSIGNMENT).select(DOCUMENT, "recorded_filed")
-    givers = records.names_of(assignments, GRANTOR).withColumnRenamed("name", "assignor")
-    takers = records.names_of(assignments, GRANTEE).withColumnRenamed("name", "assignee")
+    parties = records.parties_of(assignments, GRANTOR, GRANTEE).where(is_filled("name"))
+    sides = materialize(parties.select(*assignments.columns, "party_type", "name").distinct())
+    gives = F.col("party_type") == GRANTOR
+    givers = sides.where(gives).select(*assignments.columns, F.col("name").alias("assignor"))
+    takers = sides.where(~gives).select(DOCUMENT, F.col("name").alias("assignee"))
     return (
-        givers.join(takers, assignments.columns)
+        pair_up(givers, takers, [DOCUMENT])
         .where("assignor <> assignee")
         .groupBy("assignor", "assignee")
         .agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from deedmill.functions.text import is_filled
 from deedmill.jobs import job
 from deedmill.operators.components import with_component
-from deedmill.operators.paths import shortest_paths
+from deedmill.operators.paths import hops_through_groups
 from deedmill.operators.skew import lookup
 from deedmill.plans.search.lookups import EXAMPLE_BOROUGH, EXAMPLE_NUMBER, EXAMPLE_STREET, buyers_at
 from deedmill.sources.records import Records
@@ -62,17 +62,9 @@ def group_into_networks(buyers: DataFrame) -> DataFrame:
 
 def hops_from(buyers: DataFrame, start_names: DataFrame) -> DataFrame:
     """The names that shared addresses lead to from ``start_names``, with distance and deeds."""
-    name, address = F.concat(F.lit("name "), "name"), F.concat(F.lit("address "), "address_1")
-    uses = materialize(_address_uses(buyers).select(name.alias("name"), address.alias("address")))
-    edges = uses.selectExpr("name AS node", "address AS target", "1 AS steps").union(
-        uses.selectExpr("address", "name", "0")
-    )
-    reached = shortest_paths(edges, start_names.select(name))
-    return (
-        buyers.join(reached, name == F.col("node"))
-        .groupBy("name", F.col("distance").alias("hops"))
-        .agg(F.count_distinct(DOCUMENT).alias("deeds"))
-    )
+    reached = hops_through_groups(_address_uses(buyers), start_names.select("name"))
+    purchases = buyers.join(reached, "name").groupBy("name", "hops")
+    return purchases.agg(F.count_distinct(DOCUMENT).alias("deeds"))
 
 
 def _address_uses(buyers: DataFrame) -> DataFrame:

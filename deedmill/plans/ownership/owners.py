@@ -9,7 +9,7 @@ from deedmill.functions.text import blank_as_null, is_filled, name_key
 from deedmill.jobs import job
 from deedmill.operators.frames import first_per_group, union_all
 from deedmill.operators.sequences import look_back
-from deedmill.operators.skew import lookup
+from deedmill.operators.skew import lookup, pair_up
 from deedmill.plans.search.lookups import OWNER_LINKS, newest_buyer_first
 from deedmill.sources.records import DEEDS, GRANTEE, GRANTOR, TAX_LIEN, Records
 from deedmill.sources.schemas import DOCUMENT, LOT
@@ -18,7 +18,10 @@ from deedmill.sources.tables import lot_attributes, read_records, read_table
 
 
 def titles(records: Records) -> tuple[DataFrame, DataFrame]:
-    """The deed that each lot is held by, and the grantee names of all deeds."""
+    """The deed that each lot is held by, and the grantee names of all deeds.
+
+    One deed may have many lots and many grantees, so callers reduce one side before they join.
+    """
     deeds = records.documents(*DEEDS).select(DOCUMENT, "recorded_filed", "doc_amount")
     grantees = materialize(records.names_of(deeds, GRANTEE))
     conveyed = records.lots_of(grantees.drop("name").distinct())
@@ -26,12 +29,6 @@ def titles(records: Records) -> tuple[DataFrame, DataFrame]:
     return newest, grantees.select(DOCUMENT, "name")
 
 
-def holdings(records: Records) -> DataFrame:
-    """One row per lot and owner ``name``, with the deed's id, day and amount."""
-    deeds, grantees = titles(records)
-    return deeds.join(grantees, DOCUMENT)
-
-
 def list_owners(records: Records) -> DataFrame:
     """One row per lot, with its deed and the sorted names of its owners."""
     deeds, grantees = titles(records)
@@ -40,14 +37,17 @@ def list_owners(records: Records) -> DataFrame:
     return owned.select(*LOT, DOCUMENT, "recorded_filed", "doc_amount", "owners")
 
 
-def total_holdings(owned: DataFrame, tax_lots: DataFrame) -> DataFrame:
+def total_holdings(records: Records, tax_lots: DataFrame) -> DataFrame:
     """The lots, homes and assessed value per owner. Joint owners each count the whole lot."""
-    valued = lookup(owned, lot_attributes(tax_lots, "unitsres", "assesstot"), LOT, "left")
-    totals = valued.groupBy("name", "borough").agg(
+    deeds, grantees = titles(records)
+    valued = lookup(deeds, lot_attributes(tax_lots, "unitsres", "assesstot"), LOT, "left")
+    per_deed = valued.groupBy(DOCUMENT, "borough").agg(
         F.count("*").alias("lots"),
         F.sum("unitsres").alias("homes"),
         F.sum("assesstot").alias("value"),
     )
+    sums = (F.sum(name).alias(name) for name in ("lots", "homes", "value"))
+    totals = grantees.join(per_deed, DOCUMENT).groupBy("name", "borough").agg(*sums)
     return (
         totals.groupBy("name")
         .agg(
@@ -60,21 +60,21 @@ def total_holdings(owned: DataFrame, tax_lots: DataFrame) -> DataFrame:
     )
 
 
-def disagreeing_with_roll(owned: DataFrame, tax_lots: DataFrame) -> DataFrame:
+def disagreeing_with_roll(records: Records, tax_lots: DataFrame) -> DataFrame:
     """The lots whose owner in the tax roll is none of their owners by deed, spelling aside."""
-    billed = lot_attributes(tax_lots.where(is_filled("ownername")), "ownername")
-    compared = (
-        lookup(owned, billed, LOT)
-        .groupBy(*LOT, F.col("ownername").alias("roll_owner"), DOCUMENT, "recorded_filed")
-        .agg(
-            F.min("name").alias("deed_owner"),
-            F.bool_or(name_key("name") == name_key("ownername")).alias("agrees"),
-        )
+    deeds, grantees = titles(records)
+    billed = lookup(deeds, lot_attributes(tax_lots.where(is_filled("ownername")), "ownername"), LOT)
+    spellings = grantees.select(DOCUMENT, name_key("name").alias("spelling"))
+    disagreeing = billed.withColumn("spelling", name_key("ownername")).join(
+        spellings, [DOCUMENT, "spelling"], "left_anti"
+    )
+    first_owners = grantees.groupBy(DOCUMENT).agg(F.min("name").alias("deed_owner"))
+    return lookup(disagreeing, first_owners, [DOCUMENT]).select(
+        *LOT, F.col("ownername").alias("roll_owner"), DOCUMENT, "recorded_filed", "deed_owner"
     )
-    return compared.where(~F.col("agrees")).drop("agrees")
 
 
-def liens_on_owners(owned: DataFrame, personal: Records) -> DataFrame:
+def liens_on_owners(real: Records, personal: Records) -> DataFrame:
     """Per lot and owner, the tax liens that name the owner as debtor.
 
     A name may have many lots and many liens. They are not paired: both are put on one time line,
@@ -89,7 +89,10 @@ def liens_on_owners(owned: DataFrame, personal: Records) -> DataFrame:
     totals = daily.groupBy("name").agg(
         F.sum("filed").alias("liens"), F.coalesce(F.sum("claimed"), F.lit(0.0)).alias("lien_amount")
     )
-    indebted = lookup(owned.select(*LOT, "name", "recorded_filed"), totals, ["name"])
+    deeds, grantees = titles(real)
+    debtors = materialize(lookup(grantees, totals, ["name"]))
+    their_lots = materialize(deeds.drop("doc_amount").join(debtors, DOCUMENT, "left_semi"))
+    indebted = pair_up(their_lots, debtors, [DOCUMENT]).drop(DOCUMENT)
     events = union_all([indebted, daily]).withColumn("is_lien", F.col("filed").isNotNull())
     counted = look_back(
         events, ["name"], ["recorded_filed", "is_lien"], sums={"earlier": F.col("filed")}
@@ -153,22 +156,20 @@ def current_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def owner_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the lots, homes and assessed value that each present owner holds."""
-    owned = holdings(read_records(spark, data_dir))
-    return total_holdings(owned, read_table(spark, data_dir, "tax_lots"))
+    return total_holdings(read_records(spark, data_dir), read_table(spark, data_dir, "tax_lots"))
 
 
 @job
 def stale_tax_roll_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lots that the tax roll bills to someone other than their owner by deed."""
-    owned = holdings(read_records(spark, data_dir))
-    return disagreeing_with_roll(owned, read_table(spark, data_dir, "tax_lots"))
+    records = read_records(spark, data_dir)
+    return disagreeing_with_roll(records, read_table(spark, data_dir, "tax_lots"))
 
 
 @job
 def owners_with_tax_liens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the lots whose present owner is named as debtor in a tax lien."""
-    owned = holdings(read_records(spark, data_dir))
-    return liens_on_owners(owned, read_records(spark, data_dir, "personal"))
+    return liens_on_owners(read_records(spark, data_dir), read_records(spark, data_dir, "personal"))
 
 
 @job

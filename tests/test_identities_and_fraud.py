@@ -61,6 +61,46 @@ def test_typos_and_moves_are_joined_and_namesakes_kept_apart(spark, tmp_path, fo
     assert after == before | dict.fromkeys(arrivals, before["ana 1"])
 
 
+def test_all_lots_short_words_word_order_and_towns_count(spark, tmp_path):
+    here = {"city": "Eastwick", "state": "NY", "zip": "10001"}
+    there = {"city": "WESTFORD", "state": "OR", "zip": "97001"}
+    entries = {
+        "buyer of two": ("VANE, ODILE", "1 OAK ST", {}, [1, 2]),
+        "buyer sells the higher": ("VANE, ODILE", "2 ELM ST", {}, [2]),
+        "park 1": ("PARK, JOHN", "3 ASH ST", {}, [3]),
+        "park typo": ("PARK, JONH", "3 ASH ST", {}, [4]),
+        "father": ("PARK, JOHN SR", "3 ASH ST", {}, [3]),
+        "son": ("PARK, JOHN JR", "3 ASH ST", {}, [3]),
+        "helga 1": ("TARNWICK, HELGA", "4 FIR ST", {}, [5]),
+        "helga turned": ("HELGA TARNWIK", "4 FIR ST", here, [6]),
+        "east 1": ("SMITH, MARIA", "1 MAIN ST", here, [7]),
+        "east by zip": ("SMITH, MARIA", "1 MAIN ST", {"zip": "10001-1234"}, [8]),
+        "east by town": ("SMITH, MARIA", "1 MAIN ST", here | {"zip": None}, [9]),
+        "west 1": ("SMITH, MARIA", "1 MAIN ST", there, [10]),
+    }
+    data_dir = write_tables(
+        tmp_path,
+        real_parties=[
+            party(key, 2, name, address_1=street, **town)
+            for key, (name, street, town, _) in entries.items()
+        ],
+        real_legals=[legal(key, lot) for key, entry in entries.items() for lot in entry[-1]],
+    )
+    found = ids(resolve_party_identities(spark, data_dir))
+    assert same_party_pairs(found) == same_party_pairs({key: key.split()[0] for key in entries})
+
+
+def test_a_slip_in_a_name_breaks_no_chain_but_another_name_does(spark, tmp_path):
+    sellers = {"LIU, IAN": 1, "LEE, IVAN": 1, "LEE, ANMA": 0, "LEE, NANA": 0, "Anna Lee": 0}
+    tables = defaultdict(list)
+    for lot, seller in enumerate(sellers, 1):
+        tables["real_master"] += [master(f"first {lot}", day="2001-01-01"), master(seller)]
+        tables["real_legals"] += [legal(f"first {lot}", lot), legal(seller, lot)]
+        tables["real_parties"] += [party(f"first {lot}", 2, "LEE, ANNA"), party(seller, 1, seller)]
+    scored = unusual_deed_scores(spark, write_tables(tmp_path, **tables)).collect()
+    assert {row[0]: row.broken_chain for row in scored if row[0] in sellers} == sellers
+
+
 def test_identities_of_a_noisy_population_are_recovered(spark, tmp_path):
     draw = random.Random(3)
     words = ["".join(draw.choices("ABDEGIKLMNORSTU", k=7)) for _ in range(25)]

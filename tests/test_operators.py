@@ -11,17 +11,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedmill.functions.text import trigrams
+from deedmill.operators import neighbours, paths
 from deedmill.operators.components import with_component
 from deedmill.operators.frames import report
 from deedmill.operators.neighbours import nearest_earlier
 from deedmill.operators.overlap import with_overlap
 from deedmill.operators.pagerank import TOLERANCE, pagerank
-from deedmill.operators.paths import follow_to_end, nearest_ends
+from deedmill.operators.paths import follow_to_end, hops_through_groups, nearest_ends
 from deedmill.operators.quantiles import exact_median
 from deedmill.operators.sequences import look_back
 from deedmill.operators.similarity import similar_pairs
-from deedmill.operators.skew import fan_out, hot_keys, lookup
+from deedmill.operators.skew import fan_out, hot_keys, lookup, pair_up
 from deedmill.operators.versions import current_rows
+from deedmill.sources.scratch import scratch_path
+from tests.comparing import largest_share
 
 
 def counted(rows) -> Counter:
@@ -78,7 +81,16 @@ def test_fan_out_equals_a_left_join_whichever_keys_are_called_hot(spark):
     )
     hot = F.coalesce(F.col("key").isin(1, 3, 5), F.lit(True))
     expected = counted(parents.join(children, "key", "left"))
-    assert counted(fan_out(parents, children, ["key"], hot)) == expected
+    assert counted(fan_out(parents, [children], ["key"], hot)) == expected
+
+
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(400, 400), (60_000, 1), (2, 30_000)])
+def test_a_key_that_yields_many_pairs_is_spread(unbroadcast, left_rows, right_rows):
+    left = unbroadcast.range(left_rows).selectExpr("0 AS key", "id AS a")
+    right = unbroadcast.range(right_rows).selectExpr("0 AS key", "id AS b")
+    pairs = pair_up(left, right, ["key"])
+    assert pairs.count() == pairs.distinct().count() == left_rows * right_rows
+    assert largest_share(pairs) < 0.3
 
 
 def test_look_back_carries_values_across_the_slices_of_hot_groups(spark, tiny_hot_keys):
@@ -172,6 +184,20 @@ def test_nearest_ends_match_a_breadth_first_search(spark):
     assert counted(found) == Counter(map(search, targets))
 
 
+def test_a_chain_of_groups_takes_one_pass_a_hop_and_writes_each_node_once(spark, monkeypatch):
+    written = []
+
+    def recorded_path(session) -> str:
+        written.append(scratch_path(session))
+        return written[-1]
+
+    monkeypatch.setattr(paths, "scratch_path", recorded_path)
+    members = [(n + step, n) for n in range(12) for step in (0, 1)] + [(50, 3), (60, 99)]
+    reached = hops_through_groups(report(spark, members, "node long, group long"), spark.range(1))
+    assert counted(reached) == Counter([*((n, n) for n in range(13)), (50, 4)])
+    assert len(written) == 14 and spark.read.parquet(*written).count() == 14
+
+
 def test_pagerank_matches_the_solved_linear_system(spark):
     draw = random.Random(5)
     edges = [(draw.randrange(25), n % 30, draw.randint(1, 9)) for n in range(60)]
@@ -215,6 +241,26 @@ def test_similar_pairs_misses_nothing_however_buckets_are_split(spark, threshold
     assert counted(similar_pairs(values, trigrams, threshold, bucket_size)) == expected
 
 
+def test_a_dense_cell_among_sparse_ones_is_searched_at_smaller_radii(spark, monkeypatch):
+    radii, search = [], neighbours._nearest_within
+
+    def recorded_search(occasions, offers, count, radius, days):
+        radii.append((radius, occasions.count()))
+        return search(occasions, offers, count, radius, days)
+
+    monkeypatch.setattr(neighbours, "_nearest_within", recorded_search)
+    draw = random.Random(8)
+    dense = [(n, n, draw.randrange(200), draw.randrange(200), n % 2, 0) for n in range(900)]
+    sparse = [(n, n, 1_000 * n, 0, 0, 0) for n in range(900, 40_000)]
+    rows = report(spark, dense + sparse, "id int, site int, x long, y long, day int, value int")
+    found = {row.id: row.neighbour_id for row in nearest_earlier(rows, 1, 100, 5).collect()}
+    assert found == {
+        n: min(dense[::2], key=lambda other: (math.dist((x, y), other[2:4]), other[0]))[0]
+        for n, _, x, y, *_ in dense[1::2]
+    }
+    assert len(radii) == 3 and all(asking <= 900 for radius, asking in radii if radius < 100)
+
+
 @pytest.mark.parametrize("events_per_cell", [1, 1000])
 def test_nearest_earlier_matches_comparing_all_pairs(spark, events_per_cell):
     draw = random.Random(7)

@@ -1,4 +1,6 @@
 import csv
+import re
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -6,15 +8,31 @@ from pyspark.sql import functions as F
 
 from deedmill.cli import build_parser, main
 from deedmill.crosscheck import with_views
-from deedmill.plans.search.lookups import deep_ownership, document_search, street_lookup
-from deedmill.plans.warehouse.flat import flatten, refresh_flat_documents
-from deedmill.plans.warehouse.history import known_on
-from deedmill.plans.warehouse.latest import merge_delivery
+from deedmill.operators.skew import pair_up
+from deedmill.plans.lending import mortgages
+from deedmill.plans.ownership.owners import stale_tax_roll_owners
+from deedmill.plans.search.lookups import (
+    FlatSource,
+    at_address,
+    deep_ownership,
+    document_search,
+    street_lookup,
+)
+from deedmill.plans.warehouse.catalog import data_dictionary, publish_views
+from deedmill.plans.warehouse.flat import (
+    flatten,
+    flatten_real,
+    index_addresses,
+    refresh_flat_documents,
+)
+from deedmill.plans.warehouse.history import delivery_profile, known_on
+from deedmill.plans.warehouse.latest import build_latest_tables, merge_delivery
+from deedmill.sources.locations import Location
 from deedmill.sources.schemas import RECORD_GROUPS, VERSION
 from deedmill.sources.store import StoredTable
 from deedmill.sources.tables import read_code_lists, read_records, read_table
-from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import SECOND, legal, master, party, write_tables
+from tests.comparing import assert_same_rows, largest_share, plan_of, run_sql
+from tests.made_up import SECOND, legal, master, party, tax_lot, write_part, write_tables
 
 
 @pytest.mark.parametrize("group", RECORD_GROUPS)
@@ -39,11 +57,124 @@ def test_a_flat_table_has_126_columns_with_their_source_values(spark, awkward_di
     assert_same_rows(flat.select(copied), run_sql(with_views(joined), awkward_dir))
 
 
+def flat_rows(spark, data_dir: str):
+    lookups = read_table(spark, data_dir, "tax_lots"), read_code_lists(spark, data_dir)
+    return flatten("real", read_records(spark, data_dir), lookups[0], F.broadcast(lookups[1]))
+
+
+def test_ordinary_documents_are_flattened_with_one_shuffle_a_table(unbroadcast, awkward_dir):
+    plan = plan_of(flat_rows(unbroadcast, awkward_dir))
+    # Lot rows are shuffled once more, to meet the tax lots.
+    assert len(re.findall("Arguments: hashpartitioning", plan)) == 6
+    assert len(re.findall(r"Location: .*real_parties", plan)) == 1
+
+
+def test_a_document_with_many_lots_and_parties_is_spread(unbroadcast, tmp_path, monkeypatch):
+    data_dir = write_tables(
+        tmp_path,
+        real_master=[master("BIG", "ASST"), master("SMALL")],
+        real_legals=[legal("BIG", n) for n in range(2_000)],
+        real_parties=[party("BIG", 1 + n % 2, f"NAME {n}") for n in range(2_000)],
+    )
+    flat = flat_rows(unbroadcast, data_dir)
+    assert flat.count() == 4_000_001 and largest_share(flat) < 0.3
+
+    paired = []
+    monkeypatch.setattr(mortgages, "pair_up", lambda *sides: paired.append(pair_up(*sides)) or paired[0])
+    assert mortgages.transfers(read_records(unbroadcast, data_dir)).count() == 1_000_000
+    assert largest_share(paired[0]) < 0.3
+
+
+def test_searches_read_only_the_folders_that_could_match(spark, tmp_path):
+    kinds = {"A": ("MTGE", "2013-01-07"), "B": ("MTGE", "1985-01-07"), "C": ("DEED", "2013-01-07")}
+    path = write_tables(
+        tmp_path,
+        real_master=[master(key, *kind) for key, kind in kinds.items()],
+        real_legals=[legal(key, street_name=f"{key} ST", street_number="1") for key in kinds],
+        real_parties=[party(key, role, f"{key}{role}") for key in kinds for role in (0, 2, 4)],
+    )
+    searches = [
+        lambda: document_search(spark, path, last_day=date(2013, 3, 1), name="A0|:A"),
+        lambda: FlatSource(spark, path).at_address(at_address("B%", "1")),
+        lambda: deep_ownership(spark, path, "A%", "1"),
+    ]
+    unstored = [sorted(search().collect(), key=repr) for search in searches]
+    flatten_real(spark, path, path)
+    index_addresses(Location(spark, path))
+
+    for search, expected, wanted in zip(searches, unstored, ("mortgage/2010", "mortgage/1980", "deed")):
+        found = search()
+        assert re.search(f"PartitionFilters: .*{wanted}", plan_of(found))
+        assert expected and sorted(found.collect(), key=repr) == expected
+    plan = plan_of(searches[0]())
+    assert plan.index("Contains(concat(party_type_string") < plan.index("partial_collect_list")
+    assert "real_parties" not in plan_of(FlatSource(spark, path).buyers_at("A%", "1", 1))
+
+
+def test_published_names_follow_the_tables_for_any_session(spark, tmp_path):
+    path, visitor = write_tables(tmp_path), spark.newSession()
+    for documents in ([], [master("D1"), master("D1", version=SECOND), master("D2", "MTGE")]):
+        write_part(tmp_path, "real_master", documents)
+        build_latest_tables(spark, path, path)
+        flatten_real(spark, path, path)
+        publish_views(spark, path, "land")
+        assert visitor.table("land.real_flat").count() == len({row["document_id"] for row in documents})
+
+    correction = read_table(spark, path, "real_master").replace("D2", "D3")
+    merge_delivery(StoredTable(Location(spark, path) / "latest_real_master"), correction)
+    publish_views(spark, path, "land")
+    ids = visitor.sql("SELECT document_id FROM land.latest_real_master ORDER BY 1").collect()
+    assert ids == [("D1",), ("D2",), ("D3",)]
+    comments = [row.comment for row in visitor.sql("DESCRIBE land.real_flat").collect()]
+    assert len(comments) == 126 and all(comments)
+
+
+def test_the_dictionary_describes_every_column_also_after_a_replacement(spark, tmp_path, folder):
+    path = write_tables(tmp_path, real_parties=[party("D", 0, name) for name in (None, "", " ")])
+    data_dictionary(spark, path, folder.path)
+    rows = data_dictionary(spark, path, folder.path).collect()
+    entries = {row[:2]: row for row in rows}
+    assert len({row.table_name for row in rows}) == 11 and all(row.description for row in rows)
+    assert len({(row.table_name, row.description) for row in rows}) == len(entries) == 113
+    assert entries["real_parties", "name"][2:6] == (4, "string", False, 2)
+    assert entries["real_parties", "party_type"][2:6] == (3, "integer", True, 0)
+    assert entries["real_remarks", VERSION][2:6] == (5, "timestamp", True, 0)
+    assert "document_control" in entries["real_master", "doc_type"].description
+
+
+def test_a_delivery_that_missed_a_table_stands_with_zeros(spark, tmp_path):
+    path = write_tables(tmp_path, real_master=[master("D"), master("D", version=SECOND)])
+    profile = {row[:2]: row[2:] for row in delivery_profile(spark, path).collect()}
+    assert len(profile) == 20
+    assert (profile["real_master", SECOND], profile["real_remarks", SECOND]) == ((1, 0, 1), (0, 0, 0))
+
+
+def test_equal_respelt_and_joint_owners_agree_with_the_tax_roll(spark, tmp_path):
+    billed = ["DOE, ANN", "doe ann.", "ROE, BEN", "SOMEONE ELSE", ""]
+    path = write_tables(
+        tmp_path,
+        real_master=[master("D")],
+        real_legals=[legal("D", lot) for lot in range(len(billed))],
+        real_parties=[party("D", 2, "DOE, ANN"), party("D", 2, "ROE, BEN")],
+        tax_lots=[tax_lot(lot, ownername=name) for lot, name in enumerate(billed)],
+    )
+    (stale,) = stale_tax_roll_owners(spark, path).collect()
+    assert (stale.roll_owner, stale.deed_owner) == ("SOMEONE ELSE", "DOE, ANN")
+
+
+def test_mortgages_on_unidentified_lots_are_flagged(spark, tmp_path):
+    lots = [legal("M", 7), legal("M", 0, block=0)]
+    path = write_tables(tmp_path, real_master=[master("M", "MTGE")], real_legals=lots)
+    flags = {row.lot: row.is_unknown_lot for row in mortgages.lot_encumbrances(spark, path).collect()}
+    assert flags == {7: False, 0: True}
+
+
 def test_late_and_repeated_deliveries_merge_into_the_latest_table(spark, awkward_dir, folder):
     legals = read_table(spark, awkward_dir, "real_legals")
     table = StoredTable(folder)
     for year in (2013, 2014, 2012, 2014):
         merge_delivery(table, legals.where(F.year(VERSION) == year))
+    assert len(folder.names()) == 3
     assert_same_rows(table.read(), run_sql(with_views("FROM latest_real_legals"), awkward_dir))
 
 
