@@ -56,6 +56,8 @@ IDENTITY_TERMS = tuple(
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 # The log-likelihood ratio that chance gives one term in a thousand.
 _SIGNIFICANT = 10.83
+# In a large sample even a slight excess is significant, which would admit most common words.
+_LEAST_LOG_RATIO = math.log(2)
 # Length dilutes the evidence only up to here, so that padding cannot hide a toxic passage.
 _LONGEST_DILUTION = 1_000
 _STEPS, _STEP_SIZE, _L1, _L2 = 400, 0.2, 0.1, 0.1
@@ -133,11 +135,11 @@ def train_toxicity(
     usable = labels.where(F.col(key).isNotNull() & F.col(label).cast("int").isin(0, 1))
     by_id = usable.groupBy(F.col(key).alias("id")).agg(F.max(label).cast("int").alias("label"))
     sampled = F.broadcast(by_id.orderBy(F.xxhash64("id"), "id").limit(max_examples))
-    labelled = docs.select(F.col(key).alias("id"), decodable(text).alias("text")).join(sampled, "id")
+    texts = docs.select(F.col(key).alias("id"), decodable(text).alias("text"))
 
     with scratch_scope(docs.sparkSession):
         examples, sizes = materialize_measured(
-            labelled.groupBy("text").agg(F.max("label").alias("label")),
+            texts.join(sampled, "id").groupBy("text").agg(F.max("label").alias("label")),
             toxic=F.count_if(F.col("label") == 1),
             clean=F.count_if(F.col("label") == 0),
         )
@@ -193,7 +195,7 @@ def _features(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Array,
 
 
 def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> dict[str, float]:
-    """The terms that are significantly commoner in toxic texts, and the log of how much."""
+    """The terms that are clearly commoner in toxic texts, and the log of how much."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 2 << 20):
@@ -219,7 +221,9 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int, limit: int) -> d
         for seen, size in ((in_toxic, toxic), (in_clean, clean))
     )
     log_ratio = F.ln((in_toxic + 0.5) / (in_clean + 0.5) * (clean / toxic))
-    telling = counts.where((in_toxic > 1) & (log_ratio > 0) & (evidence >= _SIGNIFICANT))
+    telling = counts.where(
+        (in_toxic > 1) & (log_ratio >= _LEAST_LOG_RATIO) & (evidence >= _SIGNIFICANT)
+    )
     return dict(telling.orderBy(evidence.desc(), "term").select("term", log_ratio).take(limit))
 
 
