@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.llm.joins import with_groups
-from deedmill.operators.skew import spread
+from deedmill.operators.skew import shuffle_partitions, spread
 from deedmill.sources.scratch import materialize, materialize_counted
 
 BLOCK_ROWS = 8_192
 
+_SMALLEST_BLOCK = 1_024
 _TILE = ("dimensions", "low", "high")
 _TILE_RESULT = "low int, high int, node long, root long, links long, is_open boolean"
 _LARGEST_CODE = 127
@@ -52,8 +53,8 @@ def group_similar_vectors(
     component, links with nothing, and neither do vectors of different lengths. Repeated rows are
     separate vectors that link with each other. A null key is the least only if there is no other.
 
-    ``block_rows`` sets the size of a tile. Each vector is shuffled once per block, so large inputs
-    should have blocks as large as a task's memory allows.
+    ``block_rows`` bounds the size of a tile. Each vector is shuffled once per block, so large
+    inputs should have blocks as large as a task's memory allows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine threshold lies between -1 and 1")
@@ -69,7 +70,9 @@ def group_similar_vectors(
             *("vector", "copies", "rounded.*"),
         )
     )
-    found = _search_tiles(points, max(1, math.ceil(count / block_rows)), threshold)
+    tile_per_partition = min(math.isqrt(2 * shuffle_partitions(points)), count // _SMALLEST_BLOCK)
+    blocks = max(1, tile_per_partition, math.ceil(count / block_rows))
+    found = _search_tiles(points, blocks, threshold)
 
     link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     counted = points.join(link_counts, "node", "left").select(
