@@ -63,12 +63,20 @@ class Region:
     """It holds the main element or an article's title, and so is no furniture after all."""
 
 
+@dataclass(eq=False)
+class Container:
+    """An element that groups blocks. Its ``kind`` is its class, or for a section its tag."""
+
+    outer: "Container | None" = None
+    kind: str = ""
+
+
 class Place(NamedTuple):
     """What the open elements say about the text inside them."""
 
     element: str = ""
     block_tag: str = ""
-    container: int = 0
+    container: Container = Container()
     in_link: bool = False
     is_hidden: bool = False
     furniture: Region | None = None
@@ -105,7 +113,7 @@ def page_blocks(page: str) -> list[Block]:
 def _text_parts(page: str) -> Iterator[tuple[str, Place] | None]:
     """The visible pieces of text with their places, and None wherever a block ends."""
     stack, open_names, after_break = [Place()], Counter(), False
-    for text, name, attributes, position in _tags(page):
+    for text, name, attributes in _tags(page):
         if text and not stack[-1].is_hidden:
             yield html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)), stack[-1]
             after_break = after_break and text.isspace()
@@ -121,29 +129,29 @@ def _text_parts(page: str) -> Iterator[tuple[str, Place] | None]:
                 open_names[closed] -= 1
             open_names[name] -= 1
         if not (closes or name in _EMPTY_TAGS or (name == "svg" and attributes.endswith("/"))):
-            stack.append(_inside(stack[-1], name, attributes, position))
+            stack.append(_inside(stack[-1], name, attributes))
             open_names[name] += 1
     yield None
 
 
-def _tags(page: str) -> Iterator[tuple[str, str, str | None, int]]:
-    """For each tag: the text before it, its name, its attributes (None if it closes), its end."""
+def _tags(page: str) -> Iterator[tuple[str, str, str | None]]:
+    """For each tag: the text before it, its name, and its attributes or None if it closes."""
     position = 0
     while tag := _MARKUP.search(page, position):
         name = (tag["name"] or "").lower()
         attributes = None if tag["closes"] else tag["attributes"]
-        yield page[position : tag.start()], name, attributes, tag.end()
+        yield page[position : tag.start()], name, attributes
         position = tag.end()
         if name in _RAW_TEXT_ENDS and attributes is not None and not attributes.endswith("/"):
             position = _RAW_TEXT_ENDS[name].search(page, position).start()
-    yield page[position:], "", None, len(page)
+    yield page[position:], "", None
 
 
 def _ends_its_like(name: str, place: Place) -> bool:
     return name in _CLOSED_BY_ITS_LIKE and name in (place.element, place.block_tag)
 
 
-def _inside(outer: Place, name: str, attributes: str, position: int) -> Place:
+def _inside(outer: Place, name: str, attributes: str) -> Place:
     """The place inside an element that opens at ``outer``."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     hidden = name in _UNSHOWN_TAGS or "hidden" in values or values.get("aria-hidden") == "true"
@@ -176,7 +184,9 @@ def _inside(outer: Place, name: str, attributes: str, position: int) -> Place:
         content = Region(content, is_article=True)
     elif content is None and name in _CONTAINERS and words & _CONTENT_WORDS:
         content = Region(None)
-    container = position if name in _CONTAINERS else outer.container
+    container = outer.container
+    if name in _CONTAINERS:
+        container = Container(container, name if name == "section" else values.get("class", ""))
     return place._replace(block_tag=name, container=container, furniture=furniture, content=content)
 
 

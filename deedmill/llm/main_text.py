@@ -7,11 +7,12 @@ them the label of its nearest decided neighbours.
 
 Markup is believed where it is explicit. Menus, footers, adverts, comments and so on are boilerplate
 however well they read. If a page marks its article, the text is sought there alone, and the ends of
-the article count as prose in the second pass.
+the article count as prose in the second pass. If it does not, prose is trusted only in the element
+that holds the body of the text, where one stands out.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedmill.llm.html_blocks import HEADINGS, RUNNING_TEXT, Block, page_blocks
+from deedmill.llm.html_blocks import HEADINGS, RUNNING_TEXT, Block, Container, page_blocks
 from deedmill.llm.texts import decodable
 
 # The commonest function words of English, German, French and Spanish.
@@ -70,8 +71,10 @@ def extract(page: str, rules: BlockRules = BlockRules()) -> str:
     article = _marked_article(blocks)
     blocks = article or blocks
     labels = [_judge_alone(block, rules) for block in blocks]
-    if not article and _PROSE not in labels:
-        _promote_longest(blocks, labels, rules)
+    if not article:
+        _favour_main_container(blocks, labels)
+        if _PROSE not in labels:
+            _promote_longest(blocks, labels, rules)
     kept = _judge_by_neighbours(blocks, labels, bool(article))
     return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
@@ -116,6 +119,47 @@ def _judge_alone(block: Block, rules: BlockRules) -> str:
     return _PROSE if is_prose else _LIKELY
 
 
+def _favour_main_container(blocks: Sequence[Block], labels: list[str]) -> None:
+    """Reopen prose that lies apart from the body of the text, such as unmarked comments.
+
+    The body is the element whose paragraphs follow the title, if they make a fifth of the text;
+    or else one with several paragraphs that make half of it. Its siblings of the same kind count
+    as parts of it.
+    """
+    candidates = [index for index, label in enumerate(labels) if label != _BOILERPLATE]
+    paragraphs, after_title, titled = defaultdict(list), False, []
+    for index in candidates:
+        place = blocks[index].place
+        if place.block_tag in RUNNING_TEXT:
+            paragraphs[place.container].append(index)
+            titled += [place.container] * after_title
+        after_title = place.block_tag == "h1" or after_title and place.block_tag not in RUNNING_TEXT
+
+    sizes = {
+        container: sum(len(blocks[index].text) for index in members)
+        for container, members in paragraphs.items()
+    }
+    total = sum(len(blocks[index].text) for index in candidates)
+    main = max(titled, key=sizes.get, default=None)
+    if main is not None and 5 * sizes[main] >= total:
+        labels[paragraphs[main][0]] = _PROSE
+    else:
+        main = max(sizes, key=sizes.get, default=None)
+        if len(paragraphs[main]) < 3 or 2 * sizes[main] < total:
+            return
+
+    belongs: dict[Container | None, bool] = {None: False, main: True}
+    for index in (index for index in candidates if labels[index] == _PROSE):
+        path, container = [], blocks[index].place.container
+        while container not in belongs:
+            path.append(container)
+            is_twin = main.kind and (container.outer, container.kind) == (main.outer, main.kind)
+            container = main if is_twin else container.outer
+        belongs |= dict.fromkeys(path, belongs[container])
+        if not belongs[container]:
+            labels[index] = _LIKELY
+
+
 def _promote_longest(blocks: Sequence[Block], labels: list[str], rules: BlockRules) -> None:
     """Give a brief page, or one in a language without stop words here, a block to start from."""
     candidates = [

@@ -72,7 +72,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir):
 
     words = [sum(len(row.text.split()) for row in table.collect()) for table in (varied, mixed)]
     assert words[1] == pytest.approx(1.5 * words[0], abs=10)
-    assert unordered(packed.where("start = 0").select("doc_id")) == unordered(mixed.select("doc_id"))
+    openings = packed.where("start = 0")
+    assert unordered(openings.select("doc_id")) == unordered(mixed.select("doc_id"))
 
 
 @pytest.mark.parametrize("table", ["odd_docs", "no_docs"])

@@ -47,6 +47,8 @@ EXPECTED = "\n\n".join(["Flood", FIRST, "Oh dear.", "Next", SECOND, "The end."])
         f'<title>{CHATTER}</title><script>a = "<p>{CHATTER}</p>"</script>{STORY}<!-- {CHATTER} -->',
         f'{STORY}<p hidden>{CHATTER}</p><div style="display: none">{CHATTER}</div>',
         f"<table><tr><td>{LINKS}<td>{STORY}<td>Weather</table>",
+        f"<div><p>{CHATTER}</div><div>{STORY}</div><div><div>Ann said</div><p>{CHATTER}</div>",
+        f"<div class=x>{STORY.replace('<h2>', '</div><div class=x><h2>')}</div><div>{CHATTER}",
     ],
 )
 def test_only_the_story_is_left(page):
@@ -60,6 +62,11 @@ def test_a_short_block_goes_with_its_nearest_decided_neighbours():
     assert extract(f"<p>{FIRST}</p>{LINKS}{short}{LINKS}") == FIRST
 
 
+def test_paragraphs_under_a_title_are_kept_even_if_none_reads_as_prose():
+    page = f"{LINKS}<div><h1>Scores</h1><p>Rovers 2 | United 1</p><p>City 0 | Town 0</p></div>Help"
+    assert extract(page) == "Scores\n\nRovers 2 | United 1\n\nCity 0 | Town 0"
+
+
 def test_stop_words_and_links_tell_prose_from_other_long_blocks():
     keywords = "cheap flights hotels cars deals " * 8
     assert extract(f"<div>{keywords}</div>{LINKS}<div>{FIRST}</div>") == FIRST

@@ -31,7 +31,7 @@ def encoders(request) -> tuple[BatchEncoder, Tokenizer]:
 
 
 def assert_packs(pieces: list, rows: list[tuple], tokenizer_file: str, capacity: int) -> float:
-    """Every id lies in one piece and no sequence has gaps or overflows. Returns how full they are."""
+    """Every id lies in one piece and no sequence has gaps or overflows. Returns their fill."""
     tokenizer = Tokenizer.from_file(tokenizer_file)
     expected, placed, filled = Counter(), Counter(), defaultdict(int)
     for key, text, *_ in rows:
