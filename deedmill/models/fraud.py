@@ -92,10 +92,10 @@ def _respelt_links(links: DataFrame, records: Records) -> DataFrame:
         plain = named.select(F.col(DOCUMENT).alias(deed), plain_text("name").alias(column))
         return materialize(links.join(plain, deed))
 
-    pairs = pair_up(names(DOCUMENT, GRANTOR, "seller"), names("previous_id", GRANTEE, "buyer"), _LINK)
+    sellers, buyers = names(DOCUMENT, GRANTOR, "seller"), names("previous_id", GRANTEE, "buyer")
     seller, buyer = F.col("seller"), F.col("buyer")
     alike = is_slip(seller, buyer) | is_slip(sorted_words(seller), sorted_words(buyer))
-    return pairs.where(alike).select(_LINK).distinct()
+    return pair_up(sellers, buyers, _LINK).where(alike).select(_LINK).distinct()
 
 
 def _price_signal(records: Records, tax_lots: DataFrame) -> DataFrame:

@@ -93,11 +93,12 @@ def _mentions(parties: DataFrame) -> DataFrame:
     A profile is a name at an address; without an address, the name within its one document.
     """
     rows = spread(parties.select(MENTION).distinct(), *MENTION)
+    town = F.concat_ws("|", plain_text("city"), plain_text("state"))
     for name, value in {
         "plain": plain_text("name"),
         "address": spell_out_street(plain_text("address_1")),
         "postcode": F.left(plain_text("zip"), F.lit(5)),
-        "town": F.when(is_filled("city"), F.concat_ws("|", plain_text("city"), plain_text("state"))),
+        "town": F.when(is_filled("city"), town),
     }.items():
         rows = computed_once(rows, name, value).withColumn(name, F.nullif(name, F.lit("")))
     is_firm = F.col("plain").rlike(rf"\b({'|'.join(FIRM_WORDS)})\b")
@@ -124,7 +125,8 @@ def _clues(mentions: DataFrame, legals: DataFrame) -> DataFrame:
         place("address", town=F.coalesce("postcode", "town")),
     )
     by_mail = mentions.select("profile", "plain", F.inline(F.array_compact(addresses)))
-    lots = legals.where("block > 0 AND lot > 0").select(*_RECORDING, F.xxhash64(*LOT).alias("place"))
+    known = legals.where("block > 0 AND lot > 0")
+    lots = known.select(*_RECORDING, F.xxhash64(*LOT).alias("place"))
     by_lot = pair_up(
         mentions.select(*_RECORDING, "profile", "plain"), materialize(lots.distinct()), _RECORDING
     )

@@ -232,8 +232,8 @@ class StoredTable(Output):
         count = 2
         while count < len(sizes) and sizes[count] <= sum(sizes[:count]):
             count += 1
-        merged_from = {"merged_from": (patches[count:] or [full])[0].number + 1}
-        self._write(self._merged(patches[:count], schema), label, notes | merged_from, is_patch=True)
+        notes = notes | {"merged_from": (patches[count:] or [full])[0].number + 1}
+        self._write(self._merged(patches[:count], schema), label, notes, is_patch=True)
 
     def _write(
         self,
@@ -279,7 +279,9 @@ def _new_revision(sources: Mapping[str, str] | None) -> dict[str, Any]:
     return {"revision": uuid.uuid4().hex, "sources": dict(sources or {})}
 
 
-def _rows_of(edition: Edition, schema: StructType | None, folders: Column | None = None) -> DataFrame:
+def _rows_of(
+    edition: Edition, schema: StructType | None, folders: Column | None = None
+) -> DataFrame:
     if schema is None and "schema" in edition.notes:
         schema = StructType.fromJson(edition.notes["schema"])
     levels = edition.notes.get("layout", {}).get("folders", {})

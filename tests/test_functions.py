@@ -26,6 +26,9 @@ DEFECTS = {
     ',"-5",,': None,
     "A,-9223372036854775808,007,0001-01-01 23:59:59": None,
     '"a, ""b""",1,,2012-02-29 00:00:00': None,
+    f"A,5,{'0' * 400}1.5,": None,
+    f"A,5,1{'0' * 308},": None,
+    f"A,5,2{'0' * 308},": "type",
     "A,5,1.5": "shape",
     "A,5,1.5,,": "shape",
     'A"B,5,,': "shape",

@@ -288,9 +288,10 @@ def test_a_reused_folder_ends_like_a_new_one_and_keeps_every_export(spark, tmp_p
         reused = sorted(full_refresh(spark, data_dir, folder.path).collect())
 
     assert reused == sorted(full_refresh(spark, data_dir).collect())
-    assert [row.table_name for row in reused if row.row_count] == ["latest_real_legals", "real_legals"]
-    for snapshot, buyer in {"2014-05-01": "ANA", "2014-06-01": "BEN", "2014-05-01_2": "CYD"}.items():
-        assert any(buyer in line for line in gzipped_lines(f"{folder.path}/exports/real_{snapshot}"))
+    filled = [row.table_name for row in reused if row.row_count]
+    assert filled == ["latest_real_legals", "real_legals"]
+    for name, buyer in {"2014-05-01": "ANA", "2014-06-01": "BEN", "2014-05-01_2": "CYD"}.items():
+        assert any(buyer in line for line in gzipped_lines(f"{folder.path}/exports/real_{name}"))
 
 
 def test_an_export_without_a_date_changes_nothing(spark, tmp_path, folder):
@@ -331,7 +332,8 @@ def test_layers_are_passed_over_once_a_source_has_changed(spark, tmp_path):
 def test_stray_files_are_no_input(spark, tmp_path, job):
     roll = ["borocode,block,lot", "1,1,1"]
     lines = export("real/master.csv", MAY, [master("D1")])
-    lines += landed("tax_lots/12v2_av.csv", MAY, roll[:1]) + landed("tax_lots/13v1_av.csv", MAY, roll)
+    lines += landed("tax_lots/12v2_av.csv", MAY, roll[:1])
+    lines += landed("tax_lots/13v1_av.csv", MAY, roll)
     data_dir = write_tables(tmp_path, landed_lines=lines)
     (before,) = job(spark, data_dir).collect()
 

@@ -86,7 +86,8 @@ def test_extreme_amounts_are_added_and_taken_back(spark, tmp_path, folder):
 
     given = {"A": ("DEED", 1e29), "B": ("DEED", 0.25), "C": ("MTGE", 1e-12), "D": ("ASST", 1e308)}
     write_part(tmp_path, "real_master", [master(k, t, doc_amount=a) for k, (t, a) in given.items()])
-    assert amounts() == pytest.approx({"DEED": 1e29, "MTGE": 1e-12, "ASST": 1e308}, rel=1e-12, abs=0)
+    expected = {"DEED": 1e29, "MTGE": 1e-12, "ASST": 1e308}
+    assert amounts() == pytest.approx(expected, rel=1e-12, abs=0)
     write_part(tmp_path, "real_master", [master("A", version=SECOND, doc_amount=0.5)])
     assert amounts()["DEED"] == 0.75
 

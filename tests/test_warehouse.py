@@ -80,7 +80,12 @@ def test_a_document_with_many_lots_and_parties_is_spread(unbroadcast, tmp_path,
     assert flat.count() == 4_000_001 and largest_share(flat) < 0.3
 
     paired = []
-    monkeypatch.setattr(mortgages, "pair_up", lambda *sides: paired.append(pair_up(*sides)) or paired[0])
+
+    def recorded_pairs(*sides):
+        paired.append(pair_up(*sides))
+        return paired[0]
+
+    monkeypatch.setattr(mortgages, "pair_up", recorded_pairs)
     assert mortgages.transfers(read_records(unbroadcast, data_dir)).count() == 1_000_000
     assert largest_share(paired[0]) < 0.3
 
@@ -102,7 +107,8 @@ def test_searches_read_only_the_folders_that_could_match(spark, tmp_path):
     flatten_real(spark, path, path)
     index_addresses(Location(spark, path))
 
-    for search, expected, wanted in zip(searches, unstored, ("mortgage/2010", "mortgage/1980", "deed")):
+    folders = ("mortgage/2010", "mortgage/1980", "deed")
+    for search, expected, wanted in zip(searches, unstored, folders):
         found = search()
         assert re.search(f"PartitionFilters: .*{wanted}", plan_of(found))
         assert expected and sorted(found.collect(), key=repr) == expected
@@ -118,7 +124,7 @@ def test_published_names_follow_the_tables_for_any_session(spark, tmp_path):
         build_latest_tables(spark, path, path)
         flatten_real(spark, path, path)
         publish_views(spark, path, "land")
-        assert visitor.table("land.real_flat").count() == len({row["document_id"] for row in documents})
+        assert visitor.table("land.real_flat").count() == (2 if documents else 0)
 
     correction = read_table(spark, path, "real_master").replace("D2", "D3")
     merge_delivery(StoredTable(Location(spark, path) / "latest_real_master"), correction)
@@ -146,7 +152,8 @@ def test_a_delivery_that_missed_a_table_stands_with_zeros(spark, tmp_path):
     path = write_tables(tmp_path, real_master=[master("D"), master("D", version=SECOND)])
     profile = {row[:2]: row[2:] for row in delivery_profile(spark, path).collect()}
     assert len(profile) == 20
-    assert (profile["real_master", SECOND], profile["real_remarks", SECOND]) == ((1, 0, 1), (0, 0, 0))
+    assert profile["real_master", SECOND] == (1, 0, 1)
+    assert profile["real_remarks", SECOND] == (0, 0, 0)
 
 
 def test_equal_respelt_and_joint_owners_agree_with_the_tax_roll(spark, tmp_path):
@@ -165,8 +172,8 @@ def test_equal_respelt_and_joint_owners_agree_with_the_tax_roll(spark, tmp_path)
 def test_mortgages_on_unidentified_lots_are_flagged(spark, tmp_path):
     lots = [legal("M", 7), legal("M", 0, block=0)]
     path = write_tables(tmp_path, real_master=[master("M", "MTGE")], real_legals=lots)
-    flags = {row.lot: row.is_unknown_lot for row in mortgages.lot_encumbrances(spark, path).collect()}
-    assert flags == {7: False, 0: True}
+    rows = mortgages.lot_encumbrances(spark, path).collect()
+    assert {row.lot: row.is_unknown_lot for row in rows} == {7: False, 0: True}
 
 
 def test_late_and_repeated_deliveries_merge_into_the_latest_table(spark, awkward_dir, folder):
