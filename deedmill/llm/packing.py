@@ -30,7 +30,7 @@ _PIECE_COLUMNS = (
     "start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
 )
 _TEXT_BYTES_AT_ONCE = 8 << 20
-_TOKENS_AT_ONCE = 4 << 20
+_TOKENS_AT_ONCE = 1 << 19
 
 
 class Piece(NamedTuple):

@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -56,13 +57,14 @@ class BatchEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
         added = self._tokenizer.get_added_tokens_decoder().values()
+        added_leads = [token.content.encode()[0] for token in added]
         self._begins_word = np.arange(256) > _SPACE
-        self._begins_word[[*_WHITE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = 0
+        self._begins_word[[*_WHITE_SPACE_LEADS, *added_leads]] = False
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, none of which may be null, as unsigned 32-bit integers."""
         if not self._word_by_word:
-            return [np.array(ids, np.uint32) for ids in self._ids(texts.to_pylist())]
+            return (np.array(ids, np.uint32) for ids in self._ids(texts))
         data, text_offsets = _bytes_of(texts)
         cuts = self._word_starts(data, text_offsets)
         cuts[text_offsets] = True
@@ -71,17 +73,18 @@ class BatchEncoder:
 
         known_ids, bounds = self._encode_distinct(words.dictionary)
         codes = words.indices.to_numpy()
-        lengths = np.diff(bounds)[codes]
-        ids = known_ids[joined_ranges(bounds[codes], lengths)]
-        ends = np.cumulative_sum(lengths, include_initial=True)
-        return [ids[a:b] for a, b in pairwise(ends[np.searchsorted(word_offsets, text_offsets)])]
+        lengths = np.diff(bounds)
+        return (
+            known_ids[joined_ranges(bounds[codes[first:end]], lengths[codes[first:end]])]
+            for first, end in pairwise(np.searchsorted(word_offsets, text_offsets))
+        )
 
     def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words, and where each word's begin. Words share calls where they can."""
         data, offsets = _bytes_of(words)
         own_call = ~self._word_starts(data, offsets)[offsets]
         own_call[::_WORDS_PER_CALL] = True
-        calls = _strings_of(data, offsets[own_call]).to_pylist()
+        calls = _strings_of(data, offsets[own_call])
         ids = np.fromiter(chain.from_iterable(self._ids(calls)), np.uint32)
         token_offsets = np.cumulative_sum(self._token_bytes[ids], include_initial=True)
         if token_offsets[-1] != len(data):
@@ -95,9 +98,9 @@ class BatchEncoder:
         starts[offsets - 1] = False
         return starts
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
+    def _ids(self, texts: pa.Array) -> Iterator[list[int]]:
         encode = self._tokenizer.encode_batch_fast
-        return [encode([text], add_special_tokens=False)[0].ids for text in texts]
+        return (encode([text.as_py()], add_special_tokens=False)[0].ids for text in texts)
 
 
 def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
