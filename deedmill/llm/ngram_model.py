@@ -14,7 +14,7 @@ Words are known by a 32-bit hash, and n-grams by a 40-bit hash within their shar
 entries in a shard, about one unseen n-gram in a million is taken for a seen one.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from deedmill.llm.parcels import PARCELS, deal, tally, unwrap, unwrap_all, wrap
+from deedmill.llm.parcels import PARCELS, Columns, deal, tally, unwrap, unwrap_all, wrap
 from deedmill.llm.texts import decodable, run_starts, split_words, text_blocks
 from deedmill.operators.frames import union_all
 from deedmill.operators.skew import shuffle_partitions
@@ -43,6 +43,7 @@ _BLOCK_BYTES = 2 << 20
 _EDGE_PUNCTUATION = ".,;:!?\"'()«»„“”‘’¿¡"
 _BEGIN, _END = 0, 1
 _WORD_BITS, _KEY_BITS = 32, 40
+_WORD_MASK = np.uint64((1 << _WORD_BITS) - 1)
 # What the model holds for an n-gram: its count, and of the words that follow it their total count
 # and how many of them have a count of 1, 2 and more.
 _ANSWER_COLUMNS = 5
@@ -71,7 +72,8 @@ class NgramModel:
             raise ValueError("the order of a model is at least 1")
         spark, shards = docs.sparkSession, shuffle_partitions(docs)
         rows = docs.select(*_language_and_text(lang, text))
-        languages = tuple(row.lang for row in rows.select("lang").distinct().take(MAX_LANGUAGES + 1))
+        found = rows.select("lang").distinct().take(MAX_LANGUAGES + 1)
+        languages = tuple(row.lang for row in found)
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"column {lang} has over {MAX_LANGUAGES} values; is it the language?")
 
@@ -81,21 +83,21 @@ class NgramModel:
                 yield _counted([ids[predicted - back] for back in reversed(range(order))], shards)
 
         def shorter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_counted(ngrams[1:-1], shards) for ngrams in _each_parcel(batches))
+            return (_counted(words[1:], shards) for words, _ in _each_parcel(batches))
 
         def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for ngrams in _each_parcel(batches):
-                yield from _entries(ngrams, shards)
+            for words, counts in _each_parcel(batches):
+                yield from _entries(words, counts, shards)
 
         path = scratch_path(spark)
         with scratch_scope(spark):
-            orders = [materialize(_added_up(rows.mapInArrow(longest, PARCELS), values=1))]
+            orders = [materialize(_merged(rows.mapInArrow(longest, PARCELS), _sum_by_words))]
             while len(orders) < order:
                 continued = orders[-1].mapInArrow(shorter, PARCELS)
-                orders.append(materialize(_added_up(continued, values=1)))
+                orders.append(materialize(_merged(continued, _sum_by_words)))
             ngrams = union_all(orders)
             spectrum = _spectrum(ngrams, order, len(languages))
-            _added_up(ngrams.mapInArrow(entries, PARCELS), _ANSWER_COLUMNS).write.parquet(path)
+            _merged(ngrams.mapInArrow(entries, PARCELS), _sum_by_key).write.parquet(path)
         return cls(spark.read.schema(PARCELS).parquet(path), languages, spectrum, shards)
 
     def perplexities(
@@ -118,10 +120,10 @@ class NgramModel:
                 ids, _, n_words = _word_ids(block, languages, order)
                 keys = np.sort(_keys_by_order(ids, order, shards), axis=None)
                 keys = keys[run_starts(keys)]
-                questions = deal(keys[None], keys >> _KEY_BITS).to_pylist()
+                questions = deal([keys], keys >> _KEY_BITS).to_pylist()
                 # The block itself travels along under a shard number of its own.
                 members = block.drop_columns("text").append_column("n_words", pa.array(n_words))
-                own = {"shard": ~number, "parcel": wrap(ids[None]), "docs": members.to_pylist()}
+                own = {"shard": ~number, "parcel": wrap([ids]), "docs": members.to_pylist()}
                 sent = [message | {"block": number} for message in (own, *questions)]
                 yield pa.RecordBatch.from_pylist(sent, arrow_messages)
 
@@ -176,10 +178,13 @@ def _word_ids(
 
 def _extended(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The hashes of n-grams that go on by one word, mixed as in the SplitMix64 generator."""
-    mixed = hashes + ids + np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
+    mixed = hashes + ids
+    mixed += np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= np.uint64(factor)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def _keys(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -188,7 +193,7 @@ def _keys(hashes: np.ndarray, shards: int) -> np.ndarray:
     return shard << _KEY_BITS | hashes & ((1 << _KEY_BITS) - 1)
 
 
-def _keys_of(words: Sequence[np.ndarray], shards: int) -> np.ndarray:
+def _keys_of(words: Columns, shards: int) -> np.ndarray:
     return _keys(reduce(_extended, words, np.uint64(0)), shards)
 
 
@@ -200,38 +205,50 @@ def _keys_by_order(ids: np.ndarray, order: int, shards: int) -> np.ndarray:
     return np.array([_keys(line, shards) for line in hashes])
 
 
-def _each_parcel(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (unwrap(parcel.as_py()) for batch in batches for parcel in batch["parcel"])
+def _each_parcel(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Columns, np.ndarray]]:
+    """The words and the counts of each parcel of counted n-grams."""
+    for parcel in (parcel for batch in batches for parcel in batch["parcel"]):
+        *words, counts = unwrap(parcel.as_py())
+        yield [column.astype(np.uint64, copy=False) for column in words], counts
 
 
-def _counted(words: Sequence[np.ndarray], shards: int) -> pa.RecordBatch:
+def _counted(words: Columns, shards: int) -> pa.RecordBatch:
     """Count the n-grams whose words are given column by column, and deal them to the shards."""
-    ngrams = tally(np.array([*words, np.ones_like(words[0])]), len(words))
+    ngrams = _sum_by_words([*words, np.ones(len(words[0]), np.uint8)])
     return deal(ngrams, _keys_of(ngrams[:-1], shards) >> _KEY_BITS)
 
 
-def _added_up(parcels: DataFrame, values: int) -> DataFrame:
-    """One parcel per shard, with the last ``values`` columns summed over rows otherwise equal."""
+def _merged(parcels: DataFrame, merge: Callable[[Columns], Columns]) -> DataFrame:
+    """One parcel per shard, made by ``merge`` from the rows of all its parcels."""
 
-    def add_up(shard: pa.Table) -> pa.Table:
-        columns = unwrap_all(shard["parcel"])
-        parcel = wrap(tally(columns, len(columns) - values), is_sorted=True)
+    def merge_shard(shard: pa.Table) -> pa.Table:
+        parcel = wrap(merge(unwrap_all(shard["parcel"])), is_sorted=True)
         return pa.table({"shard": shard["shard"][:1], "parcel": [parcel]})
 
-    return parcels.groupBy("shard").applyInArrow(add_up, PARCELS)
+    return parcels.groupBy("shard").applyInArrow(merge_shard, PARCELS)
 
 
-def _entries(ngrams: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+def _sum_by_words(ngrams: Columns) -> Columns:
+    *words, counts = ngrams
+    ranks = words[0]
+    for column in words[1:]:
+        dense = np.unique(ranks, return_inverse=True)[1].view(np.uint64)
+        ranks = dense << _WORD_BITS | column & _WORD_MASK
+    return tally(ranks, words, [counts])
+
+
+def _sum_by_key(entries: Columns) -> Columns:
+    return tally(entries[0], entries[:1], entries[1:])
+
+
+def _entries(words: Columns, counts: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
     """What counted n-grams add to the model: their own counts, and those of their contexts."""
-    words, count = ngrams[:-1], ngrams[-1]
-    nothing = np.zeros_like(count)
-    parts = [[_keys_of(words, shards), count, nothing, nothing, nothing, nothing]]
+    keys, own = _sum_by_key([_keys_of(words, shards), counts])
+    yield deal([keys, own, *np.zeros((4, len(keys)), np.uint8)], keys >> _KEY_BITS)
     if len(words) > 1:
-        context = _keys_of(words[:-1], shards)
-        parts.append([context, nothing, count, count == 1, count == 2, count > 2])
-    for part in parts:
-        summed = tally(np.array(part, np.uint64), 1)
-        yield deal(summed, summed[0] >> _KEY_BITS)
+        contexts = _keys_of(words[:-1], shards)
+        keys, *followers = _sum_by_key([contexts, counts, counts == 1, counts == 2, counts > 2])
+        yield deal([keys, np.zeros(len(keys), np.uint8), *followers], keys >> _KEY_BITS)
 
 
 def _spectrum(ngrams: DataFrame, order: int, languages: int) -> np.ndarray:
@@ -239,10 +256,10 @@ def _spectrum(ngrams: DataFrame, order: int, languages: int) -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial = np.zeros(shape, np.int64)
-        for columns in _each_parcel(batches):
-            language, counts = (columns[0] >> _WORD_BITS).astype(int), columns[-1].astype(int)
-            np.add.at(partial[len(columns) - 2].ravel(), 6 * language, counts)
-            np.add.at(partial[len(columns) - 2].ravel(), 6 * language + np.minimum(counts, 5), 1)
+        for words, counts in _each_parcel(batches):
+            language, line = (words[0] >> _WORD_BITS).astype(int), partial[len(words) - 1].ravel()
+            np.add.at(line, 6 * language, counts.astype(int))
+            np.add.at(line, 6 * language + np.minimum(counts, 5).astype(int), 1)
         cells = np.flatnonzero(partial)
         yield pa.record_batch({"cell": cells, "count": partial.ravel()[cells]})
 
@@ -257,15 +274,15 @@ def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
     """Replace each parcel of keys by what the shard holds for them, zeros where nothing."""
     if not len(questions) or questions["shard"][0].as_py() < 0:
         return questions
-    beyond = np.zeros((1 + _ANSWER_COLUMNS, 1), np.uint64)
-    beyond[0] = np.iinfo(np.uint64).max
-    held = np.concatenate([*map(unwrap, shard["parcel"].to_pylist()), beyond], axis=1)
+    # A last entry beyond all keys, with zeros, answers for whatever is not there.
+    keys, *held = unwrap_all(shard["parcel"]) or np.zeros((1 + _ANSWER_COLUMNS, 0), np.uint64)
+    keys, held = np.append(keys, ~np.uint64(0)), [np.pad(column, (0, 1)) for column in held]
     answers = []
     for parcel in questions["parcel"]:
-        (keys,) = unwrap(parcel.as_py())
-        places = np.searchsorted(held[0], keys)
-        places[held[0][places] != keys] = -1
-        answers.append(wrap(held[1:].take(places, axis=1)))
+        (asked,) = unwrap(parcel.as_py())
+        places = np.searchsorted(keys, asked)
+        places = np.where(keys[places] == asked, places, -1)
+        answers.append(wrap([column[places] for column in held]))
     return questions.set_column(1, "parcel", pa.array(answers, questions["parcel"].type))
 
 
@@ -275,10 +292,10 @@ def _score(messages: pa.Table, spectrum: np.ndarray, shards: int) -> pa.Table:
     messages = messages.take(pc.sort_indices(messages["shard"]))
     docs = pa.Table.from_struct_array(messages["docs"][0].values)
     (ids,) = unwrap(messages["parcel"][0].as_py())
-    count, *followers = unwrap_all(messages["parcel"][1:]).view(np.int64)
+    count, *followers = unwrap_all(messages["parcel"][1:])
     answer_at = np.unique(_keys_by_order(ids, order, shards), return_inverse=True)[1]
 
-    predicted = np.flatnonzero(ids & ((1 << _WORD_BITS) - 1) != _BEGIN)
+    predicted = np.flatnonzero(ids & _WORD_MASK != _BEGIN)
     language = (ids[predicted] >> _WORD_BITS).astype(int)
     vocabulary = spectrum[0, :, 1:].sum(axis=1)
     # Below the unigrams lies an even distribution over the vocabulary and one unknown word.

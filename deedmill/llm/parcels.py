@@ -4,10 +4,10 @@ A corpus has about as many n-grams as words. As Spark rows they would take sever
 of the text; sorted, stored as differences and compressed, they take a few bytes each. A task wraps
 all its rows for one shard in one parcel, and Spark shuffles the parcels.
 
-Rows are held as a matrix of unsigned 64-bit integers with one line per column.
+Rows are held column by column, as arrays of unsigned integers.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -18,60 +18,64 @@ from deedmill.llm.texts import run_starts
 
 PARCELS = "shard long, parcel binary"
 
+Columns = Sequence[np.ndarray]
 
-def wrap(columns: np.ndarray, is_sorted: bool = False) -> bytes:
+
+def wrap(columns: Columns, is_sorted: bool = False) -> bytes:
     """Compress at least one row. ``is_sorted`` says that the first column never falls."""
-    columns = list(columns)
     if is_sorted:
-        columns[0] = np.diff(columns[0], prepend=np.uint64(0))
+        columns = [np.ediff1d(columns[0], to_begin=columns[0][:1]), *columns[1:]]
     widths = [max(1, (int(column.max()).bit_length() + 7) // 8) for column in columns]
     # Bytes of equal significance are alike, so they are stored together.
-    planes = (
-        np.ascontiguousarray(column, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-        for column, width in zip(columns, widths)
-    )
-    return bytes([is_sorted, len(widths), *widths]) + zstandard.compress(b"".join(planes), 1)
+    planes = np.empty((sum(widths), len(columns[0])), np.uint8)
+    for plane, source in zip(planes, _byte_planes(map(np.ascontiguousarray, columns), widths)):
+        plane[:] = source
+    return bytes([is_sorted, len(widths), *widths]) + zstandard.compress(planes, 1)
 
 
-def unwrap(parcel: bytes) -> np.ndarray:
-    """The columns that were wrapped."""
+def unwrap(parcel: bytes) -> list[np.ndarray]:
+    """The columns that were wrapped: the first with 64 bits, the others with as few as fit."""
     is_sorted, widths = parcel[0], parcel[2 : 2 + parcel[1]]
-    data = np.frombuffer(zstandard.decompress(parcel[2 + len(widths) :]), np.uint8)
+    data = np.frombuffer(zstandard.decompress(memoryview(parcel)[2 + len(widths) :]), np.uint8)
     planes = data.reshape(sum(widths), -1)
-    spread_out = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
-    places = ((column, byte) for column, width in enumerate(widths) for byte in range(width))
-    for (column, byte), plane in zip(places, planes):
-        spread_out[column, :, byte] = plane
-    columns = spread_out.view("<u8")[:, :, 0]
+    sizes = [8, *(1 << (width - 1).bit_length() for width in widths[1:])]
+    columns = [np.zeros(planes.shape[1], f"<u{size}") for size in sizes]
+    for plane, target in zip(planes, _byte_planes(columns, widths)):
+        target[:] = plane
     if is_sorted:
         np.cumsum(columns[0], out=columns[0])
     return columns
 
 
-def unwrap_all(parcels: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def unwrap_all(parcels: Iterable[pa.Scalar]) -> list[np.ndarray]:
     """The rows of several parcels, one after another."""
-    return np.concatenate([unwrap(parcel.as_py()) for parcel in parcels], axis=1)
+    return [np.concatenate(parts) for parts in zip(*(unwrap(parcel.as_py()) for parcel in parcels))]
 
 
-def deal(columns: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+def deal(columns: Columns, shards: np.ndarray) -> pa.RecordBatch:
     """Wrap rows, sorted by their first column, in one parcel for each of their ``shards``."""
     if np.any(shards[1:] < shards[:-1]):
         order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-        columns, shards = columns.take(order, axis=1), shards[order]
+        shards, *columns = (column[order] for column in (shards, *columns))
     starts = run_starts(shards)
-    parcels = pa.array(_parcels(columns, starts), pa.binary())
+    parcels = [
+        wrap([column[start:end] for column in columns], is_sorted=True)
+        for start, end in pairwise([*starts, len(shards)])
+    ]
     return pa.record_batch({"shard": shards[starts].astype(np.int64), "parcel": parcels})
 
 
-def tally(columns: np.ndarray, keys: int) -> np.ndarray:
-    """Sort rows by their first ``keys`` columns, and add up the other columns of equal ones."""
-    order = np.argsort(columns[0]) if keys == 1 else np.lexsort(columns[keys - 1 :: -1])
-    columns = columns.take(order, axis=1)
-    starts = run_starts(*columns[:keys])
-    sums = np.add.reduceat(columns[keys:], starts, axis=1)
-    return np.concatenate([columns[:keys].take(starts, axis=1), sums])
+def tally(ranks: np.ndarray, keys: Columns, values: Columns) -> list[np.ndarray]:
+    """Sort rows by ``ranks``, and merge those of equal rank: ``keys``, and sums of ``values``."""
+    order = np.argsort(ranks)
+    bounds = np.append(run_starts(ranks[order]), len(order))
+    firsts = order[bounds[:-1]]
+    totals = (
+        np.cumulative_sum(column[order], dtype=np.uint64, include_initial=True) for column in values
+    )
+    return [*(column[firsts] for column in keys), *(np.diff(total[bounds]) for total in totals)]
 
 
-def _parcels(columns: np.ndarray, starts: np.ndarray) -> Iterator[bytes]:
-    for start, end in pairwise([*starts, columns.shape[1]]):
-        yield wrap(columns[:, start:end], is_sorted=True)
+def _byte_planes(columns: Iterable[np.ndarray], widths: Iterable[int]) -> Iterable[np.ndarray]:
+    for column, width in zip(columns, widths):
+        yield from column.view(np.uint8).reshape(len(column), -1).T[:width]
