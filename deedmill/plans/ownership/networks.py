@@ -63,7 +63,7 @@ def group_into_networks(buyers: DataFrame) -> DataFrame:
 def hops_from(buyers: DataFrame, start_names: DataFrame) -> DataFrame:
     """The names that shared addresses lead to from ``start_names``, with distance and deeds."""
     reached = hops_through_groups(_address_uses(buyers), start_names.select("name"))
-    purchases = buyers.join(reached, "name").groupBy("name", "hops")
+    purchases = buyers.join(reached.toDF("name", "hops"), "name").groupBy("name", "hops")
     return purchases.agg(F.count_distinct(DOCUMENT).alias("deeds"))
 
 

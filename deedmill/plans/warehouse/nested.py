@@ -1,6 +1,6 @@
 """One row per document, with its child rows gathered into lists or text.
 
-Repeats are removed before anything is gathered, so a list is as long as its document really is.
+Superseded versions and repeats are never gathered, so a list is as long as its document really is.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from deedmill.functions.text import blank_as_null, is_filled
 from deedmill.jobs import job
-from deedmill.operators.frames import first_per_group
-from deedmill.operators.versions import summarise_current
+from deedmill.operators.versions import current_rows
 from deedmill.sources.records import Records
 from deedmill.sources.schemas import DOCUMENT, LOT, VERSION
 from deedmill.sources.scratch import output_folder
@@ -19,14 +18,15 @@ from deedmill.sources.tables import read_records, read_remarks
 
 def nest_documents(records: Records) -> DataFrame:
     """Each document with sorted lists of its distinct lots, parties and cited document ids."""
+    current = records.current()
     lists = {
-        "lots": (records.legals, F.struct(*LOT)),
-        "parties": (records.parties, F.struct("party_type", "name")),
-        "cited_ids": (records.references, blank_as_null("reference_by_doc_id")),
+        "lots": (current.legals, F.struct(*LOT)),
+        "parties": (current.parties, F.struct("party_type", "name")),
+        "cited_ids": (current.references, blank_as_null("reference_by_doc_id")),
     }
     nested = records.documents().select(DOCUMENT, "doc_type", "doc_amount", "recorded_filed")
     for name, (rows, item) in lists.items():
-        gathered = summarise_current(rows, _sorted_set(item).alias(name))
+        gathered = rows.groupBy(DOCUMENT).agg(_sorted_set(item).alias(name))
         nested = nested.join(gathered, DOCUMENT, "left")
     return nested.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
@@ -40,10 +40,10 @@ def assemble_remarks(remarks: DataFrame) -> DataFrame:
     number = F.when(label.rlike(r"\A[0-9]{1,9}\z"), label.try_cast("int"))
     line = F.struct(number.isNull().alias("odd"), number.alias("number"), label, "remark_text_line")
     keys = ["doc_group", DOCUMENT]
-    versions = remarks.groupBy(*keys, VERSION).agg(
+    newest = current_rows(remarks, keys).groupBy(*keys, VERSION).agg(
         _sorted_set(F.when(is_filled("remark_text_line"), line))["remark_text_line"].alias("lines")
     )
-    return first_per_group(versions, keys, [F.desc(VERSION)]).select(
+    return newest.select(
         *keys,
         VERSION,
         F.size("lines").cast("bigint").alias("line_count"),
