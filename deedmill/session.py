@@ -20,6 +20,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Many like tables and passes run the same generated code; compile it once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line of every expression takes longer than planning a small table.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

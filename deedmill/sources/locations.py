@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import closing
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import SparkSession
 
@@ -94,8 +94,14 @@ class Location:
 
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return _hadoop(self.spark)[0](self.path)
 
     @cached_property
     def _file_system(self):
-        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._hadoop_path.getFileSystem(_hadoop(self.spark)[1])
+
+
+@cache
+def _hadoop(spark: SparkSession) -> tuple:
+    """Hadoop's class of paths and the session's Hadoop settings, looked up once."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()

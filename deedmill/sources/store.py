@@ -176,6 +176,12 @@ class StoredTable(Output):
             newer.append(f"SELECT {keys} FROM {files}")
         return " UNION ALL ".join(parts)
 
+    def row_count(self) -> int:
+        """The number of rows. Without patches, it is known from the write."""
+        newest = self.newest()
+        is_noted = not newest.is_patch and "rows" in newest.notes
+        return newest.notes["rows"] if is_noted else self.read().count()
+
     def revision(self) -> str:
         """A token that changes whenever the rows do."""
         newest = self.newest()

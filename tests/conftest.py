@@ -14,8 +14,6 @@ TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # A zone with clock changes, so that any dependence on the session's zone shows.
     "spark.sql.session.timeZone": "America/New_York",
 }
