@@ -59,7 +59,7 @@ def plan_mix(
     count as separate documents. The result does not depend on how the input is partitioned.
     """
     sized = materialize(_sized(docs, key, text, source).drop("row"))
-    return _with_taken(sized, mixture).select(
+    return _with_taken(_in_ranges(sized, mixture)).select(
         F.col("id").alias(key),
         *("size", "source_size", "target", "taken"),
         F.col("source.name").alias(source),
@@ -80,7 +80,8 @@ def mix(
     source, the one copy on which the budget ends is cut after its last word taken.
     """
     content = F.col("row")[text]
-    planned = _with_taken(_sized(docs, key, text, source), mixture, content)
+    ranged = _in_ranges(_sized(docs, key, text, source), mixture)
+    planned = _with_taken(ranged.where(F.col("range_start") < F.col("target")), content)
     copies = planned.where(F.col("taken") > 0).select(
         "row", "size", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))).alias("wanted")
     )
@@ -101,7 +102,8 @@ def _sized(docs: DataFrame, key: str, text: str, source: str) -> DataFrame:
     )
 
 
-def _with_taken(sized: DataFrame, mixture: Mixture, *tie_breaks: Column) -> DataFrame:
+def _in_ranges(sized: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add each row's ``order`` and ``range``, the words before that range, and the ``target``."""
     range_bits = (_RANGES_PER_PARTITION * shuffle_partitions(sized)).bit_length()
     keyed = sized.withColumn("order", F.xxhash64(F.lit(mixture.seed), "id", "size")).withColumn(
         "range", F.shiftright("order", 64 - range_bits)
@@ -111,16 +113,17 @@ def _with_taken(sized: DataFrame, mixture: Mixture, *tie_breaks: Column) -> Data
     range_starts = ranges.select(
         "source", "range", _sum_before("size", ["source"], ["range"]).alias("range_start")
     ).join(_with_targets(sources, mixture), "source")
+    return keyed.join(range_starts, ["source", "range"])
 
+
+def _with_taken(ranged: DataFrame, *tie_breaks: Column) -> DataFrame:
     within_range = _sum_before("size", ["source", "range"], ["order", "id", *tie_breaks])
     words_before = F.col("range_start") + within_range
     budget = F.round("target").cast("long")
     one_epoch = F.greatest("source_size", F.lit(1))
     whole_epochs = F.call_function("div", budget, one_epoch)
     last_epoch = F.least(F.greatest(budget % one_epoch - words_before, F.lit(0)), F.col("size"))
-    return keyed.join(range_starts, ["source", "range"]).withColumn(
-        "taken", whole_epochs * F.col("size") + last_epoch
-    )
+    return ranged.withColumn("taken", whole_epochs * F.col("size") + last_epoch)
 
 
 def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
