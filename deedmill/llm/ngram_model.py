@@ -8,7 +8,7 @@ count and of the counts of the words that follow it.
 Scoring joins texts to that table. A block of documents asks each shard for its distinct n-grams,
 the answers return to the block, and it interpolates its words' probabilities. No task holds more
 than a block or a shard, and as a block sends even the commonest n-gram once, no key is hot. There
-are as many shards as shuffle partitions.
+are as many shards as shuffle partitions, or more if the training text calls for it.
 
 Words are known by a 32-bit hash, and n-grams by a 40-bit hash within their shard. With a million
 entries in a shard, about one unseen n-gram in a million is taken for a seen one.
@@ -40,6 +40,7 @@ MAX_LANGUAGES = 10_000
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _BLOCK_BYTES = 2 << 20
+_TEXT_BYTES_PER_SHARD = 16 << 20
 _EDGE_PUNCTUATION = ".,;:!?\"'()«»„“”‘’¿¡"
 _BEGIN, _END = 0, 1
 _WORD_BITS, _KEY_BITS = 32, 40
@@ -70,10 +71,11 @@ class NgramModel:
         """
         if order < 1:
             raise ValueError("the order of a model is at least 1")
-        spark, shards = docs.sparkSession, shuffle_partitions(docs)
-        rows = docs.select(*_language_and_text(lang, text))
-        found = rows.select("lang").distinct().take(MAX_LANGUAGES + 1)
-        languages = tuple(row.lang for row in found)
+        spark, rows = docs.sparkSession, docs.select(*_language_and_text(lang, text))
+        by_language = docs.groupBy(F.col(lang).cast("string")).agg(F.sum(F.octet_length(text)))
+        sizes = dict(by_language.take(MAX_LANGUAGES + 1))
+        languages, size = tuple(sizes), sum(filter(None, sizes.values()))
+        shards = max(shuffle_partitions(docs), size // _TEXT_BYTES_PER_SHARD)
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"column {lang} has over {MAX_LANGUAGES} values; is it the language?")
 
