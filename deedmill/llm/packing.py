@@ -8,13 +8,12 @@ tokenised and packed where they are read, without a shuffle.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, count
+from itertools import batched, chain, count
 from pathlib import Path
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -76,17 +75,18 @@ def pack_documents(
     arrow_schema = to_arrow_schema(schema)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = None
+        encoder = BatchEncoder(definition, word_by_word)
         for block in text_blocks(batches, _TEXT_BYTES_AT_ONCE):
-            encoder = encoder or BatchEncoder(definition, word_by_word)
             for document, text_ids in zip(block["id"].to_pylist(), encoder.encode(block["text"])):
                 ids = np.append(text_ids, np.uint32(end_id)).astype("<u4", copy=False)
                 for start, end in cut_points(len(ids), capacity, max_slack):
                     yield Piece(document, start, end - start, len(ids), ids[start:end].tobytes())
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence_ids = count(TaskContext.get().partitionId() << 32)
-        placed = _placed(fill_sequences(cut(batches), capacity), sequence_ids)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        sequence_ids = count(first["partition"][0].as_py() << 32)
+        placed = _placed(fill_sequences(cut(chain([first], batches)), capacity), sequence_ids)
         for rows in batched(placed, max(1, _TOKENS_AT_ONCE // max(capacity, 256))):
             yield pa.record_batch(list(map(list, zip(*rows))), schema=arrow_schema)
 
@@ -97,6 +97,7 @@ def pack_documents(
         .sortWithinPartitions("id", "text")
         .withColumn("place", F.xxhash64(F.monotonically_increasing_id()))
         .sortWithinPartitions("place")
+        .select("id", "text", F.spark_partition_id().alias("partition"))
     )
     return rows.mapInArrow(pack, schema)
 

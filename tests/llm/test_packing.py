@@ -69,7 +69,7 @@ def test_documents_come_back_whole_with_little_padding(
     rows = [(n, prose(rng, int(rng.lognormvariate(5.5, 1)))) for n in range(800)]
     packed = pack_documents(documents(spark, rows).coalesce(2), tokenizer_file, max_slack=max_slack)
     assert "Exchange" not in plan_of(packed)
-    pieces = packed.collect()
+    pieces = packed.coalesce(1).collect()
     assert assert_packs(pieces, rows, tokenizer_file, 1_024) > least_fill
     assert all(piece.start % 1_024 == 0 for piece in pieces) == (max_slack == 1_024)
 
