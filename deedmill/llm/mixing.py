@@ -58,7 +58,7 @@ def plan_mix(
     its rounded target. A null text has no words, null is a source like any other, and repeated rows
     count as separate documents. The result does not depend on how the input is partitioned.
     """
-    sized = materialize(_sized(docs, key, text, source).drop("row"))
+    sized = materialize(_sized(docs, mixture.seed, key, text, source).drop("row"))
     return _with_taken(_in_ranges(sized, mixture)).select(
         F.col("id").alias(key),
         *("size", "source_size", "target", "taken"),
@@ -80,8 +80,8 @@ def mix(
     source, the one copy on which the budget ends is cut after its last word taken.
     """
     content = F.col("row")[text]
-    ranged = _in_ranges(_sized(docs, key, text, source), mixture)
-    planned = _with_taken(ranged.where(F.col("range_start") < F.col("target")), content)
+    ranged = _in_ranges(_sized(docs, mixture.seed, key, text, source), mixture)
+    planned = _with_taken(ranged.where(F.col("range_start") < F.col("target")))
     copies = planned.where(F.col("taken") > 0).select(
         "row", "size", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))).alias("wanted")
     )
@@ -92,22 +92,21 @@ def mix(
     ).select("row.*")
 
 
-def _sized(docs: DataFrame, key: str, text: str, source: str) -> DataFrame:
+def _sized(docs: DataFrame, seed: int, key: str, text: str, source: str) -> DataFrame:
     # Inside a struct, a null source joins like any other.
     return docs.select(
         F.struct("*").alias("row"),
         F.col(key).alias("id"),
         F.struct(F.col(source).cast("string").alias("name")).alias("source"),
         F.regexp_count(text_or_empty(text), F.lit(r"\S++")).cast("long").alias("size"),
+        F.xxhash64(F.lit(seed), key, text).alias("order"),
     )
 
 
 def _in_ranges(sized: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add each row's ``order`` and ``range``, the words before that range, and the ``target``."""
+    """Add each row's ``range``, the words before that range, and its source's ``target``."""
     range_bits = (_RANGES_PER_PARTITION * shuffle_partitions(sized)).bit_length()
-    keyed = sized.withColumn("order", F.xxhash64(F.lit(mixture.seed), "id", "size")).withColumn(
-        "range", F.shiftright("order", 64 - range_bits)
-    )
+    keyed = sized.withColumn("range", F.shiftright("order", 64 - range_bits))
     ranges = materialize(keyed.groupBy("source", "range").agg(F.sum("size").alias("size")))
     sources = ranges.groupBy("source").agg(F.sum("size").alias("source_size"))
     range_starts = ranges.select(
@@ -116,8 +115,8 @@ def _in_ranges(sized: DataFrame, mixture: Mixture) -> DataFrame:
     return keyed.join(range_starts, ["source", "range"])
 
 
-def _with_taken(ranged: DataFrame, *tie_breaks: Column) -> DataFrame:
-    within_range = _sum_before("size", ["source", "range"], ["order", "id", *tie_breaks])
+def _with_taken(ranged: DataFrame) -> DataFrame:
+    within_range = _sum_before("size", ["source", "range"], ["order", "id"])
     words_before = F.col("range_start") + within_range
     budget = F.round("target").cast("long")
     one_epoch = F.greatest("source_size", F.lit(1))
