@@ -34,7 +34,8 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_rows(spark, no_broadcast
     kept = drop_exact_copies(documents(spark, skewed_rows()))
     assert "Broadcast" not in plan_of(kept)
     expected = [(key,) for key, _, _, stays, _ in marks_by_hand(skewed_rows()) if stays]
-    assert unordered(kept.select("doc_id")) == unordered(expected)
+    assert unordered([row[:1] for row in kept.collect()]) == unordered(expected)
+    assert "ReusedExchange" in plan_of(kept)
 
 
 def test_nearly_all_single_rows_pass_without_a_shuffle(spark):
