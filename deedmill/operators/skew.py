@@ -38,22 +38,32 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) ->
 
 
 def multiplying_keys(
-    tables: Sequence[DataFrame], keys: Sequence[str], limit: int | None = None
+    tables: Sequence[DataFrame],
+    keys: Sequence[str],
+    limit: int | None = None,
+    version: str | None = None,
 ) -> Column | None:
-    """Like ``hot_keys``, for a join of ``tables``: a key is judged by the rows it would yield.
+    """Like ``hot_keys``, for a join of ``tables``: a key is also judged by the rows it would yield.
 
-    That is the product of its rows in each table. A few hundred in each are enough, which neither a
-    sample nor adaptive execution would notice, so the keys are counted exactly.
+    That is the product of its rows in each table, of the greatest ``version`` if one is named. A
+    few hundred in each are enough, which neither a sample nor adaptive execution would notice, so
+    the keys are counted exactly.
     """
+    groups = ["key", version] if version else ["key"]
     tagged = union_all(
-        rows.select(F.xxhash64(*keys).alias("key"), F.lit(number).alias("table"))
+        rows.withColumn("key", F.xxhash64(*keys)).select(*groups, F.lit(number).alias("table"))
         for number, rows in enumerate(tables)
     )
-    product = math.prod(
-        F.greatest(F.count_if(F.col("table") == number).cast("double"), F.lit(1.0))
-        for number in range(len(tables))
+    names = [f"in_table_{number}" for number in range(len(tables))]
+    counts = tagged.groupBy(groups).agg(
+        F.count("*").alias("rows"),
+        *(F.count_if(F.col("table") == number).alias(name) for number, name in enumerate(names)),
     )
-    sizes = tagged.groupBy("key").agg(product.alias("size"))
+    if version:
+        newest = (F.max_by(n, F.when(F.col(n) > 0, F.col(version))).alias(n) for n in names)
+        counts = counts.groupBy("key").agg(F.sum("rows").alias("rows"), *newest)
+    product = math.prod(F.greatest(F.col(name).cast("double"), F.lit(1.0)) for name in names)
+    sizes = counts.select("key", F.greatest(product, "rows").alias("size"))
     return _among_largest(sizes, keys, limit or hot_key_rows(tagged))
 
 

@@ -6,6 +6,7 @@ stored table if there is one. A derived table notes the revisions of its sources
 once any of them has changed.
 """
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from deedmill.sources.records import Records
 from deedmill.sources.schemas import LOT, RECORD_GROUPS
 from deedmill.sources.store import StoredTable
 
+log = logging.getLogger(__name__)
+
 DECLARED_SCHEMAS = {
     **{schemas.table_name(name): schema for name, schema in schemas.EXPORT_FILES.items()},
     "tax_lots": schemas.TAX_LOTS,
@@ -54,7 +57,10 @@ def is_up_to_date(spark: SparkSession, data_dir: str, name: str) -> bool:
     if not stored.exists():
         return has_table(spark, data_dir, name)
     seen = stored.sources()
-    return revisions(spark, data_dir, seen).items() <= seen.items()
+    changed = dict(revisions(spark, data_dir, seen).items() - seen.items())
+    if changed:
+        log.warning("%s is out of date: %s changed since it was made", name, ", ".join(changed))
+    return not changed
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,17 +76,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def usable_tables(spark: SparkSession, data_dir: str) -> list[str]:
     """The folder's loaded tables, and those of its latest and flat tables that are up to date."""
-    derived = [f"{group}_flat" for group in RECORD_GROUPS]
-    known = {*DECLARED_SCHEMAS, *derived, "code_lists", "doc_remarks"}
-    names = {entry.removesuffix(".parquet") for entry in Location(spark, data_dir).names()}
-    ours = (name for name in sorted(names) if name.removeprefix("latest_") in known)
-    return [name for name in ours if is_up_to_date(spark, data_dir, name)]
+    return [name for name in _known_tables(spark, data_dir) if is_up_to_date(spark, data_dir, name)]
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make the folder's usable tables available to this session's SQL by their names."""
-    for name in usable_tables(spark, data_dir):
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    for name in _known_tables(spark, data_dir):
+        if is_up_to_date(spark, data_dir, name):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        else:
+            spark.catalog.dropTempView(name)
+
+
+def _known_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    derived = [f"{group}_flat" for group in RECORD_GROUPS]
+    known = {*DECLARED_SCHEMAS, *derived, "code_lists", "doc_remarks"}
+    names = {entry.removesuffix(".parquet") for entry in Location(spark, data_dir).names()}
+    return [name for name in sorted(names) if name.removeprefix("latest_") in known]
 
 
 def read_history(spark: SparkSession, data_dir: str, group: str = "real") -> Records:
@@ -101,7 +113,7 @@ def read_records(spark: SparkSession, data_dir: str, group: str = "real") -> Rec
 
 def read_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The remarks of both groups, told apart by ``doc_group``."""
-    if has_table(spark, data_dir, "doc_remarks"):
+    if not all(has_table(spark, data_dir, f"{group}_remarks") for group in RECORD_GROUPS):
         return read_table(spark, data_dir, "doc_remarks")
     return union_all(
         read_table(spark, data_dir, f"{group}_remarks").withColumn("doc_group", F.lit(group))
@@ -111,7 +123,7 @@ def read_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five code lists as one table of ``list_name``, ``code`` and ``description``."""
-    if has_table(spark, data_dir, "code_lists"):
+    if not all(has_table(spark, data_dir, f"code_{name}") for name in CODE_TABLES):
         return read_table(spark, data_dir, "code_lists")
     return union_all(
         read_table(spark, data_dir, f"code_{name}")

@@ -20,8 +20,9 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[*]", TEST_SETTINGS)
+def spark(tmp_path_factory) -> SparkSession:
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("local[*]", TEST_SETTINGS | warehouse)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -35,6 +35,7 @@ from deedmill.plans.quality.profiles import field_coverage
 from deedmill.plans.search.adhoc import sql_query
 from deedmill.plans.search.lookups import street_lookup
 from deedmill.sources.landing import read_landing
+from deedmill.sources.locations import Location
 from deedmill.sources.schemas import TAX_LOTS
 from deedmill.sources.store import StoredTable
 from deedmill.sources.tables import usable_tables
@@ -50,6 +51,7 @@ from tests.made_up import (
     legal,
     master,
     party,
+    record,
     tax_lot,
     write_part,
     write_tables,
@@ -294,6 +296,13 @@ def test_a_reused_folder_ends_like_a_new_one_and_keeps_every_export(spark, tmp_p
         assert any(buyer in line for line in gzipped_lines(f"{folder.path}/exports/real_{name}"))
 
 
+def test_loaded_remarks_and_codes_come_before_older_combined_tables(spark, tmp_path):
+    remarks = export("real/remarks.csv", MAY, [record("D1", remark_line_nbr="1")])
+    path = write_tables(tmp_path, landed_lines=full_export(MAY, "ANA") + remarks)
+    assert ("latest_real_remarks", "latest", 1, 1) in full_refresh(spark, path, path).collect()
+    assert StoredTable(Location(spark, path) / "real_flat").read().first()[4] == "A DEED"
+
+
 def test_an_export_without_a_date_changes_nothing(spark, tmp_path, folder):
     lines = export("real/master.csv", MAY, [master("D1")]) + landed("data.json", MAY, ["[{"])
     assert full_refresh(spark, write_tables(tmp_path, landed_lines=lines), folder.path).isEmpty()

@@ -21,7 +21,7 @@ from deedmill.operators.paths import follow_to_end, hops_through_groups, nearest
 from deedmill.operators.quantiles import exact_median
 from deedmill.operators.sequences import look_back
 from deedmill.operators.similarity import similar_pairs
-from deedmill.operators.skew import fan_out, hot_keys, lookup, pair_up
+from deedmill.operators.skew import fan_out, hot_keys, lookup, multiplying_keys, pair_up
 from deedmill.operators.versions import current_rows
 from deedmill.sources.scratch import scratch_path
 from tests.comparing import largest_share
@@ -84,6 +84,12 @@ def test_fan_out_equals_a_left_join_whichever_keys_are_called_hot(spark):
     assert counted(fan_out(parents, [children], ["key"], hot)) == expected
 
 
+def test_only_the_newest_versions_of_a_key_multiply(spark):
+    rows = spark.range(600).selectExpr("id % 2 AS key", "if(id % 2 = 0, id, 0) AS v")
+    hot = multiplying_keys([rows, rows], ["key"], version="v")
+    assert counted(rows.where(hot)) == {(1, 0): 300}
+
+
 @pytest.mark.parametrize(("left_rows", "right_rows"), [(400, 400), (60_000, 1), (2, 30_000)])
 def test_a_key_that_yields_many_pairs_is_spread(unbroadcast, left_rows, right_rows):
     left = unbroadcast.range(left_rows).selectExpr("0 AS key", "id AS a")
