@@ -42,8 +42,10 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _BLOCK_BYTES = 2 << 20
 _TEXT_BYTES_PER_SHARD = 16 << 20
 _EDGE_PUNCTUATION = ".,;:!?\"'()«»„“”‘’¿¡"
+_ZERO_DIGITS = bytes.maketrans(b"123456789", b"000000000")
 _BEGIN, _END = 0, 1
 _WORD_BITS, _KEY_BITS = 32, 40
+_SPARE_BITS = 64 - _WORD_BITS - MAX_LANGUAGES.bit_length()
 _WORD_MASK = np.uint64((1 << _WORD_BITS) - 1)
 # What the model holds for an n-gram: its count, and of the words that follow it their total count
 # and how many of them have a count of 1, 2 and more.
@@ -162,8 +164,9 @@ def _word_ids(
     """
     words = split_words(block["text"])
     plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _EDGE_PUNCTUATION)
-    spellings = pc.replace_substring_regex(plain, "[0-9]", "0").cast(pa.large_binary())
-    hashes = map(xxhash.xxh32_intdigest, spellings.to_numpy(zero_copy_only=False))
+    listed = pc.binary_join(pa.ListArray.from_arrays([0, len(plain)], plain.cast("string")), " ")
+    spellings = listed[0].as_buffer().to_pybytes().translate(_ZERO_DIGITS).split(b" ")
+    hashes = map(xxhash.xxh32_intdigest, spellings)
     word_ids = np.maximum(np.fromiter(hashes, np.uint64, len(spellings)), _END + 1)
 
     n_words = np.bincount(words.rows, minlength=len(block))
@@ -216,8 +219,13 @@ def _each_parcel(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Columns, n
 
 def _counted(words: Columns, shards: int) -> pa.RecordBatch:
     """Count the n-grams whose words are given column by column, and deal them to the shards."""
-    ngrams = _sum_by_words([*words, np.ones(len(words[0]), np.uint8)])
-    return deal(ngrams, _keys_of(ngrams[:-1], shards) >> _KEY_BITS)
+    # One sort by first word and part of the hash brings nearly all equal n-grams together. The few
+    # that it leaves apart are added up in their shard.
+    keys = _keys_of(words, shards)
+    order = np.argsort(words[0] << _SPARE_BITS | keys & ((1 << _SPARE_BITS) - 1))
+    starts = run_starts(keys[order])
+    firsts, counts = order[starts], np.diff(starts, append=len(order)).view(np.uint64)
+    return deal([*(column[firsts] for column in words), counts], keys[firsts] >> _KEY_BITS)
 
 
 def _merged(parcels: DataFrame, merge: Callable[[Columns], Columns]) -> DataFrame:
@@ -232,11 +240,10 @@ def _merged(parcels: DataFrame, merge: Callable[[Columns], Columns]) -> DataFram
 
 def _sum_by_words(ngrams: Columns) -> Columns:
     *words, counts = ngrams
-    ranks = words[0]
-    for column in words[1:]:
-        dense = np.unique(ranks, return_inverse=True)[1].view(np.uint64)
-        ranks = dense << _WORD_BITS | column & _WORD_MASK
-    return tally(ranks, words, [counts])
+    first_words = np.unique(words[0], return_inverse=True)[1].view(np.uint64)
+    hash_bits = 64 - len(first_words).bit_length()
+    hashes = reduce(_extended, words, np.uint64(0)) >> (64 - hash_bits)
+    return tally(first_words << hash_bits | hashes, words, [counts])
 
 
 def _sum_by_key(entries: Columns) -> Columns:
@@ -299,21 +306,28 @@ def _score(messages: pa.Table, spectrum: np.ndarray, shards: int) -> pa.Table:
 
     predicted = np.flatnonzero(ids & _WORD_MASK != _BEGIN)
     language = (ids[predicted] >> _WORD_BITS).astype(int)
-    vocabulary = spectrum[0, :, 1:].sum(axis=1)
+    # By order, then by count from 0 to 3 and more, then by language.
+    discount = np.array(
+        [[(0, *discounts(*line[1:5])) for line in level] for level in spectrum.tolist()]
+    ).swapaxes(1, 2)
+
+    def discounted(level: int, places: np.ndarray, languages: np.ndarray) -> np.ndarray:
+        seen = count[answer_at[level][places]]
+        return seen - discount[level][np.minimum(seen, 3), languages]
+
     # Below the unigrams lies an even distribution over the vocabulary and one unknown word.
-    probability = np.where(vocabulary > 0, 1 / (vocabulary + 1), np.nan)[language]
-    for level in range(order):
-        if level:
-            context = answer_at[level - 1][predicted - 1]
-            total, *sizes = (column[context] for column in followers)
-        else:
-            whole = [*spectrum[0].T[:3], spectrum[0, :, 3:].sum(axis=1)]
-            total, *sizes = (column[language] for column in whole)
-        discount = np.array([(0, *discounts(*line[1:5])) for line in spectrum[level].tolist()])
-        seen = count[answer_at[level][predicted]]
-        own = seen - discount[language, np.minimum(seen, 3)]
-        spare = sum(discount[:, k][language] * size for k, size in enumerate(sizes, 1))
-        np.divide(own + spare * probability, total, out=probability, where=total > 0)
+    total, n1, n2, *more = spectrum[0].T
+    spare = (discount[0, 1:] * [n1, n2, sum(more)]).sum(axis=0) / (n1 + n2 + sum(more) + 1)
+    probability = discounted(0, predicted, language) + spare[language]
+    probability /= np.where(total > 0, total, np.nan)[language]
+    for level in range(1, order):
+        contexts = answer_at[level - 1][predicted - 1]
+        known = np.flatnonzero(followers[0][contexts])
+        contexts, languages = contexts[known], language[known]
+        total, *sizes = (column[contexts] for column in followers)
+        spare = sum(discount[level, k][languages] * size for k, size in enumerate(sizes, 1))
+        own = discounted(level, predicted[known], languages)
+        probability[known] = (own + spare * probability[known]) / total
 
     events = docs["n_words"].to_numpy() + 1
     perplexity = np.exp(-np.add.reduceat(np.log(probability), np.cumsum(events) - events) / events)
