@@ -123,7 +123,7 @@ def read_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five code lists as one table of ``list_name``, ``code`` and ``description``."""
-    if not all(has_table(spark, data_dir, f"code_{name}") for name in CODE_TABLES):
+    if not all(has_table(spark, data_dir, f"code_{name}") for name in schemas.CODE_TABLES):
         return read_table(spark, data_dir, "code_lists")
     return union_all(
         read_table(spark, data_dir, f"code_{name}")
