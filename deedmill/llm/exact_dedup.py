@@ -6,26 +6,20 @@ all its cells at least twice, so a row that misses one is certainly alone and pa
 through. Only the others, the true copies and about one row in a thousand, are shuffled and compared
 by SHA-256.
 
-The filter is blocked: the cells of a hash lie in one 64-bit word, one in each of three lanes. It is
-a table of the words that can match anything, so it grows with the repeats, not with the corpus.
+The filter grows with the repeats, not with the corpus, and is folded to the session's bound on
+broadcasts. So at any size the second pass tests rows where they lie, and a text moves at most once.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedmill.llm.joins import side_table
+from deedmill.llm.bloom import BloomFilter
+from deedmill.llm.joins import broadcast_limit
 from deedmill.llm.texts import text_or_empty
 from deedmill.operators.frames import first_per_group
 from deedmill.operators.skew import lookup
 from deedmill.sources.scratch import materialize_counted
 
-_LANE_BITS = 21
-_LANE_STARTS = (0, 21, 42)
-_LANE = (1 << _LANE_BITS) - 1
-
 
 def mark_exact_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Say of every row which row of equal text stays: the one with the largest ``key``.
@@ -78,28 +72,5 @@ def split_by_repeats(
 
     ``expected_rows`` sizes the filter. Too small a number only sends more rows the second way.
     """
-    digest = F.xxhash64(value)
-    probes = rows.select(F.struct("*").alias("probed"), digest.alias("digest")).select(
-        "probed",
-        F.pmod("digest", F.lit(max(expected_rows, 1))).alias("word"),
-        F.xxhash64("digest").alias("lanes"),
-    )
-    bits = [
-        (F.shiftright("lanes", start).bitwiseAND(_LANE) % _LANE_BITS + start).cast("int")
-        for start in _LANE_STARTS
-    ]
-
-    hits = probes.select("word", F.explode(F.array(*bits)).alias("bit"))
-    hit_again = hits.groupBy("word", "bit").count().where(F.col("count") > 1)
-    words = hit_again.groupBy("word").agg(F.bit_or(_only_bit(F.col("bit"))).alias("cells"))
-    in_every_lane = [F.col("cells").bitwiseAND(_LANE << start) != 0 for start in _LANE_STARTS]
-    repeats = side_table(words.where(reduce(operator.and_, in_every_lane)))
-
-    tested = probes.join(repeats, "word", "left")
-    cells = F.coalesce("cells", F.lit(0))
-    may_repeat = reduce(operator.and_, [F.getbit(cells, bit) == 1 for bit in bits])
-    return tested.where(~may_repeat).select("probed.*"), tested.where(may_repeat).select("probed.*")
-
-
-def _only_bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    repeats = BloomFilter.build(rows, value, expected_rows, broadcast_limit(rows), min_hits=2)
+    return repeats.split(rows, value)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedmill.llm.bloom import BloomFilter
 from deedmill.operators.components import with_component
+from deedmill.operators.frames import union_all
 from deedmill.operators.skew import lookup
 from deedmill.sources.scratch import materialize, materialize_counted
 
@@ -11,15 +13,34 @@ BROADCAST_SETTING = "spark.deedmill.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """How many rows of a few numbers each the session allows to be broadcast."""
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def side_table(rows: DataFrame) -> DataFrame:
-    """Store rows of a few numbers each, to be joined to a corpus.
+    """Store rows of a few numbers each, to be joined to a larger table.
 
-    They are counted, and broadcast only if the session's setting allows so many, which leaves the
-    texts where they are. Beyond that the join is an ordinary shuffle with the same result.
+    They are counted, and broadcast only if the session's setting allows so many. Beyond that the
+    join is an ordinary shuffle with the same result.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     stored, count = materialize_counted(rows)
-    return F.broadcast(stored) if count <= limit else stored
+    return F.broadcast(stored) if count <= broadcast_limit(rows) else stored
+
+
+def with_findings(docs: DataFrame, findings: DataFrame, key: str) -> DataFrame:
+    """Left-join narrow ``findings`` about some documents, and leave the others where they lie.
+
+    Few findings are broadcast. Of many, a Bloom filter of their keys is, and only the documents
+    that it matches are shuffled. ``key`` is compared in the type that it has in ``docs``.
+    """
+    typed = findings.withColumn(key, F.col(key).try_cast(docs.schema[key].dataType.simpleString()))
+    stored, count = materialize_counted(typed)
+    limit = broadcast_limit(docs)
+    if count <= limit:
+        return docs.join(F.broadcast(stored), key, "left")
+    others, candidates = BloomFilter.build(stored, F.col(key), count, limit).split(docs, F.col(key))
+    return union_all([candidates.join(stored, key, "left"), others])
 
 
 def with_groups(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:

@@ -25,3 +25,9 @@ def no_broadcasts(spark) -> Iterator[None]:
     yield
     spark.conf.unset(BROADCAST_SETTING)
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def small_broadcasts(spark, no_broadcasts) -> None:
+    """Allow broadcasts of twenty rows, so that small tables take the paths of large ones."""
+    spark.conf.set(BROADCAST_SETTING, "20")

@@ -60,3 +60,18 @@ def unordered(rows: DataFrame | list) -> list[tuple]:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_shuffled(collected: DataFrame) -> int:
+    """The rows that all shuffles of a DataFrame wrote when it was collected."""
+    total, waiting = 0, [collected._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        waiting += map(node.children().apply, range(node.children().size()))
+    return total

@@ -5,7 +5,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from deedmill.llm.exact_dedup import drop_exact_copies, mark_exact_copies, split_by_repeats
-from tests.llm.corpus import ODD_DOCUMENTS, documents, plan_of, unordered
+from tests.llm.corpus import ODD_DOCUMENTS, documents, plan_of, rows_shuffled, unordered
 
 
 def marks_by_hand(rows: list[tuple]) -> list[tuple]:
@@ -30,12 +30,18 @@ def test_marks_equal_grouping_by_hand(spark):
     assert unordered(mark_exact_copies(documents(spark, rows))) == marks_by_hand(rows)
 
 
-def test_a_filter_too_large_to_broadcast_gives_the_same_rows(spark, no_broadcasts):
+def test_a_filter_folded_into_one_line_gives_the_same_rows(spark, no_broadcasts):
     kept = drop_exact_copies(documents(spark, skewed_rows()))
-    assert "Broadcast" not in plan_of(kept)
     expected = [(key,) for key, _, _, stays, _ in marks_by_hand(skewed_rows()) if stays]
     assert unordered([row[:1] for row in kept.collect()]) == unordered(expected)
-    assert "ReusedExchange" in plan_of(kept)
+    # No text moves twice, and the third that are copies of one are reduced before they move.
+    assert rows_shuffled(kept) < 0.7 * len(skewed_rows())
+
+
+def test_single_rows_stay_put_when_the_repeats_are_too_many_to_broadcast(spark, small_broadcasts):
+    kept = drop_exact_copies(documents(spark, [(n, f"text {n % 9_500}") for n in range(10_000)]))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(500, 10_000))
+    assert 500 <= rows_shuffled(kept) < 1_150
 
 
 def test_nearly_all_single_rows_pass_without_a_shuffle(spark):
