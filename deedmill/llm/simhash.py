@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedmill.llm.joins import side_table, with_groups
+from deedmill.llm.joins import side_table, with_findings, with_groups
 from deedmill.llm.texts import text_or_empty
 from deedmill.operators.frames import first_per_group, union_all
 from deedmill.operators.skew import spread
@@ -82,9 +82,8 @@ def drop_near_copies(
     """
     groups = _groups(docs, shingle_words, max_distance, key, text)
     grouped = groups.where(F.col("group_size") > 1).select("identity", "component").distinct()
-    rows = docs.select(F.struct("*").alias("row"), _identity(key, text)).join(
-        side_table(grouped), "identity", "left"
-    )
+    identified = docs.select(F.struct("*").alias("row"), _identity(key, text))
+    rows = with_findings(identified, grouped, "identity")
     alone = F.col("component").isNull()
     preference = [F.col("row")[key].asc_nulls_last(), F.col("row")[text]]
     keepers = first_per_group(rows.where(~alone), ["component"], preference)
