@@ -6,7 +6,7 @@ The reader is forgiving as a browser is, takes time linear in the page and rejec
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +19,7 @@ HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 RUNNING_TEXT = _names("p li dt dd pre blockquote figcaption caption td th address")
 _CONTAINERS = _names("html body div section article main center details fieldset td th")
 _FURNITURE_TAGS = _names("nav header footer aside form menu dialog")
+_NEVER_LAYOUT_TAGS = _FURNITURE_TAGS - {"header", "form"}
 _GROUPING_TAGS = _names("ul ol dl table tr figure summary hr")
 _BLOCK_TAGS = HEADINGS | RUNNING_TEXT | _CONTAINERS | _FURNITURE_TAGS | _GROUPING_TAGS
 _EMPTY_TAGS = _names("area base br col embed hr img input link meta param source track wbr")
@@ -28,17 +29,21 @@ _RAW_TEXT_ENDS = {
     name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE)
     for name in "script style title textarea noscript iframe".split()
 }
-# Words in a class, id or role that mark page furniture, and those that mark the content.
-_FURNITURE_WORDS = _names(
-    """ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner
-    nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar masthead topbar
-    header footer contentinfo copyright legal disclaimer sidebar side aside complementary widget
-    related recommended cookie cookies consent gdpr notice alert popup modal dialog overlay
-    newsletter subscribe signup login search share sharing social byline comment comments reply
-    replies respond disqus discussion"""
+# Words in a class, id or role that mark page furniture. Those of layout also name the wrappers that
+# make room for such furniture, as in "sidebar-right".
+_ADVERT_WORDS = _names("ad ads advert adverts advertisement advertising adsbygoogle")
+_LAYOUT_WORDS = _names("nav navbar navigation menu header footer sidebar side aside widget")
+_FURNITURE_WORDS = _ADVERT_WORDS | _LAYOUT_WORDS | _names(
+    """sponsor sponsored promo banner breadcrumb breadcrumbs pagination pager toolbar masthead
+    topbar contentinfo copyright legal disclaimer complementary related recommended cookie cookies
+    consent gdpr notice alert popup modal dialog overlay newsletter subscribe signup login search
+    share sharing social byline comment comments reply replies respond disqus discussion"""
 )
+# Words that mark the content, and class names that tell a state or a topic, not a purpose.
 _CONTENT_WORDS = _names("main article articlebody content post entry story")
-_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
+_QUALIFIER = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|is|tag|category)[-_]\S*|\S*[-_](?:open|closed|enabled)(?!\S))"
+)
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*+>?
@@ -59,8 +64,12 @@ class Region:
 
     outer: "Region | None"
     is_article: bool = False
+    may_be_layout: bool = False
+    """Its marks, and those of all furniture around it, are also put on wrappers."""
+    has_content_mark: bool = False
+    """A title, or an element marked as content, stands in it and in no furniture further in."""
     wraps_content: bool = False
-    """It holds the main element or an article's title, and so is no furniture after all."""
+    """It holds the text of the page, and so is no furniture after all."""
 
 
 @dataclass(eq=False)
@@ -90,6 +99,10 @@ class Block(NamedTuple):
     link_density: float
     place: Place
 
+    @property
+    def unlinked_length(self) -> float:
+        return len(self.text) * (1 - self.link_density)
+
     @property
     def is_furniture(self) -> bool:
         return self.place.furniture is not None and not self.place.furniture.wraps_content
@@ -110,6 +123,25 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
+def free_wrapped_text(blocks: Sequence[Block], least_length: int) -> None:
+    """Overrule marks of layout around the text of a page, such as a form that spans its body.
+
+    That takes a title or marked content inside them, with more text than lies outside all
+    furniture and with at least ``least_length``, and no marked content outside.
+    """
+    outside = [block for block in blocks if not block.is_furniture]
+    if any(block.place.content and block.place.block_tag in RUNNING_TEXT for block in outside):
+        return
+    sizes = Counter()
+    for block in blocks:
+        region = block.place.furniture
+        if block.is_furniture and region.may_be_layout and region.has_content_mark:
+            sizes[region] += block.unlinked_length
+    for region, size in sizes.most_common(1):
+        if size >= least_length and size > sum(block.unlinked_length for block in outside):
+            _mark_as_wrappers(region)
+
+
 def _text_parts(page: str) -> Iterator[tuple[str, Place] | None]:
     """The visible pieces of text with their places, and None wherever a block ends."""
     stack, open_names, after_break = [Place()], Counter(), False
@@ -155,6 +187,8 @@ def _inside(outer: Place, name: str, attributes: str) -> Place:
     """The place inside an element that opens at ``outer``."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     hidden = name in _UNSHOWN_TAGS or "hidden" in values or values.get("aria-hidden") == "true"
+    if name not in _BLOCK_TAGS and "class" in values:
+        hidden = hidden or bool(_label_words(values["class"]) & _ADVERT_WORDS)
     place = outer._replace(
         element=name,
         in_link=outer.in_link or (name == "a" and "href" in values),
@@ -165,13 +199,14 @@ def _inside(outer: Place, name: str, attributes: str) -> Place:
 
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
     # A heading's id repeats its words, and the classes of the body describe the whole layout.
-    labels = "" if name in HEADINGS or name in ("html", "body") else _QUALIFIER.sub("", labels)
-    words = {word.lower() for word in _NAME_PART.findall(labels)}
+    words = set() if name in HEADINGS or name in ("html", "body") else _label_words(labels)
     furniture, content = outer.furniture, outer.content
     in_article = content is not None and content.is_article
     signs = (words & _FURNITURE_WORDS) | ({name} & _FURNITURE_TAGS)
     if in_article or words & _CONTENT_WORDS - {"main"}:
         signs -= {"header"}
+    if furniture and not signs and (name in ("article", "h1") or words & _CONTENT_WORDS):
+        furniture.has_content_mark = True
 
     if name == "main" or values.get("role") == "main":
         content = content if in_article else Region(content)
@@ -179,7 +214,9 @@ def _inside(outer: Place, name: str, attributes: str) -> Place:
     elif name == "h1" and in_article:
         _mark_as_wrappers(furniture)
     elif signs:
-        furniture = Region(furniture)
+        is_layout = name not in _NEVER_LAYOUT_TAGS and signs - {name} <= _LAYOUT_WORDS
+        in_layout = furniture is None or furniture.may_be_layout
+        furniture = Region(furniture, may_be_layout=is_layout and in_layout)
     elif name == "article" and not in_article:
         content = Region(content, is_article=True)
     elif content is None and name in _CONTAINERS and words & _CONTENT_WORDS:
@@ -190,6 +227,10 @@ def _inside(outer: Place, name: str, attributes: str) -> Place:
     return place._replace(block_tag=name, container=container, furniture=furniture, content=content)
 
 
+def _label_words(labels: str) -> set[str]:
+    return {word.lower() for word in _NAME_PART.findall(_QUALIFIER.sub("", labels))}
+
+
 def _mark_as_wrappers(region: Region | None) -> None:
     while region is not None and not region.wraps_content:
         region.wraps_content = True

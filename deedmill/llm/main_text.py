@@ -6,9 +6,10 @@ prose. That leaves short blocks, lists, code and the like open, and the second p
 them the label of its nearest decided neighbours.
 
 Markup is believed where it is explicit. Menus, footers, adverts, comments and so on are boilerplate
-however well they read. If a page marks its article, the text is sought there alone, and the ends of
-the article count as prose in the second pass. If it does not, prose is trusted only in the element
-that holds the body of the text, where one stands out.
+however well they read, unless the mark proves to be that of a wrapper around the text. If a page
+marks its article, the text is sought there alone, and the ends of the article count as prose in the
+second pass. If it does not, prose is trusted only in the element that holds the body of the text,
+where one stands out.
 """
 
 import re
@@ -20,7 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedmill.llm.html_blocks import HEADINGS, RUNNING_TEXT, Block, Container, page_blocks
+from deedmill.llm.html_blocks import (
+    HEADINGS,
+    RUNNING_TEXT,
+    Block,
+    Container,
+    free_wrapped_text,
+    page_blocks,
+)
 from deedmill.llm.texts import decodable
 
 # The commonest function words of English, German, French and Spanish.
@@ -37,6 +45,13 @@ STOP_WORDS = frozenset(
 
 _PROSE, _LIKELY, _OPEN, _BOILERPLATE = "prose", "likely", "open", "boilerplate"
 _WORD = re.compile(r"\w+")
+# Headings over readers' comments. "Comments" alone could also head a section of the article.
+_COMMENTS = "(?:comments?|responses?|replies|kommentare?|commentaires?|comentarios?)"
+_DISCUSSION_HEADING = re.compile(
+    rf"(?:\d+|readers?'?) {_COMMENTS}(?: (?:on|to) [\"“].*)?|{_COMMENTS} \(\d+\)"
+    r"|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 
 
 @dataclass(frozen=True)
@@ -68,6 +83,8 @@ def main_text(page: str | Column, rules: BlockRules = BlockRules()) -> Column:
 def extract(page: str, rules: BlockRules = BlockRules()) -> str:
     """What ``main_text`` returns for one page."""
     blocks = page_blocks(page)
+    free_wrapped_text(blocks, rules.short_length)
+    blocks = _without_discussion(blocks, rules)
     article = _marked_article(blocks)
     blocks = article or blocks
     labels = [_judge_alone(block, rules) for block in blocks]
@@ -79,6 +96,23 @@ def extract(page: str, rules: BlockRules = BlockRules()) -> str:
     return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
+def _without_discussion(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
+    """Leave out each section that follows some text and is headed like "3 comments"."""
+    kept, after_text, discussion_rank = [], False, None
+    for block in blocks:
+        tag = block.place.block_tag
+        if not block.is_furniture:
+            if tag in HEADINGS and (discussion_rank is None or tag <= discussion_rank):
+                after_text = after_text and tag != "h1"
+                opens_discussion = after_text and _DISCUSSION_HEADING.fullmatch(block.text)
+                discussion_rank = tag if opens_discussion else None
+            elif tag not in HEADINGS:
+                after_text = after_text or block.unlinked_length >= rules.short_length
+        if discussion_rank is None:
+            kept.append(block)
+    return kept
+
+
 def _marked_article(blocks: Sequence[Block]) -> list[Block]:
     """The blocks that the page marks as its article, or else as its content.
 
@@ -88,7 +122,7 @@ def _marked_article(blocks: Sequence[Block]) -> list[Block]:
     blocks = [block for block in blocks if not block.is_furniture]
     sizes = Counter()
     for block in blocks:
-        sizes[block.place.content] += len(block.text) * (1 - block.link_density)
+        sizes[block.place.content] += block.unlinked_length
     titled = {block.place.content for block in blocks if block.place.block_tag == "h1"}
     regions = [region for region in sizes if region is not None]
     articles = [region for region in regions if region.is_article]

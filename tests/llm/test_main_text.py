@@ -49,12 +49,37 @@ EXPECTED = "\n\n".join(["Flood", FIRST, "Oh dear.", "Next", SECOND, "The end."])
         f"<table><tr><td>{LINKS}<td>{STORY}<td>Weather</table>",
         f"<div><p>{CHATTER}</div><div>{STORY}</div><div><div>Ann said</div><p>{CHATTER}</div>",
         f"<div class=x>{STORY.replace('<h2>', '</div><div class=x><h2>')}</div><div>{CHATTER}",
+        f'<form>{LINKS}<div id="content">{STORY}</div><div class="footer">{CHATTER}</div></form>',
+        f'<div class="layout-sidebar"><div>{STORY}</div><div class="sidebar">{CHATTER}</div></div>',
+        f'<div class="widget"><div class="post">{STORY}</div></div><p class="widget">{CHATTER}',
+        f'<div class="post comments-open">{STORY}</div><footer>{CHATTER}</footer>',
+        f"<article>{STORY.replace('<h2>', '<span class=ad>Advertisement</span><h2>')}</article>",
+        f"<div>{STORY}<h3>2 Comments</h3><h4>Ann</h4><p>{CHATTER}<h4>Bo</h4><p>{CHATTER}</div>",
+        f'<main>{STORY}</main><div class="sidebar"><div class="content">{CHATTER * 5}</div></div>',
     ],
 )
 def test_only_the_story_is_left(page):
     assert extract(page) == EXPECTED
 
 
+@pytest.mark.parametrize("wrapper", ['<div class="page sidebar-right">', f"<header>{LINKS}"])
+def test_an_article_without_a_title_is_found_inside_a_wrapper(wrapper):
+    page = f"{wrapper}<article><h2>Flood</h2><p>{FIRST}</p></article><aside>{CHATTER}</aside>"
+    assert extract(page) == f"Flood\n\n{FIRST}"
+
+
+@pytest.mark.parametrize(
+    "furniture", ["<aside>", "<footer>", '<div id="comments">', '<div class="cookie"><form>']
+)
+def test_a_page_of_furniture_alone_has_no_text(furniture):
+    assert extract(f"<header><h1>Gazette</h1></header>{furniture}<article><p>{CHATTER}") == ""
+
+
+def test_headings_about_comments_do_not_cut_the_article_short():
+    page = f"<article><h1>Flood</h1><h4>3 comments</h4><p>{FIRST}<h2>Comments</h2><p>{SECOND}"
+    assert extract(page).endswith(f"{FIRST}\n\nComments\n\n{SECOND}")
+
+
 def test_a_short_block_goes_with_its_nearest_decided_neighbours():
     short = "<div>42 | 17</div><div>See below</div>"
     between_prose = extract(f"<p>{FIRST}</p>{short}<p>{SECOND}</p>")
