@@ -4,6 +4,9 @@ Every document gets a pseudo-random key, and each source is read in the order of
 times over as its budget asks. Where the budget runs out is found by a distributed prefix sum: the
 keys are uniform, so their leading bits cut a source of any size into even ranges without sampling.
 The ranges are sorted and summed apart, and each is told the total of the ranges before it.
+
+When the mix itself is made, the order matters only in the one range per source in which the budget
+ends. Only the texts of that range are shuffled; all others are repeated where they lie.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedmill.llm.joins import side_table
 from deedmill.llm.texts import text_or_empty
+from deedmill.operators.frames import first_per_group
 from deedmill.operators.skew import shuffle_partitions
 from deedmill.sources.scratch import materialize
 
@@ -58,8 +63,8 @@ def plan_mix(
     its rounded target. A null text has no words, null is a source like any other, and repeated rows
     count as separate documents. The result does not depend on how the input is partitioned.
     """
-    sized = materialize(_sized(docs, mixture.seed, key, text, source).drop("row"))
-    return _with_taken(_in_ranges(sized, mixture)).select(
+    ranged = _with_range(materialize(_sized(docs, mixture.seed, key, text, source).drop("row")))
+    return _with_taken(ranged.join(_range_starts(ranged, mixture), ["source", "range"])).select(
         F.col("id").alias(key),
         *("size", "source_size", "target", "taken"),
         F.col("source.name").alias(source),
@@ -80,8 +85,15 @@ def mix(
     source, the one copy on which the budget ends is cut after its last word taken.
     """
     content = F.col("row")[text]
-    ranged = _in_ranges(_sized(docs, mixture.seed, key, text, source), mixture)
-    planned = _with_taken(ranged.where(F.col("range_start") < F.col("target")))
+    ranged = _with_range(_sized(docs, mixture.seed, key, text, source))
+    begun = _range_starts(ranged, mixture).where(F.col("range_start") <= F.col("last_epoch"))
+    ends = first_per_group(begun, ["source"], [F.desc("range")])
+    placed = ranged.join(side_table(ends.withColumnRenamed("range", "last_range")), "source")
+    in_last_range = F.col("range") == F.col("last_range")
+    epochs = F.col("whole_epochs") + (F.col("range") < F.col("last_range")).cast("long")
+    uncut = placed.where(~in_last_range).withColumn("taken", epochs * F.col("size"))
+    planned = uncut.unionByName(_with_taken(placed.where(in_last_range)))
+
     copies = planned.where(F.col("taken") > 0).select(
         "row", "size", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))).alias("wanted")
     )
@@ -103,26 +115,30 @@ def _sized(docs: DataFrame, seed: int, key: str, text: str, source: str) -> Data
     )
 
 
-def _in_ranges(sized: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add each row's ``range``, the words before that range, and its source's ``target``."""
+def _with_range(sized: DataFrame) -> DataFrame:
     range_bits = (_RANGES_PER_PARTITION * shuffle_partitions(sized)).bit_length()
-    keyed = sized.withColumn("range", F.shiftright("order", 64 - range_bits))
-    ranges = materialize(keyed.groupBy("source", "range").agg(F.sum("size").alias("size")))
+    return sized.withColumn("range", F.shiftright("order", 64 - range_bits))
+
+
+def _range_starts(ranged: DataFrame, mixture: Mixture) -> DataFrame:
+    """Per source and range: the words before the range, and the source's ``target``.
+
+    Rounded, that target makes so many ``whole_epochs`` and the words of a ``last_epoch``.
+    """
+    ranges = materialize(ranged.groupBy("source", "range").agg(F.sum("size").alias("size")))
     sources = ranges.groupBy("source").agg(F.sum("size").alias("source_size"))
-    range_starts = ranges.select(
-        "source", "range", _sum_before("size", ["source"], ["range"]).alias("range_start")
-    ).join(_with_targets(sources, mixture), "source")
-    return keyed.join(range_starts, ["source", "range"])
+    budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
+    budgets = _with_targets(sources, mixture).withColumns(
+        {"whole_epochs": F.call_function("div", budget, epoch), "last_epoch": budget % epoch}
+    )
+    start = _sum_before("size", ["source"], ["range"]).alias("range_start")
+    return ranges.select("source", "range", start).join(budgets, "source")
 
 
 def _with_taken(ranged: DataFrame) -> DataFrame:
-    within_range = _sum_before("size", ["source", "range"], ["order", "id"])
-    words_before = F.col("range_start") + within_range
-    budget = F.round("target").cast("long")
-    one_epoch = F.greatest("source_size", F.lit(1))
-    whole_epochs = F.call_function("div", budget, one_epoch)
-    last_epoch = F.least(F.greatest(budget % one_epoch - words_before, F.lit(0)), F.col("size"))
-    return ranged.withColumn("taken", whole_epochs * F.col("size") + last_epoch)
+    words_before = F.col("range_start") + _sum_before("size", ["source", "range"], ["order", "id"])
+    last_time = F.least(F.greatest(F.col("last_epoch") - words_before, F.lit(0)), F.col("size"))
+    return ranged.withColumn("taken", F.col("whole_epochs") * F.col("size") + last_time)
 
 
 def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import cycle
 import pytest
 
 from deedmill.llm.mixing import Mixture, mix, plan_mix
-from tests.llm.corpus import ODD_DOCUMENTS, documents, plan_of, prose, unordered
+from tests.llm.corpus import ODD_DOCUMENTS, documents, plan_of, prose, rows_shuffled, unordered
 
 MIXTURE = Mixture((5, 2, 1), total=1.5, max_epochs=2)
 
@@ -83,6 +83,17 @@ def test_the_mix_holds_the_planned_words(spark, no_broadcasts):
     assert taken == Counter({row.doc_id: row.taken for row in plan_mix(docs, MIXTURE).collect()})
 
 
+def test_only_the_texts_near_the_end_of_a_budget_are_shuffled(spark, small_broadcasts):
+    mixture = Mixture({"hot": 2, "a": 10, None: 2, "b": 0, "c": 0.5}, total=0.8, max_epochs=3)
+    mixed = mix(documents(spark, corpus()), mixture)
+    taken = Counter()
+    for row in mixed.collect():
+        taken[row.source] += words(row.text)
+    for source, target in targets_by_hand(corpus(), mixture).items():
+        assert abs(taken[source] - target) <= 0.5 + 1e-6
+    assert 0 < rows_shuffled(mixed) < len(corpus()) / 20
+
+
 def test_odd_rows(odd_docs):
     plan = plan_mix(odd_docs, MIXTURE).collect()
     assert_on_target(plan, ODD_DOCUMENTS, MIXTURE)
