@@ -5,25 +5,34 @@ Three filters, none of which loses a pair, keep it from comparing everything wit
 * Prefixes (Bayardo, Ma and Srikant, 2007). With tokens ordered from rare to common, two similar
   sets share a token among their first few, so only sets in such a bucket meet.
 * Longer prefixes (Wang, Li and Feng, 2012). They also share a second token soon after, and a
-  third. A crowded bucket is therefore split by the next shared token, again and again.
+  third. A crowded bucket is therefore split by the next shared token, again and again, as long as
+  that saves more comparisons than the added copies are worth.
 * Bitmaps (Sandes, Teodoro and Melo, 2020). A few words of hashed bits bound how many tokens two
-  sets differ in, which rejects nearly all remaining candidates inside the join itself.
+  sets differ in, which rejects nearly all remaining candidates before they are shuffled.
+  Large sets would fill those words, so they have a wide bitmap too, and buckets of their own.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedmill.operators.frames import computed_once, union_all
-from deedmill.operators.skew import spread
-from deedmill.sources.scratch import materialize, materialize_counted
+from deedmill.operators.frames import computed_once
+from deedmill.operators.skew import shuffle_partitions, spread
+from deedmill.sources.scratch import materialize, materialize_measured
 
 BUCKET_SIZE = 500
 MAX_SHARED_TOKENS = 5
 
 _BITMAP_WORDS = ("bits_0", "bits_1")
+_WIDE_BITMAP_WORDS = 16
+_LARGE_SET = 64
+_MAX_BROADCAST_BUCKETS = 1_000_000
+_ENTRIES_PER_TASK = 2_000_000
+_PAIRS_AT_ONCE = 1 << 15
 _HISTOGRAM_SLOTS = 16_384
 _ROUNDING_MARGIN = 1e-9
 
@@ -36,29 +45,35 @@ def similar_pairs(
 ) -> DataFrame:
     """All pairs ``a`` < ``b`` of one column's distinct values with ``similarity`` >= threshold.
 
-    ``tokens_of`` turns a value into an array of distinct tokens. Buckets of more than
-    ``bucket_size`` values are split; one that is still larger after ``MAX_SHARED_TOKENS`` tokens
-    is dealt over several tasks.
+    ``tokens_of`` turns a value into an array of distinct tokens. A bucket is split if it takes
+    more than ``bucket_size`` comparisons for each entry that the split would make; one that still
+    does after ``MAX_SHARED_TOKENS`` tokens is dealt over several tasks.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    entries = _ordered_sets(values.toDF("value"), tokens_of).withColumns(
-        {"bucket": F.lit(0), "skipped": F.lit(0)}
-    )
-    settled = []
+    entries = _by_size(_ordered_sets(values.toDF("value"), tokens_of, threshold), threshold)
+    entries = entries.withColumns({"skipped": F.lit(0), "ways": F.lit(1)})
+    tasks, copies = shuffle_partitions(values), 0
+    # Only the crowded buckets are stored. Entries cost less to derive again than to write.
     for shared in range(MAX_SHARED_TOKENS):
         entries = _split(entries, shared, threshold)
-        sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_size).alias("ways"))
-        crowded, any_crowded = materialize_counted(sizes.where("ways > 1"))
-        if not any_crowded:
-            settled.append(entries.withColumn("ways", F.lit(1)))
+        crowded, found = materialize_measured(
+            _crowded(entries.where("ways IS NOT NULL"), threshold, bucket_size),
+            buckets=F.count("*"),
+            copies=F.sum("copies"),
+        )
+        if not found["buckets"]:
+            entries = entries.withColumn("ways", F.lit(1))
             break
-        settled.append(entries.join(crowded, "bucket", "left_anti").withColumn("ways", F.lit(1)))
-        entries = materialize(entries.drop("ways").join(crowded, "bucket"))
-    else:
-        settled.append(entries)
-
-    pairs = spread(_candidates(union_all(settled), threshold), "a", "b").distinct()
+        copies += found["copies"]
+        crowded = crowded.select("bucket", F.least("ways", F.lit(tasks)).alias("ways"))
+        if found["buckets"] <= _MAX_BROADCAST_BUCKETS:
+            entries = entries.drop("ways").join(F.broadcast(crowded), "bucket", "left")
+        else:
+            entries = materialize(entries.drop("ways").join(crowded, "bucket", "left"))
+
+    candidates = _candidates(entries, threshold, max(tasks, copies // _ENTRIES_PER_TASK))
+    pairs = spread(candidates, "a", "b").distinct()
     for side in ("a", "b"):
         pairs = computed_once(pairs, f"tokens_{side}", tokens_of(F.col(side)))
     pairs = computed_once(pairs, "common", F.size(F.array_intersect("tokens_a", "tokens_b")))
@@ -66,8 +81,10 @@ def similar_pairs(
     return pairs.where(similarity >= threshold).select("a", "b", similarity.alias("similarity"))
 
 
-def _ordered_sets(values: DataFrame, tokens_of: Callable[[Column], Column]) -> DataFrame:
-    """Each value with its hashed tokens from rare to common, their number and their bitmap.
+def _ordered_sets(
+    values: DataFrame, tokens_of: Callable[[Column], Column], threshold: float
+) -> DataFrame:
+    """Each value with its rarest hashed tokens in order, the number of all, and their bitmaps.
 
     Any one order of the tokens gives the same pairs, so rarity need only be roughly right. It is
     looked up in a histogram of fixed size, which saves joining and regrouping every token.
@@ -76,20 +93,23 @@ def _ordered_sets(values: DataFrame, tokens_of: Callable[[Column], Column]) -> D
     hashed = materialize(spread(values.distinct(), "value").select("value", tokens.alias("tokens")))
     grade = _frequency_grade(hashed)
 
-    bit = f"int(pmod(token, {64 * len(_BITMAP_WORDS)}))"
-    bitmaps = (
-        f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(bigint({bit} div 64 = {index}), "
-        f"{bit} % 64)) AS {word}"
-        for index, word in enumerate(_BITMAP_WORDS)
-    )
     graded = f"transform(tokens, token -> shiftleft({grade}, 56) | shiftrightunsigned(token, 8))"
+    rarest = F.slice(F.sort_array(F.expr(graded)), 1, _spare(threshold) + MAX_SHARED_TOKENS)
+    narrow = (word.alias(name) for word, name in zip(_bitmap(len(_BITMAP_WORDS)), _BITMAP_WORDS))
+    wide = F.when(F.col("size") >= _LARGE_SET, F.array(*_bitmap(_WIDE_BITMAP_WORDS)))
+    sets = hashed.withColumn("size", F.size("tokens")).where("size > 0")
     return materialize(
-        hashed.where("size(tokens) > 0").selectExpr(
-            "value", f"sort_array({graded}) AS tokens", "size(tokens) AS size", *bitmaps
-        )
+        sets.select("value", rarest.alias("tokens"), "size", *narrow, wide.alias("wide"))
     )
 
 
+def _bitmap(words: int) -> list[Column]:
+    """The words of a bitmap in which each of the hashed ``tokens`` flips one bit."""
+    bit = f"int(pmod(token, {64 * words}))"
+    flips = (f"shiftleft(bigint({bit} div 64 = {word}), {bit} % 64)" for word in range(words))
+    return [F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flip})") for flip in flips]
+
+
 def _frequency_grade(hashed: DataFrame) -> str:
     """SQL for how common a hashed ``token`` is, on a logarithmic scale that stays below 128."""
     slot = f"int(pmod(token, {_HISTOGRAM_SLOTS}))"
@@ -99,38 +119,126 @@ def _frequency_grade(hashed: DataFrame) -> str:
     return f"cast(split('{grades}', ',') AS array<bigint>)[{slot}]"
 
 
+def _spare(threshold: float) -> Column:
+    """How many of a set's tokens a similar set may lack."""
+    return F.floor((1 - threshold) * F.col("size") + _ROUNDING_MARGIN).cast("int")
+
+
+def _leeway(size: Column, threshold: float) -> Column:
+    """How many tokens two similar sets may differ in, if they have ``size`` together."""
+    return (1 - threshold) / (1 + threshold) * size + _ROUNDING_MARGIN
+
+
+def _may_be_smaller(threshold: float) -> Column:
+    """Whether an entry has skipped few enough tokens for a partner that is at least as large."""
+    return F.col("skipped") <= _leeway(F.col("size"), threshold)
+
+
+def _by_size(sets: DataFrame, threshold: float) -> DataFrame:
+    """Put each set in a first ``bucket`` for its class of sizes and those of smaller partners.
+
+    A split copies a large set many times, so it must not share the crowded buckets of small ones.
+    """
+    lowest, own = (
+        F.floor(F.log2(F.floor(size / _LARGE_SET) + 1))
+        for size in (F.col("size") - _spare(threshold), F.col("size"))
+    )
+    return sets.withColumn("bucket", F.explode(F.sequence(lowest, own)))
+
+
 def _split(entries: DataFrame, shared: int, threshold: float) -> DataFrame:
     """Move each entry to a sub-bucket for every token that could be the next one shared.
 
-    ``skipped`` counts the tokens passed over so far, which the partner must lack. A set that runs
-    out of tokens stays in its bucket, together with any other that does.
+    Only crowded buckets have ``ways``; the others are left as they are. ``skipped`` counts the
+    tokens passed over so far, which the partner must lack. A set that runs out of tokens stays in
+    its bucket, together with any other that does.
     """
-    spare = F.floor((1 - threshold) * F.col("size") + _ROUNDING_MARGIN).cast("int")
-    moved = entries.withColumn("skipped", F.explode(F.sequence("skipped", spare)))
-    token = F.get("tokens", F.col("skipped") + shared)
-    return moved.withColumn("bucket", F.xxhash64("bucket", token))
+    is_settled = F.col("ways").isNull()
+    last = F.when(is_settled, F.col("skipped")).otherwise(_spare(threshold))
+    moved = entries.withColumn("skipped", F.explode(F.sequence("skipped", last)))
+    inner = F.xxhash64("bucket", F.get("tokens", F.col("skipped") + shared))
+    return moved.withColumn("bucket", F.when(is_settled, F.col("bucket")).otherwise(inner))
+
+
+def _crowded(entries: DataFrame, threshold: float, bucket_size: int) -> DataFrame:
+    """The buckets worth splitting, with the ``copies`` that makes and the ``ways`` to deal them."""
+    work = entries.groupBy("bucket").agg(
+        (F.count("*") * F.count_if(_may_be_smaller(threshold))).alias("comparisons"),
+        F.sum(_spare(threshold) - F.col("skipped") + 1).alias("copies"),
+    )
+    ways = F.ceil(F.col("comparisons") / F.col("copies") / bucket_size)
+    return work.select("bucket", "copies", ways.alias("ways")).where("ways > 1")
 
 
-def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
+def _candidates(entries: DataFrame, threshold: float, tasks: int) -> DataFrame:
     """The pairs that share a bucket and that neither size nor bitmap rules out."""
-    # Similar sets differ in at most this share of their two sizes together.
-    differing = (1 - threshold) / (1 + threshold)
-    entries = entries.withColumn("leeway", differing * F.col("size") + _ROUNDING_MARGIN)
-    smaller = entries.where("skipped <= leeway")
-    smaller = smaller.withColumn("salt", F.pmod(F.xxhash64("value"), F.col("ways")))
-    larger = entries.withColumn("salt", F.explode(F.expr("sequence(0L, ways - 1)")))
-
-    a, b = F.col("smaller.value"), F.col("larger.value")
-    flipped = sum(F.expr(f"bit_count(smaller.{word} ^ larger.{word})") for word in _BITMAP_WORDS)
-    leeway = F.col("smaller.leeway") + F.col("larger.leeway")
-    surplus = F.col("larger.size") - F.col("smaller.size")
-    # Nested, so that the cheap test that rejects the most is sure to run first.
-    may_match = F.when(flipped <= leeway, surplus.between(1, leeway) | ((surplus == 0) & (a < b)))
-    meeting = ["bucket", "salt"]
-    return (
-        spread(smaller, *meeting)
-        .alias("smaller")
-        .join(spread(larger, *meeting).alias("larger"), meeting)
-        .where(may_match)
-        .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    ways = F.coalesce("ways", F.lit(1)).cast("long")
+    copied = entries.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    is_probe = _may_be_smaller(threshold) & (F.pmod(F.xxhash64("value"), ways) == F.col("salt"))
+    meeting = F.hash("bucket", "salt").alias("meeting")
+    pairs = (
+        copied.select(meeting, is_probe.alias("is_probe"), "value", "size", *_BITMAP_WORDS, "wide")
+        .repartition(tasks, "meeting")
+        .sortWithinPartitions("meeting", F.desc("is_probe"))
+        # Arrow fills long runs of null lists far more slowly than empty ones.
+        .withColumn("wide", F.coalesce("wide", F.array()))
+        .mapInArrow(_bitmap_filter(threshold), entries.selectExpr("value a", "value b").schema)
     )
+    return pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+
+
+def _bitmap_filter(threshold: float) -> Callable:
+    """A task that compares the probes of each meeting, which come first, with all its entries.
+
+    It holds one batch and one meeting's probes at a time. Executors need not have this package.
+    """
+    differing = (1 - threshold) / (1 + threshold) + _ROUNDING_MARGIN
+    most_differing = (1 - threshold) / threshold + _ROUNDING_MARGIN
+
+    def close_pairs(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+        meeting, is_probe, size, low, high = (
+            rows[name].to_numpy(zero_copy_only=False)
+            for name in ("meeting", "is_probe", "size", *_BITMAP_WORDS)
+        )
+        wide = rows["wide"].flatten().to_numpy().view(np.uint64).reshape(-1, _WIDE_BITMAP_WORDS)
+        wide_row = np.cumsum(size >= _LARGE_SET) - 1
+        low, high = low.view(np.uint64), high.view(np.uint64)
+        limit = np.minimum(most_differing * size, 255).astype(np.uint8)
+        _, starts, counts = np.unique(meeting, return_index=True, return_counts=True)
+        probes = np.add.reduceat(is_probe, starts, dtype=np.int64)
+        for start, count, probe_count in np.c_[starts, counts, probes][counts > 1].tolist():
+            step, others = max(1, _PAIRS_AT_ONCE // count), slice(start, start + count)
+            for first in range(start, start + probe_count, step):
+                own = slice(first, min(first + step, start + probe_count)), None
+                flipped = np.bitwise_count(low[own] ^ low[others])
+                flipped += np.bitwise_count(high[own] ^ high[others])
+                near = np.flatnonzero(flipped <= limit[own])
+                a, b = near // count + first, near % count + start
+                leeway = differing * (size[a] + size[b])
+                least = np.maximum(flipped.ravel()[near], size[b] - size[a])
+                close = (a != b) & (size[a] <= size[b]) & (least <= leeway)
+                if len(large := np.flatnonzero(close & (size[a] >= _LARGE_SET))):
+                    bits = wide[wide_row[a[large]]] ^ wide[wide_row[b[large]]]
+                    close[large] = np.bitwise_count(bits).sum(axis=1) <= leeway[large]
+                if close.any():
+                    yield np.stack([a[close], b[close]])
+
+    def values_of(rows: pa.RecordBatch, pairs: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch([rows["value"].take(side) for side in np.hstack(pairs)], ["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in filter(len, batches):
+            rows, found, waiting = pa.concat_batches([*held, batch]), [], 0
+            for pairs in close_pairs(rows):
+                found.append(pairs)
+                if (waiting := waiting + pairs.shape[1]) >= _PAIRS_AT_ONCE:
+                    yield values_of(rows, found)
+                    found, waiting = [], 0
+            if found:
+                yield values_of(rows, found)
+            meeting = rows["meeting"].to_numpy()
+            last = rows.slice(np.searchsorted(meeting, meeting[-1]))
+            held = [last.filter(last["is_probe"])]
+
+    return compare

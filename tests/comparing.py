@@ -1,11 +1,13 @@
 """Comparing Spark results with the same results from DuckDB."""
 
 import math
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TABLES = (
@@ -47,6 +49,23 @@ def largest_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the jobs that ``action`` starts write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    group = uuid.uuid4().hex
+    spark.sparkContext.addJobTag(group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.removeJobTag(group)
+    context.listenerBus().waitUntilEmpty()
+    jobs = context.statusTracker().getJobIdsForTag(group)
+    tracker, status = spark.sparkContext.statusTracker(), context.statusStore()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return sum(status.lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+
+
 def _sorted_rows(table: pyarrow.Table) -> list[tuple]:
     def exact_values_first(row: tuple) -> tuple:
         numbers = [value for value in row if isinstance(value, float)]

@@ -24,7 +24,7 @@ from deedmill.operators.similarity import similar_pairs
 from deedmill.operators.skew import fan_out, hot_keys, lookup, multiplying_keys, pair_up
 from deedmill.operators.versions import current_rows
 from deedmill.sources.scratch import scratch_path
-from tests.comparing import largest_share
+from tests.comparing import bytes_shuffled, largest_share
 
 
 def counted(rows) -> Counter:
@@ -247,6 +247,29 @@ def test_similar_pairs_misses_nothing_however_buckets_are_split(spark, threshold
     assert counted(similar_pairs(values, trigrams, threshold, bucket_size)) == expected
 
 
+def test_long_unlike_values_are_not_shuffled_in_pairs(spark):
+    draw = random.Random(7)
+    # Made-up names of 700 letters, and a misspelling of the first.
+    names = ["".join(draw.choices("ABCDEFGHIJKL", k=700)) for _ in range(300)]
+    names.append(names[0] + "Z")
+    values, found = report(spark, zip(names), "name string"), []
+    shuffled = bytes_shuffled(
+        spark, lambda: found.extend(similar_pairs(values, trigrams, 0.8).collect())
+    )
+    assert [row[:2] for row in found] == [(names[0], names[-1])]
+    assert 0 < shuffled < 60e6
+
+
+def test_similar_pairs_are_found_across_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    # Sets of 59 to 68 tokens, each within the next, on both sides of the first class of sizes.
+    stem = "".join(map(chr, range(0x100, 0x146)))
+    names = [stem[:length] for length in range(61, 71)]
+    pairs = similar_pairs(report(session, zip(names), "name string"), trigrams, 0.8)
+    assert counted(pairs.drop("similarity")) == Counter(combinations(names, 2))
+
+
 def test_a_dense_cell_among_sparse_ones_is_searched_at_smaller_radii(spark, monkeypatch):
     radii, search = [], neighbours._nearest_within
 
