@@ -8,21 +8,22 @@ party of their name if only one such party has an address.
 
 Records are never compared in pairs. Each states its *clues*, a form of its name joined to an
 address or a lot, and is linked to the first record that states the same clue. The parties are the
-connected components of those links.
+connected components of those links. A name that is borne once and resembles no other takes no part.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedmill.functions.text import is_filled, plain_text, sorted_words, spell_out_street
 from deedmill.jobs import job
 from deedmill.operators.components import with_component
 from deedmill.operators.frames import computed_once, first_per_group, union_all
-from deedmill.operators.skew import lookup, pair_up, spread
+from deedmill.operators.membership import key_filter, sparse_lookup
+from deedmill.operators.skew import fan_out, lookup, multiplying_keys, spread
 from deedmill.sources.records import Records
-from deedmill.sources.schemas import DOCUMENT, LOT, RECORD_GROUPS
+from deedmill.sources.schemas import DOCUMENT, LOT, RECORD_GROUPS, VERSION
 from deedmill.sources.scratch import materialize, output_folder
 from deedmill.sources.store import StoredTable
 from deedmill.sources.tables import read_records
@@ -41,26 +42,21 @@ _RECORDING = ["doc_group", DOCUMENT]
 
 def resolve_identities(groups: Mapping[str, Records]) -> DataFrame:
     """Give each distinct named party record of the current versions a ``party_id``."""
-    parties, legals = (
-        union_all(
-            records.current().tables[name].withColumn("doc_group", F.lit(group))
-            for group, records in groups.items()
-        )
-        for name in ("parties", "legals")
-    )
-    mentions = materialize(_mentions(parties))
-    clues = materialize(_clues(mentions, legals))
-    clue = ["form", "place"]
-    is_telling = (F.count("*") > 1) & F.min("town").eqNullSafe(F.max("town"))
-    firsts = clues.groupBy(clue).agg(F.min("profile").alias("first"), is_telling.alias("tells"))
-    links = lookup(clues, firsts.where("tells"), clue).select("profile", "first")
-
-    profiles = mentions.groupBy("profile", sorted_words("plain").alias("plain")).agg(
+    current = {group: records.current() for group, records in groups.items()}
+    parties = _distinct_rows({group: rows.parties for group, rows in current.items()}, MENTION[2:])
+    legals = _distinct_rows({group: rows.legals for group, rows in current.items()}, LOT)
+    mentions = materialize(_mentions(parties), "zstd")
+    linkable, forms = _linkable(mentions)
+    links = _links(_clues(linkable, forms, legals))
+
+    profiles = linkable.groupBy("profile", F.xxhash64(sorted_words("plain")).alias("words")).agg(
         (F.count("address") > 0).alias("located")
     )
     parties = _adopt_unlocated(materialize(with_component(profiles, "profile", links)))
-    resolved = lookup(mentions, parties, ["profile"])
-    return resolved.select(*MENTION, F.lower(F.hex("component")).alias("party_id"))
+    merged = materialize(parties.where("component != profile"))
+    resolved = sparse_lookup(mentions.select(*MENTION, "profile"), merged, ["profile"])
+    party_id = F.lower(F.hex(F.coalesce("component", "profile")))
+    return resolved.select(*MENTION, party_id.alias("party_id"))
 
 
 def keep_known_ids(resolved: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -87,12 +83,23 @@ def keep_known_ids(resolved: DataFrame, earlier: DataFrame) -> DataFrame:
     return lasting.select(resolved.columns)
 
 
+def _distinct_rows(groups: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
+    """The distinct ``columns`` of each group's documents, from their current rows.
+
+    The version stays in the key, so that the shuffle that chose it also serves to drop repeats.
+    """
+    return union_all(
+        rows.select(DOCUMENT, VERSION, *columns).distinct().withColumn("doc_group", F.lit(group))
+        for group, rows in groups.items()
+    ).drop(VERSION)
+
+
 def _mentions(parties: DataFrame) -> DataFrame:
     """Party records with their plain name, the parts of their address, and their ``profile``.
 
     A profile is a name at an address; without an address, the name within its one document.
     """
-    rows = spread(parties.select(MENTION).distinct(), *MENTION)
+    rows = parties.select(MENTION)
     town = F.concat_ws("|", plain_text("city"), plain_text("state"))
     for name, value in {
         "plain": plain_text("name"),
@@ -108,7 +115,31 @@ def _mentions(parties: DataFrame) -> DataFrame:
     return rows.where(is_filled("plain")).withColumn("profile", profile)
 
 
-def _clues(mentions: DataFrame, legals: DataFrame) -> DataFrame:
+def _linkable(mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that may have a party in common with another profile, and their names' forms.
+
+    Both come with the ``spelling``, a hash of the plain name.
+    """
+    spelling, profile = F.xxhash64("plain").alias("spelling"), F.xxhash64("profile")
+    is_common = (F.min(profile) != F.max(profile)).alias("is_common")
+    names = materialize(mentions.groupBy("plain").agg(is_common), "zstd")
+    forms = materialize(_name_forms(names.select("plain")))
+    wanted = names.where("is_common").select(spelling).union(forms.select("spelling"))
+    linkable, _ = key_filter(wanted, ["spelling"])(mentions.select("*", spelling))
+    return linkable, forms
+
+
+def _links(clues: DataFrame) -> DataFrame:
+    """Each ``profile`` with the ``first`` one that states the same clue, if the towns agree."""
+    alike = Window.partitionBy("clue")
+    one_town = F.min("town").over(alike).eqNullSafe(F.max("town").over(alike))
+    compared = clues.select("profile", "town", F.xxhash64("form", "place").alias("clue")).select(
+        "profile", F.min("profile").over(alike).alias("first"), one_town.alias("tells")
+    )
+    return compared.where("tells AND profile != first").drop("tells")
+
+
+def _clues(mentions: DataFrame, forms: DataFrame, legals: DataFrame) -> DataFrame:
     """Each ``profile`` with every ``form`` of its name at every ``place`` it is tied to, hashed.
 
     The bare street address is a place too, for records that give no more. It comes with the
@@ -124,21 +155,25 @@ def _clues(mentions: DataFrame, legals: DataFrame) -> DataFrame:
         place("address", "town"),
         place("address", town=F.coalesce("postcode", "town")),
     )
-    by_mail = mentions.select("profile", "plain", F.inline(F.array_compact(addresses)))
+
+    def with_forms(rows: DataFrame, *columns: Column | str) -> DataFrame:
+        found = sparse_lookup(rows.select("profile", "spelling", *columns), forms, ["spelling"])
+        return found.withColumn("forms", F.coalesce("forms", F.array("spelling"))).drop("spelling")
+
+    located = with_forms(mentions.where("address IS NOT NULL"), "address", "postcode", "town")
+    by_mail = located.distinct().select("profile", "forms", F.inline(F.array_compact(addresses)))
+
+    recording = F.xxhash64(*_RECORDING).alias("recording")
     known = legals.where("block > 0 AND lot > 0")
-    lots = known.select(*_RECORDING, F.xxhash64(*LOT).alias("place"))
-    by_lot = pair_up(
-        mentions.select(*_RECORDING, "profile", "plain"), materialize(lots.distinct()), _RECORDING
-    )
-    places = union_all([by_mail, by_lot.drop(*_RECORDING)]).distinct()
-    forms = _name_forms(materialize(mentions.select("plain").distinct()))
-    return lookup(places, forms, ["plain"], "left").selectExpr(
-        "profile", "coalesce(form, xxhash64(plain)) AS form", "place", "town"
-    )
+    lots = materialize(known.select(recording, F.xxhash64(*LOT).alias("place")))
+    giants = multiplying_keys([mentions.select(recording), lots], ["recording"])
+    by_lot = fan_out(with_forms(mentions, recording), [lots], ["recording"], giants, "inner")
+    places = union_all([by_mail, by_lot.drop("recording")])
+    return places.select("profile", F.explode("forms").alias("form"), "place", "town")
 
 
 def _name_forms(names: DataFrame) -> DataFrame:
-    """The hashed forms that a name has in common with another: itself, or itself less one letter.
+    """Per ``spelling``, the hashed ``forms`` it shares with another: itself, or less one letter.
 
     A wrong, missing, doubled or swapped letter always leaves two spellings such a form. A name is
     hashed as the sum of its words, so their order does not count.
@@ -154,31 +189,36 @@ def _name_forms(names: DataFrame) -> DataFrame:
     )
     shortened = F.overlay("word", F.lit(""), "cut", 1)
     forms = (
-        wholes.withColumn("word", F.explode(words))
+        wholes.withColumn("word", F.explode(F.array_distinct(words)))
         .where(F.col("word").rlike(_WORD_WITH_TYPOS))
         .withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .where("cut = 1 OR substr(word, cut, 1) != substr(word, cut - 1, 1)")
         .select("plain", (F.col("whole") - hashed(F.col("word")) + hashed(shortened)).alias("sum"))
         .union(wholes)
-        .select("plain", F.xxhash64("sum").alias("form"))
+        .select(F.xxhash64("plain").alias("spelling"), F.xxhash64("sum").alias("form"))
     )
-    spelling = F.xxhash64("plain")
-    shared = forms.groupBy("form").agg((F.min(spelling) != F.max(spelling)).alias("is_shared"))
-    return forms.join(materialize(shared.where("is_shared")), "form", "left_semi").distinct()
+    # Repeated words and doubled letters were cut once, so a name has each of its forms once. Nearly
+    # all forms are unique, and counting them before the shuffle would only widen the rows.
+    counts = forms.select("form").repartition("form").groupBy("form").count()
+    shared = materialize(counts.where("count > 1").select("form"))
+    likely, _ = key_filter(shared, ["form"])(forms)
+    found = likely.join(shared, "form", "left_semi")
+    return found.groupBy("spelling").agg(F.collect_set("form").alias("forms"))
 
 
 def _adopt_unlocated(profiles: DataFrame) -> DataFrame:
     """Merge each component without an address into the only located one that shares its name."""
-    located = profiles.where("located")
-    bearers = located.groupBy("plain").agg(
+    located, unlocated = profiles.where("located"), profiles.where("NOT located")
+    bearers = located.groupBy("words").agg(
         F.min("component").alias("lowest"), F.max("component").alias("highest")
     )
-    adrift = lookup(profiles, located.select("component").distinct(), ["component"], "left_anti")
+    adrift = unlocated.join(located.select("component"), "component", "left_anti")
     adoptions = (
-        lookup(adrift, bearers, ["plain"])
+        lookup(adrift, bearers, ["words"])
         .groupBy("component")
         .agg(F.when(F.min("lowest") == F.max("highest"), F.min("lowest")).alias("adopter"))
     )
-    adopted = lookup(profiles, adoptions, ["component"], "left")
+    adopted = union_all([lookup(unlocated, adoptions, ["component"], "left"), located])
     return adopted.select("profile", F.coalesce("adopter", "component").alias("component"))
 
 

@@ -7,6 +7,7 @@ from itertools import combinations
 from deedmill.models.fraud import unusual_deed_scores
 from deedmill.models.identities import keep_known_ids, resolve_party_identities
 from deedmill.operators.frames import report
+from tests.comparing import bytes_shuffled
 from tests.made_up import legal, master, party, tax_lot, write_part, write_tables
 
 
@@ -61,6 +62,19 @@ def test_typos_and_moves_are_joined_and_namesakes_kept_apart(spark, tmp_path, fo
     assert after == before | dict.fromkeys(arrivals, before["ana 1"])
 
 
+def test_records_that_resemble_no_other_are_shuffled_once(unbroadcast, tmp_path):
+    draw = random.Random(3)
+    entries = {
+        f"D{n}": (draw.randbytes(8).hex(), draw.randbytes(500).hex(), n) for n in range(1_000)
+    }
+    data_dir, found = write_tables(tmp_path, **mentions(entries)), {}
+    shuffled = bytes_shuffled(
+        unbroadcast, lambda: found.update(ids(resolve_party_identities(unbroadcast, data_dir)))
+    )
+    assert len(set(found.values())) == len(entries)
+    assert 0 < shuffled < 2 * sum(len(address) for _, address, _ in entries.values())
+
+
 def test_all_lots_short_words_word_order_and_towns_count(spark, tmp_path):
     here = {"city": "Eastwick", "state": "NY", "zip": "10001"}
     there = {"city": "WESTFORD", "state": "OR", "zip": "97001"}
