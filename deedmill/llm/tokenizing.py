@@ -2,11 +2,13 @@
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from deedmill.llm.texts import joined_ranges
@@ -15,6 +17,9 @@ _SPACE = 0x20
 # In UTF-8, all white space begins with an ASCII control character, the space or one of these.
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_CALL = 256
+_SEPARATORS = b" \n"
+_CLOSING_MARKS = b".,;:!?"
+_REMEMBERED_BYTES = 32 << 20
 
 
 def encodes_word_by_word(definition: str) -> bool:
@@ -38,9 +43,10 @@ def encodes_word_by_word(definition: str) -> bool:
 class BatchEncoder:
     """Gives the ids that a ``tokenizers`` tokenizer gives, without special tokens added.
 
-    A byte-level BPE always starts a new token at a space that is followed by anything but white
-    space. Texts are cut at those places, and only the distinct pieces, a small share of running
-    text, go through the tokenizer. Any other kind of tokenizer is given the whole texts.
+    A byte-level BPE always starts a new token at a space or line feed that is followed by anything
+    but white space, and at a punctuation mark behind a letter. Texts are cut at those places, and
+    only the pieces not seen before, a small share of running text, go through the tokenizer. Any
+    other kind of tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str, word_by_word: bool) -> None:
@@ -61,24 +67,53 @@ class BatchEncoder:
         self._begins_word = np.arange(256) > _SPACE
         self._begins_word[[*_WHITE_SPACE_LEADS, *added_leads]] = False
 
+        in_added = set("".join(token.content for token in added).encode())
+        self._separators = set(_SEPARATORS) - in_added
+        self._is_mark = np.isin(np.arange(256), list(set(_CLOSING_MARKS) - in_added))
+        self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+        self._forget()
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, none of which may be null, as unsigned 32-bit integers."""
         if not self._word_by_word:
             return (np.array(ids, np.uint32) for ids in self._ids(texts))
         data, text_offsets = _bytes_of(texts)
         cuts = self._word_starts(data, text_offsets)
+        cuts[self._closing_marks(data)] = True
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
         words = _strings_of(data, word_offsets).dictionary_encode()
 
-        known_ids, bounds = self._encode_distinct(words.dictionary)
-        codes = words.indices.to_numpy()
+        codes = self._remember(words.dictionary)[words.indices.to_numpy()]
+        known_ids, bounds = self._known_ids, self._bounds
         lengths = np.diff(bounds)
         return (
             known_ids[joined_ranges(bounds[codes[first:end]], lengths[codes[first:end]])]
             for first, end in pairwise(np.searchsorted(word_offsets, text_offsets))
         )
 
+    def _forget(self) -> None:
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words among the known ones, to which the new ones are added."""
+        held = self._known_words, self._known_ids, self._bounds
+        if sum(part.nbytes for part in held) > _REMEMBERED_BYTES:
+            self._forget()
+        found = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1, np.int32)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            places[new] = len(self._known_words) + np.arange(len(new))
+            new_words = words.take(new)
+            ids, bounds = self._encode_distinct(new_words)
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._bounds = np.append(self._bounds, len(self._known_ids) + bounds[1:])
+            self._known_ids = np.append(self._known_ids, ids)
+        return places
+
     def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words, and where each word's begin. Words share calls where they can."""
         data, offsets = _bytes_of(words)
@@ -92,12 +127,19 @@ class BatchEncoder:
         return ids, np.searchsorted(token_offsets, offsets)
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each position, and the end: whether a space stands there with a word behind it."""
+        """For each position, and the end: whether a separator with a word behind it is there."""
         starts = np.zeros(len(data) + 1, bool)
-        starts[:-2] = (data[:-1] == _SPACE) & self._begins_word[data[1:]]
+        for separator in self._separators:
+            places = np.flatnonzero(data[:-1] == separator)
+            starts[places] = self._begins_word[data[1:][places]]
         starts[offsets - 1] = False
         return starts
 
+    def _closing_marks(self, data: np.ndarray) -> np.ndarray:
+        """The positions of the punctuation marks that end a word."""
+        places = np.flatnonzero(data[2:] <= _SPACE)
+        return places[self._is_letter[data[places]] & self._is_mark[data[1:][places]]] + 1
+
     def _ids(self, texts: pa.Array) -> Iterator[list[int]]:
         encode = self._tokenizer.encode_batch_fast
         return (encode([text.as_py()], add_special_tokens=False)[0].ids for text in texts)

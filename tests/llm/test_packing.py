@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from deedmill.llm import tokenizing
 from deedmill.llm.packing import Piece, assemble_sequences, fill_sequences, pack_documents
 from deedmill.llm.tokenizing import BatchEncoder, encodes_word_by_word
 from tests.llm.corpus import ODD_DOCUMENTS, documents, plan_of, prose
@@ -54,6 +55,29 @@ def test_encoding_distinct_words_gives_the_tokenizers_own_ids(encoders, texts):
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts)[1:])] == expected
 
 
+def test_a_word_is_encoded_once_whatever_its_batch_and_punctuation(tokenizer_file, monkeypatch):
+    encoder, given_texts = BatchEncoder(Path(tokenizer_file).read_text(), True), []
+    ids_of = encoder._ids
+
+    def recorded_ids(texts):
+        given_texts.extend(texts.to_pylist())
+        return ids_of(texts)
+
+    monkeypatch.setattr(encoder, "_ids", recorded_ids)
+    for text in ("a deed, a deed.\nThe deed\nends", "one more deed"):
+        list(encoder.encode(pa.array([text])))
+    assert "".join(given_texts).count("deed") == 1
+
+
+def test_forgetting_words_changes_no_ids(encoders, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 2_000)
+    (encoder, tokenizer), rng = encoders, random.Random(2)
+    for _ in range(100):
+        texts = ["".join(rng.choices([*FRAGMENTS, *",;:!?a"], k=40)) for _ in range(5)]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+
+
 def test_a_sequence_of_class_k_holds_k_pieces():
     lengths = [600, 400, 300, 500, 260, 340, 1_024] * 3
     pieces = [Piece(n, 0, length, length, b"") for n, length in enumerate(lengths)]
