@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from deedmill.llm.texts import decodable, text_blocks
+from deedmill.llm.texts import decodable, limit_batch_bytes, text_blocks
 from deedmill.llm.tokenizing import BatchEncoder, encodes_word_by_word
 
 CLASSES = 16
@@ -67,6 +67,7 @@ def pack_documents(
     """
     if capacity < 1 or max_slack < 0:
         raise ValueError("the capacity must be positive and the slack must not be negative")
+    limit_batch_bytes(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     word_by_word = encodes_word_by_word(definition)
     schema = StructType(

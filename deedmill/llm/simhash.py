@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedmill.llm.joins import side_table, with_findings, with_groups
-from deedmill.llm.texts import text_or_empty
+from deedmill.llm.texts import limit_batch_bytes, text_or_empty
 from deedmill.operators.frames import first_per_group, union_all
 from deedmill.operators.skew import spread
 from deedmill.sources.scratch import materialize, materialize_counted
@@ -127,6 +127,7 @@ def close_pairs(
 def _groups(
     docs: DataFrame, shingle_words: int, max_distance: int, key: str, text: str
 ) -> DataFrame:
+    limit_batch_bytes(docs.sparkSession)
     signed = materialize(
         docs.select(
             F.col(key).alias("id"),

@@ -55,6 +55,10 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A model's own word cache belongs to the thread and outlives the tokenizer, so a reused
+        # worker would keep one for every task that it has run.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._word_by_word = word_by_word
 
         # A byte-level vocabulary spells each byte as one character.

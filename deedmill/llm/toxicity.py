@@ -23,7 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedmill.llm.texts import block_bounds, decodable, joined_ranges, split_words, text_blocks
+from deedmill.llm.texts import (
+    block_bounds,
+    decodable,
+    joined_ranges,
+    limit_batch_bytes,
+    split_words,
+    text_blocks,
+)
 from deedmill.sources.scratch import materialize_measured, scratch_scope
 
 MAX_EXAMPLES = 50_000
@@ -103,6 +110,7 @@ class ToxicityModel:
         self, docs: DataFrame, *, threshold: float = THRESHOLD, text: str = "text"
     ) -> DataFrame:
         """The rows that score below ``threshold``, with all their columns."""
+        limit_batch_bytes(docs.sparkSession)
         return docs.where(self.score(text) < threshold)
 
 
@@ -132,6 +140,7 @@ def train_toxicity(
             counterfactual, against the log loss of an example. 0 gives a plain classifier.
         identity_terms: Lists of lower-case words that are swapped for each other.
     """
+    limit_batch_bytes(docs.sparkSession)
     usable = labels.where(F.col(key).isNotNull() & F.col(label).cast("int").isin(0, 1))
     by_id = usable.groupBy(F.col(key).alias("id")).agg(F.max(label).cast("int").alias("label"))
     sampled = F.broadcast(by_id.orderBy(F.xxhash64("id"), "id").limit(max_examples))
