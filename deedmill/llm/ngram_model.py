@@ -29,8 +29,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from deedmill.llm.parcels import PARCELS, Columns, deal, tally, unwrap, unwrap_all, wrap
-from deedmill.llm.texts import decodable, run_starts, split_words, text_blocks
+from deedmill.llm.parcels import (
+    PARCELS,
+    Columns,
+    deal,
+    dense_ranks,
+    sort_with_order,
+    tally,
+    unwrap,
+    unwrap_all,
+    unwrap_runs,
+    wrap,
+    wrap_runs,
+)
+from deedmill.llm.texts import block_bounds, decodable, run_starts, split_words, text_blocks
 from deedmill.operators.frames import union_all
 from deedmill.operators.skew import shuffle_partitions
 from deedmill.sources.scratch import materialize, scratch_path, scratch_scope
@@ -40,16 +52,19 @@ MAX_LANGUAGES = 10_000
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _BLOCK_BYTES = 2 << 20
+_QUESTION_BYTES = 1 << 20
 _TEXT_BYTES_PER_SHARD = 16 << 20
 _EDGE_PUNCTUATION = ".,;:!?\"'()«»„“”‘’¿¡"
 _ZERO_DIGITS = bytes.maketrans(b"123456789", b"000000000")
 _BEGIN, _END = 0, 1
 _WORD_BITS, _KEY_BITS = 32, 40
-_SPARE_BITS = 64 - _WORD_BITS - MAX_LANGUAGES.bit_length()
 _WORD_MASK = np.uint64((1 << _WORD_BITS) - 1)
+_KEY_MASK = np.uint64((1 << _KEY_BITS) - 1)
 # What the model holds for an n-gram: its count, and of the words that follow it their total count
 # and how many of them have a count of 1, 2 and more.
 _ANSWER_COLUMNS = 5
+# A message of level k is about n-grams of k + 1 words. These levels carry a block's own words.
+_CODES, _VOCABULARY = -2, -1
 
 
 @dataclass(frozen=True)
@@ -83,7 +98,8 @@ class NgramModel:
 
         def longest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches, _BLOCK_BYTES):
-                ids, predicted, _ = _word_ids(block, languages, order)
+                vocabulary, codes, _ = _word_ids(block, languages, order)
+                ids, predicted = vocabulary.take(codes), _predicted(vocabulary, codes)
                 yield _counted([ids[predicted - back] for back in reversed(range(order))], shards)
 
         def shorter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,28 +131,35 @@ class NgramModel:
         languages, spectrum, shards = self.languages, self.spectrum, self.shards
         order = len(spectrum)
         described = f"id {docs.schema[key].dataType.simpleString()}, lang string, n_words long"
-        messages = StructType.fromDDL(f"{PARCELS}, block long, docs array<struct<{described}>>")
+        messages = StructType.fromDDL(
+            f"{PARCELS}, level long, block long, docs array<struct<{described}>>"
+        )
         arrow_messages = to_arrow_schema(messages)
 
         def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = TaskContext.get().partitionId() << 32
             for number, block in enumerate(text_blocks(batches, _BLOCK_BYTES), first):
-                ids, _, n_words = _word_ids(block, languages, order)
-                keys = np.sort(_keys_by_order(ids, order, shards), axis=None)
-                keys = keys[run_starts(keys)]
-                questions = deal([keys], keys >> _KEY_BITS).to_pylist()
+                vocabulary, codes, n_words = _word_ids(block, languages, order)
                 # The block itself travels along under a shard number of its own.
                 members = block.drop_columns("text").append_column("n_words", pa.array(n_words))
-                own = {"shard": ~number, "parcel": wrap([ids]), "docs": members.to_pylist()}
-                sent = [message | {"block": number} for message in (own, *questions)]
+                own = {"shard": ~number, "block": number}
+                sent = [
+                    own | {"level": _VOCABULARY, "parcel": wrap([vocabulary])},
+                    own | {"level": _CODES, "parcel": wrap([codes]), "docs": members.to_pylist()},
+                ]
+                for level, keys in enumerate(_keys_by_order(vocabulary, codes, order, shards)):
+                    keys.sort()
+                    keys = keys.take(run_starts(keys))
+                    questions = deal([keys], keys >> _KEY_BITS).to_pylist()
+                    sent += [message | {"level": level, "block": number} for message in questions]
                 yield pa.RecordBatch.from_pylist(sent, arrow_messages)
 
         # Sorted, so that a task that is run again forms the same blocks.
         rows = docs.select(F.col(key).alias("id"), *_language_and_text(lang, text))
         asked = rows.sortWithinPartitions("id", "lang", "text").mapInArrow(ask, messages)
         joined = asked.groupBy("shard").cogroup(self.counts.groupBy("shard"))
-        answered = joined.applyInArrow(_answer, messages).groupBy("block")
-        scored = answered.applyInArrow(
+        answered = joined.applyInArrow(lambda sent, shard: _answer(sent, shard, order), messages)
+        scored = answered.groupBy("block").applyInArrow(
             lambda block: _score(block, spectrum, shards), f"{described}, perplexity double"
         )
         return scored.toDF(key, lang, "n_words", "perplexity")
@@ -158,7 +181,7 @@ def _language_and_text(lang: str, text: str) -> list[Column]:
 def _word_ids(
     block: pa.RecordBatch, languages: Sequence[str | None], order: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The padded texts as one run of ids, the places of all but the padding, and the word counts.
+    """A vocabulary of ids, the padded texts as one run of places in it, and the word counts.
 
     An id is the number of the language, one more than the last if unknown, above the word's hash.
     """
@@ -168,17 +191,30 @@ def _word_ids(
     spellings = listed[0].as_buffer().to_pybytes().translate(_ZERO_DIGITS).split(b" ")
     hashes = map(xxhash.xxh32_intdigest, spellings)
     word_ids = np.maximum(np.fromiter(hashes, np.uint64, len(spellings)), _END + 1)
+    word_ids = np.concatenate([np.array([_BEGIN, _END], np.uint64), word_ids])
 
     n_words = np.bincount(words.rows, minlength=len(block))
-    ids = np.full(len(words.codes) + order * len(block), _BEGIN, np.uint64)
-    ids[np.arange(len(words.codes)) + order * words.rows + order - 1] = word_ids[words.codes]
-    ids[np.cumsum(n_words + order) - 1] = _END
-    predicted = np.flatnonzero(ids != _BEGIN)
+    codes = np.full(len(words.codes) + order * len(block), _BEGIN)
+    codes[np.arange(len(words.codes)) + order * words.rows + order - 1] = words.codes + (_END + 1)
+    codes[np.cumsum(n_words + order) - 1] = _END
 
     known = pa.array(languages, block["lang"].type)
     language = pc.index_in(block["lang"], known).fill_null(len(known)).to_numpy()
-    ids |= np.repeat(language.astype(np.uint64) << _WORD_BITS, n_words + order)
-    return ids, predicted, n_words
+    language = np.repeat(language, n_words + order)
+    # A word's entry goes to one of the languages that use it, and the others get further entries.
+    owner = np.zeros(len(word_ids), language.dtype)
+    owner[codes] = language
+    shared = np.flatnonzero(owner.take(codes) != language)
+    further = language.take(shared).astype(np.uint64) << _WORD_BITS | word_ids.take(codes[shared])
+    further = pa.array(further).dictionary_encode()
+    codes[shared] = len(word_ids) + further.indices.to_numpy()
+    word_ids |= owner.astype(np.uint64) << _WORD_BITS
+    return np.concatenate([word_ids, further.dictionary.to_numpy()]), codes, n_words
+
+
+def _predicted(vocabulary: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The places of all but the padding, for which each language has an entry of its own."""
+    return np.flatnonzero((vocabulary & _WORD_MASK != _BEGIN).take(codes))
 
 
 def _extended(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -194,20 +230,28 @@ def _extended(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 def _keys(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Keys that sort by shard: its number stands above the bits that tell n-grams apart there."""
-    shard = (hashes >> _KEY_BITS) * shards >> (64 - _KEY_BITS)
-    return shard << _KEY_BITS | hashes & ((1 << _KEY_BITS) - 1)
+    keys = hashes >> _KEY_BITS
+    keys *= shards
+    keys >>= 64 - _KEY_BITS
+    keys <<= _KEY_BITS
+    keys |= hashes & _KEY_MASK
+    return keys
 
 
 def _keys_of(words: Columns, shards: int) -> np.ndarray:
     return _keys(reduce(_extended, words, np.uint64(0)), shards)
 
 
-def _keys_by_order(ids: np.ndarray, order: int, shards: int) -> np.ndarray:
-    """In line ``k``, the key of the ``k + 1`` words that end at each place."""
-    hashes = [_extended(np.uint64(0), ids)]
-    while len(hashes) < order:
-        hashes.append(_extended(np.roll(hashes[-1], 1), ids))
-    return np.array([_keys(line, shards) for line in hashes])
+def _keys_by_order(
+    vocabulary: np.ndarray, codes: np.ndarray, order: int, shards: int
+) -> Iterator[np.ndarray]:
+    """The keys of the vocabulary, then those of the 2, 3, ... words that end at each place."""
+    hashes = _extended(np.uint64(0), vocabulary)
+    yield _keys(hashes, shards)
+    ids, hashes = vocabulary.take(codes), hashes.take(codes)
+    for _ in range(1, order):
+        hashes = _extended(np.roll(hashes, 1), ids)
+        yield _keys(hashes, shards)
 
 
 def _each_parcel(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Columns, np.ndarray]]:
@@ -219,13 +263,17 @@ def _each_parcel(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Columns, n
 
 def _counted(words: Columns, shards: int) -> pa.RecordBatch:
     """Count the n-grams whose words are given column by column, and deal them to the shards."""
-    # One sort by first word and part of the hash brings nearly all equal n-grams together. The few
-    # that it leaves apart are added up in their shard.
-    keys = _keys_of(words, shards)
-    order = np.argsort(words[0] << _SPARE_BITS | keys & ((1 << _SPARE_BITS) - 1))
-    starts = run_starts(keys[order])
-    firsts, counts = order[starts], np.diff(starts, append=len(order)).view(np.uint64)
-    return deal([*(column[firsts] for column in words), counts], keys[firsts] >> _KEY_BITS)
+    # One sort by shard, first word and part of the hash brings nearly all equal n-grams together.
+    # The few that it leaves apart are added up in their shard.
+    keys, word_bits = _keys_of(words, shards), int(words[0].max()).bit_length()
+    spare_bits = max(0, 64 - shards.bit_length() - word_bits)
+    ranks = keys >> _KEY_BITS << word_bits | words[0]
+    _, order = sort_with_order(ranks << spare_bits | keys & ((1 << spare_bits) - 1))
+    keys = keys.take(order)
+    starts = run_starts(keys)
+    firsts, counts = order.take(starts), np.diff(starts, append=len(order)).view(np.uint64)
+    ngrams = [column.take(firsts) for column in words]
+    return deal([*ngrams, counts], keys.take(starts) >> _KEY_BITS)
 
 
 def _merged(parcels: DataFrame, merge: Callable[[Columns], Columns]) -> DataFrame:
@@ -240,20 +288,20 @@ def _merged(parcels: DataFrame, merge: Callable[[Columns], Columns]) -> DataFram
 
 def _sum_by_words(ngrams: Columns) -> Columns:
     *words, counts = ngrams
-    first_words = np.unique(words[0], return_inverse=True)[1].view(np.uint64)
+    first_words = dense_ranks(words[0]).astype(np.uint64)
     hash_bits = 64 - len(first_words).bit_length()
     hashes = reduce(_extended, words, np.uint64(0)) >> (64 - hash_bits)
-    return tally(first_words << hash_bits | hashes, words, [counts])
+    return tally(first_words << hash_bits | hashes, words, [counts])[1:]
 
 
 def _sum_by_key(entries: Columns) -> Columns:
-    return tally(entries[0], entries[:1], entries[1:])
+    return tally(entries[0], [], entries[1:])
 
 
 def _entries(words: Columns, counts: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
     """What counted n-grams add to the model: their own counts, and those of their contexts."""
-    keys, own = _sum_by_key([_keys_of(words, shards), counts])
-    yield deal([keys, own, *np.zeros((4, len(keys)), np.uint8)], keys >> _KEY_BITS)
+    keys, order = sort_with_order(_keys_of(words, shards))
+    yield deal([keys, counts[order], *np.zeros((4, len(keys)), np.uint8)], keys >> _KEY_BITS)
     if len(words) > 1:
         contexts = _keys_of(words[:-1], shards)
         keys, *followers = _sum_by_key([contexts, counts, counts == 1, counts == 2, counts > 2])
@@ -279,55 +327,93 @@ def _spectrum(ngrams: DataFrame, order: int, languages: int) -> np.ndarray:
     return spectrum
 
 
-def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    """Replace each parcel of keys by what the shard holds for them, zeros where nothing."""
+def _finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A search of one shard's sorted keys, which gives the places of those asked for, or -1.
+
+    Hashes are spread evenly, so a table of their leading bits leads to within a step or two of
+    nearly all. Only the rest take a binary search, which waits for memory at every step.
+    """
+    shift = _KEY_BITS - len(keys).bit_length()
+
+    def slots(of: np.ndarray) -> np.ndarray:
+        return ((of & _KEY_MASK) >> shift).view(np.int64)
+
+    sizes = np.bincount(slots(keys), minlength=1 << (_KEY_BITS - shift))
+    starts = np.cumulative_sum(sizes, dtype=np.min_scalar_type(len(keys)), include_initial=True)
+    bounded = np.append(keys, ~np.uint64(0))
+
+    def find(asked: np.ndarray) -> np.ndarray:
+        places = starts.take(slots(asked)).astype(np.int64)
+        for _ in range(2):
+            places += bounded.take(places) < asked
+        further = np.flatnonzero(bounded.take(places) < asked)
+        places[further] = np.searchsorted(bounded, asked[further])
+        return np.where(bounded.take(places) == asked, places, -1)
+
+    return find
+
+
+def _answer(questions: pa.Table, shard: pa.Table, order: int) -> pa.Table:
+    """Replace each parcel of keys by what the shard holds for them, zeros where nothing.
+
+    The longest n-grams are the context of no word, so their count is all that they get.
+    """
     if not len(questions) or questions["shard"][0].as_py() < 0:
         return questions
-    # A last entry beyond all keys, with zeros, answers for whatever is not there.
     keys, *held = unwrap_all(shard["parcel"]) or np.zeros((1 + _ANSWER_COLUMNS, 0), np.uint64)
-    keys, held = np.append(keys, ~np.uint64(0)), [np.pad(column, (0, 1)) for column in held]
-    answers = []
-    for parcel in questions["parcel"]:
-        (asked,) = unwrap(parcel.as_py())
-        places = np.searchsorted(keys, asked)
-        places = np.where(keys[places] == asked, places, -1)
-        answers.append(wrap([column[places] for column in held]))
-    return questions.set_column(1, "parcel", pa.array(answers, questions["parcel"].type))
+    # A last entry with zeros answers for whatever is not there.
+    find, held = _finder(keys), [np.pad(column, (0, 1)) for column in held]
+    answered = []
+    for level in range(order):
+        part, answers = questions.filter(pc.equal(questions["level"], level)), []
+        columns = held if level < order - 1 else held[:1]
+        for bounds in block_bounds(part["parcel"], _QUESTION_BYTES):
+            (asked,), starts = unwrap_runs(part["parcel"][bounds].to_pylist())
+            places = find(asked)
+            answers += wrap_runs([column.take(places) for column in columns], starts)
+        answered.append(part.set_column(1, "parcel", pa.array(answers, part["parcel"].type)))
+    return pa.concat_tables(answered)
 
 
 def _score(messages: pa.Table, spectrum: np.ndarray, shards: int) -> pa.Table:
     """The perplexities of a block's documents, from the block and the answers of all shards."""
-    order = len(spectrum)
-    messages = messages.take(pc.sort_indices(messages["shard"]))
+    messages = messages.sort_by([("level", "ascending"), ("shard", "ascending")])
     docs = pa.Table.from_struct_array(messages["docs"][0].values)
-    (ids,) = unwrap(messages["parcel"][0].as_py())
-    count, *followers = unwrap_all(messages["parcel"][1:])
-    answer_at = np.unique(_keys_by_order(ids, order, shards), return_inverse=True)[1]
 
-    predicted = np.flatnonzero(ids & _WORD_MASK != _BEGIN)
-    language = (ids[predicted] >> _WORD_BITS).astype(int)
+    def received(level: int) -> Columns:
+        return unwrap_all(messages["parcel"].filter(pc.equal(messages["level"], level)))
+
+    vocabulary, codes = received(_VOCABULARY)[0].astype(np.uint64), received(_CODES)[0].astype(int)
+    answer_places = map(dense_ranks, _keys_by_order(vocabulary, codes, len(spectrum), shards))
     # By order, then by count from 0 to 3 and more, then by language.
     discount = np.array(
         [[(0, *discounts(*line[1:5])) for line in level] for level in spectrum.tolist()]
     ).swapaxes(1, 2)
 
-    def discounted(level: int, places: np.ndarray, languages: np.ndarray) -> np.ndarray:
-        seen = count[answer_at[level][places]]
-        return seen - discount[level][np.minimum(seen, 3), languages]
+    def discounted(level: int, seen: np.ndarray, languages: np.ndarray) -> np.ndarray:
+        return seen - discount[level].T.take(4 * languages + np.minimum(seen, 3).astype(np.int8))
 
     # Below the unigrams lies an even distribution over the vocabulary and one unknown word.
     total, n1, n2, *more = spectrum[0].T
     spare = (discount[0, 1:] * [n1, n2, sum(more)]).sum(axis=0) / (n1 + n2 + sum(more) + 1)
-    probability = discounted(0, predicted, language) + spare[language]
-    probability /= np.where(total > 0, total, np.nan)[language]
-    for level in range(1, order):
-        contexts = answer_at[level - 1][predicted - 1]
-        known = np.flatnonzero(followers[0][contexts])
-        contexts, languages = contexts[known], language[known]
-        total, *sizes = (column[contexts] for column in followers)
-        spare = sum(discount[level, k][languages] * size for k, size in enumerate(sizes, 1))
-        own = discounted(level, predicted[known], languages)
-        probability[known] = (own + spare * probability[known]) / total
+    answer_at, (count, *followers) = next(answer_places), received(0)
+    language = (vocabulary >> _WORD_BITS).astype(int)
+    probability = discounted(0, count.take(answer_at), language) + spare.take(language)
+    probability /= np.where(total > 0, total, np.nan).take(language)
+
+    # So far for each entry of the vocabulary, from here on for each place in the texts.
+    predicted = _predicted(vocabulary, codes)
+    words, answer_at = codes.take(predicted), answer_at.take(codes)
+    language, probability = language.take(words), probability.take(words)
+    for level in range(1, len(spectrum)):
+        contexts = answer_at.take(predicted - 1).astype(int)
+        known = np.flatnonzero((followers[0] > 0).take(contexts))
+        contexts, languages = contexts.take(known), language.take(known)
+        total, *sizes = (column.take(contexts) for column in followers)
+        spare = sum(discount[level, k].take(languages) * size for k, size in enumerate(sizes, 1))
+        answer_at, (count, *followers) = next(answer_places), received(level)
+        own = discounted(level, count.take(answer_at.take(predicted.take(known))), languages)
+        probability[known] = (own + spare * probability.take(known)) / total
 
     events = docs["n_words"].to_numpy() + 1
     perplexity = np.exp(-np.add.reduceat(np.log(probability), np.cumsum(events) - events) / events)

@@ -4,7 +4,8 @@ A corpus has about as many n-grams as words. As Spark rows they would take sever
 of the text; sorted, stored as differences and compressed, they take a few bytes each. A task wraps
 all its rows for one shard in one parcel, and Spark shuffles the parcels.
 
-Rows are held column by column, as arrays of unsigned integers.
+Rows are held column by column, as arrays of unsigned integers. The more shards there are, the
+smaller parcels get, so all but their compression is done for many parcels at once.
 """
 
 from collections.abc import Iterable, Sequence
@@ -14,66 +15,143 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from deedmill.llm.texts import run_starts
+from deedmill.llm.texts import joined_ranges, run_starts
 
 PARCELS = "shard long, parcel binary"
 
+# A parcel begins with the value from which its differences count.
+_ORIGIN_BYTES = 8
+
 Columns = Sequence[np.ndarray]
 
 
 def wrap(columns: Columns, is_sorted: bool = False) -> bytes:
     """Compress at least one row. ``is_sorted`` says that the first column never falls."""
+    return wrap_runs(columns, np.zeros(1, int), is_sorted)[0]
+
+
+def wrap_runs(columns: Columns, starts: np.ndarray, is_sorted: bool = False) -> list[bytes]:
+    """One parcel for each run of rows. ``is_sorted`` need only hold within a run."""
+    origins = np.zeros(len(starts), np.uint64)
     if is_sorted:
-        columns = [np.ediff1d(columns[0], to_begin=columns[0][:1]), *columns[1:]]
+        origins, steps = columns[0][starts], np.empty_like(columns[0])
+        np.subtract(columns[0][1:], columns[0][:-1], out=steps[1:])
+        steps[starts] = 0
+        columns = [steps, *columns[1:]]
     widths = [max(1, (int(column.max()).bit_length() + 7) // 8) for column in columns]
     # Bytes of equal significance are alike, so they are stored together.
     planes = np.empty((sum(widths), len(columns[0])), np.uint8)
     for plane, source in zip(planes, _byte_planes(map(np.ascontiguousarray, columns), widths)):
         plane[:] = source
-    return bytes([is_sorted, len(widths), *widths]) + zstandard.compress(planes, 1)
+    layout = bytes([is_sorted, len(widths), *widths])
+    compress = zstandard.ZstdCompressor(1).compress
+    return [
+        origin.to_bytes(_ORIGIN_BYTES) + layout + compress(planes[:, start:end].copy())
+        for origin, (start, end) in zip(origins.tolist(), pairwise([*starts.tolist(), None]))
+    ]
 
 
 def unwrap(parcel: bytes) -> list[np.ndarray]:
-    """The columns that were wrapped: the first with 64 bits, the others with as few as fit."""
-    is_sorted, widths = parcel[0], parcel[2 : 2 + parcel[1]]
-    data = np.frombuffer(zstandard.decompress(memoryview(parcel)[2 + len(widths) :]), np.uint8)
-    planes = data.reshape(sum(widths), -1)
-    sizes = [8, *(1 << (width - 1).bit_length() for width in widths[1:])]
+    """The columns that were wrapped: a sorted one with 64 bits, the others with as few as fit."""
+    return unwrap_runs([parcel])[0]
+
+
+def unwrap_all(parcels: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The rows of several parcels of one kind, one after another."""
+    return unwrap_runs(parcel.as_py() for parcel in parcels)[0] if len(parcels) else []
+
+
+def unwrap_runs(parcels: Iterable[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The rows of at least one parcel, and where those of each parcel start."""
+    origins, is_sorted, widths, parts = zip(*map(_opened, parcels))
+    lengths = [part.shape[1] for part in parts]
+    starts = np.cumsum(lengths) - lengths
+    widest = [max(column) for column in zip(*set(widths))]
+    planes = parts[0]
+    if len(parts) > 1:
+        lowest = np.cumsum(widest) - widest
+        lines = {own: joined_ranges(lowest, np.array(list(own))) for own in set(widths)}
+        planes = np.zeros((sum(widest), sum(lengths)), np.uint8)
+        for own, part, start in zip(widths, parts, starts.tolist()):
+            planes[lines[own], start : start + part.shape[1]] = part
+
+    sizes = [1 << (width - 1).bit_length() for width in widest]
+    if is_sorted[0]:
+        sizes[0] = 8
     columns = [np.zeros(planes.shape[1], f"<u{size}") for size in sizes]
-    for plane, target in zip(planes, _byte_planes(columns, widths)):
+    for plane, target in zip(planes, _byte_planes(columns, widest)):
         target[:] = plane
-    if is_sorted:
-        np.cumsum(columns[0], out=columns[0])
-    return columns
-
-
-def unwrap_all(parcels: Iterable[pa.Scalar]) -> list[np.ndarray]:
-    """The rows of several parcels, one after another."""
-    return [np.concatenate(parts) for parts in zip(*(unwrap(parcel.as_py()) for parcel in parcels))]
+    if is_sorted[0]:
+        # The step from one parcel's last value to the next one's first may wrap around.
+        steps, jumps = columns[0], np.array(origins, np.uint64)
+        jumps[1:] -= (jumps + np.add.reduceat(steps, starts))[:-1]
+        steps[starts] = jumps
+        np.cumsum(steps, out=steps)
+    return columns, starts
 
 
 def deal(columns: Columns, shards: np.ndarray) -> pa.RecordBatch:
     """Wrap rows, sorted by their first column, in one parcel for each of their ``shards``."""
     if np.any(shards[1:] < shards[:-1]):
-        order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-        shards, *columns = (column[order] for column in (shards, *columns))
+        shards = shards.astype(np.min_scalar_type(shards.max()))
+        order = np.argsort(shards, kind="stable")
+        shards, *columns = (column.take(order) for column in (shards, *columns))
     starts = run_starts(shards)
-    parcels = [
-        wrap([column[start:end] for column in columns], is_sorted=True)
-        for start, end in pairwise([*starts, len(shards)])
-    ]
+    parcels = pa.array(wrap_runs(columns, starts, is_sorted=True), pa.binary())
     return pa.record_batch({"shard": shards[starts].astype(np.int64), "parcel": parcels})
 
 
+def sort_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At least one 64-bit value in rising order, and the place from which each came.
+
+    Numbers sort several times faster than places that point to them, so each value carries its
+    place in its low bits. Where both do not fit, the value's last bits are left to a merge sort,
+    which has little to do as nearly all is in order by then.
+    """
+    least, place_bits = values.min(), len(values).bit_length()
+    excess = max(0, int(values.max() - least).bit_length() + place_bits - 64)
+    packed = values - least
+    packed >>= excess
+    packed <<= place_bits
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << place_bits) - 1
+    order = packed.view(np.int64)
+    rising = values.take(order)
+    if np.any(rising[1:] < rising[:-1]):
+        rest = np.argsort(rising, kind="stable")
+        return rising.take(rest), order.take(rest)
+    return rising, order
+
+
+def dense_ranks(values: np.ndarray) -> np.ndarray:
+    """For each value, the number of distinct smaller ones."""
+    rising, order = sort_with_order(values)
+    ranks = np.empty(len(values), np.min_scalar_type(len(values)))
+    rises = rising[1:] != rising[:-1]
+    ranks[order] = np.cumulative_sum(rises, dtype=ranks.dtype, include_initial=True)
+    return ranks
+
+
 def tally(ranks: np.ndarray, keys: Columns, values: Columns) -> list[np.ndarray]:
-    """Sort rows by ``ranks``, and merge those of equal rank: ``keys``, and sums of ``values``."""
-    order = np.argsort(ranks)
-    bounds = np.append(run_starts(ranks[order]), len(order))
-    firsts = order[bounds[:-1]]
-    totals = (
-        np.cumulative_sum(column[order], dtype=np.uint64, include_initial=True) for column in values
-    )
-    return [*(column[firsts] for column in keys), *(np.diff(total[bounds]) for total in totals)]
+    """Merge rows of equal rank, in rising order: ``ranks``, ``keys``, and sums of ``values``."""
+    ranks, order = sort_with_order(ranks)
+    starts, repeats = run_starts(ranks), np.flatnonzero(ranks[1:] == ranks[:-1])
+    firsts, others = order.take(starts), order[1:].take(repeats)
+    runs = repeats - np.arange(len(repeats))
+    totals = [column.take(firsts).astype(np.min_scalar_type(column.sum())) for column in values]
+    for total, column in zip(totals, values):
+        np.add.at(total, runs, column.take(others).astype(total.dtype))
+    return [ranks.take(starts), *(column.take(firsts) for column in keys), *totals]
+
+
+def _opened(parcel: bytes) -> tuple[int, int, bytes, np.ndarray]:
+    """A parcel's origin, whether it is sorted, the widths of its columns and its byte planes."""
+    is_sorted, count = parcel[_ORIGIN_BYTES : _ORIGIN_BYTES + 2]
+    end = _ORIGIN_BYTES + 2 + count
+    origin, widths = int.from_bytes(parcel[:_ORIGIN_BYTES]), parcel[end - count : end]
+    data = np.frombuffer(zstandard.decompress(memoryview(parcel)[end:]), np.uint8)
+    return origin, is_sorted, widths, data.reshape(sum(widths), -1)
 
 
 def _byte_planes(columns: Iterable[np.ndarray], widths: Iterable[int]) -> Iterable[np.ndarray]:
