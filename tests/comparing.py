@@ -51,6 +51,15 @@ def largest_share(rows: DataFrame) -> float:
 
 def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many bytes the jobs that ``action`` starts write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs that ``action`` starts read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     group = uuid.uuid4().hex
     spark.sparkContext.addJobTag(group)
@@ -63,7 +72,7 @@ def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, status = spark.sparkContext.statusTracker(), context.statusStore()
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     known = filter(tracker.getStageInfo, stages)
-    return sum(status.lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+    return [status.lastStageAttempt(stage) for stage in known]
 
 
 def _sorted_rows(table: pyarrow.Table) -> list[tuple]:

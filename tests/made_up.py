@@ -10,6 +10,8 @@ from pathlib import Path
 
 import pyarrow
 import pyarrow.parquet
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from deedmill.sources.schemas import CODE_TABLES, EXPORT_FILES, TAX_LOTS, table_name
@@ -17,6 +19,7 @@ from deedmill.sources.tables import DECLARED_SCHEMAS
 from tests.comparing import TABLES
 
 FIRST, SECOND, THIRD = datetime(2012, 7, 31), datetime(2013, 6, 30), datetime(2014, 2, 28)
+NO_ID, NO_VERSION = "NO ID", datetime(1999, 1, 1)
 
 _CODE_COLUMNS = (
     *("list_name", "record_type", "code", "description", "class_code_description"),
@@ -42,6 +45,12 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def with_null_keys(rows: DataFrame) -> DataFrame:
+    """Turn ``NO_ID`` and ``NO_VERSION`` into the nulls that the declared schemas refuse."""
+    marks = {"document_id": NO_ID, "good_through_date": str(NO_VERSION)}
+    return rows.withColumns({key: F.nullif(key, F.lit(mark)) for key, mark in marks.items()})
+
+
 def record(document_id: str, version: datetime = FIRST, **values) -> dict:
     return {"document_id": document_id, "record_type": "A", "good_through_date": version, **values}
 
