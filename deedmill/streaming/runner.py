stream_name_alerts: spend less on state store bookkeeping

Symptom: The alert stream used 360 CPU seconds per input GB for a filter and a join, and 0.32 GB of local disk even on small tables.
Evidence: The stateful stages took nine tenths of the JVM time. They ran 72 RocksDB instances for 12 partitions, and each write was preceded by a lookup that only fed a row count.
Fix: Start streams with one RocksDB instance per join partition and without the row count, unless the session sets these itself. Existing checkpoints keep their format and resume; progress reports no longer fill numRowsTotal.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 656 -> 505 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1537 -> 1179 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 649 -> 467 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,6 +14,14 @@ from deedmill.sources.tables import DECLARED_SCHEMAS
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ON_DISK_SETTINGS = {
+    _STATE_STORE_SETTING: _ON_DISK_STATE,
+    # Counting the rows of the state, for progress reports only, takes a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join opens, flushes and uploads one database per partition instead of four. A checkpoint
+    # keeps the format that it began with.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 def read_stream(
@@ -81,12 +89,16 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Start streams with RocksDB state unless the session has chosen a store.
 
     State without a watermark grows with the records and would not fit the default, on-heap store.
+    Settings that the session has made itself are kept.
     """
     if spark.conf.get(_STATE_STORE_SETTING, None):
         yield
         return
-    spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE)
+    unset = [name for name in _ON_DISK_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _ON_DISK_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

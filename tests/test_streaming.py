@@ -1,19 +1,34 @@
 """Streams give the batch result whatever the arrival order, the batches and the restarts."""
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from deedmill.crosscheck import sql_for, with_views
 from deedmill.sources.store import StoredTable
 from deedmill.streaming.activity import stream_lot_activity
-from deedmill.streaming.alerts import stream_name_alerts
+from deedmill.streaming.alerts import match_watched_name, stream_name_alerts
 from deedmill.streaming.legals import stream_load_legals
 from deedmill.streaming.master import stream_latest_master, stream_monthly_totals
+from deedmill.streaming.runner import appending_to, catch_up, read_stream
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import SECOND, awkward_tables, legal, master, write_part
-
+from tests.made_up import (
+    NO_ID,
+    NO_VERSION,
+    SECOND,
+    awkward_tables,
+    legal,
+    master,
+    party,
+    with_null_keys,
+    write_part,
+)
+
+JOIN_FORMAT = "spark.sql.streaming.join.stateFormatVersion"
+ROW_COUNTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 STREAMED_TABLES = {
     stream_load_legals: ["landed_lines"],
     stream_latest_master: ["real_master"],
@@ -53,6 +68,54 @@ def test_a_restart_that_repeats_a_batch_loses_and_doubles_nothing(spark, tmp_pat
     assert_same_rows(result, expected)
 
 
+def test_alerts_keep_three_stores_a_partition_and_do_not_count_them(spark, tmp_path, monkeypatch):
+    start, queries = DataStreamWriter.start, []
+
+    def recorded_start(writer):
+        queries.append(start(writer))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", recorded_start)
+    ids = [f"D{n}" for n in range(500)]
+    write_part(tmp_path, "real_master", [master(key, "MTGE") for key in ids])
+    write_part(tmp_path, "real_parties", [party(key, 1, "VELMORRA") for key in ids])
+    assert stream_name_alerts(spark, str(tmp_path)).count() == len(ids)
+
+    states = queries[0].lastProgress.stateOperators
+    assert sum(state.numStateStoreInstances / state.numShufflePartitions for state in states) == 3
+    # Three lookups for each of a document's two rows, and one to fetch the partner.
+    assert sum(state.customMetrics["rocksdbGetCount"] for state in states) < 8 * len(ids)
+    assert spark.conf.get(JOIN_FORMAT, None) is spark.conf.get(ROW_COUNTING, None) is None
+
+
+def test_alerts_continue_from_a_checkpoint_in_the_older_join_format(spark, tmp_path, folder):
+    earlier = spark.newSession()
+    earlier.conf.set(JOIN_FORMAT, "2")
+    earlier.conf.set(ROW_COUNTING, "true")
+    for session, masters, parties in ((earlier, "AB", "AC"), (spark, "AC", "AB")):
+        write_part(tmp_path, "real_master", [master(key, "MTGE") for key in masters])
+        write_part(tmp_path, "real_parties", [party(key, 1, "VELMORRA") for key in parties])
+        alerts = stream_name_alerts(session, str(tmp_path), folder.path)
+    assert sorted(row.document_id for row in alerts.collect()) == ["A", "B", "C"]
+    assert earlier.conf.get(JOIN_FORMAT) == "2"
+    assert any(Path(folder.path).rglob("left-keyToNumValues"))
+
+
+def test_repeats_and_null_keys_raise_no_further_alerts(spark, tmp_path, folder):
+    keys = [("A", SECOND), ("", SECOND), (NO_ID, SECOND), ("A", NO_VERSION)]
+    names = ("VELMORRA", "velmorra", "", None)
+    masters = [master(key, "MTGE", version=version) for key, version in keys]
+    parties = [party(key, 1, name, version=version) for key, version in keys for name in names]
+    for _ in range(2):
+        write_part(tmp_path, "real_master", masters * 2)
+        write_part(tmp_path, "real_parties", parties * 2)
+    sides = (read_stream(spark, str(tmp_path), name, 1) for name in ("real_master", "real_parties"))
+    alerts = match_watched_name(*map(with_null_keys, sides), "VELMORRA", "MTGE")
+    catch_up(spark, appending_to(alerts, folder))
+    stored = spark.read.parquet(folder.path).select("document_id", "name", "doc_amount")
+    assert Counter(stored.collect()) == {("A", "VELMORRA", None): 1, ("", "VELMORRA", None): 1}
+
+
 def test_streamed_lines_that_are_refused_go_to_the_quarantine(spark, awkward_dir, folder):
     stream_load_legals(spark, awkward_dir, folder.path)
     refused = """SELECT fetched_on, file_name, line_no, reason, line_text FROM checked_lines
