flatten_same_version: drop repeats in shuffles that are needed anyway

Symptom: Flattening all versions shuffled about four times the size of its input.
Evidence: 222 MB were shuffled for 0.05 GB. Each of the three tables was shuffled once only to drop repeated rows, and then again by other keys.
Fix: Drop repeated lots and parties in the join's own shuffle and sort, and master copies in the shuffle that orders the versions. Hot keys still lose their repeats first, and no broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 492 -> 353 s, shuffle 2.48 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.38 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 1819 -> 1348 s, shuffle 14.74 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.30 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 498 -> 366 s, shuffle 2.39 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.37 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -100,16 +100,33 @@ def fan_out(
     keys: Sequence[str],
     hot: Column | None,
     how: str = "left",
+    *,
+    distinct: bool = False,
 ) -> DataFrame:
     """Join ``parents`` to each table of ``children``, salting the keys that ``hot`` picks.
 
     ``how`` is ``left`` or ``inner``. Other keys are joined plainly, with one shuffle per table.
+    With ``distinct``, a child's repeated rows count once, at no further shuffle for those keys.
     """
     tables = [parents, *children]
+    ordinary = [rows if hot is None else rows.where(~hot) for rows in tables]
+    if distinct:
+        ordinary[1:] = [_distinct_for_join(rows, keys) for rows in ordinary[1:]]
+    joined = join_all(ordinary, keys, how)
     if hot is None:
-        return join_all(tables, keys, how)
-    ordinary = join_all([rows.where(~hot) for rows in tables], keys, how)
-    return ordinary.unionByName(join_salted([rows.where(hot) for rows in tables], keys, how))
+        return joined
+    if distinct:
+        tables = [parents, *(rows.distinct() for rows in children)]
+    return joined.unionByName(join_salted([rows.where(hot) for rows in tables], keys, how))
+
+
+def _distinct_for_join(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows, found in the shuffle and the sort that a join on ``keys`` needs anyway.
+
+    ``distinct()`` would shuffle by all columns, or else keep hash tables beside the join's buffers.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    return first_per_group(rows.repartition(*keys), [*keys, *others], keys)
 
 
 def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

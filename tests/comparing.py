@@ -54,6 +54,11 @@ def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
 
 
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs that ``action`` starts write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the jobs that ``action`` starts read from files."""
     return sum(stage.inputRecords() for stage in _stages_of(spark, action))
